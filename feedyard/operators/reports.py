@@ -16,24 +16,30 @@ MAX_LABELS = 1_000
 
 
 def report_to_rows(
-    pages: DataFrame, labels: Mapping[str, str] | None = None, required: Sequence[str] = ()
+    pages: DataFrame, labels: Mapping[str, str] | None = None, required: Sequence[str] = (), others: str | None = None
 ) -> DataFrame:
     """One row per content row: its position, and a text column for each label in ``labels``.
 
-    ``labels`` maps labels to column names and is found from the data if left out. The last of a
-    repeated label wins, a missing cell is null, and reports that lack a ``required`` label give no rows.
-    Rows are spread over the cluster afterwards, since one report can hold a large share of them.
+    ``labels`` maps labels to column names and is found from the data if left out. ``others`` names a map
+    column for the cells under any further labels. The last of a repeated label wins, a missing cell is null,
+    and reports that lack a ``required`` label give no rows.
+
+    Labels are looked up once per report. The rows are then spread over the cluster, since one report can
+    hold a large share of them.
     """
     labels = find_labels(pages) if labels is None else labels
-    backwards = F.reverse("labels")
-    places = [F.array_size("labels") - F.nullifzero(F.array_position(backwards, label)) for label in labels]
+    named = F.lit(list(labels)).cast("array<string>")
     reports = (
         _reports(pages)
         .where(F.array_size(_lacking(required)) == 0)
-        .select("page_id", "report_no", "content", F.array(*places).cast("array<int>").alias("places"))
+        .withColumn("further", F.array_except(F.array_compact("labels"), named))
+        .withColumns({"places": F.transform(named, _last_place), "further_places": F.transform("further", _last_place)})
     )
-    rows = reports.select("page_id", "report_no", "places", F.posexplode("content").alias("position", "cells"))
+    rows = reports.select("*", F.posexplode("content").alias("position", "cells"))
     cells = [F.get("cells", F.get("places", slot)).alias(name) for slot, name in enumerate(labels.values())]
+    if others:
+        further_cells = F.transform("further_places", lambda place: F.get("cells", place))
+        cells.append(F.map_from_arrays("further", further_cells).alias(others))
     return rows.select("page_id", "report_no", (F.col("position") + 1).alias("row_no"), *cells).hint("rebalance")
 
 
@@ -45,22 +51,19 @@ def incomplete_reports(pages: DataFrame, required: Sequence[str]) -> DataFrame:
     return described.where(F.array_size("missing_labels") > 0)
 
 
-def find_labels(
-    pages: DataFrame, known: Mapping[str, str] | None = None, reserved: Sequence[str] = ()
-) -> dict[str, str]:
-    """Extend ``known`` with a distinct snake-case column name for every other label in the reports."""
+def find_labels(pages: DataFrame) -> dict[str, str]:
+    """Every label of the reports, each with a snake-case column name of its own."""
     found = _reports(pages).select(F.explode("labels").alias("label")).dropna().distinct()
     rows = found.orderBy("label").take(MAX_LABELS + 1)
     if len(rows) > MAX_LABELS:
-        raise ValueError(f"the reports use more than {MAX_LABELS} labels; name the ones to keep")
+        raise ValueError(f"the reports use more than {MAX_LABELS} labels; name the ones that are to be columns")
 
-    labels = dict(known or {})
+    labels: dict[str, str] = {}
     for (label,) in rows:
-        if label not in labels:
-            name = re.sub(r"[\W_]+", "_", label.lower()).strip("_") or "unnamed"
-            while name in (*POSITION, *reserved, *labels.values()):
-                name += "_"
-            labels[label] = name
+        name = re.sub(r"[\W_]+", "_", label.lower()).strip("_") or "unnamed"
+        while name in (*POSITION, *labels.values()):
+            name += "_"
+        labels[label] = name
     return labels
 
 
@@ -71,5 +74,10 @@ def _reports(pages: DataFrame) -> DataFrame:
     )
 
 
+def _last_place(label: Column) -> Column:
+    """Where a label last stands among a report's labels, from 0; null if it is not there."""
+    return (F.array_size("labels") - F.nullifzero(F.array_position(F.reverse("labels"), label))).cast("int")
+
+
 def _lacking(required: Sequence[str]) -> Column:
     return F.array_except(F.lit(list(required)).cast("array<string>"), "labels")

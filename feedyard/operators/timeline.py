@@ -74,10 +74,12 @@ class Timeline:
         time_slice = floor_div(epoch_micros(F.col(self.time)), self.slice_width // timedelta(microseconds=1))
         rows = rows.withColumn("_slice", F.when(is_hot, time_slice))
         edge = closest("_value", F.when(F.col("_value").isNotNull(), F.struct(*order)))
+        # With the same columns in both branches, Spark shares any shuffle that produced ``df`` between them.
+        padding = [F.any_value(column).alias(column) for column in df.columns if column != self.key]
         seeds = (
             rows.where(is_hot)
             .groupBy(self.key, "_slice")
-            .agg(edge.alias("_value"))
+            .agg(edge.alias("_value"), *padding)
             .withColumns({"_value": nearest([self.key], direction("_slice")), "_seed": F.lit(True)})
         )
         in_slice = nearest([self.key, "_slice"], F.asc_nulls_last("_seed"), *map(direction, order))

@@ -9,6 +9,7 @@ from feedyard.operators.lookup import drop_listed
 from feedyard.operators.validate import REASON, split_rejects
 from feedyard.plans.maintenance import copy_table, migrate_table
 from feedyard.session import persisted
+from feedyard.sources.csv_files import read_lines
 from feedyard.sources.store import Change, Table
 
 # The fields of a grading file by position. Its header is ignored, since its spelling varies.
@@ -53,6 +54,11 @@ def load_csv_positional(lines: DataFrame, table: Table, rejects: Table, schema:
         table.store.publish([*appending_lines(checked, table, rejects), files])
 
 
+def load_csv_files(path: str, table: Table, rejects: Table, schema: str = GRADING_FIELDS) -> None:
+    """Load one CSV file, or all under a folder, by column position. Files loaded before are skipped."""
+    load_csv_positional(read_lines(table.spark, path), table, rejects, schema)
+
+
 def promote_grading_table(test: Table, production: Table, waiting: DataFrame) -> None:
     """Retype the test table's tractor column to text, copy it to production, and add the ``waiting`` rows there.
 

@@ -55,8 +55,9 @@ def parking_sites(status: DataFrame, max_sites: int = MAX_SITES) -> DataFrame:
 
 
 def _rough_centres(points: DataFrame, max_sites: int) -> list[Point]:
-    cell = [F.round(axis, CELL_DECIMALS).alias(axis) for axis in Point._fields]
-    with persisted(points.groupBy(*cell).agg(F.count("*").alias("weight"))) as cells:
+    grid = points.groupBy(*[F.round(axis, CELL_DECIMALS) for axis in Point._fields])
+    means = [F.avg(axis).alias(axis) for axis in Point._fields]
+    with persisted(grid.agg(*means, F.count("*").alias("weight"))) as cells:
         first_cells = cells.select(*Point._fields).take(max_sites + 1)
         if len(first_cells) <= max_sites or max_sites == 1:
             return [Point(*row) for row in first_cells[:max_sites]]

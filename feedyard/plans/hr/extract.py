@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from feedyard.operators.ranking import most_recent
 from feedyard.operators.reshape import list_entries
 from feedyard.plans.timeoff.report import timeoff_feeds
-from feedyard.sources.landing import land_batch
+from feedyard.sources.landing import Batch
 from feedyard.sources.store import Store
 
 PROFILES_PER_EXTRACT = 400
@@ -27,4 +27,4 @@ def extract_hr(
     """
     with timeoff_feeds(pages, as_of) as timeoff:
         tables = {"profiles": recent_profiles(pages, profiles), "groups": list_entries(pages, "hr_groups"), **timeoff}
-        return land_batch(landing, tables, batch, as_of)
+        return Batch(landing, "hr", batch).land(tables, as_of)

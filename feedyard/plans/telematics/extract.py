@@ -20,7 +20,7 @@ from feedyard.plans.telematics.events import (
     with_known_driver,
 )
 from feedyard.settings import WATCHED_RULES
-from feedyard.sources.landing import export_batch, land_batch
+from feedyard.sources.landing import Batch
 from feedyard.sources.store import Store
 
 STATUS = "DeviceStatusInfo"
@@ -60,6 +60,4 @@ def extract_telematics(
         feeds |= {entity: of_entity(changed, entity) for entity in (USER, DEVICE)}
 
     tables = {entity: temporals_to_iso(rows, unzoned_offset="+00:00") for entity, rows in feeds.items()}
-    receipt = land_batch(landing, tables, batch, as_of)
-    export_batch(landing, STATUS, batch, STATUS_EXPORT)
-    return receipt
+    return Batch(landing, "telematics", batch).land(tables, as_of, json_copies={STATUS: STATUS_EXPORT})

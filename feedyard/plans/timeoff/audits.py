@@ -1,11 +1,11 @@
 """Checks of the staged time-off extracts."""
 
 from collections.abc import Sequence
-from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedyard.operators.lookup import lookup
 from feedyard.operators.merge import upsert
 from feedyard.operators.versions import batch_numbers, earliest_batch, latest_batch, latest_per_key
 from feedyard.plans.timeoff.sync import KEY, newest_requests
@@ -14,24 +14,34 @@ COMPARED_COLUMNS = ("approved", "date_updated", "days_off", "employee_notes", "l
 
 
 def report_changes(reports: DataFrame, compared: Sequence[str] = COMPARED_COLUMNS) -> DataFrame:
-    """The requests that each full report added, removed or changed since the report before it."""
-    key = ["_batch", *KEY]
-    batches = batch_numbers(reports)
-    successor = F.create_map(*[F.lit(batch) for pair in pairwise(batches) for batch in pair]).cast("map<long,long>")
-    requests = latest_per_key(reports, key, ["_index"]).select(*key, F.struct(*compared).alias("new"))
-    newer = requests.where(F.col("_batch").isin(batches[1:]))
-    older = requests.where(F.col("_batch").isin(batches[:-1])).select(
-        successor[F.col("_batch")].alias("_batch"), *KEY, F.col("new").alias("old")
+    """The requests that each full report added, removed or changed since the report before it.
+
+    A request has at most one row per report by then, so its window is as short as the list of reports.
+    """
+    batches = F.lit(batch_numbers(reports)).cast("array<long>")
+    place = (F.array_position(batches, F.col("_batch")) - 1).cast("int")
+    history = Window.partitionBy(*KEY).orderBy("_batch")
+    requests = latest_per_key(reports.dropna(subset="_batch"), ["_batch", *KEY], ["_index"]).select(
+        "_batch",
+        *KEY,
+        F.struct(*compared).alias("new"),
+        F.when(F.lag(place).over(history) == place - 1, F.lag(F.struct(*compared)).over(history)).alias("old"),
+        (place > 0).alias("has_earlier_report"),
+        F.when(~F.lead(place).over(history).eqNullSafe(place + 1), F.get(batches, place + 1)).alias("removed_in"),
     )
 
+    def change(batch: str, kind: str, columns: Sequence[Column] = ()) -> Column:
+        names = F.array_compact(F.array(*columns).cast("array<string>")).alias("changed_columns")
+        return F.struct(F.col(batch).alias("_batch"), *KEY, F.lit(kind).alias("change_type"), names)
+
     old, new = F.col("old"), F.col("new")
-    change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
-    differing = [F.when((change == "changed") & ~old[name].eqNullSafe(new[name]), name) for name in compared]
-    return (
-        newer.join(older, key, "full_outer")
-        .where(~old.eqNullSafe(new))
-        .select(*key, change.alias("change_type"), F.array_compact(F.array(*differing)).alias("changed_columns"))
+    differing = [F.when(~old[name].eqNullSafe(new[name]), name) for name in compared]
+    changes = F.array(
+        F.when(old.isNull() & F.col("has_earlier_report"), change("_batch", "added")),
+        F.when(old != new, change("_batch", "changed", differing)),
+        F.when(F.col("removed_in").isNotNull(), change("removed_in", "removed")),
     )
+    return requests.select(F.inline(F.array_compact(changes)))
 
 
 def missed_updates(recent: DataFrame, reports: DataFrame) -> DataFrame:
@@ -53,11 +63,16 @@ def missed_updates(recent: DataFrame, reports: DataFrame) -> DataFrame:
 
 def key_collisions(staging: DataFrame) -> DataFrame:
     """The keys that a batch holds more than once: a ``replayed`` row, or a ``collision`` of different requests."""
-    keys = staging.dropna(subset="_batch").groupBy("feed", "_batch", *KEY).agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("_index").alias("request_count"),
-        F.max("_index").alias("winning_index"),
-        F.sort_array(F.collect_set("leave_type")).alias("leave_types"),
+    key = ["feed", "_batch", *KEY]
+    # A plain count finds the few repeated keys, and only their rows go through the costlier aggregates.
+    repeated = staging.groupBy(*key).agg(F.count("*").alias("row_count")).where(F.col("row_count") > 1)
+    return (
+        lookup(staging.select(*key, "_index", "leave_type"), repeated, key, "inner")
+        .groupBy(*key, "row_count")
+        .agg(
+            F.count_distinct("_index").alias("request_count"),
+            F.max("_index").alias("winning_index"),
+            F.sort_array(F.collect_set("leave_type")).alias("leave_types"),
+        )
+        .withColumn("finding", F.when(F.col("request_count") == 1, "replayed").otherwise("collision"))
     )
-    finding = F.when(F.col("request_count") == 1, "replayed").otherwise("collision")
-    return keys.where(F.col("row_count") > 1).withColumn("finding", finding)

@@ -27,7 +27,7 @@ def report_to_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time-off report as named, keyed rows. Reports that lack a required label are set aside."""
     pages = read_feed(spark, data_dir, "api_pages")
     Store.scratch(spark, "reports").table("rejected_reports").replace(rejected_reports(pages))
-    return request_rows(pages)
+    return request_rows(pages).drop("other_cells")
 
 
 def timeoff_rejected_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,13 @@
 """Shape the HR service's time-off report into keyed request rows."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from feedyard.operators.filters import recently_updated
-from feedyard.operators.reports import POSITION, find_labels, incomplete_reports, report_to_rows
+from feedyard.operators.reports import POSITION, incomplete_reports, report_to_rows
 from feedyard.operators.reshape import with_record_key
 from feedyard.session import persisted
 
@@ -36,10 +36,13 @@ KEY_PARTS = ("guid", "date_submitted", "leave_start")
 RECENT_DAYS = 10
 
 
-def request_rows(pages: DataFrame, labels: Mapping[str, str] = LABELS) -> DataFrame:
-    """One row of text cells per request, with its position and ``record_id``, from the complete reports."""
-    rows = with_record_key(report_to_rows(pages, labels, REQUIRED_LABELS), KEY_PARTS)
-    return rows.select(*POSITION, "record_id", *labels.values())
+def request_rows(pages: DataFrame) -> DataFrame:
+    """One row of text cells per request of the complete reports, with its position and ``record_id``.
+
+    Cells under unusual labels are kept in the map ``other_cells``, so every batch has the same columns.
+    """
+    rows = with_record_key(report_to_rows(pages, LABELS, REQUIRED_LABELS, others="other_cells"), KEY_PARTS)
+    return rows.select(*POSITION, "record_id", *LABELS.values(), "other_cells")
 
 
 def rejected_reports(pages: DataFrame) -> DataFrame:
@@ -52,11 +55,10 @@ def timeoff_feeds(pages: DataFrame, as_of: datetime, recent_days: int = RECENT_D
     """The tables that one extract of the report lands, sharing one cached pass over it.
 
     ``timeoff_full`` holds every request with a valid update time and ``timeoff_recent`` those updated in
-    the last days. Both have a column for every label in the data and are in feed order, so that the
-    later of two rows with one key lands with the higher ``_index``.
+    the last days. Both are in feed order, so that the later of two rows with one key lands with the
+    higher ``_index``.
     """
-    requests = request_rows(pages, find_labels(pages, LABELS, reserved=["record_id"]))
-    with persisted(recently_updated(requests, "date_updated", as_of).orderBy(*POSITION)) as full:
+    with persisted(recently_updated(request_rows(pages), "date_updated", as_of).orderBy(*POSITION)) as full:
         yield {
             "timeoff_recent": recently_updated(full, "date_updated", as_of, recent_days),
             "timeoff_full": full,

@@ -16,7 +16,7 @@ from feedyard.plans.maintenance import StagedBatches, migrate_table
 from feedyard.plans.timeoff.report import timeoff_feeds
 from feedyard.session import in_parallel
 from feedyard.sources.feeds import TIMEOFF_REQUESTS
-from feedyard.sources.landing import land_batch, landed
+from feedyard.sources.landing import Batch
 from feedyard.sources.parquet_files import read_by_name
 from feedyard.sources.store import Store, Table
 
@@ -72,12 +72,13 @@ def load_timeoff_report(
         for name, staging in {"timeoff_recent": recent, "timeoff_full": full}.items()
         if (loaded := staging.store.mark(_loaded_mark(staging))) is None or loaded < batch
     }
+    extract = Batch(landing, "timeoff", batch)
     if waiting:
         with timeoff_feeds(pages, as_of) as feeds:
-            land_batch(landing, feeds, batch, as_of)
+            extract.land(feeds, as_of)
 
     def load(name: str) -> None:
-        (folder,) = landed(landing, name, batch).locations
+        (folder,) = extract.read(name).locations
         rows = read_by_name(table.spark, folder, TIMEOFF_REQUESTS, strict=False)
         waiting[name].append(rows, {_loaded_mark(waiting[name]): batch})
 

@@ -87,13 +87,13 @@ def combine_csv_folder(
     write_csv(read_csv_folder(spark, folder, multiline=multiline), output, single_file=single_file)
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The non-empty lines of all text files under ``path``: ``file_path``, ``line_no`` from 1, ``line_text``.
+def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
+    """The non-empty lines of all text files under ``paths``: ``file_path``, ``line_no`` from 1, ``line_text``.
 
     Large files are split between tasks. The lines are first stored with their place in their split, so
     that numbering them takes only the small table of split sizes and no sort.
     """
-    text = spark.read.text(path, recursiveFileLookup=True).where(F.col("value") != "")
+    text = spark.read.text(literal_paths(paths), recursiveFileLookup=True).where(F.col("value") != "")
     place = F.monotonically_increasing_id().alias("place")
     lines = materialize(text.select("_metadata.file_path", "_metadata.file_block_start", place, "value"))
 

@@ -1,6 +1,7 @@
 """The landing area: append-only tables that grow by one numbered extract batch at a time."""
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -8,38 +9,55 @@ from pyspark.sql import functions as F
 
 from feedyard.functions.times import moment
 from feedyard.operators.reshape import stack
-from feedyard.sources.store import Snapshot, Store
+from feedyard.sources.store import Change, Snapshot, Store
 
 RECEIPTS = "receipts"
 
 
-def land_batch(landing: Store, tables: Mapping[str, DataFrame], batch: int, as_of: datetime) -> DataFrame:
-    """Land several row sets as one batch, all or none, and return its receipt.
-
-    Rows are stamped with ``_batch``, ``_synced`` and an ``_index`` that rises with their order. The
-    ``receipts`` table records each table's ``row_count`` and the ``cursor`` at which the next extract
-    starts. Landing a batch again replaces it and leaves other batches alone.
-    """
-    stamps = {"_batch": F.lit(batch).cast("long"), "_index": F.monotonically_increasing_id(), "_synced": moment(as_of)}
-    landing.publish(
-        [landing.table(name).replacing(rows.withColumns(stamps), _label(batch)) for name, rows in tables.items()]
-    )
-
-    counts = {name: landed(landing, name, batch).rows.agg(F.count("*").alias("row_count")) for name in tables}
-    receipt = stack(counts, "table_name").withColumns({"_batch": stamps["_batch"], "cursor": moment(as_of)})
-    landing.publish([landing.table(RECEIPTS).replacing(receipt.coalesce(1), _label(batch))])
-    return landed(landing, RECEIPTS, batch).rows
-
-
-def landed(landing: Store, name: str, batch: int) -> Snapshot:
-    """The files of one table in one batch."""
-    return landing.table(name).snapshot().labelled(_label(batch))
-
-
-def export_batch(landing: Store, name: str, batch: int, export: str) -> None:
-    """Copy one table's rows of a landed batch to the JSON table ``export``, replacing an earlier copy."""
-    landing.publish([landing.table(export, "json").replacing(landed(landing, name, batch).rows, _label(batch))])
-
-
-def _label(batch: int) -> str:
-    return f"batch-{batch}"
+@dataclass(frozen=True)
+class Batch:
+    """One numbered extract of one ``source`` system in a landing store."""
+
+    landing: Store
+    source: str
+    number: int
+
+    def land(
+        self, tables: Mapping[str, DataFrame], as_of: datetime, json_copies: Mapping[str, str] | None = None
+    ) -> DataFrame:
+        """Land several row sets, all or none, in the place of any earlier attempt at this batch.
+
+        Rows are stamped with ``_batch``, ``_synced`` and an ``_index`` that rises with their order.
+        ``json_copies`` maps landed tables to tables in which their rows are exported as JSON.
+
+        Returns the receipt, which is written last and kept in the table ``receipts``: each table's
+        ``row_count``, and the ``cursor`` at which the source's next extract starts.
+        """
+        number, now = F.lit(self.number).cast("long"), moment(as_of)
+        stamps = {"_batch": number, "_index": F.monotonically_increasing_id(), "_synced": now}
+        earlier = {name: snapshot.labelled(self._label) for name, snapshot in self.landing.snapshots().items()}
+        self.landing.publish(
+            [self._replacing(name, rows.withColumns(stamps)) for name, rows in tables.items()]
+            + [share.rewriting(None) for name, share in earlier.items() if share.paths and name not in tables]
+        )
+
+        counts = stack({name: self.read(name).rows.select() for name in tables}, "table_name").agg(
+            *[F.count_if(F.col("table_name") == name).alias(name) for name in tables]
+        )
+        receipt = counts.unpivot([], None, "table_name", "row_count").withColumns(
+            {"source": F.lit(self.source), "_batch": number, "cursor": now}
+        )
+        copies = [self._replacing(copy, self.read(name).rows, "json") for name, copy in (json_copies or {}).items()]
+        self.landing.publish([self._replacing(RECEIPTS, receipt), *copies])
+        return self.read(RECEIPTS).rows
+
+    def read(self, table: str) -> Snapshot:
+        """This batch's share of a landed table."""
+        return self.landing.table(table).snapshot().labelled(self._label)
+
+    @property
+    def _label(self) -> str:
+        return f"{self.source}-{self.number}"
+
+    def _replacing(self, table: str, rows: DataFrame, file_format: str = "parquet") -> Change:
+        return self.landing.table(table, file_format).replacing(rows, self._label)

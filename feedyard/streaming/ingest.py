@@ -1,16 +1,19 @@
 """Append newly landed files to tables, each file exactly once."""
 
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from feedyard.operators.delimited import read_by_position
 from feedyard.plans.board.grading import GRADING_FIELDS, appending_lines, grading_lines
 from feedyard.plans.timeoff.staging import appending_by_feed
 from feedyard.session import persisted
-from feedyard.sources.csv_files import CSV_OPTIONS
+from feedyard.sources.csv_files import CSV_OPTIONS, read_lines
 from feedyard.sources.feeds import BOARD_LINES, TIMEOFF_STAGING
 from feedyard.sources.store import Store, Table
 from feedyard.streaming.increments import FileStream, Increment
 
+_WHOLE_FILE = "path string, modificationTime timestamp, length long, content binary"
+
 
 def ingest_files(source: FileStream, table: Table, schema: str, file_format: str = "parquet") -> StreamingQuery:
     """Append Parquet or JSON files to a table by column name, or CSV files by position. A bad record stops it."""
@@ -25,12 +28,25 @@ def ingest_timeoff(source: FileStream, staging: Store) -> StreamingQuery:
     return source.start(stream, lambda new: new.publish_once(staging, lambda rows: appending_by_feed(rows, staging)))
 
 
-def ingest_grading(source: FileStream, table: Table, quarantine: Table) -> StreamingQuery:
-    """Append landed grading lines to the typed table, and those that do not fit to a quarantine in the same store."""
-    checked = read_by_position(grading_lines(source.read(table.spark, BOARD_LINES)), GRADING_FIELDS)
+def ingest_grading_lines(source: FileStream, table: Table, quarantine: Table) -> StreamingQuery:
+    """Append the load board's grading lines to the typed table, and bad ones to a quarantine in its store."""
+    lines = grading_lines(source.read(table.spark, BOARD_LINES))
+    return source.start(lines, lambda new: _append_lines(new, new.rows, GRADING_FIELDS, table, quarantine))
+
+
+def ingest_csv_files(source: FileStream, table: Table, quarantine: Table, schema: str = GRADING_FIELDS) -> StreamingQuery:
+    """Append landed CSV files to a typed table by position, and bad lines to a quarantine in its store.
+
+    The stream carries only the paths of new files, which are then read with their line numbers.
+    """
+
+    def step(new: Increment) -> None:
+        if paths := [row.path for row in new.rows.collect()]:
+            _append_lines(new, read_lines(table.spark, *paths), schema, table, quarantine)
+
+    return source.start(source.read(table.spark, _WHOLE_FILE, "binaryFile").select("path"), step)
 
-    def step(increment: Increment) -> None:
-        with persisted(increment.rows):
-            increment.publish_once(table.store, lambda rows: appending_lines(rows, table, quarantine))
 
-    return source.start(checked, step)
+def _append_lines(increment: Increment, lines: DataFrame, schema: str, table: Table, quarantine: Table) -> None:
+    with persisted(read_by_position(lines, schema)) as checked:
+        increment.publish_once(table.store, lambda _: appending_lines(checked, table, quarantine))

@@ -7,7 +7,7 @@ from feedyard.plans.timeoff.staging import read_feeds
 from feedyard.sources.feeds import DEVICE_STATUS, feed_path, read_feed
 from feedyard.sources.store import Store
 from feedyard.streaming.increments import FileStream
-from feedyard.streaming.ingest import ingest_grading, ingest_timeoff
+from feedyard.streaming.ingest import ingest_grading_lines, ingest_timeoff
 from feedyard.streaming.sync import follow_device_snapshots, follow_duty_logs, follow_profiles, follow_timeoff
 from feedyard.streaming.views import (
     follow_device_positions,
@@ -28,7 +28,7 @@ def stream_ingest_grading_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed grading table after every landed line has been appended or quarantined."""
     source, store = _follow(spark, data_dir, "board_lines")
     table = store.table("grading")
-    ingest_grading(source, table, store.table("quarantine")).awaitTermination()
+    ingest_grading_lines(source, table, store.table("quarantine")).awaitTermination()
     return table.read().drop("file_path", "line_no")
 
 

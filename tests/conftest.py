@@ -2,12 +2,16 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
+from hypothesis import settings
 from pyspark.sql import SparkSession
 
 from feedyard.session import build_session
 from feedyard.sources.store import Store
+from tests.awkward import write_awkward_feeds
+from tests.support import sample_dir, write_feeds
 
-pytest.register_assert_rewrite("tests.support")
+settings.register_profile("spark", max_examples=6, deadline=None, derandomize=True, database=None)
+settings.load_profile("spark")
 
 
 @pytest.fixture(scope="session")
@@ -19,7 +23,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Europe/Berlin",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "3g",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -27,6 +31,16 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="session")
+def awkward_feeds(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_awkward_feeds(sample_dir("sf0.01"), tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_feeds(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_feeds(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def store(spark: SparkSession, tmp_path: Path) -> Store:
     return Store(spark, str(tmp_path / "store"))
@@ -43,7 +57,7 @@ def set_conf(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
             spark.conf.set(name, value)
 
     yield change
-    for name, value in earlier.items():
+    for name, value in reversed(earlier.items()):
         if value is None:
             spark.conf.unset(name)
         else:

@@ -1,10 +1,13 @@
 """Helpers for building small inputs and comparing results."""
 
+import itertools
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -14,6 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from feedyard.operators.columns import as_schema
 from feedyard.sources.feeds import SCHEMAS, feed_path
+from feedyard.sources.files import Files
 
 
 def sample_dir(name: str) -> str:
@@ -36,6 +40,11 @@ def frame(spark: SparkSession, schema: str, records: Iterable[dict | tuple]) ->
     return spark.createDataFrame(arrow_table(schema, records), as_schema(schema))
 
 
+def report_page(page_id: int, labels: Iterable[str | None], content: list) -> dict:
+    """A service response that holds one report."""
+    return {"page_id": page_id, "reports": [{"columns": [{"label": label} for label in labels], "content": content}]}
+
+
 def write_parquet(path: Path, schema: str, records: Iterable[dict | tuple]) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(arrow_table(schema, records), path)
@@ -49,6 +58,10 @@ def write_feeds(folder: Path, **feeds: Iterable[dict | tuple]) -> str:
     return str(folder)
 
 
+def feed_records(data_dir: str, feed: str) -> list[dict]:
+    return pq.read_table(feed_path(data_dir, feed)).to_pylist()
+
+
 def bag(records: Iterable) -> list:
     """Records in a fixed order, so that two bags compare equal whatever order they came in."""
     return sorted(records, key=repr)
@@ -83,6 +96,24 @@ def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> None:
         assert all(map(_same, ours.values(), theirs.values())), f"\n{ours}\n{theirs}"
 
 
+class Stopped(Exception):
+    """Stands for a job that was killed."""
+
+
+@contextmanager
+def stopping_at_publish(number: int) -> Iterator[None]:
+    """Stop a job after it has written the files of its ``number``-th change, but before it publishes them."""
+    count, create_text = itertools.count(1), Files.create_text
+
+    def create_or_stop(files: Files, path: str, text: str) -> bool:
+        if next(count) >= number:
+            raise Stopped
+        return create_text(files, path, text)
+
+    with mock.patch.object(Files, "create_text", create_or_stop):
+        yield
+
+
 def final_plan(df: DataFrame) -> str:
     """The physical plan as it was run, after adaptive execution has had its say."""
     df.collect()

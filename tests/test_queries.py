@@ -1,15 +1,26 @@
-"""Every ready-made query that has a SQL statement gives the rows of that statement."""
+"""Every ready-made query gives the rows of its SQL statement, and has a plan that holds up on a cluster."""
 
 import pytest
 
 from feedyard.catalog import equivalent_sql, ready_made_queries
-from tests.support import assert_matches_sql, sample_dir
+from tests.support import assert_matches_sql
 
 QUERIES = ready_made_queries()
 EXACT = [name for name, query in QUERIES.items() if equivalent_sql(query)]
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_query_matches_its_sql(spark, name):
-    data_dir = sample_dir("sf0.01")
-    assert_matches_sql(QUERIES[name](spark, data_dir), equivalent_sql(QUERIES[name]), data_dir)
+def test_query_matches_its_sql(spark, awkward_feeds, name):
+    result = QUERIES[name](spark, awkward_feeds)
+    assert_matches_sql(result, equivalent_sql(QUERIES[name]), awkward_feeds)
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert not [node for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython") if node in plan]
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_copes_with_empty_feeds(spark, empty_feeds, name):
+    result = QUERIES[name](spark, empty_feeds)
+    if name in EXACT:
+        assert_matches_sql(result, equivalent_sql(QUERIES[name]), empty_feeds)
+    else:
+        assert result.isEmpty()
