@@ -3,5 +3,3 @@
 ``functions`` holds column expressions, ``operators`` DataFrame transforms, ``sources`` readers and
 writers, ``plans`` the batch jobs of each subject area and ``streaming`` their continuous forms.
 """
-
-__version__ = "0.1.0"

@@ -178,8 +178,8 @@ def _add_options(command: argparse.ArgumentParser, function: Callable[..., Any],
         elif kind is not SparkSession:
             required = parameter.default is parameter.empty
             default = None if required or parameter.default is None else f"default: {parameter.default}"
-            flag = "--" + name.replace("_", "-")
-            command.add_argument(flag, required=required, default=argparse.SUPPRESS, help=default, **_OPTIONS.get(kind, {}))
+            flag, form = "--" + name.replace("_", "-"), _OPTIONS.get(kind, {})
+            command.add_argument(flag, required=required, default=argparse.SUPPRESS, help=default, **form)
 
 
 def _call(function: Callable[..., Any], options: Mapping[str, Any], spark: SparkSession, prefix: str = "") -> Any:

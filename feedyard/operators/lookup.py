@@ -16,7 +16,7 @@ _ALL_PARTITIONS = 2**31 - 1
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``table`` that has at most one row per key. Null keys match nothing."""
-    return rows.join(_with_own_shuffle(table), list(keys), how)
+    return rows.join(forget_partitioning(table), list(keys), how)
 
 
 def lookup_enrich(
@@ -43,10 +43,10 @@ def mark_listed(rows: DataFrame, listing: DataFrame, keys: Sequence[str], name:
     return lookup(rows, listed, keys).select(*rows.columns, F.col(name).isNotNull().alias(name))
 
 
-def _with_own_shuffle(df: DataFrame) -> DataFrame:
-    """Make Spark forget how ``df`` is partitioned, without moving a row.
+def forget_partitioning(df: DataFrame) -> DataFrame:
+    """Make Spark forget how ``df`` is partitioned, without moving a row or merging partitions.
 
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. A side just
-    deduplicated by the join key would reuse that partitioning and so switch the splitting off.
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle and no later
+    step relies on its partitioning. Grouping by the join key just before or after would switch that off.
     """
     return df.coalesce(_ALL_PARTITIONS)

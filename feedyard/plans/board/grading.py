@@ -48,10 +48,10 @@ def load_csv_positional(lines: DataFrame, table: Table, rejects: Table, schema:
     one step, so they must share a store.
     """
     ledger = table.store.table(f"{table.name}_files")
-    new = drop_listed(lines, ledger.read("file_path string"), ["file_path"])
-    with persisted(read_by_position(new, schema)) as checked:
-        files = ledger.appending(new.select("file_path").distinct())
-        table.store.publish([*appending_lines(checked, table, rejects), files])
+    loaded = ledger.read("file_path string")
+    new_files = drop_listed(lines.select("file_path").distinct(), loaded, ["file_path"])
+    with persisted(read_by_position(drop_listed(lines, loaded, ["file_path"]), schema)) as checked:
+        table.store.publish([*appending_lines(checked, table, rejects), ledger.appending(new_files)])
 
 
 def load_csv_files(path: str, table: Table, rejects: Table, schema: str = GRADING_FIELDS) -> None:

@@ -33,7 +33,9 @@ def identity_clusters(staff: DataFrame, users: DataFrame, contacts: DataFrame) -
         .join(connected_components(links), "node", "left")
         .select(F.col("node").alias("member_id"), F.coalesce("component", "node").alias("component"))
     )
-    clusters = members.groupBy("component").agg(F.min("member_id").alias("cluster_id"), F.count("*").alias("cluster_size"))
+    clusters = members.groupBy("component").agg(
+        F.min("member_id").alias("cluster_id"), F.count("*").alias("cluster_size")
+    )
     return lookup(members, clusters, ["component"]).drop("component")
 
 

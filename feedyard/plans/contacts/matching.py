@@ -1,11 +1,11 @@
 """Propose the employee behind each untagged contact, so that it can be tagged before a sync duplicates it.
 
 Names are compared in several *forms*, from the exact text down to the last name alone, and a contact is
-matched in the strictest form in which it meets any employee. Each form is an equi-join on a key.
+matched in the strictest form in which it meets any employee. Each form is an equi-join on short keys.
 
 Tagged contacts teach how far a form can be trusted. For each of them it is known in which form it first
-meets its own employee, and in which it first meets someone else, as an outsider's name would. The share
-of the first kind among both is the form's confidence.
+meets its own employee, and in which it first meets someone else by chance, as an outsider's name would.
+A form is trusted as far as the untagged contacts meet employees in it more often than chance explains.
 """
 
 import unicodedata
@@ -15,14 +15,15 @@ from pyspark.sql import functions as F
 
 from feedyard.functions.text import full_name, is_set, match_key
 from feedyard.operators.lookup import lookup
-from feedyard.operators.reshape import with_computed
+from feedyard.operators.reshape import stack, with_computed
 from feedyard.operators.versions import latest_per_key
 from feedyard.plans.contacts.documents import GUID_TAG
 from feedyard.plans.contacts.tags import profile_id, tag_values
 from feedyard.session import materialize
 
-FORMS = ("exact", "folded", "reordered", "first_and_last", "initial_and_last", "first_and_initial", "last_only")
+FORMS = ("exact", "folded", "reordered", "first_and_last", "one_typo", "initial_and_last", "last_only")
 MIN_CONFIDENCE = 0.8
+PRIOR_MEETINGS = 4
 
 # Latin letters and the plain lower-case letter that each is built on.
 _LATIN = "".join(letter for letter in map(chr, range(0x41, 0x180)) if letter.isalpha())
@@ -34,41 +35,31 @@ def match_untagged_contacts(contacts: DataFrame, staff: DataFrame, min_confidenc
 
     ``evidence`` is the name form that matched, or ``miskeyed_tag`` if a tag such as ``guid`` names an
     employee. ``finding`` is ``proposed``, ``uncertain`` (below ``min_confidence``), ``ambiguous`` (several
-    ``candidates``) or ``no_match``. Only the first two name an employee.
+    employees match equally well) or ``no_match``. Only the first two name an employee.
     """
+    joined_name = full_name(F.col("first_name"), F.col("last_name"))
     employees = latest_per_key(staff.dropna(subset="id"), ["id"], ["row_no"]).select(
         F.col("id").alias("profile_id"),
-        F.when(is_set(F.col("full_name")), F.col("full_name"))
-        .otherwise(full_name(F.col("first_name"), F.col("last_name")))
-        .alias("full_name"),
+        F.when(is_set(F.col("full_name")), F.col("full_name")).otherwise(joined_name).alias("full_name"),
     )
     compared = materialize(_compare(_pooled_listings(contacts), employees))
 
     by_tag = F.col("tagged_employee").isNotNull()
-    by_name = lookup(compared.where(~F.col("is_tagged")), _form_confidence(compared), ["form"])
-    matches = by_name.select(
+    matches = lookup(compared.where(~F.col("is_tagged")), _form_confidence(compared), ["form"]).select(
         "resource_name",
         "display_name",
-        F.coalesce("tagged_employee", F.when(F.col("candidates") == 1, F.col("candidate"))).alias("profile_id"),
+        F.coalesce("tagged_employee", "candidate").alias("profile_id"),
         F.when(by_tag, "miskeyed_tag").otherwise(F.get(F.lit(list(FORMS)), "form")).alias("evidence"),
-        F.when(by_tag, 1).otherwise(F.zeroifnull("candidates")).alias("candidates"),
-        F.when(by_tag, 1.0).otherwise(F.coalesce("confidence", F.lit(0.5)) / F.col("candidates")).alias("confidence"),
+        F.when(by_tag, 1.0).when(F.col("candidate").isNotNull(), F.col("confidence")).alias("confidence"),
     )
     finding = (
-        F.when(F.col("candidates") == 0, "no_match")
-        .when(F.col("candidates") > 1, "ambiguous")
+        F.when(F.col("evidence").isNull(), "no_match")
+        .when(F.col("profile_id").isNull(), "ambiguous")
         .when(F.col("confidence") < min_confidence, "uncertain")
         .otherwise("proposed")
     )
     return lookup(matches, employees, ["profile_id"]).select(
-        "resource_name",
-        "display_name",
-        "profile_id",
-        "full_name",
-        "evidence",
-        "candidates",
-        "confidence",
-        finding.alias("finding"),
+        "resource_name", "display_name", "profile_id", "full_name", "evidence", "confidence", finding.alias("finding")
     )
 
 
@@ -76,63 +67,90 @@ def _pooled_listings(contacts: DataFrame) -> DataFrame:
     """One row per contact: its last known name, whether it is tagged, and the one profile id that its tags name."""
     guid_like = F.filter("user_defined", lambda tag: match_key(tag["key"]) == GUID_TAG.lower())["value"]
     named_ids = F.transform(guid_like, profile_id)
-    lowest, highest = F.min(F.array_min(named_ids)), F.max(F.array_max(named_ids))
     when_named = F.when(is_set(F.col("display_name")), F.struct("page_id", "entry_no"))
     return contacts.groupBy("resource_name").agg(
         F.max_by("display_name", when_named).alias("display_name"),
         F.max(F.array_max(tag_values())).isNotNull().alias("is_tagged"),
-        F.when(lowest == highest, lowest).alias("profile_id"),
+        _if_equal(F.min(F.array_min(named_ids)), F.max(F.array_max(named_ids))).alias("profile_id"),
     )
 
 
 def _compare(contacts: DataFrame, employees: DataFrame) -> DataFrame:
-    """Per contact, the strictest forms in which it meets anyone, its own employee and someone else."""
+    """Per contact, the strictest forms in which it meets anyone, its own employee and someone else.
+
+    ``candidate`` is the employee met in the first of these, if there is just one. A key stands for its
+    lowest and highest holder only, so a common name makes no pairs.
+    """
     keyed = _with_name_keys(employees, "full_name", "own_keys")
     holders = (
-        keyed.select("profile_id", F.posexplode("own_keys").alias("form", "key"))
+        keyed.select("profile_id", F.inline("own_keys"))
         .groupBy("form", "key")
-        .agg(F.count("*").alias("candidates"), F.min("profile_id").alias("candidate"))
+        .agg(F.min("profile_id").alias("lowest"), F.max("profile_id").alias("highest"))
     )
     own = keyed.select("profile_id", "own_keys", F.col("profile_id").alias("tagged_employee"))
-    probes = lookup(_with_name_keys(contacts, "display_name", "keys"), own, ["profile_id"])
-    probes = probes.select("*", F.posexplode("keys").alias("form", "key"))
-    probes = probes.withColumn("meets_own", F.coalesce(F.get("own_keys", "form") == F.col("key"), F.lit(False)))
+    probes = (
+        lookup(_with_name_keys(contacts, "display_name", "keys"), own, ["profile_id"])
+        .withColumn("own_form", F.array_min(F.array_intersect("keys", "own_keys")["form"]))
+        .select("*", F.inline_outer("keys"))
+    )
 
-    form, candidates = F.col("form"), F.col("candidates")
+    form, lowest, highest, employee = map(F.col, ("form", "lowest", "highest", "tagged_employee"))
+    first = F.min(F.when(lowest.isNotNull(), F.struct(form, lowest)))
+    last = F.max(F.when(highest.isNotNull(), F.struct(-form, highest)))
     return (
         lookup(probes, holders, ["form", "key"])
-        .groupBy("resource_name", "display_name", "is_tagged", "tagged_employee")
+        .groupBy("resource_name", "display_name", "is_tagged", "tagged_employee", "own_form")
         .agg(
-            F.min(F.when(candidates > 0, F.struct("form", "candidates", "candidate"))).alias("best"),
-            F.min(F.when(F.col("meets_own"), form)).alias("own_form"),
-            F.min(F.when(candidates > F.col("meets_own").cast("int"), form)).alias("chance_form"),
+            first["form"].alias("form"),
+            _if_equal(first["lowest"], last["highest"]).alias("candidate"),
+            F.min(F.when((lowest != employee) | (highest != employee), form)).alias("chance_form"),
         )
-        .select("*", "best.*")
-        .drop("best")
     )
 
 
 def _form_confidence(compared: DataFrame) -> DataFrame:
-    """Per form, the share of true meetings, starting from one of each kind so that rare forms stay near a half."""
+    """Per form, the share of the untagged contacts' meetings that are true.
+
+    Meetings beyond the chance rate count as true. That share is blended with the form's record among the
+    tagged contacts, which weighs as much as its true meetings there plus ``PRIOR_MEETINGS``.
+    """
     examples = compared.where(F.col("is_tagged") & F.col("tagged_employee").isNotNull())
-    meetings = examples.unpivot([], ["own_form", "chance_form"], "kind", "form")
-    confidence = (F.count_if(F.col("kind") == "own_form") + 1) / (F.count("*") + 2)
-    return meetings.groupBy("form").agg(confidence.alias("confidence"))
+    unknown = compared.where(~F.col("is_tagged") & F.col("tagged_employee").isNull())
+    meetings = {
+        "own": examples.select(F.col("own_form").alias("form")),
+        "chance": examples.select(F.col("chance_form").alias("form")),
+        "unknown": unknown.select("form"),
+    }
+    own, chance, seen = (F.count_if(F.col("kind") == kind) for kind in meetings)
+    by_chance = (chance + 1) * unknown.count() / (examples.count() + 1)
+    record, weight = (own + 1) / (own + chance + 2), own + PRIOR_MEETINGS
+    confidence = (F.greatest(seen - by_chance, F.lit(0)) + weight * record) / (seen + weight)
+    return stack(meetings, "kind").groupBy("form").agg(confidence.alias("confidence"))
 
 
 def _with_name_keys(df: DataFrame, column: str, name: str) -> DataFrame:
-    """Add the key of a name in each of ``FORMS``; all are null for a name without letters."""
+    """Add a name's keys as a list of ``form`` number and hashed ``key``; null for a name without letters."""
     plain = F.regexp_replace(F.translate(column, _LATIN, _PLAIN), r"['’\-\p{M}]", "")
-    words = F.col("_words")
+    words, letters = F.col("_words"), F.array_join("_words", "")
     first, last = F.get(words, 0), F.try_element_at(words, F.lit(-1))
-    keys = {
-        "exact": F.col(column),
-        "folded": F.array_join(words, ""),
-        "reordered": F.array_join(F.sort_array(words), " "),
-        "first_and_last": full_name(first, last),
-        "initial_and_last": full_name(F.substring(first, 1, 1), last),
-        "first_and_initial": full_name(first, F.substring(last, 1, 1)),
-        "last_only": last,
-    }
+
+    def key(form: str, text: Column) -> Column:
+        return F.struct(F.lit(FORMS.index(form)).alias("form"), F.xxhash64(text).alias("key"))
+
+    single_keys = F.array(
+        key("exact", F.col(column)),
+        key("folded", letters),
+        key("reordered", F.sort_array(words)),
+        key("first_and_last", full_name(first, last)),
+        key("initial_and_last", full_name(F.substring(first, 1, 1), last)),
+        key("last_only", last),
+    )
+    # Names one typo apart become equal once at most one letter is dropped from each.
+    places = F.sequence(F.lit(1), F.length(letters) + 1)
+    typo_keys = F.transform(places, lambda place: key("one_typo", F.overlay(letters, F.lit(""), place, 1)))
     worded = with_computed(df, {"_words": F.regexp_extract_all(plain, F.lit(r"\p{L}+"), 0)})
-    return worded.withColumn(name, F.array(*[F.when(first.isNotNull(), keys[form]) for form in FORMS])).drop("_words")
+    return worded.withColumn(name, F.when(first.isNotNull(), F.concat(single_keys, typo_keys))).drop("_words")
+
+
+def _if_equal(one: Column, other: Column) -> Column:
+    return F.when(one == other, one)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedyard.functions.times import MICROS_PER_HOUR, epoch_micros, floor_div, local_date
-from feedyard.operators.lookup import lookup
+from feedyard.operators.lookup import forget_partitioning, lookup
 from feedyard.operators.reshape import normalize_refs
 from feedyard.plans.duty.hours import DRIVING, ON_DUTY, duty_spans, micros_in
 from feedyard.plans.telematics.events import VIOLATION, latest_readings, of_entity
@@ -123,7 +123,7 @@ def _shift_days(work: DataFrame, limits: DutyLimits) -> DataFrame:
 
 def _work_after_driving(work: DataFrame) -> DataFrame:
     """Per driver and day, the work done after the last drive. It counts towards later days but breaks no limit."""
-    spans = lookup(work, work.groupBy(*_DAY).agg(_end_of_driving()), _DAY)
+    spans = forget_partitioning(lookup(work, work.groupBy(*_DAY).agg(_end_of_driving()), _DAY))
     after = F.when(F.col("start") >= F.col("drove_until"), F.col("end") - F.col("start")).otherwise(0)
     return spans.groupBy(*_DAY).agg(F.sum(after).alias("work_after_driving"))
 

@@ -62,8 +62,8 @@ def logs_with_names(logs: DataFrame, registry: DataFrame) -> DataFrame:
     """The current logs with the names of their drivers and devices; unlisted ones stay, with nulls."""
     drivers = current_users(registry).select("driver_id", F.col("full_name").alias("driver_name"), "guid")
     named = with_device_name(lookup(current_logs(logs), drivers, ["driver_id"]), registry)
-    return named.select(
-        F.col("id").alias("log_id"), "date_time", "status", "driver_id", "driver_name", "guid", "device_id", "device_name"
+    return named.withColumnRenamed("id", "log_id").select(
+        "log_id", "date_time", "status", "driver_id", "driver_name", "guid", "device_id", "device_name"
     )
 
 

@@ -68,7 +68,9 @@ def reconcile_with_hr(registry: DataFrame, profiles: DataFrame) -> DataFrame:
 
     The ``finding`` is ``no_number``, ``no_profile``, ``not_active`` or ``ok``.
     """
-    users = current_users(registry).withColumn("number", match_key(F.col("guid")))
+    users = current_users(registry).select(
+        "driver_id", F.col("guid").alias("employee_no"), "is_driver", match_key(F.col("guid")).alias("number")
+    )
     numbered = profiles.select(match_key(F.col("id")).alias("number"), F.col("id").alias("profile_id"), "user_status")
     finding = (
         F.when(F.col("number").isNull(), "no_number")
@@ -76,6 +78,5 @@ def reconcile_with_hr(registry: DataFrame, profiles: DataFrame) -> DataFrame:
         .when(~F.col("user_status").eqNullSafe("active"), "not_active")
         .otherwise("ok")
     )
-    return lookup(users, earliest_per_key(numbered, ["number"], ["profile_id"]), ["number"]).select(
-        "driver_id", F.col("guid").alias("employee_no"), "is_driver", "profile_id", "user_status", finding.alias("finding")
-    )
+    matched = lookup(users, earliest_per_key(numbered, ["number"], ["profile_id"]), ["number"])
+    return matched.withColumn("finding", finding).drop("number")

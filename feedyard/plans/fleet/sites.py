@@ -21,7 +21,9 @@ MAX_PASSES = 50
 CELL_DECIMALS = 3
 SETTLED_DEGREES = 0.001
 
-_SITES = pa.schema({"site_no": pa.int32(), "latitude": pa.float64(), "longitude": pa.float64(), "point_count": pa.int64()})
+_SITES = pa.schema(
+    {"site_no": pa.int32(), "latitude": pa.float64(), "longitude": pa.float64(), "point_count": pa.int64()}
+)
 
 
 class Point(NamedTuple):

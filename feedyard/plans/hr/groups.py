@@ -33,8 +33,8 @@ def staff_by_location(
     locations = groups.where(F.col("group_type_id") == location_type).select(
         F.col("id").alias("group_id"), F.col("title").alias("group_name")
     )
-    linked = links.select(F.col("profile_id").alias("id"), "group_id")
-    placements = lookup(linked, locations, ["group_id"], "inner").distinct()
+    linked = links.select(F.col("profile_id").alias("id"), "group_id").distinct()
+    placements = lookup(linked, locations, ["group_id"], "inner")
     # Spark can split a skewed inner join on either side, but a left join only on its left.
     staff = union_by_name([lookup(placements, profiles, ["id"], "inner"), drop_listed(profiles, placements, ["id"])])
     active = is_active(F.col("user_status")).alias("active_employee")

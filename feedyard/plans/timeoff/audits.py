@@ -5,12 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedyard.operators.lookup import lookup
+from feedyard.operators.lookup import forget_partitioning, lookup
 from feedyard.operators.merge import upsert
 from feedyard.operators.versions import batch_numbers, earliest_batch, latest_batch, latest_per_key
 from feedyard.plans.timeoff.sync import KEY, newest_requests
 
-COMPARED_COLUMNS = ("approved", "date_updated", "days_off", "employee_notes", "leave_end", "leave_type", "manager_notes")
+COMPARED_COLUMNS = (
+    "approved",
+    "date_updated",
+    "days_off",
+    "employee_notes",
+    "leave_end",
+    "leave_type",
+    "manager_notes",
+)
 
 
 def report_changes(reports: DataFrame, compared: Sequence[str] = COMPARED_COLUMNS) -> DataFrame:
@@ -50,7 +58,9 @@ def missed_updates(recent: DataFrame, reports: DataFrame) -> DataFrame:
     stored = upsert(first_report, newest_requests(latest_batch(recent)), KEY, unique=True).select(
         *KEY, F.col("_batch").alias("stored_batch"), F.col("date_updated").alias("stored_updated")
     )
-    report = newest_requests(latest_batch(reports)).select(*KEY, "_batch", F.col("date_updated").alias("report_updated"))
+    report = newest_requests(latest_batch(reports)).select(
+        *KEY, "_batch", F.col("date_updated").alias("report_updated")
+    )
 
     is_stale = (F.col("stored_batch") < F.col("_batch")) & ~F.col("stored_updated").eqNullSafe(F.col("report_updated"))
     finding = F.when(F.col("stored_batch").isNull(), "missing").when(is_stale, "stale")
@@ -67,7 +77,7 @@ def key_collisions(staging: DataFrame) -> DataFrame:
     # A plain count finds the few repeated keys, and only their rows go through the costlier aggregates.
     repeated = staging.groupBy(*key).agg(F.count("*").alias("row_count")).where(F.col("row_count") > 1)
     return (
-        lookup(staging.select(*key, "_index", "leave_type"), repeated, key, "inner")
+        forget_partitioning(lookup(staging, repeated, key, "inner"))
         .groupBy(*key, "row_count")
         .agg(
             F.count_distinct("_index").alias("request_count"),

@@ -42,8 +42,8 @@ def replay_timeoff(staging: DataFrame, table: Table, audit: Table, batches_per_p
         merged = upsert(stored.drop(FLAG), newest_requests(changes), KEY, unique=True)
         with persisted(_states(stored, staging, runs)) as states:
             flags = states.select(*KEY, F.col(f"flag_{len(runs)}").alias(FLAG))
-            synced = merged.join(flags, list(KEY)).select(*stored.columns)
-            table.store.publish([table.replacing(synced), audit.appending(_audit(states, runs))], {mark: runs[-1].batch})
+            synced = table.replacing(merged.join(flags, list(KEY)).select(*stored.columns))
+            table.store.publish([synced, audit.appending(_audit(states, runs))], {mark: runs[-1].batch})
 
 
 def _runs(staging: DataFrame) -> list[Run]:
@@ -61,11 +61,11 @@ def _states(stored: DataFrame, staging: DataFrame, runs: Sequence[Run]) -> DataF
     def in_batch(feed: str, batch: int | None) -> Column:
         return (F.col("feed") == feed) & (F.col("_batch") == F.lit(batch))
 
-    eligible = F.coalesce(can_be_flagged(), F.lit(False)).alias("eligible")
     used = staging.where(F.col("_batch").isin([batch for run in runs for batch in (run.recent, run.full)]))
-    facts = union_by_name([stored.select(*KEY, eligible, FLAG), used.select(*KEY, eligible, "feed", "_batch", "_index")])
+    facts = union_by_name([stored, used]).withColumn("eligible", F.coalesce(can_be_flagged(), F.lit(False)))
 
-    gathered = [F.max(F.when(F.col("feed").isNull(), F.col("eligible"))).alias("eligible_0"), F.max(FLAG).alias("flag_0")]
+    stored_eligible = F.when(F.col("feed").isNull(), F.col("eligible"))
+    gathered = [F.max(stored_eligible).alias("eligible_0"), F.max(FLAG).alias("flag_0")]
     for number, run in enumerate(runs, 1):
         merged_row = F.when(in_batch(RECENT, run.recent), F.col("_index"))
         gathered.append(F.max_by("eligible", merged_row).alias(f"merged_{number}"))

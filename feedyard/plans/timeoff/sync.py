@@ -52,7 +52,7 @@ def sync_timeoff(table: Table, recent: Table, full: Table, *, skip_empty_report:
 
     An empty report flags every request, unless ``skip_empty_report`` takes it for a failed extract.
     """
-    staged = in_parallel(table.spark, StagedBatches, [recent.snapshot(TIMEOFF_REQUESTS), full.snapshot(TIMEOFF_REQUESTS)])
+    staged = in_parallel(table.spark, StagedBatches, [staging.snapshot(TIMEOFF_REQUESTS) for staging in (recent, full)])
     changes, report = (batches.latest() for batches in staged)
     merged = upsert(table.read(TIMEOFF_TABLE), newest_requests(changes), KEY, unique=True)
     table.replace(flag_withdrawn(merged, report, skip_if_empty=skip_empty_report))

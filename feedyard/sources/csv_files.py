@@ -4,8 +4,8 @@ import csv
 import io
 import json
 from collections.abc import Iterable, Sequence
+from typing import BinaryIO
 
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -54,8 +54,8 @@ def read_csv_folder(spark: SparkSession, folder: str, *, multiline: bool = False
     then no longer split between tasks.
     """
 
-    def header(filesystem: FileSystem, path: str) -> str:
-        with io.TextIOWrapper(filesystem.open_input_stream(path), "utf-8-sig", "replace", newline="") as text:
+    def header(stream: BinaryIO) -> str:
+        with io.TextIOWrapper(stream, "utf-8-sig", "replace", newline="") as text:
             return json.dumps(next(filter(None, csv.reader(text)), []))
 
     entries = Files(spark, folder).entries(folder)

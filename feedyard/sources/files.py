@@ -1,12 +1,15 @@
 """File-system calls for any path that Spark can reach, and a way to tell files apart by their layout."""
 
+import io
 import re
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
-from typing import NamedTuple
+from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
+from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
@@ -38,7 +41,8 @@ class Files:
 
     def entries(self, path: str) -> list[Entry]:
         """What lies directly in a folder, or the file itself, leaving out names that Spark treats as hidden."""
-        found = [(status.getPath().toString(), status.isDirectory()) for status in self._fs.listStatus(self._path(path))]
+        statuses = self._fs.listStatus(self._path(path))
+        found = [(status.getPath().toString(), status.isDirectory()) for status in statuses]
         entries = [Entry(full.rsplit("/", 1)[1], full, is_folder) for full, is_folder in found]
         return sorted(entry for entry in entries if not entry.name.startswith(("_", ".")))
 
@@ -47,6 +51,11 @@ class Files:
         for entry in self.entries(path):
             yield from self.files_under(entry.path) if entry.is_folder else [entry]
 
+    def open(self, path: str) -> BinaryIO:
+        """A file as a seekable binary stream, for reading a header or a footer."""
+        size = self._fs.getFileStatus(self._path(path)).getLen()
+        return io.BufferedReader(_Stream(self._fs.open(self._path(path)), size))
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:
@@ -79,43 +88,80 @@ class Files:
         self._fs.delete(self._path(path), True)
 
 
+class _Stream(io.RawIOBase):
+    def __init__(self, stream: JavaObject, size: int):
+        self._stream, self._size = stream, size
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        origin = {io.SEEK_SET: 0, io.SEEK_CUR: self._stream.getPos(), io.SEEK_END: self._size}[whence]
+        self._stream.seek(origin + offset)
+        return origin + offset
+
+    def readinto(self, buffer: memoryview) -> int:
+        data = self._stream.readNBytes(len(buffer))
+        buffer[: len(data)] = data
+        return len(data)
+
+    def close(self) -> None:
+        self._stream.close()
+        super().close()
+
+
 def literal_paths(paths: Sequence[str]) -> list[str]:
     """Escape paths so that Spark's readers do not take brackets or stars in them for patterns."""
     return [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in paths]
 
 
 def group_by_layout(
-    spark: SparkSession, paths: Sequence[str], probe: Callable[[FileSystem, str], str]
+    spark: SparkSession, paths: Sequence[str], probe: Callable[[BinaryIO], str]
 ) -> tuple[dict[str, list[str]], dict[str, str]]:
-    """Group qualified file paths by the text that ``probe`` reads from each file's header or footer.
+    """Group the qualified paths of one file system by the text that ``probe`` reads from each file.
 
     Returns the paths of each layout, and the error of each file that could not be probed. Long lists are
     probed by the executors. ``probe`` should be a nested function, which they can run without this package.
     """
+    known = _probe_on_executors(spark, paths, probe) if len(paths) > LOCAL_PROBE_LIMIT else {}
+    files = Files(spark, paths[0]) if paths else None
+    layouts, errors = defaultdict(list), {}
+    for path in paths:
+        try:
+            if known.get(path) is None:
+                with files.open(path) as stream:
+                    known[path] = probe(stream)
+            layouts[known[path]].append(path)
+        except (OSError, pa.ArrowException, Py4JJavaError) as error:
+            errors[path] = first_line(error)
+    return dict(layouts), errors
+
+
+def first_line(error: Exception) -> str:
+    """An error's message without its Java stack trace."""
+    return str(getattr(error, "java_exception", error)).strip().partition("\n")[0]
+
 
-    def outcome(path: str) -> dict[str, str | None]:
-        scheme, host, inner = re.fullmatch(r"(\w+):(?://([^/]*))?(/.*)", path, re.DOTALL).groups()
+def _probe_on_executors(
+    spark: SparkSession, paths: Sequence[str], probe: Callable[[BinaryIO], str]
+) -> dict[str, str | None]:
+    """The layout of each file, or None if Arrow cannot reach or read it; Hadoop's client then has the last word."""
+
+    def layout(path: str) -> str | None:
+        scheme, host, inner = re.fullmatch(r"([^:]+):(?://([^/]*))?(/.*)", path, re.DOTALL).groups()
         try:
             filesystem, root = FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{host or ''}/")
-            return {"path": path, "layout": probe(filesystem, root.rstrip("/") + inner), "error": None}
-        except (OSError, ValueError, pa.ArrowException) as error:
-            return {"path": path, "layout": None, "error": str(error)}
+            with filesystem.open_input_file(root.rstrip("/") + inner) as stream:
+                return probe(stream)
+        except (OSError, pa.ArrowException):
+            return None
 
-    def outcomes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema(dict.fromkeys(["path", "layout", "error"], pa.string()))
+    def with_layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_pylist([outcome(path) for path in batch["path"].to_pylist()], schema)
-
-    if len(paths) <= LOCAL_PROBE_LIMIT:
-        results = map(outcome, paths)
-    else:
-        listed = spark.createDataFrame(pa.table({"path": list(paths)}))
-        results = listed.mapInArrow(outcomes, "path string, layout string, error string").collect()
+            yield batch.append_column("layout", pa.array(map(layout, batch["path"].to_pylist()), pa.string()))
 
-    layouts, errors = defaultdict(list), {}
-    for result in results:
-        if result["error"] is None:
-            layouts[result["layout"]].append(result["path"])
-        else:
-            errors[result["path"]] = result["error"]
-    return dict(layouts), errors
+    listed = spark.createDataFrame(pa.table({"path": list(paths)}))
+    return dict(listed.mapInArrow(with_layouts, "path string, layout string").collect())

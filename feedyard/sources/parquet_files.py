@@ -3,11 +3,11 @@
 import hashlib
 import uuid
 from collections.abc import Sequence
+from typing import BinaryIO
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from py4j.protocol import Py4JJavaError
-from pyarrow.fs import FileSystem
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from feedyard.operators.columns import conform, empty_frame
 from feedyard.operators.reshape import union_by_name
 from feedyard.session import in_parallel
 from feedyard.sources.csv_files import write_csv
-from feedyard.sources.files import Entry, Files, group_by_layout, literal_paths
+from feedyard.sources.files import Entry, Files, first_line, group_by_layout, literal_paths
 from feedyard.sources.store import Table
 
 _SUFFIX = ".parquet"
@@ -95,9 +95,8 @@ def _read_files(spark: SparkSession, paths: Sequence[str], schema: T.StructType
 
 
 def _group_by_schema(spark: SparkSession, paths: Sequence[str]) -> tuple[dict[str, list[str]], dict[str, str]]:
-    def fingerprint(filesystem: FileSystem, path: str) -> str:
-        schema = pq.read_schema(path, filesystem=filesystem).remove_metadata()
-        return hashlib.sha256(schema.serialize()).hexdigest()
+    def fingerprint(stream: BinaryIO) -> str:
+        return hashlib.sha256(pq.read_schema(stream).remove_metadata().serialize()).hexdigest()
 
     return group_by_layout(spark, paths, fingerprint)
 
@@ -109,7 +108,7 @@ def _convert_or_isolate(spark: SparkSession, inputs: Sequence[Entry], output: st
         return {}
     except (PySparkException, Py4JJavaError) as error:
         if len(inputs) == 1:
-            return {inputs[0]: str(getattr(error, "java_exception", error)).splitlines()[0]}
+            return {inputs[0]: first_line(error)}
     middle = len(inputs) // 2
     return _convert_or_isolate(spark, inputs[:middle], output) | _convert_or_isolate(spark, inputs[middle:], output)
 

@@ -71,14 +71,16 @@ class FileStream:
 
 
 def merge_into(
-    table: Table, rows: DataFrame, keys: Sequence[str], settle: Callable[[DataFrame, DataFrame], DataFrame] | None = None
+    table: Table,
+    rows: DataFrame,
+    keys: Sequence[str],
+    settle: Callable[[DataFrame, DataFrame], DataFrame] = lambda _, arrived: arrived,
 ) -> None:
     """Upsert ``rows``, rewriting only the table's files that hold one of their keys.
 
     ``settle(stored, rows)`` may decide otherwise: given the stored rows of those keys, it returns the rows
     that the keys are to have, and a key that it leaves out is deleted.
     """
-    settle = settle or (lambda _, arrived: arrived)
     snapshot = table.snapshot(rows.schema)
     if not snapshot.paths:
         table.replace(settle(snapshot.rows, rows))

@@ -34,7 +34,9 @@ def ingest_grading_lines(source: FileStream, table: Table, quarantine: Table) ->
     return source.start(lines, lambda new: _append_lines(new, new.rows, GRADING_FIELDS, table, quarantine))
 
 
-def ingest_csv_files(source: FileStream, table: Table, quarantine: Table, schema: str = GRADING_FIELDS) -> StreamingQuery:
+def ingest_csv_files(
+    source: FileStream, table: Table, quarantine: Table, schema: str = GRADING_FIELDS
+) -> StreamingQuery:
     """Append landed CSV files to a typed table by position, and bad lines to a quarantine in its store.
 
     The stream carries only the paths of new files, which are then read with their line numbers.

@@ -7,7 +7,7 @@ from pathlib import Path
 from feedyard.sources.feeds import SCHEMAS
 from tests.support import feed_records, write_feeds
 
-TEXTS = ["", " ", " padded ", 'say "hi", then', "two\nlines", "cr\r\nlf", "lone\rcr", "back\\slash\\", "NULL", "İß😀", "#x"]
+TEXTS = ["", " ", " padded ", 'say "hi", then', "a\nb", "a\r\nb", "a\rb", "back\\slash\\", "NULL", "İß😀", "#x"]
 REFS = [
     ' { "x": {"id": "b2"}, "id": "b1" } ',
     '{"x": {"id": "b2"}}',

@@ -27,7 +27,7 @@ def test_jobs_chain_through_their_tables(store, tmp_path):
 
 def test_a_job_takes_times_and_durations_and_a_query_writes_its_result(spark, store, tmp_path):
     data_dir = sample_dir("sf0.001")
-    window = ["--as-of", "2024-11-03", "--lookback", "72h"]
-    main(["refresh-duty-logs", "--logs", feed_path(data_dir, "duty_logs"), "--table", f"{tmp_path}/store/logs", *window])
+    paths = ["--logs", feed_path(data_dir, "duty_logs"), "--table", f"{tmp_path}/store/logs"]
+    main(["refresh-duty-logs", *paths, "--as-of", "2024-11-03", "--lookback", "72h"])
     main(["query", "duty_log_refresh", data_dir, "--output", f"{tmp_path}/out"])
     assert rows(spark.read.parquet(f"{tmp_path}/out")) == rows(store.table("logs").read()) != []

@@ -19,9 +19,9 @@ from feedyard.sources.feeds import API_PAGES, STAFF_ROWS
 from tests.support import bag, feed_records, frame, rows, run_sql
 
 
-def contact(resource_name, *guids, name=None, key="GUID"):
+def contact(resource, *guids, name=None, key="GUID"):
     tags = [{"key": key, "value": guid} for guid in guids]
-    return {"resource_name": resource_name, "etag": f"etag of {resource_name}", "display_name": name, "user_defined": tags}
+    return {"resource_name": resource, "etag": f"etag of {resource}", "display_name": name, "user_defined": tags}
 
 
 def written(store, table):
@@ -71,7 +71,8 @@ def test_an_executive_document_has_the_directorys_form(spark, store):
 
 def test_request_bodies_respect_the_limits_and_a_rerun_replaces_them(spark, store):
     staff = [{"row_no": n, "id": f"p{n}", "active_employee": n < 201} for n in range(702)]
-    pages = frame(spark, API_PAGES, [{"page_id": 1, "connections": [contact(f"c{n}", f"p{n}-Standard") for n in range(702)]}])
+    existing = [contact(f"c{n}", f"p{n}-Standard") for n in range(702)]
+    pages = frame(spark, API_PAGES, [{"page_id": 1, "connections": existing}])
     sync_contacts_from_rows(frame(spark, STAFF_ROWS, staff), pages, store)
 
     deletes, updates, creates = (written(store, "requests")[f"action={action}"] for action in REQUEST_SIZES)

@@ -15,7 +15,7 @@ QUARTER_HOUR = timedelta(minutes=15)
 
 
 def logs_of(driver, changes, **fields):
-    common = {"driver": f'"{driver}"', "event_type": 1, "log_state": "Active", "log_version": "1", "_synced": at("2024-12-01")}
+    common = {"driver": f'"{driver}"', "event_type": 1, "log_state": "Active", "log_version": "1"}
     return [
         {**common, "id": f"{driver}-{n:03}", "date_time": time, "status": status, **fields}
         for n, (time, status) in enumerate(changes)
@@ -23,9 +23,9 @@ def logs_of(driver, changes, **fields):
 
 
 def test_days_are_as_long_as_the_clocks_make_them(spark):
-    autumn = logs_of("a", [(at("2024-11-03 03:00"), "D"), (at("2024-11-03 05:00"), "SB"), (at("2024-11-04 05:00"), "ON")])
-    spring = logs_of("s", [(at("2024-03-10 05:00"), "ON"), (at("2024-03-11 04:00"), "PC"), (at("2024-03-12 04:00"), "D")])
-    assert rows(daily_duty_hours(frame(spark, DUTY_LOGS, autumn + spring))) == [
+    autumn = [(at("2024-11-03 03:00"), "D"), (at("2024-11-03 05:00"), "SB"), (at("2024-11-04 05:00"), "ON")]
+    spring = [(at("2024-03-10 05:00"), "ON"), (at("2024-03-11 04:00"), "PC"), (at("2024-03-12 04:00"), "D")]
+    assert rows(daily_duty_hours(frame(spark, DUTY_LOGS, logs_of("a", autumn) + logs_of("s", spring)))) == [
         ("a", date(2024, 11, 2), 1.0, 0.0, 0.0),
         ("a", date(2024, 11, 3), 1.0, 0.0, 24.0),
         ("s", date(2024, 3, 10), 0.0, 23.0, 0.0),

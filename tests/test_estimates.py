@@ -24,7 +24,8 @@ def busy_logs(spark, tmp_path_factory):
     chance = random.Random(0)
 
     def key(sentinel):
-        return chance.choices([f"k{chance.randrange(30_000)}", "shared", "rare", sentinel, None], [90, 1.1, 0.4, 4, 4])[0]
+        ordinary = f"k{chance.randrange(30_000)}"
+        return chance.choices([ordinary, "shared", "rare", sentinel, None], [90, 1.1, 0.4, 4, 4])[0]
 
     days = [at("2024-11-01 23:59"), at("2024-11-02"), None]
     plain = [(chance.choice(days), f"log{n // 2}", key("UnknownDriverId"), key("NoDeviceId")) for n in range(60_000)]
@@ -81,7 +82,8 @@ def assert_sites_fit(sites, points):
 
 
 def test_sites_explain_the_parked_positions(spark, awkward_feeds):
-    parked = [(row["latitude"], row["longitude"]) for row in feed_records(awkward_feeds, "device_status") if row["speed"] == 0]
+    status = feed_records(awkward_feeds, "device_status")
+    parked = [(row["latitude"], row["longitude"]) for row in status if row["speed"] == 0]
     points = [point for point in parked if None not in point and point != (0, 0)]
     assert_sites_fit(parking_sites(read_feed(spark, awkward_feeds, "device_status")), points)
 

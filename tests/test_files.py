@@ -29,7 +29,7 @@ def test_csv_files_are_combined_by_header_name(spark, tmp_path, monkeypatch, loc
     monkeypatch.setattr(files, "LOCAL_PROBE_LIMIT", local_limit)
     folder = tmp_path / "in"
     (folder / "old.csv").mkdir(parents=True)
-    (folder / "a.csv").write_text('﻿id,name\r\n1," A, ""a"" "\r\n2\r\n', encoding="utf-8")
+    (folder / "a.csv").write_text('\ufeffid,name\r\n1," A, ""a"" "\r\n2\r\n', encoding="utf-8")
     (folder / "b [1].csv").write_text("name,id,z,id\nB,3,z,second,extra\n")
     (folder / "header only.csv").write_text("late\n")
     (folder / "empty.csv").write_text("")
@@ -45,8 +45,17 @@ def test_csv_files_are_combined_by_header_name(spark, tmp_path, monkeypatch, loc
     ]
 
 
+def test_files_are_probed_on_any_file_system_that_spark_knows(store, tmp_path, monkeypatch, set_conf):
+    monkeypatch.setattr(files, "LOCAL_PROBE_LIMIT", 0)
+    set_conf({"fs.viewfs.mounttable.yard.link./in": (tmp_path / "in").as_uri()})
+    write_parquet(tmp_path / "in/a.parquet", "ID int", [(1,)])
+    load_by_name("viewfs://yard/in", store.table("t"), "id long")
+    assert rows(store.table("t").read()) == [(1,)]
+
+
 def test_awkward_text_survives_being_written_and_read(spark, tmp_path):
-    write_csv(frame(spark, "n string, text string", [(str(n), text) for n, text in enumerate(TEXTS)]), str(tmp_path / "out"))
+    texts = frame(spark, "n string, text string", [(str(n), text) for n, text in enumerate(TEXTS)])
+    write_csv(texts, str(tmp_path / "out"))
     assert csv_records(tmp_path / "out") == bag({"n": str(n), "text": text} for n, text in enumerate(TEXTS))
     read_back = read_csv_folder(spark, str(tmp_path / "out"), multiline=True)
     assert rows(read_back) == bag((str(n), text or None) for n, text in enumerate(TEXTS))
@@ -83,15 +92,17 @@ def test_new_files_load_once(store, tmp_path):
 
 def test_a_bad_parquet_input_does_not_stop_the_others(spark, tmp_path):
     folder, output = tmp_path / "in", tmp_path / "new/out"
-    for name, records in {"a b+c": [(1,)], "set.parquet/1": [(2,)], "set.parquet/2": [(3,)], "none": [], "torn": [(4,)]}.items():
+    inputs = {"a b+c": [(1,)], "set.parquet/1": [(2,)], "set.parquet/2": [(3,)], "none": [], "torn": [(4,)]}
+    for name, records in inputs.items():
         write_parquet(folder / f"{name}.parquet", "id long", records)
-    write_parquet(folder / "nested.parquet", "tags array<int>, time timestamp_ntz", [([1], at("2024-03-31 02:30:00.000001"))])
+    time = at("2024-03-31 02:30:00.000001")
+    write_parquet(folder / "nested.parquet", "tags array<int>, time timestamp_ntz", [([1], time)])
     (folder / "broken.parquet").write_text("not Parquet")
     torn = (folder / "torn.parquet").read_bytes()
     (folder / "torn.parquet").write_bytes(torn[:4] + b"\xff" * 30 + torn[34:])
 
-    status = {name: (converted, error) for name, converted, error in rows(parquet_to_csv(spark, str(folder), str(output)))}
-    assert {name for name, (converted, error) in status.items() if error and not converted} == {"broken", "torn"}
+    status = rows(parquet_to_csv(spark, str(folder), str(output)))
+    assert {name for name, converted, error in status if error and not converted} == {"broken", "torn"}
     assert sorted(path.name for path in output.iterdir()) == ["a b+c.csv", "nested.csv", "none.csv", "set.csv"]
     assert csv_records(output / "a b+c.csv") == [{"id": "1"}]
     assert csv_records(output / "set.csv") == [{"id": "2"}, {"id": "3"}]
@@ -103,7 +114,11 @@ def test_a_bad_parquet_input_does_not_stop_the_others(spark, tmp_path):
 
 
 def test_pages_may_span_lines_and_lack_their_list(spark, tmp_path):
-    pages = [{"page_id": 1, "people": [{"id": "é"}, {"id": ""}]}, {"page_id": 2}, {"page_id": 3, "people": [{"id": "z"}]}]
+    pages = [
+        {"page_id": 1, "people": [{"id": "é"}, {"id": ""}]},
+        {"page_id": 2},
+        {"page_id": 3, "people": [{"id": "z"}]},
+    ]
     for page in pages:
         (tmp_path / f"{page['page_id']}.json").write_text(json.dumps(page, indent=2))
     schema = "page_id long, people array<struct<id string>>"
@@ -118,6 +133,7 @@ def test_refs_are_landed_as_json_values_and_read_back_as_text(spark, tmp_path):
     logs = frame(spark, schema, [(1, '{ "id": "b1" }', time), (2, '"b1"', None), (3, "{", None), (4, None, None)])
     write_entity_feed(logs.coalesce(1), str(tmp_path), "Log")
     (part,) = (tmp_path / "Log").glob("*.json")
-    assert [json.loads(line).get("driver") for line in part.read_text().splitlines()] == [{"id": "b1"}, "b1", None, None]
+    landed = [json.loads(line) for line in part.read_text().splitlines()]
+    assert [line.get("driver") for line in landed] == [{"id": "b1"}, "b1", None, None]
     found = read_entity_feed(spark, str(tmp_path), "Log", schema, where=F.col("n") < 4)
     assert rows(found) == [(1, '{"id":"b1"}', time), (2, '"b1"', None), (3, None, None)]

@@ -22,6 +22,7 @@ def evaluate(spark, type_name, inputs, expression):
 
 
 def test_a_ref_gives_its_top_level_id_or_its_content(spark):
+    not_refs = ['{"id":"b1"', '{"id":"b1"} x', '"b1"]', '"a","b"', '["b1"]', "7", "null", "", None]
     expected = {
         '{"id":"b1"}': ["object", "b1"],
         ' {"groups": [{"id": "all"}], "id": "b\\u0031"}\n': ["object", "b1"],
@@ -29,7 +30,7 @@ def test_a_ref_gives_its_top_level_id_or_its_content(spark):
         "{}": ["object", None],
         '"b1"': ["string", "b1"],
         '"{\\"id\\":\\"b1\\"}"': ["string", '{"id":"b1"}'],
-        **dict.fromkeys(['{"id":"b1"', '{"id":"b1"} x', '"b1"]', '"a","b"', '["b1"]', "7", "null", "", None], [None, None]),
+        **dict.fromkeys(not_refs, [None, None]),
     }
     assert evaluate(spark, "string", expected, lambda ref: F.array(ref_form(ref), ref_id(ref))) == expected
 
@@ -47,7 +48,7 @@ def test_match_key_trims_spaces_and_folds_only_ascii(spark):
 @pytest.mark.parametrize(
     ("type_name", "good", "bad"),
     [
-        ("date", {"2024-02-29": date(2024, 2, 29)}, ["2023-02-29", "2024-2-9", "2024-02", "2024-02-09\n", "0000-01-01"]),
+        ("date", {"2024-02-29": date(2024, 2, 29)}, ["2023-02-29", "2024-2-9", "2024", "2024-02-09\n", "0000-01-01"]),
         ("int", {"0412": 412, "999999999": 999999999}, ["1234567890", "-1", " 1", "1.0"]),
         ("double", {"12": 12.0, "0.50": 0.5}, ["1.", ".5", "1e3", "NaN"]),
     ],

@@ -51,7 +51,8 @@ def test_a_repeated_source_key_needs_an_order(spark):
     source = frame(spark, SOURCE, [(1, "a"), (1, "b"), (None, "c"), (None, "d")])
     with pytest.raises(ValueError, match="more than once"):
         upsert(target, source, ["id"])
-    assert rows(upsert(target, source, ["id"], order=["value"])) == [(1, "b", True), (None, "c", None), (None, "d", None)]
+    merged = upsert(target, source, ["id"], order=["value"])
+    assert rows(merged) == [(1, "b", True), (None, "c", None), (None, "d", None)]
 
 
 def test_mirror_leaves_the_source_keys_and_the_targets_own_columns(spark):

@@ -65,12 +65,13 @@ def test_most_recent_puts_nulls_last_and_breaks_ties_upwards(spark):
 
 @pytest.mark.parametrize("cap", [1, 20, 65, 500])
 def test_a_cap_keeps_the_earliest_rows_of_each_group(spark, cap):
-    records = [row[:3] for row in timed_rows(80, seed=4)] + [("a", None, n) for n in range(100, 120)] + [("c", START, 0)]
+    undated = [("a", None, n) for n in range(100, 120)]
+    records = [*sorted(row[:3] for row in timed_rows(80, seed=4)), *undated, ("c", START, 0)]
     expected = []
     for group in "ab":
-        members = sorted((row for row in records if row[0] == group), key=lambda row: (row[1] or at("9999-01-01"), row[2]))
+        members = [row for row in records if row[0] == group]
         expected += [(*row, max(len(members) - cap, 0)) for row in members[:cap]]
-    df = frame(spark, "kind string, time timestamp_ntz, id int", records)
+    df = frame(spark, "kind string, time timestamp_ntz, id int", reversed(records))
     assert rows(cap_rows(df, cap, "kind", ["a", "b"], "time", ["id"])) == bag(expected)
 
 

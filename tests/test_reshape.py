@@ -23,7 +23,8 @@ def test_timestamps_become_iso_text_at_any_depth(spark):
 
 
 def test_union_by_name_fills_gaps_and_turns_clashing_types_into_text(spark):
-    first, second = frame(spark, "n int, code int", [(1, 7)]), frame(spark, "code string, n double, z int", [("7A", 1.5, 0)])
+    first = frame(spark, "n int, code int", [(1, 7)])
+    second = frame(spark, "code string, n double, z int", [("7A", 1.5, 0)])
     assert rows(union_by_name([first, second])) == [(1.0, "7", None), (1.5, "7A", 0)]
 
 
@@ -58,7 +59,11 @@ def test_reports_name_their_cells_by_their_own_labels(spark):
         (2, 1, 1, None, None, "5", "4"),
     ]
     named = report_to_rows(pages, {"A": "a"}, required=["A"], others="others")
-    assert rows(named, "a", "others") == [("1", [("Days Off", "2")]), ("3", [("Days Off", None)]), (None, [("Days Off", None)])]
+    assert rows(named, "a", "others") == [
+        ("1", [("Days Off", "2")]),
+        ("3", [("Days Off", None)]),
+        (None, [("Days Off", None)]),
+    ]
     assert rows(incomplete_reports(pages, ["A"]), "page_id", "missing_labels", "row_count") == [(2, ["A"], 1)]
 
 

@@ -83,5 +83,6 @@ def test_filters_and_nested_fields_reach_the_scan(spark, set_conf):
 
 
 def test_scratch_space_lies_in_the_sessions_checkpoint_folder(spark, set_conf):
-    set_conf({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", "spark.checkpoint.dir": "hdfs://shared/space/"})
+    set_conf({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
+    set_conf({"spark.checkpoint.dir": "hdfs://shared/space/"})
     assert scratch_folder(spark, "step").startswith("hdfs://shared/space/step-")

@@ -59,7 +59,8 @@ def test_a_change_log_sync_prunes_only_after_the_table_is_written(spark, store,
 )
 def test_a_refresh_is_guarded_and_repeatable(spark, store, job, staged, stored, left):
     table, staging = store.table("current"), store.table("staging")
-    store.publish([table.replacing(frame(spark, STAGED, [("earlier", 0)])), staging.replacing(frame(spark, STAGED, staged))])
+    table.create(frame(spark, STAGED, [("earlier", 0)]))
+    staging.create(frame(spark, STAGED, staged))
     for _ in range(2):
         job(table, staging)
         assert (values(table.read(), "id"), values(staging.read(), "id")) == (stored, left)
@@ -143,12 +144,14 @@ def test_refused_drivers_are_set_aside_while_the_rest_load(spark, store):
 
 
 def test_a_json_column_that_the_vehicle_source_lacks_gives_nulls(spark, store):
-    refresh_vehicle_table(frame(spark, "ID long, SPECS string", [(1, '{"body_subtype": "Van"}')]), store.table("vehicle"))
+    source = frame(spark, "ID long, SPECS string", [(1, '{"body_subtype": "Van"}')])
+    refresh_vehicle_table(source, store.table("vehicle"))
     assert rows(store.table("vehicle").read(), "vehicle_id", "body_subtype", "has_mods") == [(1, "Van", None)]
 
 
 def test_a_telematics_batch_can_leave_out_users_and_devices(spark, store):
-    feeds = [read_feed(spark, sample_dir("sf0.001"), feed) for feed in ("fleet_events", "fleet_registry", "device_status")]
+    data_dir = sample_dir("sf0.001")
+    feeds = [read_feed(spark, data_dir, feed) for feed in ("fleet_events", "fleet_registry", "device_status")]
     counts = dict(rows(extract_telematics(*feeds, store, 7, NOW, with_registry=False), "table_name", "row_count"))
     assert set(counts) == {"Trip", "DVIRLog", "ExceptionEvent", "DutyStatusViolation", STATUS}
     assert spark.read.json(store.table(STATUS_EXPORT).snapshot().locations).count() == counts[STATUS] > 0

@@ -17,7 +17,8 @@ OLD, NEW = "2023-12-01 09:00 AM", "2024-11-01 09:00 AM"
 LABELS = ["GUID", "Date Submitted", "Date Updated", "Leave Start", "Days Off", "Cost Centre"]
 PAGES = [
     report_page(2, LABELS, [["a", NEW, NEW, "2024-12-01", "2.5", "yard"], ["undated", NEW, "n/a", "2024-12-01"]]),
-    report_page(1, LABELS, [["a", NEW, NEW, "2024-12-01", "1"], ["quiet", NEW, OLD, "2024-12-01"], ["b", NEW, NEW, "soon"]]),
+    report_page(1, LABELS, [["a", NEW, NEW, "2024-12-01", "1"], ["quiet", NEW, OLD, "2024-12-01"]]),
+    report_page(4, LABELS, [["b", NEW, NEW, "soon"]]),
     report_page(3, LABELS[:2], [["incomplete", NEW]]),
 ]
 
@@ -28,7 +29,12 @@ def request(record_id, batch, submitted=NEW, **fields):
 
 def test_a_sync_merges_flags_and_prunes(spark, store):
     table, recent, full = map(store.table, ("requests", "recent", "full"))
-    stored = [request("back", 0, record_deleted=True), request("gone", 0), request("old", 0, OLD), request("cleared", 0, units="days")]
+    stored = [
+        request("back", 0, record_deleted=True),
+        request("gone", 0),
+        request("old", 0, OLD),
+        request("cleared", 0, units="days"),
+    ]
     changes = [request("skipped", 1), request("cleared", 2), request("new", 2), request("unbatched", None)]
     listed = [request("gone", 1), request("back", 2), request("cleared", 2), request("report only", 2)]
     table.create(frame(spark, TIMEOFF_TABLE, stored))
@@ -45,7 +51,8 @@ def test_a_sync_merges_flags_and_prunes(spark, store):
 
 
 def test_a_report_load_that_is_stopped_at_each_stage_neither_loses_nor_doubles_rows(spark, store, tmp_path):
-    landing, (recent, full, table) = Store(spark, str(tmp_path / "landing")), map(store.table, ("recent", "full", "requests"))
+    landing = Store(spark, str(tmp_path / "landing"))
+    recent, full, table = map(store.table, ("recent", "full", "requests"))
 
     def load():
         load_timeoff_report(frame(spark, API_PAGES, PAGES), landing, recent, full, table, 5, NOW)
@@ -82,7 +89,8 @@ def sync_batch_by_batch(staged, table):
             if submitted == NEW:
                 table[key] = (submitted, all(row["record_id"] != key for row in seen["full"]))
         flagged = {key for key, (_, flag) in table.items() if flag}
-        audit.append((batch, len(table), len(flagged), len(table) - size, len(flagged - was_flagged), len(was_flagged - flagged)))
+        newly_flagged, restored = flagged - was_flagged, was_flagged - flagged
+        audit.append((batch, len(table), len(flagged), len(table) - size, len(newly_flagged), len(restored)))
     return audit
 
 

@@ -14,8 +14,8 @@ from tests.support import bag, frame, rows, values
 
 
 def test_the_newest_version_wins_and_a_null_order_loses(spark):
-    versions = [("a", 1, 9, "old"), ("a", 2, 1, "tied"), ("a", 2, 2, None), ("a", None, 9, "undated"), ("b", None, 1, "only")]
-    log = frame(spark, "id string, time int, place int, value string", versions)
+    versions = [("a", 1, 9, "old"), ("a", 2, 1, "tied"), ("a", 2, 2, None), ("a", None, 9, "undated")]
+    log = frame(spark, "id string, time int, place int, value string", [*versions, ("b", None, 1, "only")])
     assert rows(latest_per_key(log, ["id"], ["time", "place"]), "id", "value") == [("a", None), ("b", "only")]
 
 
@@ -41,7 +41,8 @@ def test_batch_numbers_are_distinct_and_ascending(spark):
 
 
 def test_history_is_pruned_at_one_bound_for_the_whole_log(spark):
-    log = frame(spark, "id string, _synced int", [("a", 1), ("a", 5), ("b", 2), ("b", 3), ("c", 4), ("c", 6), ("c", None)])
+    versions = [("a", 1), ("a", 5), ("b", 2), ("b", 3), ("c", 4), ("c", 6), ("c", None)]
+    log = frame(spark, "id string, _synced int", versions)
     current = latest_per_key(log, ["id"], ["_synced"])
     assert values(prune_history(log, current), "_synced") == [3, 4, 5, 6, None]
     assert prune_history(log, current.limit(0)).count() == 7
