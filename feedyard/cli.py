@@ -119,6 +119,8 @@ _OPTIONS = {
 def build_parser() -> argparse.ArgumentParser:
     layout = argparse.RawDescriptionHelpFormatter
     parser = argparse.ArgumentParser("feedyard", description=__doc__, formatter_class=layout)
+    setting = {"action": "append", "default": [], "type": name_and_value, "metavar": "NAME=VALUE"}
+    parser.add_argument("--conf", help="a Spark setting that overrides the recommended one", **setting)
     commands = parser.add_subparsers(required=True, metavar="JOB")
 
     queries = ready_made_queries()
@@ -139,7 +141,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(argv))
-    spark = SparkSession.getActiveSession() or build_session()
+    spark = SparkSession.getActiveSession() or build_session(conf=dict(options["conf"]))
     result = _call(options.pop("job"), options, spark)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()

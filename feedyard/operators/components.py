@@ -5,11 +5,13 @@ shrinks to the links between the chosen nodes. A fresh hash order per pass remov
 the nodes on any graph, so even a long chain needs only logarithmically many, ever smaller passes.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedyard.operators.lookup import lookup
-from feedyard.session import materialize
+from feedyard.session import materialize, temporary_folder
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,19 +19,13 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     The label is one of the component's nodes. Nodes linked only to themselves are left out.
     """
-    links = materialize(_between_distinct_nodes(links))
-    passes: list[DataFrame] = []
-    while not links.isEmpty():
-        passes.append(materialize(_choose_heads(links, len(passes))))
-        links = materialize(_between_distinct_nodes(_contract(links, passes[-1])))
-
-    labels = passes.pop() if passes else links.select("node", F.col("neighbour").alias("component"))
-    for heads in reversed(passes):
-        later = labels.select(F.col("node").alias("component"), F.col("component").alias("_final"))
-        labels = lookup(heads, later, ["component"]).select(
-            "node", F.coalesce("_final", "component").alias("component")
-        )
-    return labels
+    with temporary_folder(links.sparkSession, "components") as folder:
+        links = materialize(_between_distinct_nodes(links), folder)
+        passes: list[DataFrame] = []
+        while not passes or not links.isEmpty():
+            passes.append(materialize(_choose_heads(links, len(passes)), folder))
+            links = materialize(_between_distinct_nodes(_contract(links, passes[-1])), folder)
+        return materialize(reduce(_follow, reversed(passes)))
 
 
 def _between_distinct_nodes(links: DataFrame) -> DataFrame:
@@ -54,3 +50,9 @@ def _contract(links: DataFrame, heads: DataFrame) -> DataFrame:
     for end in ("node", "neighbour"):
         links = lookup(links, heads.toDF(end, "_head"), [end], "inner").drop(end).withColumnRenamed("_head", end)
     return links
+
+
+def _follow(later: DataFrame, heads: DataFrame) -> DataFrame:
+    """Hand the labels that later passes gave to the heads of a pass down to that pass's nodes."""
+    followed = lookup(heads, later.toDF("component", "_final"), ["component"])
+    return followed.select("node", F.coalesce("_final", "component").alias("component"))

@@ -36,7 +36,7 @@ def live_rows(df: DataFrame, key: str = "id", deleted: str = "_deleted", deny: S
 
 def latest_batch(df: DataFrame, batch: str = "_batch", newest: int | None = None) -> DataFrame:
     """All rows of the highest batch of the whole table. Pass it as ``newest`` if it is already known."""
-    return df.where(F.col(batch) == _highest(df, batch, newest))
+    return df.where(F.col(batch) == (_highest(df, batch) if newest is None else newest))
 
 
 def earliest_batch(df: DataFrame, batch: str = "_batch") -> DataFrame:
@@ -57,14 +57,9 @@ def batch_numbers(df: DataFrame, batch: str = "_batch", last: int | None = None)
     return sorted(row[0] for row in numbers.collect())
 
 
-def prune_old_batches(staging: DataFrame, batch: str = "_batch", newest: int | None = None) -> DataFrame:
+def prune_old_batches(staging: DataFrame, batch: str = "_batch") -> DataFrame:
     """Drop the batches below the highest. Rows without a batch are not known to be old, so they stay."""
-    return _without(staging, F.col(batch) < _highest(staging, batch, newest))
-
-
-def prune_history(log: DataFrame, current: DataFrame, synced: str = "_synced") -> DataFrame:
-    """Drop the log rows synced before the oldest current row; none if there is no current row."""
-    return _without(log, F.col(synced) < current.select(F.min(synced)).scalar())
+    return staging.where(F.col(batch).isNull() | (F.col(batch) == _highest(staging, batch)))
 
 
 def _top_row(df: DataFrame, keys: Sequence[str | Column], order: Sequence[Column]) -> DataFrame:
@@ -72,10 +67,5 @@ def _top_row(df: DataFrame, keys: Sequence[str | Column], order: Sequence[Column
     return df.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
 
 
-def _highest(df: DataFrame, column: str, known: int | None) -> Column:
-    return df.select(F.max(column)).scalar() if known is None else F.lit(known)
-
-
-def _without(df: DataFrame, condition: Column) -> DataFrame:
-    """What SQL's ``DELETE WHERE`` leaves: rows for which the condition is false or null."""
-    return df.where(~condition | condition.isNull())
+def _highest(df: DataFrame, column: str) -> Column:
+    return df.select(F.max(column)).scalar()

@@ -8,7 +8,6 @@ from feedyard.operators.delimited import read_by_position
 from feedyard.operators.lookup import drop_listed
 from feedyard.operators.validate import REASON, split_rejects
 from feedyard.plans.maintenance import copy_table, migrate_table
-from feedyard.session import persisted
 from feedyard.sources.csv_files import read_lines
 from feedyard.sources.store import Change, Table
 
@@ -24,20 +23,20 @@ def grading_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("file_path").startswith("grading/"))
 
 
-def split_lines(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split checked lines into typed rows and rejected text, each with the place that it came from."""
-    loaded, rejected = split_rejects(checked)
+def split_lines(lines: DataFrame, schema: str = GRADING_FIELDS) -> tuple[DataFrame, DataFrame]:
+    """Split CSV lines into typed rows and rejected text, each with the place that it came from."""
+    loaded, rejected = split_rejects(read_by_position(lines, schema))
     return loaded.drop("line_text", "landed_at"), rejected.select("file_path", "line_no", "line_text", REASON)
 
 
 def grading_rows(lines: DataFrame) -> DataFrame:
     """The well-formed grading records among the load board's lines."""
-    return split_lines(read_by_position(grading_lines(lines), GRADING_FIELDS))[0]
+    return split_lines(grading_lines(lines))[0]
 
 
-def appending_lines(checked: DataFrame, table: Table, rejects: Table) -> list[Change]:
+def appending_lines(lines: DataFrame, table: Table, rejects: Table, schema: str = GRADING_FIELDS) -> list[Change]:
     """The changes that add the good lines to ``table`` and the others to ``rejects``."""
-    loaded, rejected = split_lines(checked)
+    loaded, rejected = split_lines(lines, schema)
     return [table.appending(loaded), rejects.appending(rejected)]
 
 
@@ -50,13 +49,14 @@ def load_csv_positional(lines: DataFrame, table: Table, rejects: Table, schema:
     ledger = table.store.table(f"{table.name}_files")
     loaded = ledger.read("file_path string")
     new_files = drop_listed(lines.select("file_path").distinct(), loaded, ["file_path"])
-    with persisted(read_by_position(drop_listed(lines, loaded, ["file_path"]), schema)) as checked:
-        table.store.publish([*appending_lines(checked, table, rejects), ledger.appending(new_files)])
+    new_lines = drop_listed(lines, loaded, ["file_path"])
+    table.store.publish([*appending_lines(new_lines, table, rejects, schema), ledger.appending(new_files)])
 
 
 def load_csv_files(path: str, table: Table, rejects: Table, schema: str = GRADING_FIELDS) -> None:
     """Load one CSV file, or all under a folder, by column position. Files loaded before are skipped."""
-    load_csv_positional(read_lines(table.spark, path), table, rejects, schema)
+    with read_lines(table.spark, path) as lines:
+        load_csv_positional(lines, table, rejects, schema)
 
 
 def promote_grading_table(test: Table, production: Table, waiting: DataFrame) -> None:

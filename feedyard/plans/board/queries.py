@@ -27,9 +27,9 @@ def grading_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def grading_on_date(spark: SparkSession, data_dir: str, day: date = LOOKUP_DAY) -> DataFrame:
-    """The farm and grade of every load graded on one day."""
-    grading = grading_rows(read_feed(spark, data_dir, "board_lines"))
-    return rows_on_date(grading, "kill_date", day, ["kill_date", "farm_name", GRADE])
+    """The farm and grade of every load graded on one day. Lines that do not mention it need no parsing."""
+    mentions = read_feed(spark, data_dir, "board_lines").where(F.col("line_text").contains(day.isoformat()))
+    return rows_on_date(grading_rows(mentions), "kill_date", day, ["kill_date", "farm_name", GRADE])
 
 
 def board_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from feedyard.functions.text import full_name, is_set
 from feedyard.functions.times import parse_loose_date
 from feedyard.operators.lookup import keep_listed
 from feedyard.operators.reshape import gather_numbered, parse_json_column
-from feedyard.plans.hr.groups import is_active
+from feedyard.plans.hr.profiles import is_active
 from feedyard.settings import LOCATION_TYPE
 from feedyard.sources.feeds import FAMILY_SLOTS
 from feedyard.sources.store import Store

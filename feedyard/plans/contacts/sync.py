@@ -22,7 +22,7 @@ from feedyard.plans.contacts.documents import (
     document,
 )
 from feedyard.plans.contacts.tags import extract_tagged_ids, guid_owners
-from feedyard.plans.hr.groups import is_active
+from feedyard.plans.hr.profiles import is_active
 from feedyard.session import materialize
 from feedyard.sources.store import Store
 

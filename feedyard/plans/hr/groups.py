@@ -1,11 +1,12 @@
 """HR groups, their members, and the flat list of staff by work location."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedyard.operators.lookup import drop_listed, lookup
 from feedyard.operators.reshape import union_by_name
 from feedyard.operators.versions import LOG_ORDER, latest_per_key, live_rows
+from feedyard.plans.hr.profiles import is_active
 from feedyard.plans.maintenance import sync_change_log
 from feedyard.settings import LOCATION_TYPE
 from feedyard.sources.store import Table
@@ -21,11 +22,6 @@ def sync_groups(table: Table, log: Table) -> None:
     sync_change_log(table, log, keep_deleted=True)
 
 
-def is_active(user_status: Column) -> Column:
-    """True for active staff, false for former staff, and null for any other status, such as pending."""
-    return F.when(user_status == "active", True).when(user_status == "inactive", False)
-
-
 def staff_by_location(
     profiles: DataFrame, links: DataFrame, groups: DataFrame, location_type: str = LOCATION_TYPE
 ) -> DataFrame:

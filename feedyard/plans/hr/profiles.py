@@ -2,18 +2,23 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedyard.operators.timeline import Timeline, hot_keys
-from feedyard.operators.versions import LOG_ORDER, latest_per_key, live_rows, prune_history
-from feedyard.plans.maintenance import sync_change_log
+from feedyard.operators.versions import LOG_ORDER, latest_per_key, live_rows
+from feedyard.plans.maintenance import prune_history, sync_change_log
 from feedyard.settings import DENIED_PROFILES
 from feedyard.sources.store import Table
 
 TRACKED_COLUMNS = ("_deleted", "user_status", "job_id", "salary_yearly_amount")
 
 
+def is_active(user_status: Column) -> Column:
+    """True for active staff, false for former staff, and null for any other status, such as pending."""
+    return F.when(user_status == "active", True).when(user_status == "inactive", False)
+
+
 def current_profiles(log: DataFrame, deny: Sequence[str] = DENIED_PROFILES) -> DataFrame:
     """The newest version of every profile that is neither deleted nor denied."""
     return live_rows(latest_per_key(log, ["id"], LOG_ORDER), deny=deny)
@@ -27,7 +32,7 @@ def sync_profiles(table: Table, log: Table, deny: Sequence[str] = DENIED_PROFILE
 def prune_profile_log(log: Table, deny: Sequence[str] = DENIED_PROFILES) -> None:
     """Drop the log rows older than every current profile, which leaves the current profiles as they are."""
     logged = log.snapshot()
-    logged.rewrite(prune_history(logged.rows, current_profiles(logged.rows, deny)))
+    prune_history(logged, current_profiles(logged.rows, deny))
 
 
 def validity_periods(

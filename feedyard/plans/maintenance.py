@@ -11,14 +11,7 @@ from pyspark.sql import functions as F
 
 from feedyard.operators.columns import add_columns, retype_columns, unconvertible_values
 from feedyard.operators.merge import delete_absent, mirror
-from feedyard.operators.versions import (
-    LOG_ORDER,
-    latest_batch,
-    latest_per_key,
-    live_rows,
-    prune_history,
-    prune_old_batches,
-)
+from feedyard.operators.versions import LOG_ORDER, latest_batch, latest_per_key, live_rows
 from feedyard.sources.store import Snapshot, Table
 
 
@@ -34,12 +27,9 @@ class StagedBatches:
         return latest_batch(self._snapshot.rows, newest=self.newest)
 
     def prune(self) -> None:
-        """Drop the batches below the highest. Files that hold none of them are not rewritten."""
-        if self.oldest == self.newest:
-            return
-        outdated = self._snapshot.files_holding(lambda rows: rows.where(F.col("_batch") < self.newest))
-        kept = prune_old_batches(outdated.rows, newest=self.newest)
-        outdated.rewrite(None if kept.isEmpty() else kept)
+        """Delete the batches below the highest."""
+        if self.oldest != self.newest:
+            self._snapshot.delete_where(F.col("_batch") < self.newest)
 
 
 def sync_change_log(
@@ -55,7 +45,14 @@ def sync_change_log(
     newest = latest_per_key(allowed, [key], LOG_ORDER)
     current = newest if keep_deleted else live_rows(newest, key)
     table.replace(mirror(table.read(logged.schema), current, [key], unique=True))
-    logged.rewrite(prune_history(logged.rows, table.read()))
+    prune_history(logged, table.read())
+
+
+def prune_history(log: Snapshot, current: DataFrame, synced: str = "_synced") -> None:
+    """Delete the log rows synced before the oldest current row; none if there is no current row."""
+    (oldest,) = current.select(F.min(synced).cast("string")).first()
+    if oldest is not None:
+        log.delete_where(F.col(synced) < F.lit(oldest).cast(log.schema[synced].dataType))
 
 
 def refresh_snapshot(table: Table, staging: Table) -> None:

@@ -76,6 +76,7 @@ def _states(stored: DataFrame, staging: DataFrame, runs: Sequence[Run]) -> DataF
         now_eligible = F.coalesce(f"merged_{number}", f"eligible_{number - 1}")
         flag = F.when(now_eligible, F.col(f"missing_{number}")).otherwise(F.col(f"flag_{number - 1}"))
         states = states.withColumns({f"eligible_{number}": now_eligible, f"flag_{number}": flag})
+        states = states.drop(f"merged_{number}", f"missing_{number}")
     return states
 
 

@@ -10,6 +10,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from feedyard.sources.files import Files
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -25,7 +27,10 @@ RECOMMENDED_CONF = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Jobs are made of many short queries. These three cut the cost of planning and compiling each one.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -50,12 +55,24 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, folder: str | None = None) -> DataFrame:
-    """Write ``df`` to shared scratch space and read it back.
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new scratch folder that is deleted at the end of a ``with`` block."""
+    folder = scratch_folder(spark, label)
+    files = Files(spark, folder)
+    files.make_folder(folder)
+    try:
+        yield folder
+    finally:
+        files.remove(folder)
+
+
+def materialize(df: DataFrame, inside: str | None = None) -> DataFrame:
+    """Write ``df`` to shared scratch space, or ``inside`` a given folder, and read it back.
 
     This cuts the lineage, survives lost executors, and gives later steps column pruning and true sizes.
     """
-    folder = folder or scratch_folder(df.sparkSession, "step")
+    folder = f"{inside}/step-{uuid.uuid4().hex}" if inside else scratch_folder(df.sparkSession, "step")
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 

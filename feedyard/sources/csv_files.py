@@ -3,17 +3,18 @@
 import csv
 import io
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import BinaryIO
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedyard.functions.text import named
 from feedyard.operators.lookup import lookup
 from feedyard.operators.reshape import union_by_name
-from feedyard.session import materialize
+from feedyard.session import materialize, temporary_folder
 from feedyard.sources.files import Files, group_by_layout, literal_paths
 
 CSV_OPTIONS = {
@@ -87,23 +88,24 @@ def combine_csv_folder(
     write_csv(read_csv_folder(spark, folder, multiline=multiline), output, single_file=single_file)
 
 
-def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
+@contextmanager
+def read_lines(spark: SparkSession, *paths: str) -> Iterator[DataFrame]:
     """The non-empty lines of all text files under ``paths``: ``file_path``, ``line_no`` from 1, ``line_text``.
 
-    Large files are split between tasks. The lines are first stored with their place in their split, so
-    that numbering them takes only the small table of split sizes and no sort.
+    Large files are split between tasks. For the length of the ``with`` block the lines are stored with their
+    place in their split, so that numbering them takes only the small table of split sizes and no sort.
     """
     text = spark.read.text(literal_paths(paths), recursiveFileLookup=True).where(F.col("value") != "")
     place = F.monotonically_increasing_id().alias("place")
-    lines = materialize(text.select("_metadata.file_path", "_metadata.file_block_start", place, "value"))
-
-    split = ["file_path", "file_block_start"]
-    sizes = lines.groupBy(*split).agg(F.count("*").alias("size"), F.max("place").alias("last_place"))
-    last_line = F.expr("sum(size) OVER (PARTITION BY file_path ORDER BY file_block_start)")
-    shifts = sizes.select(*split, (last_line - F.col("last_place")).alias("shift"))
-    return lookup(lines, shifts, split).select(
-        "file_path", (F.col("place") + F.col("shift")).alias("line_no"), F.col("value").alias("line_text")
-    )
+    with temporary_folder(spark, "lines") as folder:
+        lines = materialize(text.select("_metadata.file_path", "_metadata.file_block_start", place, "value"), folder)
+        split = ["file_path", "file_block_start"]
+        sizes = lines.groupBy(*split).agg(F.count("*").alias("size"), F.max("place").alias("last_place"))
+        last_line = F.sum("size").over(Window.partitionBy("file_path").orderBy("file_block_start"))
+        shifts = sizes.select(*split, (last_line - F.col("last_place")).alias("shift"))
+        yield lookup(lines, shifts, split).select(
+            "file_path", (F.col("place") + F.col("shift")).alias("line_no"), F.col("value").alias("line_text")
+        )
 
 
 def _column_names(header_names: Iterable[str]) -> dict[str, str]:

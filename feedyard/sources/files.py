@@ -71,10 +71,12 @@ class Files:
             stream.write(text.encode())
         finally:
             stream.close()
-        created = self.move(draft, path)
-        if not created:
-            self.remove(draft)
-        return created
+        if self.move(draft, path):
+            return True
+        self.remove(draft)
+        if not self.exists(path):
+            raise OSError(f"cannot create {path}")
+        return False
 
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))

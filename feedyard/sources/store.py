@@ -22,7 +22,7 @@ from dataclasses import dataclass, replace
 from datetime import timedelta
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -198,8 +198,8 @@ class Table:
         listed = files.qualified(path) + ("/" if files.is_folder(path) else "")
         self.store.publish([Change(self, as_schema(schema), keep=[listed])])
 
-    def replace(self, rows: DataFrame, marks: Marks | None = None) -> None:
-        self.store.publish([self.replacing(rows)], marks)
+    def replace(self, rows: DataFrame) -> None:
+        self.store.publish([self.replacing(rows)])
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
         self.store.publish([self.appending(rows)], marks)
@@ -224,7 +224,11 @@ class Table:
 
 @dataclass(frozen=True)
 class Snapshot:
-    """A table, or some of its files, at one moment. Rewriting it leaves rows appended since then alone."""
+    """A table, or some of its files, at one moment. Rewriting it leaves rows appended since then alone.
+
+    ``paths`` hold its rows. ``listed`` are the listing's entries that it was drawn from, and ``other_files`` is
+    what those entries hold besides ``paths``.
+    """
 
     table: Table
     schema: T.StructType
@@ -272,8 +276,15 @@ class Snapshot:
         change = Change(self.table, self.schema) if rows is None else self.table.appending(rows)
         return replace(change, drop=self.listed, keep=self.other_files)
 
-    def rewrite(self, rows: DataFrame | None, marks: Marks | None = None) -> None:
-        self.table.store.publish([self.rewriting(rows)], marks)
+    def rewrite(self, rows: DataFrame | None) -> None:
+        self.table.store.publish([self.rewriting(rows)])
+
+    def delete_where(self, condition: Column) -> None:
+        """Delete the rows for which ``condition`` is true. Files that hold none of them are not rewritten."""
+        touched = self.files_holding(lambda rows: rows.where(condition))
+        if touched.paths:
+            kept = touched.rows.where(~condition | condition.isNull())
+            touched.rewrite(None if kept.isEmpty() else kept)
 
 
 def _apply(tables: dict, change: Change, new_folders: Sequence[str]) -> None:

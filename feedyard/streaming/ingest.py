@@ -1,12 +1,9 @@
 """Append newly landed files to tables, each file exactly once."""
 
-from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from feedyard.operators.delimited import read_by_position
 from feedyard.plans.board.grading import GRADING_FIELDS, appending_lines, grading_lines
 from feedyard.plans.timeoff.staging import appending_by_feed
-from feedyard.session import persisted
 from feedyard.sources.csv_files import CSV_OPTIONS, read_lines
 from feedyard.sources.feeds import BOARD_LINES, TIMEOFF_STAGING
 from feedyard.sources.store import Store, Table
@@ -30,8 +27,11 @@ def ingest_timeoff(source: FileStream, staging: Store) -> StreamingQuery:
 
 def ingest_grading_lines(source: FileStream, table: Table, quarantine: Table) -> StreamingQuery:
     """Append the load board's grading lines to the typed table, and bad ones to a quarantine in its store."""
-    lines = grading_lines(source.read(table.spark, BOARD_LINES))
-    return source.start(lines, lambda new: _append_lines(new, new.rows, GRADING_FIELDS, table, quarantine))
+
+    def step(new: Increment) -> None:
+        new.publish_once(table.store, lambda lines: appending_lines(lines, table, quarantine))
+
+    return source.start(grading_lines(source.read(table.spark, BOARD_LINES)), step)
 
 
 def ingest_csv_files(
@@ -44,11 +44,7 @@ def ingest_csv_files(
 
     def step(new: Increment) -> None:
         if paths := [row.path for row in new.rows.collect()]:
-            _append_lines(new, read_lines(table.spark, *paths), schema, table, quarantine)
+            with read_lines(table.spark, *paths) as lines:
+                new.publish_once(table.store, lambda _: appending_lines(lines, table, quarantine, schema))
 
     return source.start(source.read(table.spark, _WHOLE_FILE, "binaryFile").select("path"), step)
-
-
-def _append_lines(increment: Increment, lines: DataFrame, schema: str, table: Table, quarantine: Table) -> None:
-    with persisted(read_by_position(lines, schema)) as checked:
-        increment.publish_once(table.store, lambda _: appending_lines(checked, table, quarantine))

@@ -66,7 +66,8 @@ def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path, set_conf
     (tmp_path / "a.csv").write_text("".join(f"a{n}\n" for n in range(1, 301)))
     (tmp_path / "b.csv").write_text("\nb1\n\nb2")
     expected = [(n, f"a{n}") for n in range(1, 301)] + [(1, "b1"), (2, "b2")]
-    assert rows(read_lines(spark, str(tmp_path)), "line_no", "line_text") == bag(expected)
+    with read_lines(spark, str(tmp_path)) as lines:
+        assert rows(lines, "line_no", "line_text") == bag(expected)
 
 
 def test_drifted_parquet_files_load_by_name(store, tmp_path):

@@ -2,14 +2,8 @@
 
 import pytest
 
-from feedyard.operators.versions import (
-    batch_numbers,
-    latest_batch,
-    latest_per_key,
-    live_rows,
-    prune_history,
-    prune_old_batches,
-)
+from feedyard.operators.versions import batch_numbers, latest_batch, latest_per_key, live_rows, prune_old_batches
+from feedyard.plans.maintenance import prune_history
 from tests.support import bag, frame, rows, values
 
 
@@ -40,9 +34,12 @@ def test_batch_numbers_are_distinct_and_ascending(spark):
     assert (batch_numbers(staging), batch_numbers(staging, last=2)) == ([3, 5, 9], [5, 9])
 
 
-def test_history_is_pruned_at_one_bound_for_the_whole_log(spark):
+def test_history_is_pruned_at_one_bound_for_the_whole_log(spark, store):
     versions = [("a", 1), ("a", 5), ("b", 2), ("b", 3), ("c", 4), ("c", 6), ("c", None)]
-    log = frame(spark, "id string, _synced int", versions)
-    current = latest_per_key(log, ["id"], ["_synced"])
-    assert values(prune_history(log, current), "_synced") == [3, 4, 5, 6, None]
-    assert prune_history(log, current.limit(0)).count() == 7
+    log = store.table("log")
+    log.create(frame(spark, "id string, _synced int", versions).coalesce(2))
+    current = latest_per_key(log.read(), ["id"], ["_synced"])
+    prune_history(log.snapshot(), current.limit(0))
+    assert log.read().count() == 7
+    prune_history(log.snapshot(), current)
+    assert values(log.read(), "_synced") == [3, 4, 5, 6, None]
