@@ -29,7 +29,7 @@ from feedyard.plans.timeoff import sync as timeoff
 from feedyard.plans.timeoff.replay import replay_timeoff
 from feedyard.plans.warehouse.sync_all import sync_warehouse
 from feedyard.session import build_session
-from feedyard.sources import csv_files, parquet_files
+from feedyard.sources import csv_files, database, parquet_files
 from feedyard.sources.store import Store, Table
 from feedyard.streaming import ingest, sync, views
 
@@ -66,6 +66,8 @@ JOBS: tuple[Callable[..., Any], ...] = (
     parquet_files.parquet_to_csv,
     parquet_files.load_by_name,
     parquet_files.load_new_files,
+    database.publish_table,
+    database.import_table,
     maintenance.sync_change_log,
     maintenance.refresh_snapshot,
     maintenance.drain_staging,

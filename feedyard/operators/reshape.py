@@ -22,10 +22,14 @@ def with_computed(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     return df.select("*", F.inline(F.array(values)))
 
 
-def list_entries(pages: DataFrame, list_name: str, page_key: str = "page_id") -> DataFrame:
-    """One row per record of a paged response: the page, ``entry_no`` from 1 and the record's fields."""
-    entries = pages.select(page_key, F.posexplode(list_name).alias("_position", "_entry"))
-    return entries.select(page_key, (F.col("_position") + 1).alias("entry_no"), "_entry.*")
+def list_entries(pages: DataFrame, list_name: str, *fields: str) -> DataFrame:
+    """One row per record of a paged response: ``page_id``, ``entry_no`` from 1 and the record's fields.
+
+    Name the ``fields`` to keep the others out of the scan; Spark prunes an exploded list to one field at most.
+    """
+    records = F.arrays_zip(*[F.col(list_name)[field].alias(field) for field in fields]) if fields else list_name
+    entries = pages.select("page_id", F.posexplode(records).alias("_position", "_entry"))
+    return entries.select("page_id", (F.col("_position") + 1).alias("entry_no"), "_entry.*")
 
 
 def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:

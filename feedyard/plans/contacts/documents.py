@@ -24,6 +24,7 @@ GUID_TAG = "GUID"
 STANDARD_SUFFIX, EXECUTIVE_SUFFIX = "-Standard", "-Exec"
 
 PROFILE_ENTRY = ("page_id", "entry_no")
+FAMILY_COLUMNS = {"person": "name_{}", "type": "family_relation_{}"}
 
 
 @dataclass(frozen=True)
@@ -54,7 +55,7 @@ def with_family(staff: DataFrame) -> DataFrame:
 
 def with_relations(profiles: DataFrame) -> DataFrame:
     """Add each profile's named family slots as one list of ``relations``."""
-    return gather_numbered(profiles, FAMILY_SLOTS, {"person": "name_{}", "type": "family_relation_{}"}, "relations")
+    return gather_numbered(profiles, FAMILY_SLOTS, FAMILY_COLUMNS, "relations")
 
 
 def groups_of_type(groups: DataFrame, type_id: str = LOCATION_TYPE) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from feedyard.operators.reshape import list_entries
 from feedyard.plans.contacts.documents import (
+    FAMILY_COLUMNS,
     PROFILE_ENTRY,
     contacts_from_profiles,
     contacts_from_rows,
@@ -20,10 +21,11 @@ from feedyard.plans.contacts.matching import match_untagged_contacts
 from feedyard.plans.contacts.sync import sync_contacts_from_profiles, sync_contacts_from_rows, with_request_no
 from feedyard.plans.contacts.tags import audit_directory, extract_tagged_ids
 from feedyard.plans.fleet.registry import user_listings
-from feedyard.sources.feeds import read_feed
+from feedyard.sources.feeds import FAMILY_SLOTS, read_feed
 from feedyard.sources.store import Store
 
 _CHANGE = ("action", "guid", "resource_name", "etag", "display_name")
+_TAG_FIELDS = ("resource_name", "etag", "user_defined")
 
 
 def contact_sync_from_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +73,8 @@ def work_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def family_slots_to_relations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each profile's numbered family slots as one list of relations."""
-    return with_relations(_entries(spark, data_dir, "profiles")).select(*PROFILE_ENTRY, "id", "relations")
+    slots = [column.format(slot) for column in FAMILY_COLUMNS.values() for slot in range(1, FAMILY_SLOTS + 1)]
+    return with_relations(_entries(spark, data_dir, "profiles", "id", *slots)).select(*PROFILE_ENTRY, "id", "relations")
 
 
 def parse_family_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,13 +84,13 @@ def parse_family_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contact_guid_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The GUID tags of the existing contacts, with their resource names and etags."""
-    return extract_tagged_ids(_entries(spark, data_dir, "connections"))
+    return extract_tagged_ids(_entries(spark, data_dir, "connections", *_TAG_FIELDS))
 
 
 def contact_directory_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the sync can keep each existing contact current, and if not, why."""
     wanted = fan_out_by_status(read_feed(spark, data_dir, "staff_rows"), F.col("active_employee"))
-    return audit_directory(_entries(spark, data_dir, "connections"), wanted)
+    return audit_directory(_entries(spark, data_dir, "connections", *_TAG_FIELDS), wanted)
 
 
 def person_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,5 +104,5 @@ def untagged_contact_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     return match_untagged_contacts(_entries(spark, data_dir, "connections"), read_feed(spark, data_dir, "staff_rows"))
 
 
-def _entries(spark: SparkSession, data_dir: str, list_name: str) -> DataFrame:
-    return list_entries(read_feed(spark, data_dir, "api_pages"), list_name)
+def _entries(spark: SparkSession, data_dir: str, list_name: str, *fields: str) -> DataFrame:
+    return list_entries(read_feed(spark, data_dir, "api_pages"), list_name, *fields)

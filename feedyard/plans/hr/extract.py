@@ -1,30 +1,40 @@
 """Turn landed HR responses into one batch of staging files."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from feedyard.operators.ranking import most_recent
 from feedyard.operators.reshape import list_entries
-from feedyard.plans.timeoff.report import timeoff_feeds
+from feedyard.plans.timeoff.report import REJECTED_REPORTS, timeoff_feeds
 from feedyard.sources.landing import Batch
 from feedyard.sources.store import Store
 
+HR_FEEDS = ("profiles", "groups", "timeoff_recent", "timeoff_full")
 PROFILES_PER_EXTRACT = 400
 
 
-def recent_profiles(pages: DataFrame, n: int = PROFILES_PER_EXTRACT, rank: str | None = None) -> DataFrame:
+def recent_profiles(profiles: DataFrame, n: int = PROFILES_PER_EXTRACT, rank: str | None = None) -> DataFrame:
     """The ``n`` most recently updated profile entries; ties go to the earlier in the feed."""
-    return most_recent(list_entries(pages, "profiles"), "updated_at", n, ["page_id", "entry_no"], rank)
+    return most_recent(profiles, "updated_at", n, ["page_id", "entry_no"], rank)
 
 
 def extract_hr(
-    pages: DataFrame, landing: Store, batch: int, as_of: datetime, profiles: int = PROFILES_PER_EXTRACT
+    pages: DataFrame,
+    landing: Store,
+    batch: int,
+    as_of: datetime,
+    feeds: Sequence[str] = HR_FEEDS,
+    max_profiles: int = PROFILES_PER_EXTRACT,
 ) -> DataFrame:
     """Land the recently updated profiles, all groups and both time-off feeds as one batch.
 
-    Reports that lack a required label land in a table of their own. Returns the batch's receipt.
+    ``feeds`` picks among these, so that each can have a cadence of its own. Reports that lack a required
+    label land in a further table. Returns the batch's receipt.
     """
     with timeoff_feeds(pages, as_of) as timeoff:
-        tables = {"profiles": recent_profiles(pages, profiles), "groups": list_entries(pages, "hr_groups"), **timeoff}
-        return Batch(landing, "hr", batch).land(tables, as_of)
+        profiles = recent_profiles(list_entries(pages, "profiles"), max_profiles)
+        tables = {"profiles": profiles, "groups": list_entries(pages, "hr_groups"), **timeoff}
+        chosen = [*feeds, REJECTED_REPORTS] if timeoff.keys() & feeds else feeds
+        return Batch(landing, "hr", batch).land({name: tables[name] for name in chosen}, as_of)

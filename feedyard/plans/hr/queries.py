@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedyard.functions.times import moment
-from feedyard.operators.reshape import stack
+from feedyard.operators.reshape import list_entries, stack
 from feedyard.plans.hr.extract import extract_hr, recent_profiles
 from feedyard.plans.hr.groups import build_staff_table, headcounts, live_groups, sync_groups
 from feedyard.plans.hr.profiles import current_profiles, prune_profile_log, sync_profiles, validity_periods
@@ -34,8 +34,9 @@ def hr_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def most_recent_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 400 most recently updated profiles of the paged HR feed."""
-    top = recent_profiles(read_feed(spark, data_dir, "api_pages"), rank="recency_rank")
-    return top.select("recency_rank", "id", "user_status", "first_name", "last_name", "email", "updated_at")
+    fields = ("id", "user_status", "first_name", "last_name", "email", "updated_at")
+    profiles = list_entries(read_feed(spark, data_dir, "api_pages"), "profiles", *fields)
+    return recent_profiles(profiles, rank="recency_rank").select("recency_rank", *fields)
 
 
 def profile_sync(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -104,7 +104,7 @@ def migrate_table(
     """Add null columns to a stored table and change the types of others, all in one step.
 
     Values that do not convert are listed in ``report`` first. If ``strict`` they then stop the migration
-    and leave the table as it was; otherwise they become null.
+    and leave the table as it was; otherwise they become null. Stop the table's loaders first.
     """
     rows = table.read()
     if report and retype:

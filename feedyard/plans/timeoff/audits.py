@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedyard.operators.lookup import forget_partitioning, lookup
-from feedyard.operators.merge import upsert
+from feedyard.operators.reshape import stack
 from feedyard.operators.versions import batch_numbers, earliest_batch, latest_batch, latest_per_key
-from feedyard.plans.timeoff.sync import KEY, newest_requests
+from feedyard.plans.timeoff.sync import KEY
 
 COMPARED_COLUMNS = (
     "approved",
@@ -54,21 +54,22 @@ def report_changes(reports: DataFrame, compared: Sequence[str] = COMPARED_COLUMN
 
 def missed_updates(recent: DataFrame, reports: DataFrame) -> DataFrame:
     """The requests of the newest report that are missing or stale if only the newest recent batch is merged."""
-    first_report = newest_requests(earliest_batch(reports))
-    stored = upsert(first_report, newest_requests(latest_batch(recent)), KEY, unique=True).select(
-        *KEY, F.col("_batch").alias("stored_batch"), F.col("date_updated").alias("stored_updated")
-    )
-    report = newest_requests(latest_batch(reports)).select(
-        *KEY, "_batch", F.col("date_updated").alias("report_updated")
+    batches = {"first": earliest_batch(reports), "merged": latest_batch(recent), "report": latest_batch(reports)}
+    role = F.col("role")
+    ranked = F.struct((role == "merged").alias("was_merged"), "_index", "_batch", "date_updated")
+    requests = stack(batches, "role").groupBy(*KEY).agg(
+        F.max(F.when(role != "report", ranked)).alias("stored"), F.max(F.when(role == "report", ranked)).alias("report")
     )
 
-    is_stale = (F.col("stored_batch") < F.col("_batch")) & ~F.col("stored_updated").eqNullSafe(F.col("report_updated"))
-    finding = F.when(F.col("stored_batch").isNull(), "missing").when(is_stale, "stale")
-    return (
-        report.join(stored, list(KEY), "left")
-        .select(*KEY, finding.alias("finding"), "stored_batch", "stored_updated", "report_updated")
-        .dropna(subset="finding")
-    )
+    stored, report = F.col("stored"), F.col("report")
+    is_stale = (stored["_batch"] < report["_batch"]) & ~stored["date_updated"].eqNullSafe(report["date_updated"])
+    return requests.select(
+        *KEY,
+        F.when(stored.isNull(), "missing").when(is_stale, "stale").alias("finding"),
+        stored["_batch"].alias("stored_batch"),
+        stored["date_updated"].alias("stored_updated"),
+        report["date_updated"].alias("report_updated"),
+    ).dropna(subset="finding")
 
 
 def key_collisions(staging: DataFrame) -> DataFrame:

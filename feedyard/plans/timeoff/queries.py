@@ -12,7 +12,7 @@ from feedyard.operators.versions import earliest_batch, latest_batch
 from feedyard.plans.maintenance import prune_staging
 from feedyard.plans.timeoff.audits import key_collisions, missed_updates, report_changes
 from feedyard.plans.timeoff.replay import replay_timeoff
-from feedyard.plans.timeoff.report import RECENT_DAYS, rejected_reports, request_rows
+from feedyard.plans.timeoff.report import RECENT_DAYS, REJECTED_REPORTS, rejected_reports, request_rows
 from feedyard.plans.timeoff.staging import FULL, RECENT, feed_rows, feed_table, feed_tables, read_feeds, stage_by_feed
 from feedyard.plans.timeoff.sync import FLAG, load_timeoff_report, starting_table, sync_timeoff
 from feedyard.session import in_parallel
@@ -26,7 +26,7 @@ AUDIT = "_batch long, table_rows long, flagged_rows long, inserted long, newly_f
 def report_to_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time-off report as named, keyed rows. Reports that lack a required label are set aside."""
     pages = read_feed(spark, data_dir, "api_pages")
-    Store.scratch(spark, "reports").table("rejected_reports").replace(rejected_reports(pages))
+    Store.scratch(spark, "reports").table(REJECTED_REPORTS).replace(rejected_reports(pages))
     return request_rows(pages).drop("other_cells")
 
 

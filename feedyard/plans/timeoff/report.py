@@ -34,6 +34,7 @@ REQUIRED_LABELS = ("GUID", "Date Submitted", "Date Updated", "Leave Start")
 KEY_PARTS = ("guid", "date_submitted", "leave_start")
 
 RECENT_DAYS = 10
+REJECTED_REPORTS = "timeoff_rejected_reports"
 
 
 def request_rows(pages: DataFrame) -> DataFrame:
@@ -62,5 +63,5 @@ def timeoff_feeds(pages: DataFrame, as_of: datetime, recent_days: int = RECENT_D
         yield {
             "timeoff_recent": recently_updated(full, "date_updated", as_of, recent_days),
             "timeoff_full": full,
-            "timeoff_rejected_reports": rejected_reports(pages),
+            REJECTED_REPORTS: rejected_reports(pages),
         }

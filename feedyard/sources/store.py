@@ -75,7 +75,7 @@ class Store:
         return cls(spark, scratch_folder(spark, label))
 
     def table(self, name: str, file_format: str = "parquet", partition_by: Sequence[str] = ()) -> Table:
-        """A handle on a table, written or not. Format and partitioning apply to what is written through it."""
+        """A handle on a table, written or not. Format and partitioning apply when it is created or replaced."""
         return Table(self, name, file_format, tuple(partition_by))
 
     def snapshots(self) -> dict[str, Snapshot]:
@@ -212,10 +212,11 @@ class Table:
 
     def appending(self, rows: DataFrame) -> Change:
         """The change that adds ``rows``, which must have the table's columns and types, in any order."""
-        schema = self.snapshot(rows.schema).schema
+        stored = self.snapshot(rows.schema)
+        schema = stored.schema
         if dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in schema}:
             raise ValueError(f"{self.name} is {schema.simpleString()} and cannot take {rows.schema.simpleString()}")
-        return Change(self, schema, rows.select(*map(named, schema.names)))
+        return Change(stored.table, schema, rows.select(*map(named, schema.names)))
 
     def _refuse_existing(self) -> None:
         if self.exists():

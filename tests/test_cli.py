@@ -3,6 +3,7 @@
 import pytest
 
 from feedyard.cli import JOBS, main
+from feedyard.sources.database import Database
 from feedyard.sources.feeds import feed_path
 from tests.support import rows, sample_dir, write_parquet
 
@@ -31,3 +32,11 @@ def test_a_job_takes_times_and_durations_and_a_query_writes_its_result(spark, st
     main(["refresh-duty-logs", *paths, "--as-of", "2024-11-03", "--lookback", "72h"])
     main(["query", "duty_log_refresh", data_dir, "--output", f"{tmp_path}/out"])
     assert rows(spark.read.parquet(f"{tmp_path}/out")) == rows(store.table("logs").read()) != []
+
+
+def test_a_table_goes_to_a_database_and_back(spark, store, tmp_path):
+    write_parquet(tmp_path / "units.parquet", "id long, name string", [(1, "Unit 1"), (2, None)])
+    target = ["--database-url", Database.in_process(spark).url, "--name", "unit"]
+    main(["publish-table", "--rows", f"{tmp_path}/units.parquet", *target])
+    main(["import-table", "--table", f"{tmp_path}/store/unit", "--split-by", "id", *target])
+    assert rows(store.table("unit").read()) == [(1, "Unit 1"), (2, None)]

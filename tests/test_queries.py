@@ -1,26 +1,40 @@
 """Every ready-made query gives the rows of its SQL statement, and has a plan that holds up on a cluster."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from feedyard.catalog import equivalent_sql, ready_made_queries
 from tests.support import assert_matches_sql
 
 QUERIES = ready_made_queries()
-EXACT = [name for name, query in QUERIES.items() if equivalent_sql(query)]
+CASES = [(name, "awkward") for name, query in QUERIES.items() if equivalent_sql(query)]
+CASES += [(name, "empty") for name in QUERIES]
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_query_matches_its_sql(spark, awkward_feeds, name):
-    result = QUERIES[name](spark, awkward_feeds)
-    assert_matches_sql(result, equivalent_sql(QUERIES[name]), awkward_feeds)
+def check(spark, query, data_dir):
+    result = query(spark, data_dir)
+    if sql := equivalent_sql(query):
+        assert_matches_sql(result, sql, data_dir)
+    else:
+        assert result.isEmpty()
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert not [node for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython") if node in plan]
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_copes_with_empty_feeds(spark, empty_feeds, name):
-    result = QUERIES[name](spark, empty_feeds)
-    if name in EXACT:
-        assert_matches_sql(result, equivalent_sql(QUERIES[name]), empty_feeds)
-    else:
-        assert result.isEmpty()
+@pytest.fixture(scope="module")
+def running_checks(request, spark, awkward_feeds, empty_feeds):
+    """The checks of the selected cases, run side by side because one small query leaves most cores idle."""
+    folders = {"awkward": awkward_feeds, "empty": empty_feeds}
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["feeds"]): pool.submit(check, spark, QUERIES[case["name"]], folders[case["feeds"]])
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("name", "feeds"), CASES)
+def test_query_gives_the_expected_rows(running_checks, name, feeds):
+    running_checks[name, feeds].result()

@@ -47,7 +47,8 @@ JOBS = {
 
 
 @pytest.fixture
-def source(tmp_path):
+def source(tmp_path, set_conf):
+    set_conf({"spark.sql.shuffle.partitions": "2"})
     (tmp_path / "in").mkdir()
     return FileStream(str(tmp_path / "in"), str(tmp_path / "checkpoint"), max_files=1)
 

@@ -74,6 +74,7 @@ def test_an_hr_batch_keeps_unusual_cells_and_sets_incomplete_reports_aside(spark
     assert values(store.table("timeoff_full").read().where("page_id = 2"), "other_cells") == [[("Cost Centre", "yard")]]
     rejected = rows(store.table("timeoff_rejected_reports").read(), "missing_labels", "content")
     assert rejected == [(["Date Updated", "Leave Start"], [["incomplete", NEW]])]
+    assert values(extract_hr(frame(spark, API_PAGES, PAGES), store, 6, NOW, ["groups"]), "table_name") == ["groups"]
 
 
 def sync_batch_by_batch(staged, table):
