@@ -45,6 +45,7 @@ JOBS: tuple[Callable[..., Any], ...] = (
     extract_telematics,
     sync_warehouse,
     profiles.sync_profiles,
+    profiles.preview_profile_sync,
     profiles.prune_profile_log,
     groups.sync_groups,
     groups.build_staff_table,

@@ -76,9 +76,8 @@ def local_time_text(time: Column, zone: str) -> Column:
 def iso_text(time: Column, offset: str = "") -> Column:
     """A ``timestamp_ntz`` as ISO text with six fraction digits, or none if the fraction is zero."""
     text = F.replace(time.cast("string"), F.lit(" "), F.lit("T"))
-    fraction = F.pmod(epoch_micros(time), F.lit(MICROS_PER_SECOND))
-    digits = F.when(fraction == 0, "").otherwise(F.concat(F.lit("."), F.lpad(fraction.cast("string"), 6, "0")))
-    return F.concat(F.substring_index(text, ".", 1), digits, F.lit(offset))
+    width = F.greatest(F.length(text), F.instr(text, ".") + 6)
+    return F.concat(F.rpad(text, width, "0"), F.lit(offset))
 
 
 def parse_loose_date(text: Column) -> Column:

@@ -106,3 +106,19 @@ def key_diff(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataF
     sides = target.select(*keys, F.lit(False).alias("_new")).union(source.select(*keys, F.lit(True)))
     action = F.when(F.bool_and("_new"), "insert").when(F.bool_or("_new"), "update").otherwise("delete")
     return sides.dropna(subset=list(keys)).groupBy(*keys).agg(action.alias("action"))
+
+
+def row_diff(target: DataFrame, source: DataFrame, keys: Sequence[str], compared: Sequence[str]) -> DataFrame:
+    """A dry run of ``mirror`` for unique keys: the keys that it would insert, delete or really update.
+
+    For an update, ``changed_columns`` lists the ``compared`` columns that differ, null equalling null.
+    """
+    old, new = F.col("old"), F.col("new")
+    action = F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update")
+    differing = [F.when((action == "update") & ~old[name].eqNullSafe(new[name]), name) for name in compared]
+    return (
+        target.select(*keys, F.struct(*compared).alias("old"))
+        .join(source.select(*keys, F.struct(*compared).alias("new")), list(keys), "full_outer")
+        .where(~old.eqNullSafe(new))
+        .select(*keys, action.alias("action"), F.array_compact(F.array(*differing)).alias("changed_columns"))
+    )

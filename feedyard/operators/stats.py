@@ -1,6 +1,6 @@
 """Aggregates that check a load."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -23,3 +23,11 @@ def staging_stats(df: DataFrame, batch: str = "_batch", synced: str = "_synced")
         F.max(batch).alias("max_batch"),
         F.min(synced).alias("min_synced"),
     )
+
+
+def batch_volumes(df: DataFrame, by: str, min_share: float = 0.8) -> DataFrame:
+    """Rows per batch beside those of the batch before. One under ``min_share`` of that has ``shrunk``."""
+    counts = df.dropna(subset="_batch").groupBy(by, "_batch").agg(F.count("*").alias("row_count"))
+    previous = F.lag("row_count").over(Window.partitionBy(by).orderBy("_batch"))
+    shrunk = (F.col("row_count") < min_share * F.col("previous_count")).eqNullSafe(True)
+    return counts.withColumn("previous_count", previous).withColumn("shrunk", shrunk)

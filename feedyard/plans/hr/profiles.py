@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedyard.operators.merge import row_diff
 from feedyard.operators.timeline import Timeline, hot_keys
 from feedyard.operators.versions import LOG_ORDER, latest_per_key, live_rows
 from feedyard.plans.maintenance import prune_history, sync_change_log
@@ -29,6 +30,12 @@ def sync_profiles(table: Table, log: Table, deny: Sequence[str] = DENIED_PROFILE
     sync_change_log(table, log, deny=deny)
 
 
+def preview_profile_sync(stored: DataFrame, log: DataFrame, deny: Sequence[str] = DENIED_PROFILES) -> DataFrame:
+    """List what a sync would insert, change and delete in the profile table, without writing anything."""
+    compared = [name for name in log.columns if name != "id" and not name.startswith("_")]
+    return row_diff(stored, current_profiles(log, deny), ["id"], compared)
+
+
 def prune_profile_log(log: Table, deny: Sequence[str] = DENIED_PROFILES) -> None:
     """Drop the log rows older than every current profile, which leaves the current profiles as they are."""
     logged = log.snapshot()

@@ -10,7 +10,13 @@ from feedyard.functions.times import moment
 from feedyard.operators.reshape import list_entries, stack
 from feedyard.plans.hr.extract import extract_hr, recent_profiles
 from feedyard.plans.hr.groups import build_staff_table, headcounts, live_groups, sync_groups
-from feedyard.plans.hr.profiles import current_profiles, prune_profile_log, sync_profiles, validity_periods
+from feedyard.plans.hr.profiles import (
+    current_profiles,
+    preview_profile_sync,
+    prune_profile_log,
+    sync_profiles,
+    validity_periods,
+)
 from feedyard.plans.maintenance import copy_table, delete_absent_rows, drain_staging, refresh_snapshot
 from feedyard.settings import AS_OF, AS_OF_BATCH
 from feedyard.sources.feeds import read_feed, stage_feed
@@ -44,6 +50,12 @@ def profile_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     return _sync_deliveries(read_feed(spark, data_dir, "profile_log"), SECOND_LOG_DELIVERY, sync_profiles)
 
 
+def profile_sync_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the second delivery of the change log would insert, change and delete in the profile table."""
+    log = read_feed(spark, data_dir, "profile_log")
+    return preview_profile_sync(current_profiles(log.where(F.col("_synced") < moment(SECOND_LOG_DELIVERY))), log)
+
+
 def group_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group table after its change log has arrived, and been synced, in two deliveries."""
     return _sync_deliveries(read_feed(spark, data_dir, "group_log"), SECOND_LOG_DELIVERY, sync_groups)

@@ -12,7 +12,13 @@ from feedyard.operators.versions import earliest_batch, latest_batch
 from feedyard.plans.maintenance import prune_staging
 from feedyard.plans.timeoff.audits import key_collisions, missed_updates, report_changes
 from feedyard.plans.timeoff.replay import replay_timeoff
-from feedyard.plans.timeoff.report import RECENT_DAYS, REJECTED_REPORTS, rejected_reports, request_rows
+from feedyard.plans.timeoff.report import (
+    RECENT_DAYS,
+    REJECTED_REPORTS,
+    rejected_reports,
+    request_rows,
+    unconvertible_cells,
+)
 from feedyard.plans.timeoff.staging import FULL, RECENT, feed_rows, feed_table, feed_tables, read_feeds, stage_by_feed
 from feedyard.plans.timeoff.sync import FLAG, load_timeoff_report, starting_table, sync_timeoff
 from feedyard.session import in_parallel
@@ -36,6 +42,11 @@ def timeoff_rejected_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejected.select("page_id", "report_no", "missing_labels", "row_count")
 
 
+def timeoff_unconvertible_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report values that typed staging cannot take, and how many rows hold each."""
+    return unconvertible_cells(read_feed(spark, data_dir, "api_pages"))
+
+
 def timeoff_recently_updated(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report rows with a valid update time, and whether that time puts them in the recent feed."""
     rows = reports.report_to_rows(read_feed(spark, data_dir, "api_pages"), {"Date Updated": "date_updated"})

@@ -6,10 +6,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from feedyard.operators.columns import as_schema, unconvertible_values
 from feedyard.operators.filters import recently_updated
 from feedyard.operators.reports import POSITION, incomplete_reports, report_to_rows
 from feedyard.operators.reshape import with_record_key
 from feedyard.session import persisted
+from feedyard.sources.feeds import TIMEOFF_REQUESTS
 
 # The report's usual labels and the columns that they fill.
 LABELS = {
@@ -51,6 +53,13 @@ def rejected_reports(pages: DataFrame) -> DataFrame:
     return incomplete_reports(pages, REQUIRED_LABELS)
 
 
+def unconvertible_cells(pages: DataFrame) -> DataFrame:
+    """The cell values that do not fit the type of their staging column, and so are staged as null."""
+    types = {field.name: field.dataType.simpleString() for field in as_schema(TIMEOFF_REQUESTS)}
+    typed = {name: types[name] for name in LABELS.values() if types[name] != "string"}
+    return unconvertible_values(request_rows(pages), typed)
+
+
 @contextmanager
 def timeoff_feeds(pages: DataFrame, as_of: datetime, recent_days: int = RECENT_DAYS) -> Iterator[dict[str, DataFrame]]:
     """The tables that one extract of the report lands, sharing one cached pass over it.

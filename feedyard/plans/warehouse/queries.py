@@ -34,11 +34,20 @@ def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staging_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each batch staging table, the figures that decide whether it is refreshed or pruned."""
+    tables = _batch_staging(spark, data_dir)
+    return stack({name: stats.staging_stats(rows) for name, rows in tables.items()}, "staging_name")
+
+
+def staging_batch_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of every staged batch, to catch a broken-off extract before it replaces or flags a table."""
+    return stats.batch_volumes(stack(_batch_staging(spark, data_dir), "staging_name"), "staging_name")
+
+
+def _batch_staging(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     timeoff = read_feed(spark, data_dir, "timeoff_staging")
-    tables = {
+    return {
         "timeoff_recent": feed_rows(timeoff, RECENT),
         "timeoff_full": feed_rows(timeoff, FULL),
         "group_log": read_feed(spark, data_dir, "group_log"),
         "device_status": read_feed(spark, data_dir, "device_status"),
     }
-    return stack({name: stats.staging_stats(rows) for name, rows in tables.items()}, "staging_name")

@@ -65,7 +65,7 @@ class Store:
         self.files = Files(spark, folder)
         self.folder = self.files.qualified(folder)
         self._grace = grace
-        self._known_listing = 0
+        self._last_seen = (0, json.dumps({"tables": {}, "marks": {}}))
         self._own_folders: set[str] = set()
         self._retired: dict[str, float] = {}
 
@@ -119,16 +119,17 @@ class Store:
 
     def _listing(self) -> tuple[int, dict]:
         """The newest listing and its number, found by doubling steps instead of listing the whole folder."""
-        number, step = self._known_listing, 1
+        seen, text = self._last_seen
+        number, step = seen, 1
         while step:
             if self.files.exists(self._listing_path(number + step)):
                 number, step = number + step, step * 2
             else:
                 step //= 2
-        self._known_listing = number
-        if number == 0:
-            return 0, {"tables": {}, "marks": {}}
-        return number, json.loads(self.files.read_text(self._listing_path(number)))
+        if number != seen:
+            text = self.files.read_text(self._listing_path(number))
+            self._last_seen = (number, text)
+        return number, json.loads(text)
 
     def _listing_path(self, number: int) -> str:
         return f"{self.folder}/_listings/{number:012d}.json"
