@@ -94,6 +94,7 @@ JOBS: tuple[Callable[..., Any], ...] = (
 
 
 def duration(text: str) -> timedelta:
+    """Parse an option such as ``36h``."""
     units = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
     if not re.fullmatch(r"\d+[smhd]", text):
         raise ValueError(text)
@@ -101,6 +102,7 @@ def duration(text: str) -> timedelta:
 
 
 def name_and_value(text: str) -> tuple[str, str]:
+    """Parse an option such as ``leave_end=date``."""
     name, value = text.split("=", 1)
     return name, value
 
@@ -120,6 +122,7 @@ _OPTIONS = {
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One command per job, and ``query`` for the ready-made queries."""
     layout = argparse.RawDescriptionHelpFormatter
     parser = argparse.ArgumentParser("feedyard", description=__doc__, formatter_class=layout)
     setting = {"action": "append", "default": [], "type": name_and_value, "metavar": "NAME=VALUE"}
@@ -143,6 +146,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command. A stream is awaited, and the first rows of any other result are shown."""
     options = vars(build_parser().parse_args(argv))
     spark = SparkSession.getActiveSession() or build_session(conf=dict(options["conf"]))
     result = _call(options.pop("job"), options, spark)

@@ -30,6 +30,8 @@ Quartiles = Mapping[str, Sequence[float]]
 
 @dataclass(frozen=True)
 class GradeModel:
+    """A fitted model: the quartiles that scale each input, the line's weights, and each farm's offset."""
+
     quartiles: Quartiles
     weights: Sequence[float]
     farm_offsets: DataFrame

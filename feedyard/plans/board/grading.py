@@ -1,5 +1,7 @@
 """Load, migrate and summarise the grading results."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from feedyard.operators.lookup import drop_listed
 from feedyard.operators.validate import REASON, split_rejects
 from feedyard.plans.maintenance import copy_table, migrate_table
 from feedyard.sources.csv_files import read_lines
+from feedyard.sources.files import Files
+from feedyard.sources.landing import loaded_files
 from feedyard.sources.store import Change, Table
 
 # The fields of a grading file by position. Its header is ignored, since its spelling varies.
@@ -46,17 +50,18 @@ def load_csv_positional(lines: DataFrame, table: Table, rejects: Table, schema:
     A table ``<name>_files`` lists the files loaded so far, which a rerun skips. All three tables change in
     one step, so they must share a store.
     """
-    ledger = table.store.table(f"{table.name}_files")
-    loaded = ledger.read("file_path string")
-    new_files = drop_listed(lines.select("file_path").distinct(), loaded, ["file_path"])
-    new_lines = drop_listed(lines, loaded, ["file_path"])
-    table.store.publish([*appending_lines(new_lines, table, rejects, schema), ledger.appending(new_files)])
+    ledger = loaded_files(table)
+    new_files = drop_listed(lines.select("file_path").distinct(), ledger.rows, ["file_path"])
+    new_lines = drop_listed(lines, ledger.rows, ["file_path"])
+    table.store.publish([*appending_lines(new_lines, table, rejects, schema), ledger.table.appending(new_files)])
 
 
 def load_csv_files(path: str, table: Table, rejects: Table, schema: str = GRADING_FIELDS) -> None:
-    """Load one CSV file, or all under a folder, by column position. Files loaded before are skipped."""
-    with read_lines(table.spark, path) as lines:
-        load_csv_positional(lines, table, rejects, schema)
+    """Load one CSV file, or all under a folder, by column position. Files loaded before are not read again."""
+    taken = {unquote(row.file_path).replace(":///", ":/", 1) for row in loaded_files(table).rows.collect()}
+    if new := [file.path for file in Files(table.spark, path).files_under(path) if file.path not in taken]:
+        with read_lines(table.spark, *new) as lines:
+            load_csv_positional(lines, table, rejects, schema)
 
 
 def promote_grading_table(test: Table, production: Table, waiting: DataFrame) -> None:

@@ -17,6 +17,7 @@ MAX_TEXT_LENGTH = 255
 
 
 def user_listings(registry: DataFrame) -> DataFrame:
+    """Every listing of a user, as the service gave it."""
     return registry.where(F.col("entity") == USER)
 
 

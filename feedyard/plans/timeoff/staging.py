@@ -25,6 +25,7 @@ def feed_rows(rows: DataFrame, feed: str) -> DataFrame:
 
 
 def feed_table(store: Store, feed: str) -> Table:
+    """The table of one feed, such as ``timeoff_recent``."""
     return store.table(_PREFIX + quote(feed, safe=""))
 
 

@@ -29,6 +29,7 @@ FLAG_SUBMITTED_AFTER = "2024-01-01"
 
 
 def can_be_flagged() -> Column:
+    """Whether a request is recent enough for its absence from the full report to count as a withdrawal."""
     return F.col("date_submitted") > FLAG_SUBMITTED_AFTER
 
 

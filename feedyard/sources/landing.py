@@ -1,4 +1,7 @@
-"""The landing area: append-only tables that grow by one numbered extract batch at a time."""
+"""The landing area: append-only tables that grow by one numbered extract batch at a time.
+
+Loaders that take landed files into a table keep a ledger of them beside it.
+"""
 
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -9,7 +12,7 @@ from pyspark.sql import functions as F
 
 from feedyard.functions.times import moment
 from feedyard.operators.reshape import stack
-from feedyard.sources.store import Change, Snapshot, Store
+from feedyard.sources.store import Change, Snapshot, Store, Table
 
 RECEIPTS = "receipts"
 
@@ -61,3 +64,8 @@ class Batch:
 
     def _replacing(self, table: str, rows: DataFrame, file_format: str = "parquet") -> Change:
         return self.landing.table(table, file_format).replacing(rows, self._label)
+
+
+def loaded_files(table: Table) -> Snapshot:
+    """The ledger ``<name>_files`` with the ``file_path`` of every file that a table has taken."""
+    return table.store.table(f"{table.name}_files").snapshot("file_path string")

@@ -18,6 +18,7 @@ from feedyard.operators.reshape import union_by_name
 from feedyard.session import in_parallel
 from feedyard.sources.csv_files import write_csv
 from feedyard.sources.files import Entry, Files, first_line, group_by_layout, literal_paths
+from feedyard.sources.landing import loaded_files
 from feedyard.sources.store import Table
 
 _SUFFIX = ".parquet"
@@ -37,17 +38,17 @@ def load_by_name(path: str, table: Table, schema: str | None = None) -> None:
 
 
 def load_new_files(path: str, table: Table, schema: str | None = None) -> None:
-    """Like ``load_by_name``, but skip the files that the table took before.
+    """Append the Parquet files that a table has not taken before, matching columns by name.
 
     Their paths are kept in a table ``<name>_files``, which changes in the same step as the rows.
     """
-    spark, ledger = table.spark, table.store.table(f"{table.name}_files")
-    taken = {row.file_path for row in ledger.read("file_path string").collect()}
+    spark, ledger = table.spark, loaded_files(table)
+    taken = {row.file_path for row in ledger.rows.collect()}
     new = [file.path for file in Files(spark, path).files_under(path) if file.path not in taken]
     if new or not table.exists():
         rows = _read_files(spark, new, table.snapshot(schema).schema, strict=True)
         names = spark.createDataFrame(pa.table({"file_path": pa.array(new, pa.string())})).coalesce(1)
-        table.store.publish([table.appending(rows), ledger.appending(names)])
+        table.store.publish([table.appending(rows), ledger.table.appending(names)])
 
 
 def parquet_to_csv(spark: SparkSession, folder: str, output: str) -> DataFrame:

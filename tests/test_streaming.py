@@ -134,6 +134,15 @@ def test_a_running_ingest_matches_columns_by_name(store, source, tmp_path):
         query.stop()
 
 
+def test_two_streams_into_one_table_keep_their_own_progress(store, tmp_path):
+    table = store.table("t")
+    for name in ("a", "b"):
+        (tmp_path / f"{name}.csv").write_text(f'any header\n"{name}, ""quoted"""\n')
+        source = FileStream(str(tmp_path / f"{name}.csv"), str(tmp_path / f"checkpoint {name}"))
+        ingest.ingest_files(source, table, "text string", "csv").awaitTermination()
+    assert values(table.read(), "text") == ['a, "quoted"', 'b, "quoted"']
+
+
 def test_bad_csv_lines_are_quarantined_and_a_run_without_new_files_adds_nothing(store, source, tmp_path):
     table, quarantine = store.table("grading"), store.table("quarantine")
     (tmp_path / "in" / "a 1.csv").write_text("Day,Birds\n2024-04-01,5\nsoon,5\n")

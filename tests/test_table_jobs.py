@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedyard.catalog import equivalent_sql
-from feedyard.plans.board.grading import load_csv_files, promote_grading_table
+from feedyard.plans.board.grading import load_csv_files, load_csv_positional, promote_grading_table
 from feedyard.plans.duty.logs import refresh_duty_and_drivers, refresh_duty_logs
 from feedyard.plans.fleet.devices import sync_device_locations
 from feedyard.plans.fleet.registry import refresh_driver_table
@@ -22,7 +22,7 @@ from feedyard.plans.telematics.extract import STATUS, STATUS_EXPORT, extract_tel
 from feedyard.plans.timeoff.staging import stage_by_feed
 from feedyard.plans.warehouse.queries import STAGED_FEEDS, warehouse_sync_all
 from feedyard.plans.warehouse.sync_all import sync_warehouse
-from feedyard.sources.feeds import DEVICE_STATUS, DUTY_LOGS, FLEET_REGISTRY, read_feed, stage_feed
+from feedyard.sources.feeds import BOARD_LINES, DEVICE_STATUS, DUTY_LOGS, FLEET_REGISTRY, read_feed, stage_feed
 from feedyard.sources.store import Store
 from tests.support import Stopped, assert_matches_sql, at, frame, rows, sample_dir, stopping_at_publish, values
 
@@ -166,14 +166,24 @@ def test_a_rerun_loads_only_new_grading_files(store, tmp_path):
     (folder / "a.csv").write_text("any header\n2024-04-01,F,L1,1,1,1,1\n2024-04-01,F,L2,1,many,1,1\n")
     (folder / "b.csv").write_text("any header\nshort,line\n")
     load_csv_files(str(folder), table, rejects)
-    (folder / "c.csv").write_text("any header\n2024-04-01,F,L1,1,1,1,1\n")
+    (folder / "c 100%.csv").write_text("any header\n2024-04-01,F,L1,1,1,1,1\n")
     load_csv_files(str(folder), table, rejects)
+    with stopping_at_publish(1):
+        load_csv_files(str(folder), table, rejects)
 
     assert rows(table.read(), "kill_date", "load_no") == [(date(2024, 4, 1), "L1")] * 2
     expected = [(2, "short,line", "field_count"), (3, "2024-04-01,F,L2,1,many,1,1", "bad_value")]
     assert rows(rejects.read(), "line_no", "line_text", "reject_reason") == expected
 
 
+def test_lines_of_a_loaded_file_are_skipped(spark, store):
+    table, rejects = store.table("grading"), store.table("rejects")
+    for files in (["a"], ["a", "b"]):
+        lines = frame(spark, BOARD_LINES, [(name, 2, f"{name},1", NOW) for name in files])
+        load_csv_positional(lines, table, rejects, "name string, birds int")
+    assert values(table.read(), "name") == ["a", "b"]
+
+
 def test_production_is_an_independent_copy_of_the_test_table(spark, store):
     test, production = store.table("test"), store.table("production")
     test.create(frame(spark, "actual_tractor int, load_no string", [(412, "L1")]))
