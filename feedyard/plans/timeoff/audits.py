@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedyard.operators.lookup import forget_partitioning, lookup
 from feedyard.operators.reshape import stack
 from feedyard.operators.versions import batch_numbers, earliest_batch, latest_batch, latest_per_key
 from feedyard.plans.timeoff.sync import KEY
@@ -73,17 +72,24 @@ def missed_updates(recent: DataFrame, reports: DataFrame) -> DataFrame:
 
 
 def key_collisions(staging: DataFrame) -> DataFrame:
-    """The keys that a batch holds more than once: a ``replayed`` row, or a ``collision`` of different requests."""
+    """The keys that a batch holds more than once: a ``replayed`` row, or a ``collision`` of different requests.
+
+    Rows of a batch with the same ``_index`` are copies of one request. They are counted per request and then
+    per leave type, so a hot key reaches its window as one row per leave type.
+    """
     key = ["feed", "_batch", *KEY]
-    # A plain count finds the few repeated keys, and only their rows go through the costlier aggregates.
-    repeated = staging.groupBy(*key).agg(F.count("*").alias("row_count")).where(F.col("row_count") > 1)
+    requests = staging.dropna(subset="_batch").groupBy(*key, "leave_type", "_index").count()
+    leave_types = requests.groupBy(*key, "leave_type").agg(
+        F.sum("count").alias("rows"), F.count("*").alias("requests"), F.max("_index").alias("last_index")
+    )
     return (
-        forget_partitioning(lookup(staging, repeated, key, "inner"))
+        leave_types.withColumn("row_count", F.sum("rows").over(Window.partitionBy(*key)))
+        .where(F.col("row_count") > 1)
         .groupBy(*key, "row_count")
         .agg(
-            F.count_distinct("_index").alias("request_count"),
-            F.max("_index").alias("winning_index"),
-            F.sort_array(F.collect_set("leave_type")).alias("leave_types"),
+            F.sum("requests").alias("request_count"),
+            F.max("last_index").alias("winning_index"),
+            F.sort_array(F.collect_list("leave_type")).alias("leave_types"),
         )
         .withColumn("finding", F.when(F.col("request_count") == 1, "replayed").otherwise("collision"))
     )
