@@ -1,13 +1,18 @@
 """Session set-up, shared scratch space and reuse of intermediate results."""
 
+import io
 import tempfile
+import threading
 import uuid
+import weakref
+import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from feedyard.sources.files import Files
@@ -33,6 +38,9 @@ RECOMMENDED_CONF = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_shipping = threading.Lock()
+_shipped_to: weakref.WeakSet[SparkContext] = weakref.WeakSet()
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. Results do not depend on them, only speed does."""
@@ -55,6 +63,23 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Let the executors' Python workers import this package, whether or not it is installed on their machines."""
+    with _shipping:
+        if spark.sparkContext in _shipped_to:
+            return
+        package, archive = Path(__file__).parent, io.BytesIO()
+        if package.is_dir():
+            with zipfile.ZipFile(archive, "w") as zipped:
+                for source in package.rglob("*.py"):
+                    zipped.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+            path = f"{scratch_folder(spark, package.name)}.zip"
+            files = Files(spark, path)
+            files.write_bytes(path, archive.getvalue())
+            spark.sparkContext.addPyFile(files.qualified(path))
+        _shipped_to.add(spark.sparkContext)
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
     """A new scratch folder that is deleted at the end of a ``with`` block."""

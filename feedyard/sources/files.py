@@ -63,14 +63,18 @@ class Files:
         finally:
             stream.close()
 
-    def create_text(self, path: str, text: str) -> bool:
-        """Make a file appear whole or not at all. Returns false, changing nothing, if it exists."""
-        draft = f"{path.rsplit('/', 1)[0]}/_draft-{uuid.uuid4().hex}"
-        stream = self._fs.create(self._path(draft), False)
+    def write_bytes(self, path: str, data: bytes) -> None:
+        """Write a new file. One that exists is an error."""
+        stream = self._fs.create(self._path(path), False)
         try:
-            stream.write(text.encode())
+            stream.write(data)
         finally:
             stream.close()
+
+    def create_text(self, path: str, text: str) -> bool:
+        """Make a file appear whole or not at all. Returns false, changing nothing, if it exists."""
+        draft = f"{path.rsplit('/', 1)[0]}/_draft-{uuid.uuid4().hex}"
+        self.write_bytes(draft, text.encode())
         if self.move(draft, path):
             return True
         self.remove(draft)
@@ -115,6 +119,13 @@ class _Stream(io.RawIOBase):
         super().close()
 
 
+def arrow_location(path: str) -> tuple[FileSystem, str]:
+    """Arrow's client for a qualified path and the path within it, for tasks, which cannot call Hadoop's."""
+    scheme, host, inner = re.fullmatch(r"([^:]+):(?://([^/]*))?(/.*)", path, re.DOTALL).groups()
+    filesystem, root = FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{host or ''}/")
+    return filesystem, root.rstrip("/") + inner
+
+
 def literal_paths(paths: Sequence[str]) -> list[str]:
     """Escape paths so that Spark's readers do not take brackets or stars in them for patterns."""
     return [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in paths]
