@@ -25,8 +25,8 @@ _OVERLONG_REFERENCE = re.compile(r"&#\d{100,}+;?")
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _CONTAINERS = frozenset("article aside body center div fieldset footer form header main nav section td".split())
 _PROSE = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
-_OTHER_BLOCKS = frozenset("address br caption dd details dl dt figcaption figure hr li ol summary table th tr ul".split())
-_BLOCKS = _CONTAINERS | _PROSE | _OTHER_BLOCKS
+_OTHER_BLOCKS = "address br caption dd details dl dt figcaption figure hr li ol summary table th tr ul".split()
+_BLOCKS = _CONTAINERS.union(_PROSE, _OTHER_BLOCKS)
 _FURNITURE = frozenset("aside button dialog footer form header menu nav select svg template".split())
 
 # The open elements that a start tag ends, besides a paragraph.

@@ -107,7 +107,8 @@ def _with_keepers(docs: DataFrame, method: BitMinHash, block_weight: int) -> Dat
 
         component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "node")).otherwise(F.col("document"))
         rows = sketches.join(components, "node", "left").withColumn("component", component)
-        keepers = rows.groupBy("component").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "document")).alias("first"))
+        position = F.struct(F.isnull("doc_id"), "doc_id", "document")
+        keepers = rows.groupBy("component").agg(F.min(position).alias("first"))
         component_id = F.col("first.doc_id").alias("component_id")
         is_keeper = (F.col("document") == F.col("first.document")).alias("is_keeper")
         judged = lookup(rows, keepers, ["component"])
