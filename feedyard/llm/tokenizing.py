@@ -106,7 +106,7 @@ class DocumentEncoder:
 
     def encode(self, texts: pa.Array) -> Ragged:
         raw = Ragged.of_bytes(texts)
-        ids = self._cache.encode(raw, _word_starts(raw.values) & self._wordwise)
+        ids = self._cache.encode(raw, _word_starts(raw) & self._wordwise)
         return Ragged(np.insert(ids.values, ids.offsets[1:], self.end_id), ids.offsets + np.arange(len(ids) + 1))
 
     def encode_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, Ragged]]:
@@ -126,9 +126,12 @@ class DocumentEncoder:
         return WordCache(lambda new: (each.ids for each in tokenizer.encode_batch_fast(new, add_special_tokens=False)))
 
 
-def _word_starts(raw: np.ndarray) -> np.ndarray:
+def _word_starts(texts: Ragged) -> np.ndarray:
     """Flag the space before a word, both sides of a line feed before a word, and punctuation after a letter."""
-    before_word = among(raw[1:], _VISIBLE)
+    raw = texts.values
+    continues = np.append(among(raw, _VISIBLE), False)
+    continues[texts.offsets] = False
+    before_word = continues[1:-1]
     new_line = (raw[:-1] == ord("\n")) & before_word
     ends_word = among(raw[:-1], string.ascii_letters.encode()) & among(raw[1:], string.punctuation.encode())
     starts = np.zeros(len(raw), bool)
