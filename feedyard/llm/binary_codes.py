@@ -61,16 +61,18 @@ def learn_rotation(points: np.ndarray, random: np.random.Generator, steps: int =
 def fit_index(sample: np.ndarray, count: int, cosine: float, recall: float) -> HammingIndex:
     """Fit an index for ``count`` vectors on a ``sample`` of unit vectors.
 
-    Sample vectors are paired with made-up partners at exactly the given ``cosine``. The share of bits in which these
-    pairs differ decides the cheapest key length, and tables are added until they retrieve a share ``recall`` of them.
+    A quarter of the sample is held out, since codes flatter the vectors that they were learned from. These get made-up
+    partners at exactly the given ``cosine``. The share of bits in which the pairs differ decides the cheapest key
+    length, and tables are added until they retrieve a share ``recall`` of the pairs.
     """
     random = np.random.default_rng(0)
+    held_out, sample = np.split(random.permutation(sample), [len(sample) // 4])
     centre = sample.mean(axis=0)
     centre *= _LONGEST_CENTRE / max(np.linalg.norm(centre), _LONGEST_CENTRE)
     centred = sample - centre
     axes = np.linalg.eigh(centred.T @ centred)[1][:, -PRINCIPAL_AXES:]
     points = centred @ axes
-    ours, theirs = _pairs_at(sample, cosine, random)
+    ours, theirs = _pairs_at(held_out if len(held_out) else sample, cosine, random)
 
     def differing(projection: np.ndarray) -> np.ndarray:
         return ((ours - centre) @ projection > 0) != ((theirs - centre) @ projection > 0)
