@@ -25,17 +25,19 @@ from feedyard.plans.fleet import devices, registry, vehicles
 from feedyard.plans.hr import groups, profiles
 from feedyard.plans.hr.extract import extract_hr
 from feedyard.plans.telematics.extract import extract_telematics
+from feedyard.plans.telematics.sync import sync_fleet_events
 from feedyard.plans.timeoff import sync as timeoff
+from feedyard.plans.timeoff.recovery import recover_timeoff
 from feedyard.plans.timeoff.replay import replay_timeoff
 from feedyard.plans.warehouse.sync_all import sync_warehouse
 from feedyard.session import build_session
-from feedyard.sources import csv_files, database, parquet_files
+from feedyard.sources import csv_export, csv_files, database, parquet_files
 from feedyard.sources.store import Store, Table
 from feedyard.streaming import ingest, sync, views
 
 
 def list_unused_files(store: Store) -> None:
-    """Print the data files of a store that no table uses any more, for a clean-up to remove."""
+    """Print the folders of a store that no table uses any more, for a clean-up to remove."""
     for path in store.unused_paths():
         print(path)
 
@@ -43,6 +45,7 @@ def list_unused_files(store: Store) -> None:
 JOBS: tuple[Callable[..., Any], ...] = (
     extract_hr,
     extract_telematics,
+    sync_fleet_events,
     sync_warehouse,
     profiles.sync_profiles,
     profiles.preview_profile_sync,
@@ -53,6 +56,7 @@ JOBS: tuple[Callable[..., Any], ...] = (
     timeoff.load_timeoff_report,
     timeoff.migrate_timeoff_table,
     replay_timeoff,
+    recover_timeoff,
     contacts.sync_contacts_from_rows,
     contacts.sync_contacts_from_profiles,
     devices.refresh_device_status,
@@ -64,7 +68,8 @@ JOBS: tuple[Callable[..., Any], ...] = (
     grading.load_csv_files,
     grading.promote_grading_table,
     csv_files.combine_csv_folder,
-    parquet_files.parquet_to_csv,
+    csv_export.parquet_to_csv,
+    csv_export.refresh_csv_export,
     parquet_files.load_by_name,
     parquet_files.load_new_files,
     database.publish_table,

@@ -4,25 +4,32 @@ A *ref* is how the telematics service points at a user or device: either an obje
 ``{"id":"b1"}`` or a bare string such as ``"b1"``.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_END_MARKER = "end of the JSON text"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # The two compact forms that nearly all refs have. They are read without starting a JSON parser.
 _PLAIN_REF = r'^(?:\{"id":"[\w-]*"\}|"[\w-]*")\z'
 
 
-def parse_document(text: Column) -> Column:
+def parse_document(text: Column, members: Sequence[str], *, listed: bool = False) -> Column:
     """Text that is exactly one JSON value as a variant; otherwise null.
 
-    Spark's parser stops after the first value and ignores the rest, so the text is parsed as the first
-    of two array elements and counts only if the second one is reached.
+    A variant cannot hold a repeated member. An object that has one anywhere, or a ``listed`` array of such objects, is
+    therefore cut down to the ``members`` that the caller reads, each with its last value.
     """
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARKER}"]')))
-    complete = F.try_variant_get(pair, "$[1]", "string") == _END_MARKER
+    pair = F.try_parse_json(_with_end_mark(text))
+    complete = F.try_variant_get(pair, "$[1]", "string") == _end_mark(text)
     # Indexing instead of branching lets Spark share one parse between the value and the check.
-    return F.get(F.array(F.try_variant_get(pair, "$[0]", "variant")), F.when(complete, 0))
+    whole = F.get(F.array(F.try_variant_get(pair, "$[0]", "variant")), F.when(complete, 0))
+
+    fields = "struct<" + ",".join(f"`{name}`:variant" for name in members) + ">"
+    opens_as_expected = text.rlike(r"^\s*\[") if listed else _opens_object(text)
+    reduced = F.to_variant_object(F.from_json(text, f"array<{fields}>" if listed else fields, _STRICT))
+    return F.coalesce(whole, F.when(opens_as_expected & _is_json(text), reduced))
 
 
 def is_object(value: Column) -> Column:
@@ -39,13 +46,13 @@ def member(document: Column, name: str, as_type: str = "string", also: tuple[str
 
 def ref_form(ref: Column) -> Column:
     """``object`` or ``string`` for a ref of that form; null for anything else."""
-    valid = ref.rlike(_PLAIN_REF) | parse_document(ref).isNotNull()
+    valid = ref.rlike(_PLAIN_REF) | _is_json(ref)
     return F.when(valid, F.when(_opens_object(ref), "object").when(_opens_string(ref), "string"))
 
 
 def ref_id(ref: Column) -> Column:
     """The top-level ``id`` of an object ref or the content of a string ref; otherwise null."""
-    document = parse_document(ref)
+    document = parse_document(ref, ["id"])
     return (
         F.when(ref.rlike(_PLAIN_REF), F.substring_index(F.substring_index(ref, '"', -2), '"', 1))
         .when(_opens_object(ref), F.try_variant_get(document, "$.id", "string"))
@@ -53,6 +60,20 @@ def ref_id(ref: Column) -> Column:
     )
 
 
+def _end_mark(text: Column) -> Column:
+    """A number that the text cannot hold in the right place, since it is the text's own hash."""
+    return F.xxhash64(text).cast("string")
+
+
+def _with_end_mark(text: Column) -> Column:
+    """Spark's parsers stop after the first value and ignore the rest. Text is whole if the mark after it is reached."""
+    return F.concat(F.lit("["), text, F.lit(","), _end_mark(text), F.lit("]"))
+
+
+def _is_json(text: Column) -> Column:
+    return F.get(F.from_json(_with_end_mark(text), "array<string>", _STRICT), 1) == _end_mark(text)
+
+
 def _opens_object(text: Column) -> Column:
     return text.startswith("{") | text.rlike(r"^\s+\{")
 

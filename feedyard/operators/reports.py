@@ -24,8 +24,8 @@ def report_to_rows(
     column for the cells under any further labels. The last of a repeated label wins, a missing cell is null,
     and reports that lack a ``required`` label give no rows.
 
-    Labels are looked up once per report. The rows are then spread over the cluster, since one report can
-    hold a large share of them.
+    Labels are looked up once per report. The rows are spread over the cluster before their cells are
+    named, since one report can hold a large share of them.
     """
     labels = find_labels(pages) if labels is None else labels
     named = F.lit(list(labels)).cast("array<string>")
@@ -36,11 +36,12 @@ def report_to_rows(
         .withColumns({"places": F.transform(named, _last_place), "further_places": F.transform("further", _last_place)})
     )
     rows = reports.select("*", F.posexplode("content").alias("position", "cells"))
+    rows = rows.drop("content", "labels").hint("rebalance")
     cells = [F.get("cells", F.get("places", slot)).alias(name) for slot, name in enumerate(labels.values())]
     if others:
         further_cells = F.transform("further_places", lambda place: F.get("cells", place))
         cells.append(F.map_from_arrays("further", further_cells).alias(others))
-    return rows.select("page_id", "report_no", (F.col("position") + 1).alias("row_no"), *cells).hint("rebalance")
+    return rows.select("page_id", "report_no", (F.col("position") + 1).alias("row_no"), *cells)
 
 
 def incomplete_reports(pages: DataFrame, required: Sequence[str]) -> DataFrame:
@@ -51,12 +52,12 @@ def incomplete_reports(pages: DataFrame, required: Sequence[str]) -> DataFrame:
     return described.where(F.array_size("missing_labels") > 0)
 
 
-def find_labels(pages: DataFrame) -> dict[str, str]:
-    """Every label of the reports, each with a snake-case column name of its own."""
+def find_labels(pages: DataFrame, max_labels: int = MAX_LABELS) -> dict[str, str]:
+    """Every label of the reports, each with a snake-case column name of its own. Too many are an error."""
     found = _reports(pages).select(F.explode("labels").alias("label")).dropna().distinct()
-    rows = found.orderBy("label").take(MAX_LABELS + 1)
-    if len(rows) > MAX_LABELS:
-        raise ValueError(f"the reports use more than {MAX_LABELS} labels; name the ones that are to be columns")
+    rows = found.orderBy("label").take(max_labels + 1)
+    if len(rows) > max_labels:
+        raise ValueError(f"the reports use more than {max_labels} labels; name the ones that are to be columns")
 
     labels: dict[str, str] = {}
     for (label,) in rows:

@@ -103,10 +103,10 @@ def parse_json_column(
 
     Any other text keeps its row: the list is then null and ``bad_text`` holds the text.
     """
-    elements = F.col("_elements")
+    document, elements = parse_document(F.col(column), fields, listed=True), F.col("_elements")
     records = F.transform(elements, lambda item: F.struct(*[member(item, field).alias(field) for field in fields]))
     return (
-        df.withColumn("_elements", F.try_variant_get(parse_document(F.col(column)), "$", "array<variant>"))
+        df.withColumn("_elements", F.try_variant_get(document, "$", "array<variant>"))
         .withColumn(name, F.when(F.forall(elements, is_object), records))
         .withColumn(bad_text, F.when(F.col(name).isNull(), F.col(column)))
         .drop("_elements")

@@ -1,41 +1,47 @@
 """Look back and ahead along each key's rows in time order, without putting a hot key in one task.
 
-An ordinary key is one window partition. The timeline of a hot key is cut into short slices that are
-worked on independently; each slice is seeded with the value that the slices before it end on.
+An ordinary key is one window partition. The timeline of a hot key is cut into slices of about equal row counts that
+are worked on independently; each slice is seeded with the value that the slices before it end on. Cuts go by time and
+tiebreak together, so even a stuck clock is split.
 """
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from datetime import timedelta
+from itertools import groupby
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from feedyard.functions.times import epoch_micros, floor_div
 from feedyard.operators.reshape import union_by_name
 
-MAX_HOT_KEYS = 10_000
-MIN_HOT_ROWS = 1_000
-
-
-def hot_keys(df: DataFrame, key: Column, min_rows: int = MIN_HOT_ROWS) -> list[str]:
-    """The heaviest keys of ``df``. No other key holds more than a ``1 / MAX_HOT_KEYS`` share of a large table."""
-    counts = df.groupBy(key.alias("key")).count().where(F.col("count") >= min_rows)
-    return [row.key for row in counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS) if row.key is not None]
+SLICES_PER_PARTITION = 4
+MAX_SLICES = 4096
+SAMPLES_PER_SLICE = 32
 
 
 @dataclass(frozen=True)
 class Timeline:
     """Rows ordered within each ``key`` by ``time``, then ``tiebreak``. Key and time must not be null.
 
-    ``hot`` and ``slice_width`` decide how the work is spread and never change a result.
+    Each of the ``cuts`` is the key, time and tiebreak at which a slice begins. They never change a result.
     """
 
     key: str
     time: str
     tiebreak: Sequence[str] = ()
-    hot: Sequence[str] = ()
-    slice_width: timedelta = timedelta(minutes=10)
+    cuts: Sequence[tuple] = ()
+
+    def balanced_for(self, rows: DataFrame) -> Self:
+        """Cut each key that holds a larger share of ``rows`` than a slice should, going by a sample of bounded size."""
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        wanted = min(SLICES_PER_PARTITION * partitions, MAX_SLICES) * SAMPLES_PER_SLICE
+        sample = rows.sample(wanted / max(rows.count(), wanted), seed=0).select(self.key, self.time, *self.tiebreak)
+        positions = sorted(tuple(row.values()) for row in sample.dropna().toArrow().to_pylist())
+        by_key = [list(members) for _, members in groupby(positions, key=lambda position: position[0])]
+        return replace(self, cuts=[cut for members in by_key for cut in members[SAMPLES_PER_SLICE::SAMPLES_PER_SLICE]])
 
     def with_previous(self, df: DataFrame, name: str, value: Column) -> DataFrame:
         """Add the nearest non-null ``value`` among the earlier rows of the same key."""
@@ -48,13 +54,13 @@ class Timeline:
     def as_of(self, events: DataFrame, states: DataFrame, name: str) -> DataFrame:
         """Add to each event, as a struct, the last row of ``states`` with its key at or before its time.
 
-        Both sides are merged into one timeline, so the work is a sort and not a comparison of all pairs.
+        Both sides are merged into one timeline, so the work is a sort and not a comparison of all pairs. Events need
+        no tiebreak, but with one those at the same time can be split too.
         """
-        changes = states.select(
-            self.key, self.time, F.struct(*self.tiebreak).alias("_tie"), F.struct(*states.columns).alias("_state")
-        )
+        changes = states.select(self.key, self.time, *self.tiebreak, F.struct(*states.columns).alias("_state"))
         merged = union_by_name([events, changes]).withColumn("_is_event", F.col("_state").isNull())
-        events_last = replace(self, tiebreak=("_is_event", "_tie"))
+        cuts = [(key, time, is_event, *tie) for key, time, *tie in self.cuts for is_event in (False, True)]
+        events_last = replace(self, tiebreak=("_is_event", *self.tiebreak), cuts=cuts)
         matched = events_last.with_previous(merged, name, F.col("_state"))
         return matched.where("_is_event").select(*events.columns, name)
 
@@ -67,12 +73,11 @@ class Timeline:
             return F.last("_value", ignorenulls=True).over(passed)
 
         rows = df.withColumn("_value", value)
-        if not self.hot:
+        if not self.cuts:
             return rows.select(*df.columns, nearest([self.key], *map(direction, order)).alias(name))
 
-        is_hot = F.col(self.key).isin(*self.hot)
-        time_slice = floor_div(epoch_micros(F.col(self.time)), self.slice_width // timedelta(microseconds=1))
-        rows = rows.withColumn("_slice", F.when(is_hot, time_slice))
+        is_hot = F.col(self.key).isin(sorted({cut[0] for cut in self.cuts}))
+        rows = self._with_slice(rows)
         edge = closest("_value", F.when(F.col("_value").isNotNull(), F.struct(*order)))
         # With the same columns in both branches, Spark shares any shuffle that produced ``df`` between them.
         padding = [F.any_value(column).alias(column) for column in df.columns if column != self.key]
@@ -85,3 +90,15 @@ class Timeline:
         in_slice = nearest([self.key, "_slice"], F.asc_nulls_last("_seed"), *map(direction, order))
         seeded = union_by_name([rows, seeds]).withColumn(name, in_slice)
         return seeded.where(F.col("_seed").isNull()).select(*df.columns, name)
+
+    def _with_slice(self, rows: DataFrame) -> DataFrame:
+        """Add ``_slice``, the number of cuts at or before each row, by binary search."""
+        names = [self.key, self.time, *self.tiebreak]
+        position = F.struct(*names)
+        listed = json.dumps([dict(zip(names, cut, strict=True)) for cut in sorted(self.cuts)], default=str)
+        cuts = F.from_json(F.lit(listed), T.ArrayType(rows.select(*names).schema))
+        rows = rows.withColumn("_slice", F.lit(0))
+        for power in reversed(range(len(self.cuts).bit_length())):
+            passed = F.get(cuts, F.col("_slice") + (2**power - 1)) <= position
+            rows = rows.withColumn("_slice", F.col("_slice") + F.when(passed, 2**power).otherwise(0))
+        return rows

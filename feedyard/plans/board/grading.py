@@ -1,6 +1,7 @@
 """Load, migrate and summarise the grading results."""
 
-from urllib.parse import unquote
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,10 +10,10 @@ from feedyard.operators.columns import conform
 from feedyard.operators.delimited import read_by_position
 from feedyard.operators.lookup import drop_listed
 from feedyard.operators.validate import REASON, split_rejects
-from feedyard.plans.maintenance import copy_table, migrate_table
+from feedyard.plans.maintenance import migrate_table
+from feedyard.session import persisted
 from feedyard.sources.csv_files import read_lines
-from feedyard.sources.files import Files
-from feedyard.sources.landing import loaded_files
+from feedyard.sources.landing import loaded_files, unloaded_files
 from feedyard.sources.store import Change, Table
 
 # The fields of a grading file by position. Its header is ignored, since its spelling varies.
@@ -27,21 +28,26 @@ def grading_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("file_path").startswith("grading/"))
 
 
-def split_lines(lines: DataFrame, schema: str = GRADING_FIELDS) -> tuple[DataFrame, DataFrame]:
-    """Split CSV lines into typed rows and rejected text, each with the place that it came from."""
-    loaded, rejected = split_rejects(read_by_position(lines, schema))
+def split_lines(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split parsed CSV lines into typed rows and rejected text, each with the place that it came from."""
+    loaded, rejected = split_rejects(parsed)
     return loaded.drop("line_text", "landed_at"), rejected.select("file_path", "line_no", "line_text", REASON)
 
 
 def grading_rows(lines: DataFrame) -> DataFrame:
     """The well-formed grading records among the load board's lines."""
-    return split_lines(grading_lines(lines))[0]
+    return split_lines(read_by_position(grading_lines(lines), GRADING_FIELDS))[0]
 
 
-def appending_lines(lines: DataFrame, table: Table, rejects: Table, schema: str = GRADING_FIELDS) -> list[Change]:
-    """The changes that add the good lines to ``table`` and the others to ``rejects``."""
-    loaded, rejected = split_lines(lines, schema)
-    return [table.appending(loaded), rejects.appending(rejected)]
+@contextmanager
+def appending_lines(
+    lines: DataFrame, table: Table, rejects: Table, schema: str = GRADING_FIELDS
+) -> Iterator[list[Change]]:
+    """The changes that add the good lines to ``table`` and the others to ``rejects``, sharing one cached parse."""
+    only_if_rejected = F.when(F.col(REASON).isNotNull(), F.col("line_text"))
+    with persisted(read_by_position(lines, schema).withColumn("line_text", only_if_rejected)) as parsed:
+        loaded, rejected = split_lines(parsed)
+        yield [table.appending(loaded), rejects.appending(rejected)]
 
 
 def load_csv_positional(lines: DataFrame, table: Table, rejects: Table, schema: str = GRADING_FIELDS) -> None:
@@ -52,14 +58,13 @@ def load_csv_positional(lines: DataFrame, table: Table, rejects: Table, schema:
     """
     ledger = loaded_files(table)
     new_files = drop_listed(lines.select("file_path").distinct(), ledger.rows, ["file_path"])
-    new_lines = drop_listed(lines, ledger.rows, ["file_path"])
-    table.store.publish([*appending_lines(new_lines, table, rejects, schema), ledger.table.appending(new_files)])
+    with appending_lines(drop_listed(lines, ledger.rows, ["file_path"]), table, rejects, schema) as changes:
+        table.store.publish([*changes, ledger.table.appending(new_files)])
 
 
 def load_csv_files(path: str, table: Table, rejects: Table, schema: str = GRADING_FIELDS) -> None:
     """Load one CSV file, or all under a folder, by column position. Files loaded before are not read again."""
-    taken = {unquote(row.file_path).replace(":///", ":/", 1) for row in loaded_files(table).rows.collect()}
-    if new := [file.path for file in Files(table.spark, path).files_under(path) if file.path not in taken]:
+    if new := unloaded_files(path, table):
         with read_lines(table.spark, *new) as lines:
             load_csv_positional(lines, table, rejects, schema)
 
@@ -67,11 +72,13 @@ def load_csv_files(path: str, table: Table, rejects: Table, schema: str = GRADIN
 def promote_grading_table(test: Table, production: Table, waiting: DataFrame) -> None:
     """Retype the test table's tractor column to text, copy it to production, and add the ``waiting`` rows there.
 
-    An existing production table is an error.
+    An existing production table is an error, and nothing is changed. Production appears with all its rows in one
+    step, so a stopped run is finished by running it again.
     """
+    production.refuse_existing()
     migrate_table(test, retype={"actual_tractor": "string"})
-    copy_table(test, production)
-    production.append(conform(waiting, production.snapshot().schema))
+    retyped = test.read()
+    production.create(retyped.unionByName(conform(waiting, retyped.schema)))
 
 
 def monthly_summary(grading: DataFrame) -> DataFrame:

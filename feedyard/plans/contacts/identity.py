@@ -8,6 +8,7 @@ from feedyard.operators.components import connected_components
 from feedyard.operators.lookup import lookup
 from feedyard.operators.reshape import union_by_name
 from feedyard.plans.contacts.tags import profile_id, tag_values
+from feedyard.session import materialize
 
 
 def identity_clusters(staff: DataFrame, users: DataFrame, contacts: DataFrame) -> DataFrame:
@@ -17,13 +18,12 @@ def identity_clusters(staff: DataFrame, users: DataFrame, contacts: DataFrame) -
     Holders of an identifier are linked only to the first of them, so a shared mailbox adds one link per
     holder and not one per pair.
     """
-    claims = union_by_name(
-        [
-            _claims(staff, "staff:", "id", F.array("id", "email", "personal_email")),
-            _claims(users, "user:", "id", F.array("employee_no", "name")),
-            _claims(contacts, "contact:", "resource_name", F.transform(tag_values(), profile_id)),
-        ]
-    )
+    per_system = [
+        _claims(staff, "staff:", "id", F.array("id", "email", "personal_email")),
+        _claims(users, "user:", "id", F.array("employee_no", "name")),
+        _claims(contacts, "contact:", "resource_name", F.transform(tag_values(), profile_id)),
+    ]
+    claims = materialize(union_by_name(per_system))
     first_holders = claims.groupBy("identifier").agg(F.min("node").alias("neighbour"))
     links = lookup(claims, first_holders, ["identifier"], "inner")
 

@@ -18,7 +18,7 @@ from feedyard.plans.contacts.documents import (
 )
 from feedyard.plans.contacts.identity import identity_clusters
 from feedyard.plans.contacts.matching import match_untagged_contacts
-from feedyard.plans.contacts.sync import sync_contacts_from_profiles, sync_contacts_from_rows, with_request_no
+from feedyard.plans.contacts.sync import sync_contacts_from_profiles, sync_contacts_from_rows
 from feedyard.plans.contacts.tags import audit_directory, extract_tagged_ids
 from feedyard.plans.fleet.registry import user_listings
 from feedyard.sources.feeds import FAMILY_SLOTS, read_feed
@@ -45,7 +45,7 @@ def contact_request_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The request that carries each contact change, creating every GUID only once."""
     staff, pages = read_feed(spark, data_dir, "staff_rows"), read_feed(spark, data_dir, "api_pages")
     changes = sync_contacts_from_rows(staff, pages, Store.scratch(spark, "contacts"), create_once=True)
-    return with_request_no(changes).select("action", F.coalesce("resource_name", "guid").alias("item"), "request_no")
+    return changes.select("action", F.coalesce("resource_name", "guid").alias("item"), "request_no")
 
 
 def contact_documents_from_rows(spark: SparkSession, data_dir: str) -> DataFrame:

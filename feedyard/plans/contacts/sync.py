@@ -1,7 +1,8 @@
 """Work out the changes that bring the directory in line with the staff, and write them as request bodies.
 
 Nothing is sent. A run publishes two tables together, each with one folder per action that has rows:
-``changes`` (JSON, one line per contact) and ``requests`` (text, one JSON body per line).
+``changes`` has a JSON line per contact, and ``requests`` one per request with its ``body``. Both carry the
+``request_no``, by which a sender can trace a change and resume.
 """
 
 from collections.abc import Mapping
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from feedyard.operators.lookup import keep_listed, lookup
 from feedyard.operators.ranking import request_batches
-from feedyard.operators.reshape import list_entries, union_by_name
+from feedyard.operators.reshape import list_entries, stack, union_by_name
 from feedyard.operators.versions import latest_per_key
 from feedyard.plans.contacts.documents import (
     DEFAULT_DIRECTORY,
@@ -23,7 +24,7 @@ from feedyard.plans.contacts.documents import (
 )
 from feedyard.plans.contacts.tags import extract_tagged_ids, guid_owners
 from feedyard.plans.hr.profiles import is_active
-from feedyard.session import materialize
+from feedyard.session import materialize, temporary_folder
 from feedyard.sources.store import Store
 
 # The most items that a request may hold, with the actions in the order in which they are to be sent.
@@ -41,9 +42,9 @@ def diff_contacts(wanted: DataFrame, tags: DataFrame, *, create_once: bool = Fal
     """
     matched = lookup(wanted, guid_owners(tags), ["guid"])
     is_new = F.col("resource_name").isNull()
-    target = ["resource_name", F.when(is_new, F.col("guid" if create_once else "position"))]
-    action = F.when(is_new, "create").otherwise("update")
-    return latest_per_key(matched, target, ["position"]).withColumn("action", action)
+    updates = latest_per_key(matched.where(~is_new), ["resource_name"], ["position"])
+    creates = latest_per_key(matched.where(is_new), ["guid"], ["position"]) if create_once else matched.where(is_new)
+    return stack({"update": updates, "create": creates}, "action")
 
 
 def stale_contacts(tags: DataFrame, leavers: DataFrame, protected_marker: str) -> DataFrame:
@@ -87,16 +88,16 @@ def sync_contacts(
     """Publish the changes and requests for the wanted contacts, replacing any earlier ones; returns the changes."""
     tags = extract_tagged_ids(list_entries(contact_pages, "connections"))
     upserts = diff_contacts(wanted, tags, create_once=create_once)
-    changes = materialize(union_by_name([upserts, stale_contacts(tags, leavers, directory.protected_marker)]))
-    bodies = request_bodies(with_request_no(changes, sizes))
+    deletes = stale_contacts(tags, leavers, directory.protected_marker)
+    with temporary_folder(output.spark, "contacts") as folder:
+        changes = materialize(with_request_no(materialize(union_by_name([upserts, deletes]), folder), sizes))
 
     contact = F.when(F.col("action") != "delete", document()).alias("contact")
+    listed = changes.select("action", "request_no", "guid", "resource_name", "etag", contact)
     output.publish(
         [
-            output.table("changes", "json", ["action"]).replacing(
-                changes.select("guid", "resource_name", "etag", contact, "action")
-            ),
-            output.table("requests", "text", ["action"]).replacing(bodies.select("body", "action")),
+            output.table("changes", "json", "action").replacing(listed),
+            output.table("requests", "json", "action").replacing(request_bodies(changes)),
         ]
     )
     return changes

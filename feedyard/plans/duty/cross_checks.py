@@ -16,28 +16,29 @@ from feedyard.settings import LOCAL_ZONE
 def exceptions_with_duty_status(events: DataFrame, logs: DataFrame) -> DataFrame:
     """Each exception with the duty change that was in force for its driver at that moment, if any."""
     readings = of_entity(events, EXCEPTION)
-    exceptions = latest_readings(normalize_refs(readings)).select(
-        F.col("id").alias("event_id"), "rule_id", "date_time", "driver_id"
-    )
+    exceptions = latest_readings(normalize_refs(readings)).select("id", "rule_id", "date_time", "driver_id")
     can_match = F.col("driver_id").isNotNull() & F.col("date_time").isNotNull()
-    timeline = driver_timeline(logs.select("driver").union(readings.select("driver")))
+    timeline = driver_timeline(union_by_name(rows.select("driver", "date_time", "id") for rows in (logs, readings)))
     matched = timeline.as_of(exceptions.where(can_match), duty_changes(logs), "change").select(
         *exceptions.columns,
         F.col("change.id").alias("log_id"),
         F.col("change.status").alias("duty_status"),
         F.col("change.date_time").alias("status_since"),
     )
-    return union_by_name([matched, exceptions.where(~can_match)])
+    return union_by_name([matched, exceptions.where(~can_match)]).withColumnRenamed("id", "event_id")
 
 
 def driving_on_leave(requests: DataFrame, registry: DataFrame, logs: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """The approved leave ``requests`` on whose days one of the employee's accounts logged driving.
 
     Logs are counted per driver and day before they meet the leaves, so a busy account adds no more rows
-    to the join than a quiet one.
+    to the join than a quiet one. They meet month by month, which splits a number that many accounts share.
     """
     employee = match_key(F.col("guid")).alias("employee")
-    leaves = requests.where("approved").select("record_id", "leave_start", "leave_end", employee)
+    months = F.sequence(F.trunc("leave_start", "month"), "leave_end", F.expr("INTERVAL 1 MONTH"))
+    leaves = requests.where(F.col("approved") & (F.col("leave_start") <= F.col("leave_end"))).select(
+        "record_id", "leave_start", "leave_end", employee, F.explode(months).alias("month")
+    )
     driving_days = (
         active_logs(logs)
         .where((F.col("status") == DRIVING) & F.col("date_time").isNotNull())
@@ -46,7 +47,8 @@ def driving_on_leave(requests: DataFrame, registry: DataFrame, logs: DataFrame,
     )
     return (
         lookup(driving_days, current_users(registry).select("driver_id", employee), ["driver_id"], "inner")
-        .join(leaves, "employee")
+        .withColumn("month", F.trunc("day", "month"))
+        .join(leaves, ["employee", "month"])
         .where(F.col("day").between(F.col("leave_start"), F.col("leave_end")))
         .groupBy("record_id", "driver_id", "leave_start", "leave_end")
         .agg(

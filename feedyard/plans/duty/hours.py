@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedyard.functions.json_text import ref_id
 from feedyard.functions.times import MICROS_PER_HOUR, epoch_micros, local_date, local_midnight
-from feedyard.operators.timeline import Timeline, hot_keys
+from feedyard.operators.reshape import normalize_refs
+from feedyard.operators.timeline import Timeline
 from feedyard.plans.duty.logs import DUTY_CHANGE, current_logs
 from feedyard.settings import LOCAL_ZONE, UNKNOWN_DRIVER
 
@@ -26,14 +26,14 @@ def duty_changes(logs: DataFrame) -> DataFrame:
 
 def driver_timeline(readings: DataFrame) -> Timeline:
     """The order of each driver's records, split for shared accounts that hold many of the ``readings``."""
-    return Timeline("driver_id", "date_time", ["id"], hot_keys(readings, ref_id(F.col("driver"))))
+    return Timeline("driver_id", "date_time", ["id"]).balanced_for(normalize_refs(readings, ["driver"]))
 
 
 def duty_spans(logs: DataFrame, statuses: tuple[str, ...], zone: str = LOCAL_ZONE) -> DataFrame:
     """The time that drivers spent in the given statuses, cut at local midnight.
 
     A status lasts until the driver's next change. ``start`` and ``end`` are epoch microseconds, so their
-    difference is elapsed time even across a clock change.
+    difference is elapsed time even across a clock change. ``status_length`` is that of the uncut span.
     """
     at = epoch_micros(F.col("date_time"))
     spans = driver_timeline(logs).with_next(duty_changes(logs), "end", at).withColumn("start", at)
@@ -46,6 +46,7 @@ def duty_spans(logs: DataFrame, statuses: tuple[str, ...], zone: str = LOCAL_ZON
             "driver_id",
             "local_day",
             "status",
+            (end - start).alias("status_length"),
             F.greatest(start, local_midnight(day, zone)).alias("start"),
             F.least(end, local_midnight(F.date_add(day, 1), zone)).alias("end"),
         )

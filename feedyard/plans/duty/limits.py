@@ -1,5 +1,6 @@
 """Recompute hours-of-service breaches from the duty logs and compare them with the service's own findings."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,7 +12,7 @@ from feedyard.operators.reshape import normalize_refs
 from feedyard.plans.duty.hours import DRIVING, ON_DUTY, duty_spans, micros_in
 from feedyard.plans.telematics.events import VIOLATION, latest_readings, of_entity
 from feedyard.session import materialize
-from feedyard.settings import LOCAL_ZONE, UNKNOWN_DRIVER
+from feedyard.settings import LOCAL_ZONE, SHARED_ACCOUNTS, UNKNOWN_DRIVER
 
 _DAY = ["driver_id", "local_day"]
 
@@ -23,7 +24,8 @@ class DutyLimits:
     A *shift* begins after ``shift_rest`` hours without work, and a *cycle* after ``cycle_rest``. A driver
     may not drive once a shift holds ``driving`` hours of driving (category ``Driving``), once ``shift_length``
     hours have passed since it began (``Rest``), or once the cycle holds ``cycle_work`` hours of work within
-    ``cycle_days`` local days (``Cycle``).
+    ``cycle_days`` local days (``Cycle``). Work that is logged as one status for over ``plausible_status`` hours points
+    to a missing log or a wrong clock.
     """
 
     driving: float = 13
@@ -32,6 +34,7 @@ class DutyLimits:
     cycle_work: float = 70
     cycle_days: int = 7
     cycle_rest: float = 36
+    plausible_status: float = 24
 
     def __post_init__(self) -> None:
         if self.shift_rest < 1 or self.cycle_rest < max(25, self.shift_rest):
@@ -41,18 +44,27 @@ class DutyLimits:
 DEFAULT_LIMITS = DutyLimits()
 
 
-def limit_breaches(logs: DataFrame, limits: DutyLimits = DEFAULT_LIMITS, zone: str = LOCAL_ZONE) -> DataFrame:
+def limit_breaches(
+    logs: DataFrame,
+    limits: DutyLimits = DEFAULT_LIMITS,
+    zone: str = LOCAL_ZONE,
+    shared_accounts: Sequence[str] = SHARED_ACCOUNTS,
+) -> DataFrame:
     """One row per driver, local day and category in which the driver drove past a limit.
 
-    ``measured_hours`` is the highest value that the limited figure reached while driving on that day.
+    ``measured_hours`` is the highest value that the limited figure reached while driving on that day. ``doubt`` says
+    why that may be no offence: the driver is a ``shared_account``, or the figure includes a ``stale_span``.
     """
     work = materialize(duty_spans(logs, (DRIVING, ON_DUTY), zone))
     shift = Window.partitionBy("driver_id", "shift_start").orderBy("local_day")
     cycle = Window.partitionBy("driver_id", "cycle_start").orderBy(F.unix_date("local_day"))
+    last_days = cycle.rangeBetween(1 - limits.cycle_days, 0)
     figures = {
         "shift_driving": F.sum("driving").over(shift),
         "shift_length": F.col("drove_until") - F.col("shift_start"),
-        "cycle_work": F.sum("work").over(cycle.rangeBetween(1 - limits.cycle_days, 0)),
+        "cycle_work": F.sum("work").over(last_days),
+        "shift_status_length": F.max("status_length").over(shift),
+        "cycle_status_length": F.max("status_length").over(last_days),
     }
     days = (
         _shift_days(work, limits)
@@ -62,10 +74,15 @@ def limit_breaches(logs: DataFrame, limits: DutyLimits = DEFAULT_LIMITS, zone: s
         .agg(*[F.max(name).alias(name) for name in figures])
         .join(_work_after_driving(work), _DAY)
     )
+
+    def doubt(period: str) -> Column:
+        is_stale = F.col(f"{period}_status_length") > limits.plausible_status * MICROS_PER_HOUR
+        return F.when(F.col("driver_id").isin(*shared_accounts), "shared_account").when(is_stale, "stale_span")
+
     measures = F.array(
-        _measure("Driving", F.col("shift_driving"), limits.driving),
-        _measure("Rest", F.col("shift_length"), limits.shift_length),
-        _measure("Cycle", F.col("cycle_work") - F.col("work_after_driving"), limits.cycle_work),
+        _measure("Driving", F.col("shift_driving"), limits.driving, doubt("shift")),
+        _measure("Rest", F.col("shift_length"), limits.shift_length, doubt("shift")),
+        _measure("Cycle", F.col("cycle_work") - F.col("work_after_driving"), limits.cycle_work, doubt("cycle")),
     )
     return days.select(*_DAY, F.inline(measures)).where(F.col("measured_hours") > F.col("limit_hours"))
 
@@ -74,7 +91,7 @@ def compare_with_reported(breaches: DataFrame, events: DataFrame, zone: str = LO
     """Set the breaches beside the violations that the service reported for the same driver, day and category.
 
     ``finding`` is ``confirmed`` if both have it, ``unreported`` if only the logs show it, and ``unconfirmed``
-    if only the service does.
+    if only the service does. A breach that only the logs show is ``doubtful`` instead if it has a ``doubt``.
     """
     local_day = local_date(epoch_micros(F.col("date_time")), zone).alias("local_day")
     reported = (
@@ -84,7 +101,7 @@ def compare_with_reported(breaches: DataFrame, events: DataFrame, zone: str = LO
         .agg(F.count("*").alias("reported_count"))
     )
     finding = (
-        F.when(F.col("reported_count").isNull(), "unreported")
+        F.when(F.col("reported_count").isNull(), F.when(F.isnull("doubt"), "unreported").otherwise("doubtful"))
         .when(F.col("measured_hours").isNull(), "unconfirmed")
         .otherwise("confirmed")
     )
@@ -103,6 +120,7 @@ def _shift_days(work: DataFrame, limits: DutyLimits) -> DataFrame:
         F.max("end").alias("ended"),
         micros_in(DRIVING).alias("driving"),
         micros_in(DRIVING, ON_DUTY).alias("work"),
+        F.max("status_length").alias("status_length"),
         _end_of_driving(),
     )
     in_order = Window.partitionBy("driver_id").orderBy("began")
@@ -117,7 +135,10 @@ def _shift_days(work: DataFrame, limits: DutyLimits) -> DataFrame:
         hours.withColumn("rest", rest)
         .withColumns(starts)
         .groupBy(*_DAY, *starts)
-        .agg(F.sum("driving").alias("driving"), F.sum("work").alias("work"), F.max("drove_until").alias("drove_until"))
+        .agg(
+            *[F.sum(name).alias(name) for name in ("driving", "work")],
+            *[F.max(name).alias(name) for name in ("drove_until", "status_length")],
+        )
     )
 
 
@@ -132,9 +153,10 @@ def _end_of_driving() -> Column:
     return F.max(F.when(F.col("status") == DRIVING, F.col("end"))).alias("drove_until")
 
 
-def _measure(category: str, micros: Column, limit: float) -> Column:
+def _measure(category: str, micros: Column, limit: float, doubt: Column) -> Column:
     return F.struct(
         F.lit(category).alias("category"),
         (micros / MICROS_PER_HOUR).alias("measured_hours"),
         F.lit(float(limit)).alias("limit_hours"),
+        doubt.alias("doubt"),
     )

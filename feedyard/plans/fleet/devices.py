@@ -10,7 +10,7 @@ from feedyard.plans.fleet.registry import with_device_name
 from feedyard.plans.maintenance import refresh_snapshot
 from feedyard.sources.feeds import DEVICE_STATUS
 from feedyard.sources.parquet_files import load_new_files
-from feedyard.sources.store import Table
+from feedyard.sources.store import BY_BATCH, Table
 
 POSITION = ("latitude", "longitude", "is_communicating", "speed")
 
@@ -34,7 +34,7 @@ def current_positions(status: DataFrame) -> DataFrame:
 
 def refresh_device_status(landed_files: str, staging: Table, table: Table) -> None:
     """Load the status files that staging has not taken yet, and replace the table with the newest snapshot."""
-    load_new_files(landed_files, staging, DEVICE_STATUS)
+    load_new_files(landed_files, staging, DEVICE_STATUS, BY_BATCH)
     refresh_snapshot(table, staging)
 
 

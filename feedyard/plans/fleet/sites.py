@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from feedyard.session import persisted
 
 MAX_SITES = 8
-MAX_PASSES = 50
 CELL_DECIMALS = 3
 SETTLED_DEGREES = 0.001
 
@@ -43,7 +42,7 @@ def parking_sites(status: DataFrame, max_sites: int = MAX_SITES) -> DataFrame:
     points = parked_positions(status)
     means = _rough_centres(points, max_sites)
     sites: list[tuple[Point, Point, int]] = []
-    for _ in range(MAX_PASSES if means else 0):
+    while means:
         sites = _assign(points, sorted(means))
         means = [mean for _, mean, _ in sites]
         if all(math.dist(centre, mean) <= SETTLED_DEGREES for centre, mean, _ in sites):

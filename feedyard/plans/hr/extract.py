@@ -4,10 +4,11 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from feedyard.operators.ranking import most_recent
 from feedyard.operators.reshape import list_entries
-from feedyard.plans.timeoff.report import REJECTED_REPORTS, timeoff_feeds
+from feedyard.plans.timeoff.report import RECENT_DAYS, REJECTED_REPORTS, timeoff_feeds
 from feedyard.sources.landing import Batch
 from feedyard.sources.store import Store
 
@@ -26,15 +27,21 @@ def extract_hr(
     batch: int,
     as_of: datetime,
     feeds: Sequence[str] = HR_FEEDS,
-    max_profiles: int = PROFILES_PER_EXTRACT,
+    max_profiles: int | None = None,
+    recent_days: int = RECENT_DAYS,
 ) -> DataFrame:
-    """Land the recently updated profiles, all groups and both time-off feeds as one batch.
+    """Land the profiles, the groups and both time-off feeds as one batch.
 
-    ``feeds`` picks among these, so that each can have a cadence of its own. Reports that lack a required
-    label land in a further table. Returns the batch's receipt.
+    ``feeds`` picks among these, so that each can have a cadence of its own. The recent feed reaches ``recent_days``
+    back. Reports that lack a required label land in a further table. With ``max_profiles``, only that many of the most
+    recently updated profiles land, and the receipt, which is returned, counts the others as lost.
     """
-    with timeoff_feeds(pages, as_of) as timeoff:
-        profiles = recent_profiles(list_entries(pages, "profiles"), max_profiles)
+    profiles, lost = list_entries(pages, "profiles"), {}
+    if max_profiles is not None:
+        listed = list_entries(pages, "profiles", "updated_at").select(F.count("*")).scalar()
+        lost["profiles"] = F.greatest(listed - max_profiles, F.lit(0))
+        profiles = recent_profiles(profiles, max_profiles)
+    with timeoff_feeds(pages, as_of, recent_days) as timeoff:
         tables = {"profiles": profiles, "groups": list_entries(pages, "hr_groups"), **timeoff}
         chosen = [*feeds, REJECTED_REPORTS] if timeoff.keys() & feeds else feeds
-        return Batch(landing, "hr", batch).land({name: tables[name] for name in chosen}, as_of)
+        return Batch(landing, "hr", batch).land({name: tables[name] for name in chosen}, as_of, lost=lost)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedyard.operators.merge import row_diff
-from feedyard.operators.timeline import Timeline, hot_keys
+from feedyard.operators.timeline import Timeline
 from feedyard.operators.versions import LOG_ORDER, latest_per_key, live_rows
 from feedyard.plans.maintenance import prune_history, sync_change_log
 from feedyard.settings import DENIED_PROFILES
@@ -50,7 +50,7 @@ def validity_periods(
     versions = latest_per_key(profiles, ["id", "_synced"], ["_index"]).select(
         "id", F.col("_synced").alias("valid_from"), F.struct(*tracked).alias("state")
     )
-    timeline = Timeline("id", "valid_from", hot=hot_keys(profiles, F.col("id")))
+    timeline = Timeline("id", "valid_from").balanced_for(profiles.withColumnRenamed("_synced", "valid_from"))
     compared = timeline.with_previous(versions, "before", F.col("state"))
     changes = compared.where(~F.col("state").eqNullSafe(F.col("before"))).drop("before")
     periods = timeline.with_next(changes, "valid_to", F.col("valid_from"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from feedyard.functions.times import moment
 from feedyard.operators.reshape import list_entries, stack
-from feedyard.plans.hr.extract import extract_hr, recent_profiles
+from feedyard.plans.hr.extract import PROFILES_PER_EXTRACT, extract_hr, recent_profiles
 from feedyard.plans.hr.groups import build_staff_table, headcounts, live_groups, sync_groups
 from feedyard.plans.hr.profiles import (
     current_profiles,
@@ -20,16 +20,16 @@ from feedyard.plans.hr.profiles import (
 from feedyard.plans.maintenance import copy_table, delete_absent_rows, drain_staging, refresh_snapshot
 from feedyard.settings import AS_OF, AS_OF_BATCH
 from feedyard.sources.feeds import read_feed, stage_feed
-from feedyard.sources.store import Store, Table
+from feedyard.sources.store import BY_SYNC_DAY, BY_SYNC_WEEK, Store, Table
 
 SECOND_LOG_DELIVERY = datetime(2024, 10, 28)
 SECOND_LINK_DELIVERY = datetime(2024, 11, 3)
 
 
 def hr_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land one HR batch and list the records of its four tables."""
+    """Land one HR batch with the 400 most recently updated profiles, and list the records of its four tables."""
     landing = Store.scratch(spark, "landing")
-    extract_hr(read_feed(spark, data_dir, "api_pages"), landing, AS_OF_BATCH, AS_OF)
+    extract_hr(read_feed(spark, data_dir, "api_pages"), landing, AS_OF_BATCH, AS_OF, max_profiles=PROFILES_PER_EXTRACT)
 
     entries = [F.col("id").alias("record_id"), F.lit(None).cast("string").alias("date_updated")]
     requests = ["record_id", "date_updated"]
@@ -86,7 +86,8 @@ def delete_absent_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prune_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """What retention leaves of the profile change log."""
-    log = stage_feed(Store.scratch(spark, "profiles"), data_dir, "profile_log")
+    log = Store.scratch(spark, "profiles").table("profile_log", partition_by=BY_SYNC_DAY)
+    log.create(read_feed(spark, data_dir, "profile_log"))
     prune_profile_log(log)
     return log.read().select("id", "_synced", "_index", "_deleted", "user_status")
 
@@ -122,7 +123,7 @@ def _sync_deliveries(
 ) -> DataFrame:
     """Stage a feed in two deliveries, split by sync time, and run ``sync`` on a new table after each."""
     store = Store.scratch(feed.sparkSession, "sync")
-    table, staging = store.table("current"), store.table("staging")
+    table, staging = store.table("current"), store.table("staging", partition_by=BY_SYNC_WEEK)
     is_first = F.col("_synced") < moment(second_from)
     for delivery in (is_first, ~is_first):
         staging.append(feed.where(delivery))

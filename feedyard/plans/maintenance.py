@@ -6,7 +6,7 @@ that stops anywhere therefore loses nothing, loads may go on meanwhile, and a re
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedyard.operators.columns import add_columns, retype_columns, unconvertible_values
@@ -29,7 +29,15 @@ class StagedBatches:
     def prune(self) -> None:
         """Delete the batches below the highest."""
         if self.oldest != self.newest:
-            self._snapshot.delete_where(F.col("_batch") < self.newest)
+            discard(self._snapshot, F.col("_batch") < self.newest)
+
+
+def discard(stored: Snapshot, obsolete: Column) -> None:
+    """Delete the rows for which ``obsolete`` is true. Partitions that hold none of them are not written."""
+    touched = stored.partitions(stored.rows.where(obsolete).select(stored.table.partition()))
+    if touched.paths:
+        kept = touched.rows.where(~obsolete | obsolete.isNull())
+        touched.rewrite(None if kept.isEmpty() else kept)
 
 
 def sync_change_log(
@@ -52,7 +60,7 @@ def prune_history(log: Snapshot, current: DataFrame, synced: str = "_synced") ->
     """Delete the log rows synced before the oldest current row; none if there is no current row."""
     (oldest,) = current.select(F.min(synced).cast("string")).first()
     if oldest is not None:
-        log.delete_where(F.col(synced) < F.lit(oldest).cast(log.schema[synced].dataType))
+        discard(log, F.col(synced) < F.lit(oldest).cast(log.schema[synced].dataType))
 
 
 def refresh_snapshot(table: Table, staging: Table) -> None:
@@ -90,7 +98,7 @@ def copy_table(source: Table, target: Table) -> None:
 def compact_table(table: Table) -> None:
     """Rewrite a table that many small increments have built into files of an even, efficient size."""
     stored = table.snapshot()
-    stored.rewrite(stored.rows.hint("rebalance"))
+    stored.rewrite(stored.table.rebalanced(stored.rows))
 
 
 def migrate_table(

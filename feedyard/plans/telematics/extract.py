@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
-from feedyard.operators.filters import lookback_window
+from feedyard.operators.filters import lookback_window, time_window
 from feedyard.operators.reshape import temporals_to_iso
 from feedyard.operators.versions import latest_batch
 from feedyard.plans.fleet.registry import DEVICE, USER, user_listings
@@ -19,6 +19,7 @@ from feedyard.plans.telematics.events import (
     violations_of_users,
     with_known_driver,
 )
+from feedyard.session import persisted
 from feedyard.settings import WATCHED_RULES
 from feedyard.sources.landing import Batch
 from feedyard.sources.store import Store
@@ -44,20 +45,21 @@ def extract_telematics(
     """Land recent events, the newest device status and, if ``with_registry``, changed users and devices.
 
     Each entity gets a table, with times at any depth as ISO text. The status snapshot is also exported
-    as JSON. No feed is capped. Returns the batch's receipt.
+    as JSON. No feed is capped, and the events are scanned once. Returns the batch's receipt.
     """
     since = as_of - EVENT_LOOKBACK
-    recent = with_known_driver(lookback_window(events, "date_time", as_of, EVENT_LOOKBACK))
-    feeds = {
-        TRIP: of_entity(recent, TRIP),
-        INSPECTION: of_entity(recent, INSPECTION),
-        EXCEPTION: events_for_rules(events, rules, since),
-        VIOLATION: violations_of_users(events, user_listings(registry), since, as_of).drop("user_id"),
-        STATUS: latest_batch(status),
-    }
+    feeds = {STATUS: latest_batch(status)}
     if with_registry:
         changed = lookback_window(registry, "updated_at", as_of, REGISTRY_LOOKBACK)
         feeds |= {entity: of_entity(changed, entity) for entity in (USER, DEVICE)}
 
-    tables = {entity: temporals_to_iso(rows, unzoned_offset="+00:00") for entity, rows in feeds.items()}
-    return Batch(landing, "telematics", batch).land(tables, as_of, json_copies={STATUS: STATUS_EXPORT})
+    with persisted(time_window(events, "date_time", since)) as recent:
+        until_now = with_known_driver(time_window(recent, "date_time", since, as_of))
+        feeds |= {
+            TRIP: of_entity(until_now, TRIP),
+            INSPECTION: of_entity(until_now, INSPECTION),
+            EXCEPTION: events_for_rules(recent, rules),
+            VIOLATION: violations_of_users(recent, user_listings(registry), since, as_of).drop("user_id"),
+        }
+        tables = {entity: temporals_to_iso(rows, unzoned_offset="+00:00") for entity, rows in feeds.items()}
+        return Batch(landing, "telematics", batch).land(tables, as_of, json_copies={STATUS: STATUS_EXPORT})

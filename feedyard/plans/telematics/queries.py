@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedyard.functions.json_text import ref_id
+from feedyard.functions.times import moment
 from feedyard.operators import reshape
 from feedyard.operators.ranking import cap_rows
 from feedyard.plans.duty.logs import DAILY_LOOKBACK
@@ -23,6 +24,7 @@ from feedyard.plans.telematics.events import (
 )
 from feedyard.plans.telematics.extract import EVENT_LOOKBACK, STATUS, extract_telematics
 from feedyard.plans.telematics.monitoring import daily_activity, heavy_keys, landing_delays, lookback_misses
+from feedyard.plans.telematics.sync import records_with_defects, sync_fleet_events
 from feedyard.settings import AS_OF, AS_OF_BATCH
 from feedyard.sources.feeds import read_feed
 from feedyard.sources.store import Store
@@ -50,6 +52,15 @@ def telematics_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return reshape.stack({name: tables[name].rows.select(*shown[name]).toDF(*columns) for name in shown}, "entity")
 
 
+def fleet_event_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current events with their defects, after two runs: up to the as-of time, and with the rest."""
+    events, warehouse = read_feed(spark, data_dir, "fleet_events"), Store.scratch(spark, "events")
+    is_first = F.col("_synced") < moment(AS_OF)
+    for delivery in (is_first, ~is_first):
+        sync_fleet_events(events.where(delivery), warehouse)
+    return records_with_defects(warehouse)
+
+
 def capped_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips and inspections that the service's row cap lets through, and how many it loses."""
     events = read_feed(spark, data_dir, "fleet_events").select("entity", "id", "date_time", "_synced")

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedyard.operators.lookup import lookup
 from feedyard.operators.reshape import stack
-from feedyard.operators.versions import batch_numbers, earliest_batch, latest_batch, latest_per_key
+from feedyard.operators.versions import earliest_batch, latest_batch, latest_per_key
 from feedyard.plans.timeoff.sync import KEY
 
 COMPARED_COLUMNS = (
@@ -25,16 +26,18 @@ def report_changes(reports: DataFrame, compared: Sequence[str] = COMPARED_COLUMN
 
     A request has at most one row per report by then, so its window is as short as the list of reports.
     """
-    batches = F.lit(batch_numbers(reports)).cast("array<long>")
-    place = (F.array_position(batches, F.col("_batch")) - 1).cast("int")
-    history = Window.partitionBy(*KEY).orderBy("_batch")
-    requests = latest_per_key(reports.dropna(subset="_batch"), ["_batch", *KEY], ["_index"]).select(
-        "_batch",
+    batch, in_order = F.col("_batch"), Window.orderBy("_batch")
+    neighbours = {"earlier": F.lag(batch).over(in_order), "later": F.lead(batch).over(in_order)}
+    batches = reports.select(batch).dropna().distinct().withColumns(neighbours)
+    listed = lookup(latest_per_key(reports, ["_batch", *KEY], ["_index"]), batches, ["_batch"], "inner")
+    history = Window.partitionBy(*KEY).orderBy(batch)
+    requests = listed.select(
+        batch,
         *KEY,
         F.struct(*compared).alias("new"),
-        F.when(F.lag(place).over(history) == place - 1, F.lag(F.struct(*compared)).over(history)).alias("old"),
-        (place > 0).alias("has_earlier_report"),
-        F.when(~F.lead(place).over(history).eqNullSafe(place + 1), F.get(batches, place + 1)).alias("removed_in"),
+        F.when(F.lag(batch).over(history) == F.col("earlier"), F.lag(F.struct(*compared)).over(history)).alias("old"),
+        F.isnotnull("earlier").alias("has_earlier_report"),
+        F.when(~F.lead(batch).over(history).eqNullSafe(F.col("later")), F.col("later")).alias("removed_in"),
     )
 
     def change(batch: str, kind: str, columns: Sequence[Column] = ()) -> Column:

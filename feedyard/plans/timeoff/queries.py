@@ -10,7 +10,9 @@ from feedyard.operators import reports
 from feedyard.operators.filters import with_report_time
 from feedyard.operators.versions import earliest_batch, latest_batch
 from feedyard.plans.maintenance import prune_staging
+from feedyard.plans.timeoff.absences import absence_calendar
 from feedyard.plans.timeoff.audits import key_collisions, missed_updates, report_changes
+from feedyard.plans.timeoff.recovery import recover_timeoff
 from feedyard.plans.timeoff.replay import replay_timeoff
 from feedyard.plans.timeoff.report import (
     RECENT_DAYS,
@@ -20,7 +22,7 @@ from feedyard.plans.timeoff.report import (
     unconvertible_cells,
 )
 from feedyard.plans.timeoff.staging import FULL, RECENT, feed_rows, feed_table, feed_tables, read_feeds, stage_by_feed
-from feedyard.plans.timeoff.sync import FLAG, load_timeoff_report, starting_table, sync_timeoff
+from feedyard.plans.timeoff.sync import FLAG, load_timeoff_report, newest_requests, starting_table, sync_timeoff
 from feedyard.session import in_parallel
 from feedyard.settings import AS_OF, AS_OF_BATCH
 from feedyard.sources.feeds import read_feed
@@ -97,6 +99,21 @@ def timeoff_sync_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.read(AUDIT)
 
 
+def timeoff_outage_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests that are upserted when a table last synced with the first full report catches up."""
+    staged, store = read_feed(spark, data_dir, "timeoff_staging"), Store.scratch(spark, "timeoff")
+    table, staging = store.table("time_off_event"), (feed_table(store, RECENT), feed_table(store, FULL))
+    table.create(starting_table(earliest_batch(feed_rows(staged, FULL))))
+    pages = read_feed(spark, data_dir, "api_pages")
+    return recover_timeoff(pages, Store.scratch(spark, "landing"), *staging, table, AS_OF_BATCH, AS_OF)
+
+
+def leave_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The active employees away at each work location on each day, by the newest full report."""
+    requests = newest_requests(latest_batch(feed_rows(read_feed(spark, data_dir, "timeoff_staging"), FULL)))
+    return absence_calendar(requests, read_feed(spark, data_dir, "staff_rows"))
+
+
 def prune_old_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """What batch retention leaves of the time-off staging tables."""
     store = Store.scratch(spark, "staging")

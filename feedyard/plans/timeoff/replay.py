@@ -1,7 +1,7 @@
 """Catch up after an outage by applying the time-off sync for every staged batch, in order.
 
 What the syncs do to one request does not depend on any other request. So a pass gathers each request's
-facts once and steps through many syncs in its row, and the table is rewritten once per pass, not per sync.
+facts once and can step through many syncs in its row, rewriting the table only once for all of them.
 """
 
 from collections.abc import Sequence
@@ -26,11 +26,12 @@ class Run(NamedTuple):
     full: int | None
 
 
-def replay_timeoff(staging: DataFrame, table: Table, audit: Table, batches_per_pass: int = 12) -> None:
+def replay_timeoff(staging: DataFrame, table: Table, audit: Table, batches_per_pass: int = 1) -> None:
     """Sync the table once for each staged batch that it has not seen, adding an audit row for each.
 
     The table, its audit rows and the number of the last finished batch change in one step, so a restart
-    resumes with the first unfinished batch. Both tables must be in the same store.
+    resumes with the first unfinished batch. Both tables must be in the same store. A higher ``batches_per_pass``
+    gives the same rows faster, but records its batches only together.
     """
     mark = f"{table.name}/replayed batch"
     finished = table.store.mark(mark)

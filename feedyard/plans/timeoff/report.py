@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from feedyard.operators.columns import as_schema, unconvertible_values
-from feedyard.operators.filters import recently_updated
+from feedyard.operators.filters import recently_updated, with_report_time
 from feedyard.operators.reports import POSITION, incomplete_reports, report_to_rows
 from feedyard.operators.reshape import with_record_key
 from feedyard.session import persisted
@@ -54,10 +54,13 @@ def rejected_reports(pages: DataFrame) -> DataFrame:
 
 
 def unconvertible_cells(pages: DataFrame) -> DataFrame:
-    """The cell values that do not fit the type of their staging column, and so are staged as null."""
+    """The cell values that do not fit the type of their staging column, and so are staged as null.
+
+    Rows without a valid update time are never staged, and do not count.
+    """
     types = {field.name: field.dataType.simpleString() for field in as_schema(TIMEOFF_REQUESTS)}
     typed = {name: types[name] for name in LABELS.values() if types[name] != "string"}
-    return unconvertible_values(request_rows(pages), typed)
+    return unconvertible_values(with_report_time(request_rows(pages), "date_updated", "updated_at"), typed)
 
 
 @contextmanager

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from feedyard.operators.columns import empty_frame
 from feedyard.operators.reshape import union_by_name
 from feedyard.sources.feeds import TIMEOFF_STAGING
-from feedyard.sources.store import Change, Store, Table
+from feedyard.sources.store import BY_BATCH, Change, Store, Table
 
 RECENT, FULL = "recent", "full"
 MAX_FEEDS = 1_000
@@ -25,8 +25,8 @@ def feed_rows(rows: DataFrame, feed: str) -> DataFrame:
 
 
 def feed_table(store: Store, feed: str) -> Table:
-    """The table of one feed, such as ``timeoff_recent``."""
-    return store.table(_PREFIX + quote(feed, safe=""))
+    """The table of one feed, such as ``timeoff_recent``, with a folder for each batch."""
+    return store.table(_PREFIX + quote(feed, safe=""), partition_by=BY_BATCH)
 
 
 def feed_tables(store: Store) -> dict[str, Table]:
@@ -35,22 +35,22 @@ def feed_tables(store: Store) -> dict[str, Table]:
     return {unquote(name.removeprefix(_PREFIX)): store.table(name) for name in names}
 
 
-def newest_batches(rows: DataFrame) -> dict[str, int | None]:
-    """The feeds that occur in ``rows``, each with its highest batch."""
-    found = rows.groupBy("feed").agg(F.max("_batch")).take(MAX_FEEDS + 1)
-    if len(found) > MAX_FEEDS or any(feed is None for feed, _ in found):
-        raise ValueError(f"every row must name its feed, and there may be at most {MAX_FEEDS} feeds")
+def newest_batches(rows: DataFrame, max_feeds: int = MAX_FEEDS) -> dict[str, int | None]:
+    """The feeds that occur in ``rows``, each with its highest batch. More than ``max_feeds`` are an error."""
+    found = rows.groupBy("feed").agg(F.max("_batch")).take(max_feeds + 1)
+    if len(found) > max_feeds or any(feed is None for feed, _ in found):
+        raise ValueError(f"every row must name its feed, and there may be at most {max_feeds} feeds")
     return dict(found)
 
 
-def appending_by_feed(rows: DataFrame, store: Store) -> list[Change]:
+def appending_by_feed(rows: DataFrame, store: Store, max_feeds: int = MAX_FEEDS) -> list[Change]:
     """The changes that add each row to the table of its feed."""
-    return [feed_table(store, feed).appending(feed_rows(rows, feed)) for feed in newest_batches(rows)]
+    return [feed_table(store, feed).appending(feed_rows(rows, feed)) for feed in newest_batches(rows, max_feeds)]
 
 
-def stage_by_feed(rows: DataFrame, store: Store) -> None:
+def stage_by_feed(rows: DataFrame, store: Store, max_feeds: int = MAX_FEEDS) -> None:
     """Append each row to the table of its feed, all in one step."""
-    store.publish(appending_by_feed(rows, store))
+    store.publish(appending_by_feed(rows, store, max_feeds))
 
 
 def read_feeds(store: Store) -> DataFrame:

@@ -13,7 +13,7 @@ from feedyard.operators.columns import add_columns
 from feedyard.operators.merge import flag_missing, upsert
 from feedyard.operators.versions import latest_per_key
 from feedyard.plans.maintenance import StagedBatches, migrate_table
-from feedyard.plans.timeoff.report import timeoff_feeds
+from feedyard.plans.timeoff.report import RECENT_DAYS, timeoff_feeds
 from feedyard.session import in_parallel
 from feedyard.sources.feeds import TIMEOFF_REQUESTS
 from feedyard.sources.landing import Batch
@@ -61,7 +61,14 @@ def sync_timeoff(table: Table, recent: Table, full: Table, *, skip_empty_report:
 
 
 def load_timeoff_report(
-    pages: DataFrame, landing: Store, recent: Table, full: Table, table: Table, batch: int, as_of: datetime
+    pages: DataFrame,
+    landing: Store,
+    recent: Table,
+    full: Table,
+    table: Table,
+    batch: int,
+    as_of: datetime,
+    recent_days: int = RECENT_DAYS,
 ) -> None:
     """Carry the raw report to the reconciled table: land it as a batch, load that into staging, and sync.
 
@@ -75,7 +82,7 @@ def load_timeoff_report(
     }
     extract = Batch(landing, "timeoff", batch)
     if waiting:
-        with timeoff_feeds(pages, as_of) as feeds:
+        with timeoff_feeds(pages, as_of, recent_days) as feeds:
             extract.land(feeds, as_of)
 
     def load(name: str) -> None:

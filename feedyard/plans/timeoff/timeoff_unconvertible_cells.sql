@@ -10,8 +10,7 @@ report_rows AS (
 ),
 named_rows AS (
     SELECT page_id, report_no, row_no, labels,
-        cells[len(labels) + 1 - list_position(list_reverse(labels), 'GUID')] AS guid,
-        cells[len(labels) + 1 - list_position(list_reverse(labels), 'Date Submitted')] AS date_submitted,
+        cells[len(labels) + 1 - list_position(list_reverse(labels), 'Date Updated')] AS date_updated,
         cells[len(labels) + 1 - list_position(list_reverse(labels), 'Leave Start')] AS leave_start,
         cells[len(labels) + 1 - list_position(list_reverse(labels), 'Leave End')] AS leave_end,
         cells[len(labels) + 1 - list_position(list_reverse(labels), 'Days Off')] AS days_off,
@@ -19,10 +18,10 @@ named_rows AS (
     FROM report_rows
 ),
 requests AS (
-    SELECT *,
-        concat_ws(' | ', coalesce(guid, 'None'), coalesce(date_submitted, 'None'), coalesce(leave_start, 'None'))
-            AS record_id
-    FROM named_rows WHERE list_has_all(labels, ['GUID', 'Date Submitted', 'Date Updated', 'Leave Start'])
+    SELECT * FROM named_rows
+    WHERE list_has_all(labels, ['GUID', 'Date Submitted', 'Date Updated', 'Leave Start'])
+        AND regexp_full_match(date_updated, '\d{4}-\d\d?-\d\d?\s+(0?[1-9]|1[0-2]):\d\d?\s+[AaPp][Mm]')
+        AND try_strptime(upper(regexp_replace(date_updated, '\s+', ' ', 'g')), '%Y-%m-%d %I:%M %p') IS NOT NULL
 ),
 checked AS (
     SELECT 'leave_start' AS column_name, leave_start AS value,

@@ -15,6 +15,9 @@ LOCAL_ZONE = "America/Toronto"
 UNKNOWN_DRIVER = "UnknownDriverId"
 NO_DEVICE = "NoDeviceId"
 
+# Telematics accounts under which several people log, such as the one of the yard.
+SHARED_ACCOUNTS = ("b1",)
+
 # The safety rules whose exception events are followed.
 WATCHED_RULES = (
     "RulePostedSpeedingId",

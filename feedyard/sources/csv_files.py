@@ -2,20 +2,22 @@
 
 import csv
 import io
-import json
-from collections.abc import Iterable, Iterator, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import BinaryIO
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedyard.functions.text import named
+from feedyard.functions.text import csv_tokens, csv_value, named
 from feedyard.operators.lookup import lookup
-from feedyard.operators.reshape import union_by_name
+from feedyard.operators.reshape import union_by_name, with_computed
 from feedyard.session import materialize, temporary_folder
-from feedyard.sources.files import Files, group_by_layout, literal_paths
+from feedyard.sources.files import Files
+from feedyard.sources.inputs import Inputs, group_by_layout
 
 CSV_OPTIONS = {
     "header": "true",
@@ -47,58 +49,101 @@ def write_csv(df: DataFrame, path: str, *, single_file: bool = False, partition_
     writer.options(**CSV_OPTIONS, **TIME_FORMATS, emptyValue="").csv(path)
 
 
-def read_csv_folder(spark: SparkSession, folder: str, *, multiline: bool = False) -> DataFrame:
-    """Read the ``*.csv`` files directly in a folder as text, aligning their columns by header name.
+def replace_csv(df: DataFrame, path: str, *, single_file: bool = False) -> None:
+    """Write a CSV data set beside ``path``, and then put it in the place of any earlier one."""
+    files = Files(df.sparkSession, path)
+    target = files.qualified(path)
+    with csv_work_folder(files, target.rsplit("/", 1)[0]) as work:
+        write_csv(df, work, single_file=single_file)
+        put_in_place(files, work, target)
 
-    Spark alone would align all files by position. Here files with the same header share one scan, and
-    the scans are united by name. Set ``multiline`` if quoted values may hold line breaks; a file is
-    then no longer split between tasks.
-    """
 
-    def header(stream: BinaryIO) -> str:
-        with io.TextIOWrapper(stream, "utf-8-sig", "replace", newline="") as text:
-            return json.dumps(next(filter(None, csv.reader(text)), []))
+@contextmanager
+def csv_work_folder(files: Files, parent: str) -> Iterator[str]:
+    """The name of a new folder in ``parent``. What is left of it is deleted at the end of the ``with`` block."""
+    work = f"{parent}/_writing-{uuid.uuid4().hex}"
+    try:
+        yield work
+    finally:
+        files.remove(work)
+
+
+def put_in_place(files: Files, written: str, target: str) -> None:
+    """Move a finished data set to ``target``. An earlier one is kept under ``_replaced``; anything else is refused."""
+    parent, name = target.rsplit("/", 1)
+    if files.exists(target):
+        if not files.is_folder(target) or not all(entry.name.startswith("part-") for entry in files.entries(target)):
+            raise FileExistsError(f"{target} holds files that no export wrote")
+        kept = f"{parent}/_replaced/{name}"
+        files.make_folder(kept)
+        files.move(target, f"{kept}/{uuid.uuid4().hex}")
+    if not files.move(written, target):
+        raise OSError(f"cannot create {target}")
+
 
+def read_csv_folder(spark: SparkSession, folder: str, *, multiline: bool = False) -> DataFrame:
+    """Read the ``*.csv`` files directly in a folder, as ``read_csv_files`` does."""
     entries = Files(spark, folder).entries(folder)
     paths = [entry.path for entry in entries if entry.name.endswith(".csv") and not entry.is_folder]
-    layouts, errors = group_by_layout(spark, paths, header)
-    if errors:
-        raise OSError(f"cannot read the headers of {errors}")
-    groups = {tuple(json.loads(layout)): files for layout, files in layouts.items() if layout != "[]"}
-    if not groups:
-        raise FileNotFoundError(f"{folder} holds no CSV file with a header")
-    columns = _column_names(name for names in groups for name in names)
+    return read_csv_files(spark, paths, multiline=multiline)
 
-    def scan(names: Sequence[str], files: Sequence[str]) -> DataFrame:
-        fields = [
-            columns[name] if name and names.index(name) == place else f"_unused_{place}"
-            for place, name in enumerate(names)
-        ]
-        schema = T.StructType([T.StructField(field, T.StringType()) for field in fields])
-        rows = spark.read.options(**CSV_OPTIONS, multiLine=multiline).csv(literal_paths(files), schema)
-        return rows.select(*[named(columns[name]) for name in dict.fromkeys(names) if name])
 
-    return union_by_name(scan(names, files) for names, files in groups.items())
+def read_csv_files(
+    spark: SparkSession,
+    paths: Sequence[str],
+    *,
+    multiline: bool = False,
+    from_path: Mapping[str, Callable[[Column], Column]] | None = None,
+) -> DataFrame:
+    """Read CSV files as text, aligning their columns by header name, where Spark alone would go by position.
+
+    Every line that is not empty is a row. Set ``multiline`` if quoted values may hold line breaks; a file is then no
+    longer split between tasks. ``from_path`` adds leading columns that are computed from the path of a row's file.
+    """
+    layouts, errors = group_by_layout(spark, paths, _header_line)
+    if errors:
+        raise OSError(f"cannot read the headers of {errors}")
+    layouts.pop("", None)
+    if not layouts:
+        raise FileNotFoundError("there is no CSV file with a header")
+    headers = {line: next(csv.reader([line])) for line in layouts}
+    columns = _column_names((name for names in headers.values() for name in names), from_path or ())
+    places = {
+        line: [names.index(name) if name in names else None for name in columns] for line, names in headers.items()
+    }
+
+    def parsed(line: str) -> DataFrame:
+        inputs, schema = Inputs(spark, layouts[line]), ", ".join(f"_{n} string" for n in range(len(headers[line])))
+        rows = spark.read.options(**CSV_OPTIONS, multiLine=True).csv(inputs.paths, schema)
+        fields = rows.select(inputs.origin(), F.lit(places[line]).cast("array<int>"), F.array(*rows.columns))
+        return fields.toDF("file_path", "places", "fields")
+
+    records = union_by_name(map(parsed, layouts)) if multiline else _split_lines(spark, layouts, places)
+    fields = [F.get("fields", F.get("places", slot)) for slot in range(len(columns))]
+    values = fields if multiline else map(csv_value, fields)
+    leading = [derive(F.col("file_path")).alias(name) for name, derive in (from_path or {}).items()]
+    return records.select(*leading, *[value.alias(name) for value, name in zip(values, columns.values(), strict=True)])
 
 
 def combine_csv_folder(
     spark: SparkSession, folder: str, output: str, *, single_file: bool = False, multiline: bool = False
 ) -> None:
-    """Combine a folder of CSV files whose headers differ into one CSV data set with every column."""
-    write_csv(read_csv_folder(spark, folder, multiline=multiline), output, single_file=single_file)
+    """Combine a folder of CSV files whose headers differ into one CSV data set, replacing any earlier one."""
+    replace_csv(read_csv_folder(spark, folder, multiline=multiline), output, single_file=single_file)
 
 
 @contextmanager
 def read_lines(spark: SparkSession, *paths: str) -> Iterator[DataFrame]:
-    """The non-empty lines of all text files under ``paths``: ``file_path``, ``line_no`` from 1, ``line_text``.
+    """The non-empty lines of the text files at ``paths``: ``file_path``, ``line_no`` from 1, ``line_text``.
 
     Large files are split between tasks. For the length of the ``with`` block the lines are stored with their
     place in their split, so that numbering them takes only the small table of split sizes and no sort.
     """
-    text = spark.read.text(literal_paths(paths), recursiveFileLookup=True).where(F.col("value") != "")
-    place = F.monotonically_increasing_id().alias("place")
+    inputs = Inputs(spark, paths)
+    text = spark.read.text(inputs.paths, recursiveFileLookup=True).where(F.col("value") != "")
+    origin, place = inputs.origin().alias("file_path"), F.monotonically_increasing_id().alias("place")
     with temporary_folder(spark, "lines") as folder:
-        lines = materialize(text.select("_metadata.file_path", "_metadata.file_block_start", place, "value"), folder)
+        lines = materialize(text.select(origin, "_metadata.file_block_start", place, "value"), folder)
         split = ["file_path", "file_block_start"]
         sizes = lines.groupBy(*split).agg(F.count("*").alias("size"), F.max("place").alias("last_place"))
         last_line = F.sum("size").over(Window.partitionBy("file_path").orderBy("file_block_start"))
@@ -108,11 +153,36 @@ def read_lines(spark: SparkSession, *paths: str) -> Iterator[DataFrame]:
         )
 
 
-def _column_names(header_names: Iterable[str]) -> dict[str, str]:
+def _header_line(stream: BinaryIO) -> str:
+    with io.TextIOWrapper(stream, "utf-8-sig", "replace") as text:
+        return next(filter(None, (line.rstrip("\n") for line in text)), "")
+
+
+def _split_lines(spark: SparkSession, layouts: Mapping[str, list[str]], places: Mapping[str, list]) -> DataFrame:
+    """The ``fields`` of each record, with the ``places`` of the columns among them. The plan is one for all layouts.
+
+    A task cannot tell a file's first line, so lines that equal their file's header are counted, and one is left out.
+    """
+    per_file = [(path, line, places[line]) for line, paths in layouts.items() for path in paths]
+    paths, header_lines, file_places = zip(*per_file, strict=True)
+    columns = {"file_path": paths, "header": header_lines, "places": pa.array(file_places, pa.list_(pa.int32()))}
+    headers, inputs = spark.createDataFrame(pa.table(columns)), Inputs(spark, paths)
+    text = spark.read.text(inputs.paths).select(inputs.origin().alias("file_path"), "value")
+    lines = lookup(text.where(F.col("value") != ""), headers, ["file_path"])
+
+    is_header = F.col("value") == F.col("header")
+    repeats = lines.where(is_header).groupBy(*lines.columns).agg((F.count("*") - 1).cast("int").alias("repeats"))
+    records = lines.where(~is_header).unionByName(
+        repeats.withColumn("value", F.explode(F.array_repeat("value", "repeats"))).drop("repeats")
+    )
+    return with_computed(records, {"fields": csv_tokens(F.col("value"))})
+
+
+def _column_names(header_names: Iterable[str], reserved: Iterable[str]) -> dict[str, str]:
     """A column for each header name. Spark ignores case, so of names equal but for case all but one get a suffix."""
-    columns: dict[str, str] = {}
-    taken: set[str] = set()
-    for name in sorted(set(header_names) - {""}, reverse=True):
+    columns = {name: name for name in header_names if name}
+    taken = {name.lower() for name in reserved}
+    for name in sorted(columns, reverse=True):
         column = name
         while column.lower() in taken:
             column += "_"

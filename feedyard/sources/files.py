@@ -1,20 +1,27 @@
-"""File-system calls for any path that Spark can reach, and a way to tell files apart by their layout."""
+"""File-system calls for any path that Spark can reach."""
 
 import io
 import re
-import uuid
-from collections import defaultdict
+import threading
+import time
 from collections.abc import Callable, Iterator, Sequence
+from pathlib import Path
 from typing import BinaryIO, NamedTuple
 
-import pyarrow as pa
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
-# Up to this many files are probed without starting a Spark job.
-LOCAL_PROBE_LIMIT = 32
+LOCK_PATIENCE_SECONDS = 60
+
+# The markers, checksums and unfinished files that Spark, Hadoop, this library and desktop tools leave among data.
+_WORK_FILE = re.compile(
+    r"_(SUCCESS|temporary|metadata|common_metadata|spark_metadata|replaced|(started|committed)_\d+|writing-\w+)"
+    r"|\.(DS_Store|_.*|.*\.crc|(spark|hive)-staging.*)|[._].*\.(tmp|inprogress)|.*\._COPYING_"
+)
+
+_updating = threading.Lock()
 
 
 class Entry(NamedTuple):
@@ -27,7 +34,7 @@ class Files:
     """The Hadoop file system that holds ``path``, with the session's settings and credentials."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._spark, self._path = spark, getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def qualified(self, path: str) -> str:
@@ -40,11 +47,16 @@ class Files:
         return self._fs.getFileStatus(self._path(path)).isDirectory()
 
     def entries(self, path: str) -> list[Entry]:
-        """What lies directly in a folder, or the file itself, leaving out names that Spark treats as hidden."""
+        """What lies directly in a folder, or the file itself. Only marker and work files are left out."""
         statuses = self._fs.listStatus(self._path(path))
-        found = [(status.getPath().toString(), status.isDirectory()) for status in statuses]
-        entries = [Entry(full.rsplit("/", 1)[1], full, is_folder) for full, is_folder in found]
-        return sorted(entry for entry in entries if not entry.name.startswith(("_", ".")))
+        # All paths cross from Java in one call, which is most of the cost of listing a large folder.
+        joined = self._java("scala.Predef").genericWrapArray(self._util.stat2Paths(statuses)).mkString("\0")
+        names = [(full.rsplit("/", 1)[1], full) for full in joined.split("\0") if full]
+        return sorted(
+            Entry(name, full, statuses[place].isDirectory())
+            for place, (name, full) in enumerate(names)
+            if not _WORK_FILE.fullmatch(name)
+        )
 
     def files_under(self, path: str) -> Iterator[Entry]:
         """The files at any depth below a folder, or the file itself."""
@@ -56,31 +68,45 @@ class Files:
         size = self._fs.getFileStatus(self._path(path)).getLen()
         return io.BufferedReader(_Stream(self._fs.open(self._path(path)), size))
 
-    def read_text(self, path: str) -> str:
+    def read_text(self, path: str) -> str | None:
+        """The text of a file, or None if there is none."""
+        if not self.exists(path):
+            return None
         stream = self._fs.open(self._path(path))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
-    def write_bytes(self, path: str, data: bytes) -> None:
-        """Write a new file. One that exists is an error."""
-        stream = self._fs.create(self._path(path), False)
+    def write_bytes(self, path: str, data: bytes, *, overwrite: bool = False) -> None:
+        stream = self._fs.create(self._path(path), overwrite)
         try:
             stream.write(data)
         finally:
             stream.close()
 
-    def create_text(self, path: str, text: str) -> bool:
-        """Make a file appear whole or not at all. Returns false, changing nothing, if it exists."""
-        draft = f"{path.rsplit('/', 1)[0]}/_draft-{uuid.uuid4().hex}"
-        self.write_bytes(draft, text.encode())
-        if self.move(draft, path):
-            return True
-        self.remove(draft)
-        if not self.exists(path):
-            raise OSError(f"cannot create {path}")
-        return False
+    def update_text(self, path: str, change: Callable[[str | None], str]) -> None:
+        """Replace a small file in one step with what ``change`` makes of its text.
+
+        The new text is prepared in ``<path>.lock``, which one writer at a time can create, so no update is lost.
+        """
+        lock = f"{path}.lock"
+        with _updating:
+            deadline = time.monotonic() + LOCK_PATIENCE_SECONDS
+            while not self._claim(lock):
+                if time.monotonic() > deadline:
+                    raise TimeoutError(f"{lock} is held; if no job is writing, a stopped one left it and it can go")
+                time.sleep(0.05)
+            try:
+                text = change(self.read_text(path))
+            except BaseException:
+                self.remove(lock)
+                raise
+            self._swap_in(lock, path, text.encode())
+
+    def copy(self, source: str, others: "Files", target: str) -> None:
+        """Copy a file to a new one on any file system."""
+        self._util.copy(self._fs, self._path(source), others._fs, self._path(target), False, False, self._fs.getConf())
 
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
@@ -93,6 +119,43 @@ class Files:
         """Delete a file or folder. Only for paths that the caller itself made in this run."""
         self._fs.delete(self._path(path), True)
 
+    @property
+    def _util(self) -> JavaObject:
+        return self._java("org.apache.hadoop.fs.FileUtil")
+
+    def _java(self, name: str) -> JavaObject:
+        return getattr(self._spark._jvm, name)
+
+    def _mounted(self, path: str) -> Path | None:
+        """The path on a mounted file system, where Hadoop's client neither creates nor replaces files atomically."""
+        scheme, _, inner = self.qualified(path).partition(":")
+        return Path(inner) if scheme == "file" else None
+
+    def _claim(self, lock: str) -> bool:
+        try:
+            if mounted := self._mounted(lock):
+                mounted.parent.mkdir(parents=True, exist_ok=True)
+                mounted.touch(exist_ok=False)
+            else:
+                self.write_bytes(lock, b"")
+        except (FileExistsError, Py4JJavaError) as error:
+            if isinstance(error, Py4JJavaError) and "Already" not in error.java_exception.getClass().getSimpleName():
+                raise
+            return False
+        return True
+
+    def _swap_in(self, lock: str, path: str, data: bytes) -> None:
+        if mounted := self._mounted(lock):
+            mounted.write_bytes(data)
+            mounted.replace(self._mounted(path))
+            return
+        self.write_bytes(lock, data, overwrite=True)
+        rename = self._java("org.apache.hadoop.fs.Options$Rename")
+        options = self._spark.sparkContext._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        context = self._java("org.apache.hadoop.fs.FileContext").getFileContext(self._fs.getUri(), self._fs.getConf())
+        context.rename(self._path(lock), self._path(path), options)
+
 
 class _Stream(io.RawIOBase):
     def __init__(self, stream: JavaObject, size: int):
@@ -129,52 +192,3 @@ def arrow_location(path: str) -> tuple[FileSystem, str]:
 def literal_paths(paths: Sequence[str]) -> list[str]:
     """Escape paths so that Spark's readers do not take brackets or stars in them for patterns."""
     return [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in paths]
-
-
-def group_by_layout(
-    spark: SparkSession, paths: Sequence[str], probe: Callable[[BinaryIO], str]
-) -> tuple[dict[str, list[str]], dict[str, str]]:
-    """Group the qualified paths of one file system by the text that ``probe`` reads from each file.
-
-    Returns the paths of each layout, and the error of each file that could not be probed. Long lists are
-    probed by the executors. ``probe`` should be a nested function, which they can run without this package.
-    """
-    known = _probe_on_executors(spark, paths, probe) if len(paths) > LOCAL_PROBE_LIMIT else {}
-    files = Files(spark, paths[0]) if paths else None
-    layouts, errors = defaultdict(list), {}
-    for path in paths:
-        try:
-            if known.get(path) is None:
-                with files.open(path) as stream:
-                    known[path] = probe(stream)
-            layouts[known[path]].append(path)
-        except (OSError, pa.ArrowException, Py4JJavaError) as error:
-            errors[path] = first_line(error)
-    return dict(layouts), errors
-
-
-def first_line(error: Exception) -> str:
-    """An error's message without its Java stack trace."""
-    return str(getattr(error, "java_exception", error)).strip().partition("\n")[0]
-
-
-def _probe_on_executors(
-    spark: SparkSession, paths: Sequence[str], probe: Callable[[BinaryIO], str]
-) -> dict[str, str | None]:
-    """The layout of each file, or None if Arrow cannot reach or read it; Hadoop's client then has the last word."""
-
-    def layout(path: str) -> str | None:
-        scheme, host, inner = re.fullmatch(r"([^:]+):(?://([^/]*))?(/.*)", path, re.DOTALL).groups()
-        try:
-            filesystem, root = FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{host or ''}/")
-            with filesystem.open_input_file(root.rstrip("/") + inner) as stream:
-                return probe(stream)
-        except (OSError, pa.ArrowException):
-            return None
-
-    def with_layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.append_column("layout", pa.array(map(layout, batch["path"].to_pylist()), pa.string()))
-
-    listed = spark.createDataFrame(pa.table({"path": list(paths)}))
-    return dict(listed.mapInArrow(with_layouts, "path string, layout string").collect())

@@ -43,7 +43,7 @@ def read_json_pages(
 
 def write_entity_feed(df: DataFrame, root: str, entity: str, refs: Sequence[str] = REF_COLUMNS) -> None:
     """Export an entity as JSON lines with its refs embedded as JSON values. An invalid ref is left out."""
-    embedded = {name: parse_document(F.col(name)) for name in refs if name in df.columns}
+    embedded = {name: parse_document(F.col(name), ["id"]) for name in refs if name in df.columns}
     write_json(df.withColumns(embedded), f"{root}/{entity}")
 
 

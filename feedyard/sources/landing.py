@@ -7,11 +7,14 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedyard.functions.times import moment
+from feedyard.operators.lookup import drop_listed
 from feedyard.operators.reshape import stack
+from feedyard.sources.files import Files
+from feedyard.sources.inputs import path_table
 from feedyard.sources.store import Change, Snapshot, Store, Table
 
 RECEIPTS = "receipts"
@@ -26,33 +29,38 @@ class Batch:
     number: int
 
     def land(
-        self, tables: Mapping[str, DataFrame], as_of: datetime, json_copies: Mapping[str, str] | None = None
+        self,
+        tables: Mapping[str, DataFrame],
+        as_of: datetime,
+        json_copies: Mapping[str, str] | None = None,
+        lost: Mapping[str, Column] | None = None,
     ) -> DataFrame:
-        """Land several row sets, all or none, in the place of any earlier attempt at this batch.
+        """Land several row sets, all or none, each in the place of any earlier attempt at it in this batch.
 
-        Rows are stamped with ``_batch``, ``_synced`` and an ``_index`` that rises with their order.
-        ``json_copies`` maps landed tables to tables in which their rows are exported as JSON.
+        Rows are stamped with ``_batch``, ``_synced`` and an ``_index`` that rises with their order. Tables that are not
+        named keep their share of the batch. ``json_copies`` maps landed tables to tables in which their rows are
+        exported as JSON, and ``lost`` tells how many rows a cap has kept out of a table.
 
-        Returns the receipt, which is written last and kept in the table ``receipts``: each table's
-        ``row_count``, and the ``cursor`` at which the source's next extract starts.
+        Returns the receipt, which is written last and kept in the table ``receipts``: each table's ``row_count`` and
+        ``rows_lost``, and the ``cursor`` at which the source's next extract starts.
         """
         number, now = F.lit(self.number).cast("long"), moment(as_of)
         stamps = {"_batch": number, "_index": F.monotonically_increasing_id(), "_synced": now}
-        earlier = {name: snapshot.labelled(self._label) for name, snapshot in self.landing.snapshots().items()}
-        self.landing.publish(
-            [self._replacing(name, rows.withColumns(stamps)) for name, rows in tables.items()]
-            + [share.rewriting(None) for name, share in earlier.items() if share.paths and name not in tables]
-        )
+        self.landing.publish([self._replacing(name, rows.withColumns(stamps)) for name, rows in tables.items()])
 
+        table = F.col("table_name")
         counts = stack({name: self.read(name).rows.select() for name in tables}, "table_name").agg(
-            *[F.count_if(F.col("table_name") == name).alias(name) for name in tables]
+            *[F.count_if(table == name).alias(name) for name in tables]
         )
+        rows_lost = F.coalesce(*[F.when(table == name, rows) for name, rows in (lost or {}).items()], F.lit(0))
         receipt = counts.unpivot([], None, "table_name", "row_count").withColumns(
-            {"source": F.lit(self.source), "_batch": number, "cursor": now}
+            {"rows_lost": rows_lost.cast("long"), "source": F.lit(self.source), "_batch": number, "cursor": now}
         )
+        earlier = self.landing.table(RECEIPTS).snapshot(receipt.schema).labelled(self._label).rows
+        receipts = receipt.unionByName(earlier.where(~table.isin(*tables)))
         copies = [self._replacing(copy, self.read(name).rows, "json") for name, copy in (json_copies or {}).items()]
-        self.landing.publish([self._replacing(RECEIPTS, receipt), *copies])
-        return self.read(RECEIPTS).rows
+        self.landing.publish([self._replacing(RECEIPTS, receipts), *copies])
+        return self.read(RECEIPTS).rows.where(table.isin(*tables))
 
     def read(self, table: str) -> Snapshot:
         """This batch's share of a landed table."""
@@ -69,3 +77,11 @@ class Batch:
 def loaded_files(table: Table) -> Snapshot:
     """The ledger ``<name>_files`` with the ``file_path`` of every file that a table has taken."""
     return table.store.table(f"{table.name}_files").snapshot("file_path string")
+
+
+def unloaded_files(path: str, table: Table) -> list[str]:
+    """The files under ``path`` that a table has not taken yet. The ledger, which only grows, is never collected."""
+    landed, ledger = [file.path for file in Files(table.spark, path).files_under(path)], loaded_files(table)
+    if not ledger.paths:
+        return landed
+    return [row.file_path for row in drop_listed(path_table(table.spark, landed), ledger.rows, ["file_path"]).collect()]

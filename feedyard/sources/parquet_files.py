@@ -1,140 +1,56 @@
-"""Load and convert Parquet files whose columns have drifted apart. Files with one schema share one scan."""
+"""Load Parquet files whose columns have drifted apart. Files with one schema share one scan."""
 
 import hashlib
-import uuid
 from collections.abc import Sequence
 from typing import BinaryIO
 
-import pyarrow as pa
 import pyarrow.parquet as pq
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedyard.operators.columns import conform, empty_frame
 from feedyard.operators.reshape import union_by_name
-from feedyard.session import in_parallel
-from feedyard.sources.csv_files import write_csv
-from feedyard.sources.files import Entry, Files, first_line, group_by_layout, literal_paths
-from feedyard.sources.landing import loaded_files
+from feedyard.sources.files import Files
+from feedyard.sources.inputs import Inputs, group_by_layout, path_table
+from feedyard.sources.landing import loaded_files, unloaded_files
 from feedyard.sources.store import Table
 
-_SUFFIX = ".parquet"
-
 
 def read_by_name(spark: SparkSession, path: str, schema: T.StructType | str, *, strict: bool = True) -> DataFrame:
     """Read one Parquet file, or all under a folder, as ``schema``, matching columns by name as ``conform`` does."""
-    return _read_files(spark, [file.path for file in Files(spark, path).files_under(path)], schema, strict)
+    return read_files(spark, [file.path for file in Files(spark, path).files_under(path)], schema, strict=strict)
+
+
+def read_files(
+    spark: SparkSession, paths: Sequence[str], schema: T.StructType | str, *, strict: bool = True
+) -> DataFrame:
+    """Read the Parquet files at these qualified paths, each in its own types, and convert them to ``schema``."""
+    layouts, errors = group_by_layout(spark, paths, schema_fingerprint)
+    if errors:
+        raise OSError(f"cannot read as Parquet: {errors}")
+    scans = [spark.read.parquet(*Inputs(spark, files).paths) for files in layouts.values()]
+    return union_by_name(conform(scan, schema, strict=strict) for scan in scans or [empty_frame(spark, schema)])
 
 
-def load_by_name(path: str, table: Table, schema: str | None = None) -> None:
+def load_by_name(path: str, table: Table, schema: str | None = None, partition_by: str | None = None) -> None:
     """Append one Parquet file, or all under a folder, to a table, matching columns by name and ignoring case.
 
-    ``schema`` is needed only for a table that has not been written yet.
+    ``schema`` and ``partition_by`` apply only to a table that has not been written yet.
     """
-    table.append(read_by_name(table.spark, path, table.snapshot(schema).schema))
+    table.partitioned(partition_by).append(read_by_name(table.spark, path, table.snapshot(schema).schema))
 
 
-def load_new_files(path: str, table: Table, schema: str | None = None) -> None:
-    """Append the Parquet files that a table has not taken before, matching columns by name.
+def load_new_files(path: str, table: Table, schema: str | None = None, partition_by: str | None = None) -> None:
+    """Append the Parquet files that a table has not taken before, as ``load_by_name`` does.
 
     Their paths are kept in a table ``<name>_files``, which changes in the same step as the rows.
     """
-    spark, ledger = table.spark, loaded_files(table)
-    taken = {row.file_path for row in ledger.rows.collect()}
-    new = [file.path for file in Files(spark, path).files_under(path) if file.path not in taken]
+    new = unloaded_files(path, table)
     if new or not table.exists():
-        rows = _read_files(spark, new, table.snapshot(schema).schema, strict=True)
-        names = spark.createDataFrame(pa.table({"file_path": pa.array(new, pa.string())})).coalesce(1)
-        table.store.publish([table.appending(rows), ledger.table.appending(names)])
-
-
-def parquet_to_csv(spark: SparkSession, folder: str, output: str) -> DataFrame:
-    """Convert each ``NAME.parquet`` file or data set in a folder into a CSV data set ``NAME.csv``.
-
-    Returns ``base_name``, ``converted`` and ``error`` for every input. A bad input does not stop the
-    others and leaves no partial output. An output that already exists is reported and left alone.
-    """
-    sources, targets = Files(spark, folder), Files(spark, output)
-    targets.make_folder(output)
-    inputs = [entry for entry in sources.entries(folder) if entry.name.endswith(_SUFFIX)]
-    existing = {entry.name for entry in targets.entries(output)}
-
-    errors: dict[Entry, str] = {}
-    samples: dict[str, Entry] = {}
-    for entry in inputs:
-        sample = next(sources.files_under(entry.path), None) if entry.is_folder else entry
-        if _output_name(entry) in existing:
-            errors[entry] = "the output already exists"
-        elif sample is None:
-            errors[entry] = "the data set holds no files"
-        else:
-            samples[sample.path] = entry
-
-    layouts, unreadable = _group_by_schema(spark, list(samples))
-    errors.update({samples[path]: error for path, error in unreadable.items()})
-    groups = [[samples[path] for path in paths] for paths in layouts.values()]
-    for failures in in_parallel(spark, lambda group: _convert_or_isolate(spark, group, output), groups):
-        errors.update(failures)
-
-    status = {
-        "base_name": pa.array([entry.name.removesuffix(_SUFFIX) for entry in inputs], pa.string()),
-        "converted": pa.array([entry not in errors for entry in inputs], pa.bool_()),
-        "error": pa.array([errors.get(entry) for entry in inputs], pa.string()),
-    }
-    return spark.createDataFrame(pa.table(status))
-
-
-def _read_files(spark: SparkSession, paths: Sequence[str], schema: T.StructType | str, strict: bool) -> DataFrame:
-    layouts, errors = _group_by_schema(spark, paths)
-    if errors:
-        raise OSError(f"cannot read as Parquet: {errors}")
-    scans = [conform(spark.read.parquet(*literal_paths(files)), schema, strict=strict) for files in layouts.values()]
-    return union_by_name(scans) if scans else empty_frame(spark, schema)
-
-
-def _group_by_schema(spark: SparkSession, paths: Sequence[str]) -> tuple[dict[str, list[str]], dict[str, str]]:
-    def fingerprint(stream: BinaryIO) -> str:
-        return hashlib.sha256(pq.read_schema(stream).remove_metadata().serialize()).hexdigest()
-
-    return group_by_layout(spark, paths, fingerprint)
-
-
-def _convert_or_isolate(spark: SparkSession, inputs: Sequence[Entry], output: str) -> dict[Entry, str]:
-    """Convert inputs in one job. Damage behind a sound footer fails that job; halving then finds the input."""
-    try:
-        _convert(spark, inputs, output)
-        return {}
-    except (PySparkException, Py4JJavaError) as error:
-        if len(inputs) == 1:
-            return {inputs[0]: first_line(error)}
-    middle = len(inputs) // 2
-    return _convert_or_isolate(spark, inputs[:middle], output) | _convert_or_isolate(spark, inputs[middle:], output)
-
-
-def _convert(spark: SparkSession, inputs: Sequence[Entry], output: str) -> None:
-    """Write all inputs in one pass, split by the input that each row came from, then move each share into place."""
-    rows = spark.read.parquet(*literal_paths([entry.path for entry in inputs]))
-    depth = len([part for part in inputs[0].path.split("/") if part])
-    encoded_name = F.element_at(F.split("_metadata.file_path", "/+"), depth)
-    input_id = F.sha2(F.url_decode(F.replace(encoded_name, F.lit("+"), F.lit("%2B"))), 256)
-
-    targets = Files(spark, output)
-    work = f"{output}/_converting-{uuid.uuid4().hex}"
-    try:
-        write_csv(rows.withColumn("_input", input_id), work, partition_by=["_input"])
-        shares = {entry: f"{work}/_input={hashlib.sha256(entry.name.encode()).hexdigest()}" for entry in inputs}
-        for share in shares.values():
-            if not targets.exists(share):
-                write_csv(empty_frame(spark, rows.schema), share)
-        for entry, share in shares.items():
-            if not targets.move(share, f"{output}/{_output_name(entry)}"):
-                raise OSError(f"cannot create {output}/{_output_name(entry)}")
-    finally:
-        targets.remove(work)
+        rows = read_files(table.spark, new, table.snapshot(schema).schema)
+        noted = loaded_files(table).table.appending(path_table(table.spark, new).coalesce(1))
+        table.store.publish([table.partitioned(partition_by).appending(rows), noted])
 
 
-def _output_name(entry: Entry) -> str:
-    return entry.name.removesuffix(_SUFFIX) + ".csv"
+def schema_fingerprint(stream: BinaryIO) -> str:
+    return hashlib.sha256(pq.read_schema(stream).remove_metadata().serialize()).hexdigest()

@@ -1,26 +1,24 @@
 """Stored tables that a job can replace while it, or anyone else, is still reading them.
 
-Overwriting a folder in place empties it first, so a failed job loses the table and a job cannot read
-what it replaces. Here Spark always writes to a new folder, and a small numbered listing then names the
-folders that make up each table. Creating the next listing is the only step that readers can observe::
+Overwriting a folder in place empties it first, so a failed job loses the table and a job cannot read what it
+replaces. Here Spark always writes to a new folder, and one small pointer file is then switched to it::
 
-    warehouse/_listings/000000000007.json
+    warehouse/_current.json
     warehouse/profile/rows-3f9c.../part-*.parquet
+    warehouse/duty_log/rows-81d0.../_partition=2024-11-03/part-*.parquet
 
-A listing also holds *marks*, such as the last increment that a stream applied. Because they change in
-the same step as the rows, a restarted job knows exactly what was done.
+The pointer also holds *marks*, such as the last increment that a stream applied. Because they change in the same
+step as the rows, a restarted job knows exactly what was done. Replaced folders are never deleted here.
 """
 
 from __future__ import annotations
 
 import json
-import threading
-import time
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from datetime import timedelta
 from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,137 +31,115 @@ from feedyard.sources.files import Files, literal_paths
 
 Marks = Mapping[str, int | str]
 
-_PUBLISHING = threading.Lock()
+# Partitionings by the loader's columns. Retention drops whole folders of them, and new versions go to the newest.
+BY_BATCH = "_batch"
+BY_SYNC_DAY = "date(_synced)"
+BY_SYNC_WEEK = "trunc(date(_synced), 'week')"
 
-
-class ConcurrentChange(RuntimeError):
-    """Another writer replaced the rows that a change was based on."""
+_PARTITION = "_partition"
 
 
 @dataclass(frozen=True)
 class Change:
-    """What to do to one table: write ``rows``, stop listing ``drop`` and list the existing files ``keep``."""
+    """What to do to one table: write ``rows`` to a new folder, in the place of the ``replaced`` ones."""
 
     table: Table
     schema: T.StructType
     rows: DataFrame | None = None
-    drop: Sequence[str] = ()
-    keep: Sequence[str] = ()
+    replaced: Sequence[str] = ()
     label: str = "rows"
 
 
 class Store:
-    """A folder of tables that can change together.
-
-    Files that this object wrote and later replaced are deleted once they have been out of use for
-    ``grace``, which keeps a long-running stream's folder small. No other file is ever deleted;
-    ``unused_paths`` names what earlier runs left behind.
-    """
+    """A folder of tables that can change together. Any number of jobs may append to a table, but one rewrite it."""
 
-    def __init__(self, spark: SparkSession, folder: str, grace: timedelta = timedelta(hours=1)):
+    def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.files = Files(spark, folder)
         self.folder = self.files.qualified(folder)
-        self._grace = grace
-        self._last_seen = (0, json.dumps({"tables": {}, "marks": {}}))
-        self._own_folders: set[str] = set()
-        self._retired: dict[str, float] = {}
+        self._pointer = f"{self.folder}/_current.json"
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> Store:
         """A new, empty store in the session's shared scratch space."""
         return cls(spark, scratch_folder(spark, label))
 
-    def table(self, name: str, file_format: str = "parquet", partition_by: Sequence[str] = ()) -> Table:
-        """A handle on a table, written or not. Format and partitioning apply when it is created or replaced."""
-        return Table(self, name, file_format, tuple(partition_by))
+    def table(self, name: str, file_format: str = "parquet", partition_by: str | None = None) -> Table:
+        """A handle on a table, written or not. Format and partitioning apply when it is first written."""
+        return Table(self, name, file_format, partition_by)
 
     def snapshots(self) -> dict[str, Snapshot]:
         """Every written table as of one and the same moment."""
         snapshots = {}
-        for name, entry in self._listing()[1]["tables"].items():
+        for name, entry in _parse(self.files.read_text(self._pointer))["tables"].items():
             table = self.table(name, entry["format"], entry["partition_by"])
-            snapshots[name] = Snapshot(table, T.StructType.fromJson(entry["schema"]), entry["paths"], entry["paths"])
+            snapshots[name] = Snapshot(table, T.StructType.fromJson(entry["schema"]), entry["paths"])
         return snapshots
 
     def mark(self, name: str) -> int | str | None:
-        return self._listing()[1]["marks"].get(name)
+        return _parse(self.files.read_text(self._pointer))["marks"].get(name)
 
     def publish(self, changes: Sequence[Change], marks: Marks | None = None) -> None:
         """Write the rows of all changes side by side, then make them and the marks visible in one step."""
         if any(change.table.store.folder != self.folder for change in changes):
             raise ValueError(f"tables that change together must all be in {self.folder}")
-        written = in_parallel(self.spark, self._write, changes)
-        with _PUBLISHING:
-            while True:
-                number, listing = self._listing()
-                listing["marks"].update(marks or {})
-                for change, folders in zip(changes, written, strict=True):
-                    _apply(listing["tables"], change, folders)
-                if self.files.create_text(self._listing_path(number + 1), json.dumps(listing)):
-                    break
-            self._tidy(changes)
+        self.point_to(zip(changes, in_parallel(self.spark, self._write, changes), strict=True), marks)
+
+    def point_to(self, written: Iterable[tuple[Change, Sequence[str]]], marks: Marks | None = None) -> None:
+        """Switch the pointer to the folders that hold the rows of each change."""
+
+        def switched(text: str | None) -> str:
+            current = _parse(text)
+            current["marks"].update(marks or {})
+            for change, folders in written:
+                table, replaced = change.table, set(change.replaced)
+                paths = current["tables"].get(table.name, {}).get("paths", [])
+                if not replaced.issubset(paths):
+                    raise RuntimeError(f"two jobs have rewritten {table.name} at once; run this one again")
+                current["tables"][table.name] = {
+                    "format": table.file_format,
+                    "partition_by": table.partition_by,
+                    "schema": change.schema.jsonValue(),
+                    "paths": [*(path for path in paths if path not in replaced), *folders],
+                }
+            return json.dumps(current)
+
+        self.files.update_text(self._pointer, switched)
 
     def unused_paths(self) -> list[str]:
-        """The data files that no table lists any more. A write that is still running shows up here too."""
+        """The folders of which no table uses any part. A write that is still running shows up here too."""
         unused = []
         for name, snapshot in self.snapshots().items():
             if self.files.exists(self.resolve(name)):
-                in_use = {self.resolve(path) for path in snapshot.file_paths()}
-                unused += [file.path for file in self.files.files_under(self.resolve(name)) if file.path not in in_use]
+                in_use = {path.split("/")[1] for path in snapshot.paths}
+                unused += [entry.path for entry in self.files.entries(self.resolve(name)) if entry.name not in in_use]
         return unused
 
     def resolve(self, path: str) -> str:
-        """The full form of a listed path. Paths inside the store are listed relative to it, so it can move."""
+        """The full form of a path in the pointer. Those inside the store are relative to it, so it can move."""
         return path if ":/" in path else f"{self.folder}/{path}"
 
-    def _listing(self) -> tuple[int, dict]:
-        """The newest listing and its number, found by doubling steps instead of listing the whole folder."""
-        seen, text = self._last_seen
-        number, step = seen, 1
-        while step:
-            if self.files.exists(self._listing_path(number + step)):
-                number, step = number + step, step * 2
-            else:
-                step //= 2
-        if number != seen:
-            text = self.files.read_text(self._listing_path(number))
-            self._last_seen = (number, text)
-        return number, json.loads(text)
-
-    def _listing_path(self, number: int) -> str:
-        return f"{self.folder}/_listings/{number:012d}.json"
-
     def _write(self, change: Change) -> list[str]:
-        if change.rows is None:
+        table, rows = change.table, change.rows
+        if rows is None:
             return []
-        table = change.table
-        folder = f"{table.name}/{change.label}-{uuid.uuid4().hex}/"
-        change.rows.write.partitionBy(*table.partition_by).save(self.resolve(folder), table.file_format)
-        self._own_folders.add(folder)
-        return [folder]
-
-    def _tidy(self, changes: Sequence[Change]) -> None:
-        now = time.monotonic()
-        for change in changes:
-            still_used = {_data_folder(path) for path in change.keep}
-            for folder in {_data_folder(path) for path in change.drop} & self._own_folders - still_used:
-                self._own_folders.remove(folder)
-                self._retired[folder] = now
-        for folder, since in list(self._retired.items()):
-            if now - since >= self._grace.total_seconds():
-                self.files.remove(self.resolve(folder))
-                del self._retired[folder]
+        folder = f"{table.name}/{change.label}-{uuid.uuid4().hex}"
+        if not table.partition_by:
+            rows.write.save(self.resolve(folder), table.file_format)
+            return [folder]
+        writer = rows.withColumn(_PARTITION, table.partition()).write.partitionBy(_PARTITION)
+        writer.save(self.resolve(folder), table.file_format)
+        return [f"{folder}/{entry.name}" for entry in self.files.entries(self.resolve(folder))]
 
 
 @dataclass(frozen=True)
 class Table:
-    """A named table of a store."""
+    """A named table of a store. Spark writes one folder for each value of the SQL expression ``partition_by``."""
 
     store: Store
     name: str
     file_format: str = "parquet"
-    partition_by: tuple[str, ...] = ()
+    partition_by: str | None = None
 
     def __post_init__(self) -> None:
         if not self.name or self.name.startswith(("_", ".")) or set(self.name) & set("/:"):
@@ -176,12 +152,27 @@ class Table:
     def exists(self) -> bool:
         return self.name in self.store.snapshots()
 
+    def partitioned(self, by: str | None) -> Table:
+        """This table as it is stored or, if it is new and names no partitioning of its own, partitioned ``by`` this."""
+        stored = self.store.snapshots().get(self.name)
+        return stored.table if stored else replace(self, partition_by=self.partition_by or by)
+
+    def partition(self) -> Column:
+        """The name of the partition that a row belongs in; never null."""
+        value = F.expr(self.partition_by or "NULL").cast("string")
+        return F.coalesce(F.nullif(value, F.lit("")), F.lit("none"))
+
+    def rebalanced(self, rows: DataFrame) -> DataFrame:
+        """Shuffle ``rows`` so that each partition is written as few files of an even size."""
+        keys = [_PARTITION] if self.partition_by else []
+        return rows.withColumn(_PARTITION, self.partition()).hint("rebalance", *keys).drop(_PARTITION)
+
     def snapshot(self, schema: T.StructType | str | None = None) -> Snapshot:
         """The table as it is now. One not written yet is empty if ``schema`` is given, and else an error."""
         snapshot = self.store.snapshots().get(self.name)
         if snapshot is None and schema is None:
             raise FileNotFoundError(f"{self.store.folder} has no table {self.name}")
-        return snapshot or Snapshot(self, as_schema(schema), (), ())
+        return snapshot or Snapshot(self, as_schema(schema), ())
 
     def read(self, schema: T.StructType | str | None = None) -> DataFrame:
         """The rows of ``snapshot``. Later changes to the table do not affect them."""
@@ -189,15 +180,14 @@ class Table:
 
     def create(self, rows: DataFrame) -> None:
         """Write a new table; an existing one is an error."""
-        self._refuse_existing()
+        self.refuse_existing()
         self.replace(rows)
 
     def adopt(self, path: str, schema: T.StructType | str) -> None:
-        """Start a new table from an existing file or folder, which is neither copied nor ever changed."""
-        self._refuse_existing()
-        files = Files(self.spark, path)
-        listed = files.qualified(path) + ("/" if files.is_folder(path) else "")
-        self.store.publish([Change(self, as_schema(schema), keep=[listed])])
+        """Start a new, unpartitioned table from an existing file or folder, which is neither copied nor changed."""
+        self.refuse_existing()
+        change = Change(replace(self, partition_by=None), as_schema(schema))
+        self.store.point_to([(change, [Files(self.spark, path).qualified(path)])])
 
     def replace(self, rows: DataFrame) -> None:
         self.store.publish([self.replacing(rows)])
@@ -207,9 +197,9 @@ class Table:
 
     def replacing(self, rows: DataFrame, label: str | None = None) -> Change:
         """The change that makes ``rows`` the whole table, or only its share written under ``label``."""
-        snapshot = self.snapshot(rows.schema)
-        replaced = snapshot.labelled(label) if label else snapshot
-        return Change(self, rows.schema, rows, drop=replaced.paths, label=label or "rows")
+        stored = self.snapshot(rows.schema)
+        replaced = stored.labelled(label) if label else stored
+        return Change(stored.table, rows.schema, rows, replaced.paths, label or "rows")
 
     def appending(self, rows: DataFrame) -> Change:
         """The change that adds ``rows``, which must have the table's columns and types, in any order."""
@@ -219,95 +209,49 @@ class Table:
             raise ValueError(f"{self.name} is {schema.simpleString()} and cannot take {rows.schema.simpleString()}")
         return Change(stored.table, schema, rows.select(*map(named, schema.names)))
 
-    def _refuse_existing(self) -> None:
+    def refuse_existing(self) -> None:
         if self.exists():
             raise FileExistsError(f"{self.store.folder} already has a table {self.name}")
 
 
 @dataclass(frozen=True)
 class Snapshot:
-    """A table, or some of its files, at one moment. Rewriting it leaves rows appended since then alone.
-
-    ``paths`` hold its rows. ``listed`` are the listing's entries that it was drawn from, and ``other_files`` is
-    what those entries hold besides ``paths``.
-    """
+    """A table, or some of its folders, at one moment. Rewriting it leaves rows appended since then alone."""
 
     table: Table
     schema: T.StructType
     paths: Sequence[str]
-    listed: Sequence[str]
-    other_files: Sequence[str] = ()
 
     @property
     def locations(self) -> list[str]:
-        """The folders and files that hold the rows, for readers outside this library."""
+        """The folders that hold the rows, for readers outside this library."""
         return [self.table.store.resolve(path) for path in self.paths]
 
     @cached_property
     def rows(self) -> DataFrame:
         if not self.paths:
             return empty_frame(self.table.spark, self.schema)
-        rows = self.table.spark.read.load(literal_paths(self.locations), self.table.file_format, self.schema)
-        return rows.select(*map(named, self.schema.names)) if self.table.partition_by else rows
-
-    def file_paths(self) -> list[str]:
-        """``paths`` with every folder replaced by the files in it."""
-        store = self.table.store
-        folders = [store.resolve(path) for path in self.paths if path.endswith("/")]
-        inside = [file.path for folder in folders for file in store.files.files_under(folder)]
-        return [path.removeprefix(store.folder + "/") for path in (*self.paths, *inside) if not path.endswith("/")]
+        return self.table.spark.read.load(literal_paths(self.locations), self.table.file_format, self.schema)
 
     def labelled(self, label: str) -> Snapshot:
         """The share of the table that was written under ``label``."""
-        paths = [path for path in self.paths if _data_folder(path).rsplit("-", 1)[0] == f"{self.table.name}/{label}"]
-        return replace(self, paths=paths, listed=paths)
-
-    def files_holding(self, select: Callable[[DataFrame], DataFrame]) -> Snapshot:
-        """Narrow to the files with a row that ``select`` keeps, so that a small change rewrites little."""
-        if not self.paths or self.table.partition_by:
-            return self
-        selected = select(self.rows.withColumn("_file", F.col("_metadata.file_name")))
-        names = {row[0] for row in selected.select("_file").distinct().collect()}
-        holding, others = [], [*self.other_files]
-        for path in self.file_paths():
-            (holding if _spark_file_name(path) in names else others).append(path)
-        return replace(self, paths=holding, other_files=others)
+        return replace(self, paths=[path for path in self.paths if path.split("/")[1].rpartition("-")[0] == label])
+
+    def partitions(self, names: DataFrame) -> Snapshot:
+        """The partitions that the one column of ``names`` mentions. An unpartitioned table is a single one."""
+        if not self.paths or not self.table.partition_by:
+            return replace(self, paths=()) if not self.paths or names.isEmpty() else self
+        wanted = {f"{_PARTITION}={name}" for (name,) in names.distinct().collect()}
+        return replace(self, paths=[path for path in self.paths if unquote(path.rsplit("/", 1)[1]) in wanted])
 
     def rewriting(self, rows: DataFrame | None) -> Change:
         """The change that puts ``rows``, or nothing, in the place of this snapshot's rows."""
         change = Change(self.table, self.schema) if rows is None else self.table.appending(rows)
-        return replace(change, drop=self.listed, keep=self.other_files)
+        return replace(change, replaced=self.paths)
 
     def rewrite(self, rows: DataFrame | None) -> None:
         self.table.store.publish([self.rewriting(rows)])
 
-    def delete_where(self, condition: Column) -> None:
-        """Delete the rows for which ``condition`` is true. Files that hold none of them are not rewritten."""
-        touched = self.files_holding(lambda rows: rows.where(condition))
-        if touched.paths:
-            kept = touched.rows.where(~condition | condition.isNull())
-            touched.rewrite(None if kept.isEmpty() else kept)
-
-
-def _apply(tables: dict, change: Change, new_folders: Sequence[str]) -> None:
-    table, dropped = change.table, set(change.drop)
-    listed = tables.get(table.name, {}).get("paths", [])
-    if not dropped.issubset(listed):
-        raise ConcurrentChange(f"another writer changed {table.name}; run the job again")
-    tables[table.name] = {
-        "format": table.file_format,
-        "partition_by": table.partition_by,
-        "schema": change.schema.jsonValue(),
-        "paths": [*(path for path in listed if path not in dropped), *change.keep, *new_folders],
-    }
-
-
-def _data_folder(path: str) -> str:
-    """The folder of the single write that a listed path belongs to."""
-    return "/".join(path.split("/")[:2]) + "/"
-
 
-def _spark_file_name(path: str) -> str:
-    """A file's name as ``_metadata.file_name`` spells it, with the characters that a URI forbids escaped."""
-    name = path.rsplit("/", 1)[1]
-    return "".join(f"%{ord(char):02X}" if char in ' "#%<>?[\\]^`{|}' else char for char in name)
+def _parse(pointer: str | None) -> dict:
+    return json.loads(pointer) if pointer else {"tables": {}, "marks": {}}

@@ -1,7 +1,7 @@
 """Read landed files as a stream, and apply each increment to stored tables exactly once.
 
 Spark may hand over an increment again after a failure. A step is therefore either harmless to repeat, or
-records the increment's number in the same listing as its rows and skips a number that it finds there.
+records the increment's number in the same step as its rows and skips a number that it finds there.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,12 +11,15 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from feedyard.operators.versions import latest_batch
 from feedyard.session import persisted
 from feedyard.sources.files import Files, literal_paths
 from feedyard.sources.store import Change, Store, Table
 
+_WHOLE_FILE = "path string, modificationTime timestamp, length long, content binary"
+
 
 @dataclass(frozen=True)
 class Increment:
@@ -39,7 +42,7 @@ class FileStream:
     """A folder of landing files, or one file, with the checkpoint of the job that follows it.
 
     Without ``every`` the job takes what has landed and ends; with it, the job keeps looking for new files.
-    ``max_files`` bounds the size of an increment.
+    ``max_files`` bounds the size of an increment. Spark's source skips names that begin with ``_`` or ``.``.
     """
 
     path: str
@@ -47,7 +50,9 @@ class FileStream:
     every: timedelta | None = None
     max_files: int | None = None
 
-    def read(self, spark: SparkSession, schema: str, file_format: str = "parquet", **options: str) -> DataFrame:
+    def read(
+        self, spark: SparkSession, schema: StructType | str, file_format: str = "parquet", **options: str
+    ) -> DataFrame:
         """New files under a declared schema. Parquet columns match by name, ignoring case; missing ones are null."""
         (path,) = literal_paths([self.path])
         if not Files(spark, self.path).is_folder(self.path):
@@ -59,6 +64,10 @@ class FileStream:
         # By default Spark skips files stamped a week before the newest one, such as restored backups.
         return spark.readStream.load(path, file_format, schema, maxFileAge="36500d", **options)
 
+    def paths(self, spark: SparkSession) -> DataFrame:
+        """The ``path`` of each new file, for a step that has to look at a file before it can read it."""
+        return self.read(spark, _WHOLE_FILE, "binaryFile").select("path")
+
     def start(self, stream: DataFrame, step: Callable[[Increment], None], mode: str = "append") -> StreamingQuery:
         """Run ``step`` for each increment of ``stream``."""
 
@@ -70,28 +79,37 @@ class FileStream:
         return writer.trigger(**when).foreachBatch(run).start()
 
 
-def merge_into(
+def follow_latest(
+    source: FileStream,
+    stream: DataFrame,
     table: Table,
-    rows: DataFrame,
     keys: Sequence[str],
-    settle: Callable[[DataFrame, DataFrame], DataFrame] = lambda _, arrived: arrived,
-) -> None:
-    """Upsert ``rows``, rewriting only the table's files that hold one of their keys.
-
-    ``settle(stored, rows)`` may decide otherwise: given the stored rows of those keys, it returns the rows
-    that the keys are to have, and a key that it leaves out is deleted.
+    order: Sequence[str],
+    shape: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> StreamingQuery:
+    """Keep in ``table`` the row of each key that sorts highest by ``order``, however late it arrives.
+
+    ``shape`` makes table rows of the newest versions, and a key that it leaves out is deleted. Streaming state holds
+    each key's newest version and the partitions that its versions fall in, so an increment reads and writes only
+    those partitions and never searches the table.
     """
-    snapshot = table.snapshot(rows.schema)
-    if not snapshot.paths:
-        table.replace(settle(snapshot.rows, rows))
-        return
-    with persisted(rows):
-        if rows.isEmpty():
-            return
-        arrived = rows.select(*keys).distinct()
-        touched = snapshot.files_holding(lambda stored: stored.join(arrived, list(keys), "left_semi"))
-        settled = settle(touched.rows.join(arrived, list(keys), "left_semi"), rows)
-        touched.rewrite(touched.rows.join(arrived, list(keys), "left_anti").unionByName(settled))
+    newest = F.max_by(F.struct(*stream.columns), F.struct(*order)).alias("newest")
+    changed = stream.groupBy(*keys).agg(newest, F.collect_set(table.partition()).alias("partitions"))
+
+    def step(increment: Increment) -> None:
+        with persisted(increment.rows) as rows:
+            current = shape(rows.select("newest.*"))
+            replace_keys(table, rows.select(*keys), current, rows.select(F.explode("partitions")))
+
+    return source.start(changed, step, "update")
+
+
+def replace_keys(table: Table, keys: DataFrame, rows: DataFrame, partitions: DataFrame) -> None:
+    """Put ``rows`` in the place of the stored rows with the given ``keys``, which must all lie in ``partitions``."""
+    touched = table.snapshot(rows.schema).partitions(partitions)
+    if touched.paths:
+        rows = touched.rows.join(keys, keys.columns, "left_anti").unionByName(rows)
+    touched.rewrite(touched.table.rebalanced(rows))
 
 
 def keeping_latest_batch(table: Table, rows: DataFrame, newest: int | None) -> list[Change]:

@@ -1,35 +1,55 @@
 """Append newly landed files to tables, each file exactly once."""
 
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from feedyard.plans.board.grading import GRADING_FIELDS, appending_lines, grading_lines
-from feedyard.plans.timeoff.staging import appending_by_feed
+from feedyard.plans.timeoff.staging import MAX_FEEDS, appending_by_feed
 from feedyard.sources.csv_files import CSV_OPTIONS, read_lines
 from feedyard.sources.feeds import BOARD_LINES, TIMEOFF_STAGING
-from feedyard.sources.store import Store, Table
+from feedyard.sources.parquet_files import read_files
+from feedyard.sources.store import Change, Store, Table
 from feedyard.streaming.increments import FileStream, Increment
 
-_WHOLE_FILE = "path string, modificationTime timestamp, length long, content binary"
 
+def ingest_files(
+    source: FileStream,
+    table: Table,
+    schema: str | None = None,
+    file_format: str = "parquet",
+    partition_by: str | None = None,
+) -> StreamingQuery:
+    """Append Parquet or JSON files to a table by column name, or CSV files by position. A bad record stops it.
 
-def ingest_files(source: FileStream, table: Table, schema: str, file_format: str = "parquet") -> StreamingQuery:
-    """Append Parquet or JSON files to a table by column name, or CSV files by position. A bad record stops it."""
+    Values take the types that the table has when the stream starts, whatever types a Parquet file holds them in, so
+    the table can be retyped between runs. ``schema`` and ``partition_by`` apply only to a table not yet written.
+    """
+    spark, columns, table = table.spark, table.snapshot(schema).schema, table.partitioned(partition_by)
     options = CSV_OPTIONS if file_format == "csv" else {}
-    stream = source.read(table.spark, schema, file_format, mode="FAILFAST", **options)
-    return source.start(stream, lambda new: new.publish_once(table.store, lambda rows: [table.appending(rows)]))
+    by_path = file_format == "parquet"
+
+    def changes(new: DataFrame) -> list[Change]:
+        return [table.appending(read_files(spark, _paths(new), columns) if by_path else new)]
+
+    stream = source.paths(spark) if by_path else source.read(spark, columns, file_format, mode="FAILFAST", **options)
+    return source.start(stream, lambda new: new.publish_once(table.store, changes))
 
 
-def ingest_timeoff(source: FileStream, staging: Store) -> StreamingQuery:
-    """Append the rows of landed time-off files to the staging table of their feed."""
-    stream = source.read(staging.spark, TIMEOFF_STAGING)
-    return source.start(stream, lambda new: new.publish_once(staging, lambda rows: appending_by_feed(rows, staging)))
+def ingest_timeoff(source: FileStream, staging: Store, max_feeds: int = MAX_FEEDS) -> StreamingQuery:
+    """Append the rows of landed time-off files to the staging table of their feed, converting drifted types."""
+
+    def changes(new: DataFrame) -> list[Change]:
+        return appending_by_feed(read_files(staging.spark, _paths(new), TIMEOFF_STAGING), staging, max_feeds)
+
+    return source.start(source.paths(staging.spark), lambda new: new.publish_once(staging, changes))
 
 
 def ingest_grading_lines(source: FileStream, table: Table, quarantine: Table) -> StreamingQuery:
     """Append the load board's grading lines to the typed table, and bad ones to a quarantine in its store."""
 
     def step(new: Increment) -> None:
-        new.publish_once(table.store, lambda lines: appending_lines(lines, table, quarantine))
+        with appending_lines(new.rows, table, quarantine) as changes:
+            new.publish_once(table.store, lambda _: changes)
 
     return source.start(grading_lines(source.read(table.spark, BOARD_LINES)), step)
 
@@ -43,8 +63,12 @@ def ingest_csv_files(
     """
 
     def step(new: Increment) -> None:
-        if paths := [row.path for row in new.rows.collect()]:
-            with read_lines(table.spark, *paths) as lines:
-                new.publish_once(table.store, lambda _: appending_lines(lines, table, quarantine, schema))
+        if paths := _paths(new.rows):
+            with read_lines(table.spark, *paths) as lines, appending_lines(lines, table, quarantine, schema) as changes:
+                new.publish_once(table.store, lambda _: changes)
+
+    return source.start(source.paths(table.spark), step)
+
 
-    return source.start(source.read(table.spark, _WHOLE_FILE, "binaryFile").select("path"), step)
+def _paths(new: DataFrame) -> list[str]:
+    return [row.path for row in new.collect()]

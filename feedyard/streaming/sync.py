@@ -6,20 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedyard.operators.versions import LOG_ORDER, latest_per_key, live_rows, prune_old_batches
+from feedyard.operators.lookup import keep_listed
+from feedyard.operators.versions import LOG_ORDER, live_rows, prune_old_batches
 from feedyard.plans.duty.logs import VERSION_ORDER, flatten_duty_logs
 from feedyard.plans.maintenance import refresh_snapshot
-from feedyard.plans.timeoff.staging import FULL, RECENT, feed_rows
+from feedyard.plans.timeoff.staging import FULL, RECENT, feed_rows, newest_batches
 from feedyard.plans.timeoff.sync import FLAG, KEY, TIMEOFF_TABLE, flag_withdrawn, starting_table
 from feedyard.settings import DENIED_PROFILES, LOCAL_ZONE
 from feedyard.sources.feeds import DEVICE_STATUS, DUTY_LOGS, PROFILE_LOG, TIMEOFF_STAGING
-from feedyard.sources.store import Table
-from feedyard.streaming.increments import FileStream, Increment, keeping_latest_batch, merge_into
-from feedyard.streaming.views import stream_latest_per_key
+from feedyard.sources.store import BY_BATCH, BY_SYNC_DAY, BY_SYNC_WEEK, Table
+from feedyard.streaming.increments import FileStream, Increment, follow_latest, keeping_latest_batch
 
 
 def follow_device_snapshots(source: FileStream, staging: Table, table: Table) -> StreamingQuery:
     """Replace the device status table whenever a newer snapshot streams in, and keep staging small."""
+    staging = staging.partitioned(BY_BATCH)
 
     def step(increment: Increment) -> None:
         increment.publish_once(staging.store, lambda rows: [staging.appending(prune_old_batches(rows))])
@@ -33,46 +34,39 @@ def follow_profiles(source: FileStream, table: Table, deny: Sequence[str] = DENI
 
     Tombstones leave the table but stay in the stream's state, so a late, older version revives nobody.
     """
-    newest = stream_latest_per_key(source.read(table.spark, PROFILE_LOG), ["id"], LOG_ORDER)
-
-    def step(changed: Increment) -> None:
-        merge_into(table, changed.rows, ["id"], lambda _, versions: live_rows(versions, deny=deny))
-
-    return source.start(newest, step, "update")
+    log, table = source.read(table.spark, PROFILE_LOG), table.partitioned(BY_SYNC_WEEK)
+    return follow_latest(source, log, table, ["id"], LOG_ORDER, lambda newest: live_rows(newest, deny=deny))
 
 
 def follow_duty_logs(source: FileStream, table: Table, zone: str = LOCAL_ZONE) -> StreamingQuery:
     """Keep one flat, current row per duty log as overlapping extracts and edits stream in.
 
-    New readings compete with the stored rows, so the largest table needs no second copy in streaming state.
+    The table is partitioned by UTC day. An increment writes the days of its logs, and any that an edit moves one from.
     """
-
-    def newest(stored: DataFrame, readings: DataFrame) -> DataFrame:
-        return latest_per_key(stored.unionByName(readings), ["log_id"], VERSION_ORDER)
-
     flat = flatten_duty_logs(source.read(table.spark, DUTY_LOGS), zone, "_synced")
-    return source.start(flat, lambda new: merge_into(table, new.rows, ["log_id"], newest))
+    return follow_latest(source, flat, table.partitioned("date(log_datetime_utc)"), ["log_id"], VERSION_ORDER)
 
 
 def follow_timeoff(source: FileStream, table: Table, report: Table) -> StreamingQuery:
     """Keep the time-off table reconciled as both feeds stream in, merging every recent batch.
 
-    ``report`` holds the keys of the newest full report. Only an increment that brings report rows has to
-    flag the whole table again; any other touches just the requests that it changes.
+    ``report`` holds the keys of the newest full report. Only rows of that report, or of a newer one, have the whole
+    table flagged again. Any other increment writes just the partitions that hold the requests it changes.
     """
+    table = table.partitioned(BY_SYNC_DAY)
 
     def step(increment: Increment) -> None:
         rows = increment.rows.dropna(subset="_batch")
         changes, listed = feed_rows(rows, RECENT), feed_rows(rows, FULL).select(*KEY, "_batch")
-        newest_report = listed.select(F.max("_batch")).first()[0]
-
-        def reconciled(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-            return flag_withdrawn(starting_table(stored.drop(FLAG).unionByName(arrived)), report.read(listed.schema))
-
-        if newest_report is None:
-            merge_into(table, changes, KEY, reconciled)
-        else:
-            increment.publish_once(report.store, lambda _: keeping_latest_batch(report, listed, newest_report))
-            table.replace(reconciled(table.read(TIMEOFF_TABLE), changes))
+        arrived = newest_batches(rows)
+        if FULL in arrived:
+            increment.publish_once(report.store, lambda _: keeping_latest_batch(report, listed, arrived[FULL]))
+        reported, touched = report.read(listed.schema), table.snapshot(TIMEOFF_TABLE)
+        if FULL not in arrived or reported.where(F.col("_batch") == arrived[FULL]).isEmpty():
+            if RECENT not in arrived and table.exists():
+                return
+            touched = touched.partitions(keep_listed(touched.rows, changes, KEY).select(table.partition()))
+        merged = starting_table(touched.rows.drop(FLAG).unionByName(changes))
+        touched.rewrite(table.rebalanced(flag_withdrawn(merged, reported)))
 
     return source.start(source.read(table.spark, TIMEOFF_STAGING), step)

@@ -1,6 +1,6 @@
 """Keep derived tables fresh as their feeds stream in.
 
-Streaming state decides which keys changed, and only those reach the table.
+Streaming state decides which keys changed, and only the partitions that hold them are written.
 """
 
 from collections.abc import Sequence
@@ -14,32 +14,27 @@ from feedyard.operators.versions import LOG_ORDER
 from feedyard.plans.fleet.devices import flatten_device_status
 from feedyard.plans.fleet.registry import with_device_name
 from feedyard.plans.telematics.events import events_for_rules
-from feedyard.plans.timeoff.staging import feed_rows, feed_table, newest_batches
+from feedyard.plans.timeoff.staging import MAX_FEEDS, feed_rows, feed_table, newest_batches
+from feedyard.session import persisted
 from feedyard.settings import WATCHED_RULES
 from feedyard.sources.feeds import DEVICE_STATUS, FLEET_EVENTS, GROUP_LOG, TIMEOFF_STAGING
-from feedyard.sources.store import Change, Store, Table
-from feedyard.streaming.increments import FileStream, Increment, keeping_latest_batch, merge_into
-
-
-def stream_latest_per_key(stream: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The row of each key that sorts highest by ``order``, for update mode. State holds one row per key."""
-    newest = F.max_by(F.struct(*stream.columns), F.struct(*order))
-    return stream.groupBy(*keys).agg(newest.alias("newest")).select("newest.*")
+from feedyard.sources.store import BY_BATCH, BY_SYNC_DAY, Change, Store, Table
+from feedyard.streaming.increments import FileStream, Increment, follow_latest, keeping_latest_batch, replace_keys
 
 
 def follow_groups(source: FileStream, view: Table) -> StreamingQuery:
     """Keep the newest version of every HR group, tombstones included, as its change log streams in."""
-    newest = stream_latest_per_key(source.read(view.spark, GROUP_LOG).dropna(subset="id"), ["id"], LOG_ORDER)
-    return source.start(newest, lambda changed: merge_into(view, changed.rows, ["id"]), "update")
+    log = source.read(view.spark, GROUP_LOG).dropna(subset="id")
+    return follow_latest(source, log, view.partitioned(BY_SYNC_DAY), ["id"], LOG_ORDER)
 
 
-def follow_timeoff_batches(source: FileStream, views: Store) -> StreamingQuery:
+def follow_timeoff_batches(source: FileStream, views: Store, max_feeds: int = MAX_FEEDS) -> StreamingQuery:
     """Keep the newest batch of each time-off feed, in one table per feed, as staging rows stream in."""
 
     def changes(rows: DataFrame) -> list[Change]:
         return [
             change
-            for feed, newest in newest_batches(rows).items()
+            for feed, newest in newest_batches(rows, max_feeds).items()
             for change in keeping_latest_batch(feed_table(views, feed), feed_rows(rows, feed), newest)
         ]
 
@@ -51,19 +46,19 @@ def follow_device_positions(source: FileStream, registry: DataFrame, view: Table
     located = flatten_device_status(source.read(view.spark, DEVICE_STATUS)).where(
         F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
     )
-    newest = stream_latest_per_key(located, ["device_id"], ["_batch", "_index"]).select(
-        "device_id", "_batch", "date_time", "latitude", "longitude", "speed", "is_communicating"
+    positions = located.select(
+        "device_id", "_batch", "_index", "date_time", "latitude", "longitude", "speed", "is_communicating"
     )
 
-    def step(moved: Increment) -> None:
-        merge_into(view, moved.rows, ["device_id"], lambda _, positions: with_device_name(positions, registry))
+    def named(newest: DataFrame) -> DataFrame:
+        return with_device_name(newest.drop("_index"), registry)
 
-    return source.start(newest, step, "update")
+    return follow_latest(source, positions, view.partitioned(BY_BATCH), ["device_id"], ["_batch", "_index"], named)
 
 
 def follow_exception_counts(source: FileStream, counts: Table, rules: Sequence[str] = WATCHED_RULES) -> StreamingQuery:
     """Count known drivers' exceptions per rule and hour, each event once however often it is read."""
-    keys = ["rule_id", "hour_start"]
+    keys, counts = ["rule_id", "hour_start"], counts.partitioned("date(hour_start)")
     hourly = (
         events_for_rules(source.read(counts.spark, FLEET_EVENTS), rules)
         .dropna(subset="date_time")
@@ -72,4 +67,9 @@ def follow_exception_counts(source: FileStream, counts: Table, rules: Sequence[s
         .groupBy(*keys)
         .agg(F.count("*").alias("event_count"))
     )
-    return source.start(hourly, lambda changed: merge_into(counts, changed.rows, keys), "update")
+
+    def step(changed: Increment) -> None:
+        with persisted(changed.rows) as hours:
+            replace_keys(counts, hours.select(*keys), hours, hours.select(counts.partition()))
+
+    return source.start(hourly, step, "update")

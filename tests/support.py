@@ -3,7 +3,7 @@
 import itertools
 import math
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -21,6 +21,8 @@ from feedyard.sources.files import Files
 
 
 def sample_dir(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError(f"set TEST_DATA_DIR to the folder that holds the sample tables {name}")
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
@@ -103,14 +105,14 @@ class Stopped(Exception):
 @contextmanager
 def stopping_at_publish(number: int) -> Iterator[None]:
     """Stop a job after it has written the files of its ``number``-th change, but before it publishes them."""
-    count, create_text = itertools.count(1), Files.create_text
+    count, update_text = itertools.count(1), Files.update_text
 
-    def create_or_stop(files: Files, path: str, text: str) -> bool:
+    def update_or_stop(files: Files, path: str, change: Callable[[str | None], str]) -> None:
         if next(count) >= number:
             raise Stopped
-        return create_text(files, path, text)
+        update_text(files, path, change)
 
-    with mock.patch.object(Files, "create_text", create_or_stop):
+    with mock.patch.object(Files, "update_text", update_or_stop):
         yield
 
 

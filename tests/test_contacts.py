@@ -25,12 +25,14 @@ def contact(resource, *guids, name=None, key="GUID"):
 
 
 def written(store, table):
-    """The JSON lines of a table by the folder that they lie in, read without Spark."""
-    (location,) = store.table(table).snapshot().locations
-    root, found = Path(location.removeprefix("file:")), defaultdict(list)
-    for part in root.rglob("part-*"):
-        found[str(part.parent.relative_to(root))] += map(json.loads, part.read_text().splitlines())
-    return found
+    """The JSON lines of a table, read without Spark."""
+    folders = [Path(location.removeprefix("file:")) for location in store.table(table).snapshot().locations]
+    parts = [part for folder in folders for part in folder.glob("part-*")]
+    return [json.loads(line) for part in parts for line in part.read_text().splitlines()]
+
+
+def bodies(store, action):
+    return [json.loads(request["body"]) for request in written(store, "requests") if request["action"] == action]
 
 
 def test_an_executive_document_has_the_directorys_form(spark, store):
@@ -51,7 +53,7 @@ def test_an_executive_document_has_the_directorys_form(spark, store):
         "family_info": '[{"person": "Bo", "type": "Child"}]',
     }
     write_documents(contacts_from_rows(frame(spark, STAFF_ROWS, [employee])), store)
-    assert written(store, "documents")["."] == [
+    assert written(store, "documents") == [
         {
             "names": [{"givenName": "Ada", "familyName": "Orr", "displayName": "Ada Orr"}],
             "emailAddresses": [{"type": "personal", "value": "ada@post.example"}],
@@ -75,7 +77,7 @@ def test_request_bodies_respect_the_limits_and_a_rerun_replaces_them(spark, stor
     pages = frame(spark, API_PAGES, [{"page_id": 1, "connections": existing}])
     sync_contacts_from_rows(frame(spark, STAFF_ROWS, staff), pages, store)
 
-    deletes, updates, creates = (written(store, "requests")[f"action={action}"] for action in REQUEST_SIZES)
+    deletes, updates, creates = (bodies(store, action) for action in REQUEST_SIZES)
     assert sorted(len(body["resourceNames"]) for body in deletes) == [1, 500]
     assert sorted(len(body["contacts"]) for body in updates) == [2, 199]
     assert sorted(len(body["contacts"]) for body in creates) == [102, 200, 200, 200]
@@ -83,10 +85,14 @@ def test_request_bodies_respect_the_limits_and_a_rerun_replaces_them(spark, stor
     assert {(body.get("updateMask"), body["readMask"]) for body in creates} == {(None, FIELD_MASK)}
     for name, person in updates[0]["contacts"].items():
         assert (person["resourceName"], person["etag"]) == (name, f"etag of {name}")
+    numbered = {request["request_no"]: request["body"] for request in written(store, "requests")}
+    assert sorted(numbered) == list(range(1, 9))
+    for change in written(store, "changes"):
+        assert json.dumps(change.get("resource_name") or change["guid"]) in numbered[change["request_no"]]
 
     sync_contacts_from_rows(frame(spark, STAFF_ROWS, staff[:1]), pages.limit(0), store)
-    assert {folder: len(lines) for folder, lines in written(store, "changes").items()} == {"action=create": 2}
-    assert list(written(store, "requests")) == ["action=create"]
+    assert [change["action"] for change in written(store, "changes")] == ["create", "create"]
+    assert [request["action"] for request in written(store, "requests")] == ["create"]
 
 
 def test_a_leaver_keeps_the_executive_contact_and_any_protected_one(spark, store):
@@ -111,7 +117,7 @@ def test_a_leaver_keeps_the_executive_contact_and_any_protected_one(spark, store
     changes = rows(sync_contacts_from_profiles(pages, pages, pages, store), "action", "resource_name")
     assert changes == [("create", None), ("delete", "bare"), ("delete", "standard"), ("update", "executive")]
 
-    (body,) = written(store, "requests")["action=update"]
+    (body,) = bodies(store, "update")
     person = body["contacts"]["executive"]
     assert [tag["value"] for tag in person["userDefined"]] == ["South", "North", "p-Exec"]
     assert (person["organizations"], person["phoneNumbers"]) == ([{"name": "Example Haulage", "location": "North"}], [])

@@ -89,3 +89,16 @@ def test_breaches_are_set_beside_the_reported_violations(spark):
         ("Driving", 17.0, 1, "confirmed"),
         ("Rest", 17.0, 0, "unreported"),
     ]
+
+
+def test_breaches_of_shared_accounts_and_stale_spans_are_doubtful(spark):
+    long_day = [(at("2024-10-22 05:00"), "D"), (at("2024-10-22 19:00"), "OFF")]
+    forgotten = [(at("2024-10-18 05:00"), "D"), (at("2024-10-19 06:00"), "OFF")]
+    logs = frame(spark, DUTY_LOGS, logs_of("b1", long_day) + logs_of("a", forgotten + long_day))
+    compared = compare_with_reported(limit_breaches(logs), frame(spark, FLEET_EVENTS, []))
+    assert rows(compared.where("category = 'Driving'"), "driver_id", "measured_hours", "doubt", "finding") == [
+        ("a", 14.0, None, "unreported"),
+        ("a", 23.0, "stale_span", "doubtful"),
+        ("a", 25.0, "stale_span", "doubtful"),
+        ("b1", 14.0, "shared_account", "doubtful"),
+    ]

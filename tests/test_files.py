@@ -7,10 +7,11 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from feedyard.sources import files
+from feedyard.sources import inputs
+from feedyard.sources.csv_export import parquet_to_csv, refresh_csv_export
 from feedyard.sources.csv_files import combine_csv_folder, read_csv_folder, read_lines, write_csv
 from feedyard.sources.json_files import read_entity_feed, read_json_pages, write_entity_feed
-from feedyard.sources.parquet_files import load_by_name, load_new_files, parquet_to_csv
+from feedyard.sources.parquet_files import load_by_name, load_new_files
 from tests.awkward import TEXTS
 from tests.support import at, bag, frame, rows, values, write_parquet
 
@@ -26,7 +27,7 @@ def csv_records(folder):
 
 @pytest.mark.parametrize("local_limit", [32, 0], ids=["probed locally", "probed by executors"])
 def test_csv_files_are_combined_by_header_name(spark, tmp_path, monkeypatch, local_limit):
-    monkeypatch.setattr(files, "LOCAL_PROBE_LIMIT", local_limit)
+    monkeypatch.setattr(inputs, "LOCAL_PROBE_LIMIT", local_limit)
     folder = tmp_path / "in"
     (folder / "old.csv").mkdir(parents=True)
     (folder / "a.csv").write_text('\ufeffid,name\r\n1," A, ""a"" "\r\n2\r\n', encoding="utf-8")
@@ -46,7 +47,7 @@ def test_csv_files_are_combined_by_header_name(spark, tmp_path, monkeypatch, loc
 
 
 def test_files_are_probed_on_any_file_system_that_spark_knows(store, tmp_path, monkeypatch, set_conf):
-    monkeypatch.setattr(files, "LOCAL_PROBE_LIMIT", 0)
+    monkeypatch.setattr(inputs, "LOCAL_PROBE_LIMIT", 0)
     set_conf({"fs.viewfs.mounttable.yard.link./in": (tmp_path / "in").as_uri()})
     write_parquet(tmp_path / "in/a.parquet", "ID int", [(1,)])
     load_by_name("viewfs://yard/in", store.table("t"), "id long")
@@ -86,15 +87,15 @@ def test_drifted_parquet_files_load_by_name(store, tmp_path):
 def test_new_files_load_once(store, tmp_path):
     table = store.table("t")
     for number in (1, 1, 2):
-        write_parquet(tmp_path / f"in/{number}.parquet", "id long", [(number,)])
+        write_parquet(tmp_path / f"in/_{number}.parquet", "id long", [(number,)])
         load_new_files(str(tmp_path / "in"), table, "id long")
     assert values(table.read(), "id") == [1, 2]
 
 
 def test_a_bad_parquet_input_does_not_stop_the_others(spark, tmp_path):
     folder, output = tmp_path / "in", tmp_path / "new/out"
-    inputs = {"a b+c": [(1,)], "set.parquet/1": [(2,)], "set.parquet/2": [(3,)], "none": [], "torn": [(4,)]}
-    for name, records in inputs.items():
+    sound = {"a b+c": [(1,)], "set.parquet/1": [(2,)], "set.parquet/2": [(3,)], "none": [], "torn": [(4,)]}
+    for name, records in sound.items():
         write_parquet(folder / f"{name}.parquet", "id long", records)
     time = at("2024-03-31 02:30:00.000001")
     write_parquet(folder / "nested.parquet", "tags array<int>, time timestamp_ntz", [([1], time)])
@@ -110,8 +111,40 @@ def test_a_bad_parquet_input_does_not_stop_the_others(spark, tmp_path):
     assert csv_records(output / "nested.csv") == [{"tags": "[1]", "time": "2024-03-31T02:30:00.000001"}]
     assert [part.read_text() for part in (output / "none.csv").glob("*.csv")] == ["id\n"]
 
-    again = parquet_to_csv(spark, str(folder), str(output))
-    assert values(again.where("base_name = 'set'"), "error") == ["the output already exists"]
+
+def test_a_repeated_export_replaces_its_outputs_and_spares_everything_else(spark, tmp_path):
+    folder, output, combined = tmp_path / "in", tmp_path / "out", tmp_path / "all"
+    for name in ("_hidden", "gone", "spoilt"):
+        write_parquet(folder / f"{name}.parquet", "id long", [(1,)])
+    refresh_csv_export(spark, str(folder), str(output), str(combined))
+
+    write_parquet(folder / "_hidden.parquet", "id long, base_name string", [(2, "a\nb")])
+    write_parquet(folder / "taken.parquet", "id long", [(3,)])
+    (folder / "gone.parquet").unlink()
+    (folder / "spoilt.parquet").write_text("not Parquet")
+    (output / "notes.txt").write_text("mine")
+    (output / "taken.csv").write_text("id\n4\n")
+    for _ in range(2):
+        status = rows(refresh_csv_export(spark, str(folder), str(output), str(combined)))
+        assert [(name, state, bool(error)) for name, state, error in status] == [
+            ("_hidden", "converted", False),
+            ("gone", "no_input", False),
+            ("spoilt", "failed", True),
+            ("taken", "failed", True),
+        ]
+        found = [(record["base_name"], record["id"], record["base_name_"]) for record in csv_records(combined)]
+        assert found == [("_hidden", "2", "a\nb"), ("gone", "1", ""), ("spoilt", "1", ""), ("taken", "4", "")]
+    assert (output / "notes.txt").read_text() == "mine"
+    assert len(list((output / "_replaced/_hidden.csv").iterdir())) == 2
+
+
+def test_no_csv_file_or_line_is_dropped_for_its_looks(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for name, text in {"a.csv": "id\n \n\nid\n", "_b.csv": "id\nb\n", ".c.csv": "\nid\nc", "_SUCCESS": ""}.items():
+        (tmp_path / "in" / name).write_text(text)
+    for _ in range(2):
+        combine_csv_folder(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+        assert values(read_csv_folder(spark, str(tmp_path / "out")), "id") == [" ", "b", "c", "id"]
 
 
 def test_pages_may_span_lines_and_lack_their_list(spark, tmp_path):

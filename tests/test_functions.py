@@ -28,6 +28,10 @@ def test_a_ref_gives_its_top_level_id_or_its_content(spark):
         ' {"groups": [{"id": "all"}], "id": "b\\u0031"}\n': ["object", "b1"],
         '{"owner": {"id": "b1"}}': ["object", None],
         "{}": ["object", None],
+        '{"id":"b2","k":1,"k":1}': ["object", "b2"],
+        '{"id":"b2","id":"b3","k":{"a":1,"a":2}}': ["object", "b3"],
+        '{"id":"b2","k":1,"k":1}}': [None, None],
+        "{'id':'b2'}": [None, None],
         '"b1"': ["string", "b1"],
         '"{\\"id\\":\\"b1\\"}"': ["string", '{"id":"b1"}'],
         **dict.fromkeys(not_refs, [None, None]),
@@ -37,7 +41,9 @@ def test_a_ref_gives_its_top_level_id_or_its_content(spark):
 
 def test_a_member_counts_only_in_its_own_type(spark):
     expected = {'{"n": 7}': 7, '{"n": 7.0}': None, '{"n": "7"}': None, '{"N": 7}': None, f'{{"n": {2**63}}}': None}
-    assert evaluate(spark, "string", expected, lambda text: member(parse_document(text), "n", "bigint")) == expected
+    expected |= {text.replace("{", '{"x": 1, "x": 2, '): value for text, value in expected.items()}
+    found = evaluate(spark, "string", expected, lambda text: member(parse_document(text, ["n"]), "n", "bigint"))
+    assert found == expected
 
 
 def test_match_key_trims_spaces_and_folds_only_ascii(spark):

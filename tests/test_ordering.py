@@ -9,12 +9,16 @@ from pyspark.sql import functions as F
 
 from feedyard.operators.components import connected_components
 from feedyard.operators.ranking import cap_rows, most_recent, request_batches
-from feedyard.operators.timeline import Timeline, hot_keys
+from feedyard.operators.timeline import Timeline
 from tests.support import at, bag, frame, rows
 
 START = at("2024-11-03")
 
 
+def cuts_of(hot):
+    return [(key, START + timedelta(minutes=minute), n) for key in hot for minute in (0, 7, 8, 300) for n in (9, 40)]
+
+
 def timed_rows(count, seed):
     """Rows of (key, time, id, value) with tied times, long gaps and many null values."""
     chance = random.Random(seed)
@@ -34,7 +38,7 @@ def test_neighbours_do_not_depend_on_which_keys_are_sliced(spark, hot):
         after = [value for other, _, _, value in records[place + 1 :] if other == key and value is not None]
         expected.append((number, before[-1] if before else None, after[0] if after else None))
 
-    timeline = Timeline("key", "time", ["id"], hot, slice_width=timedelta(minutes=2))
+    timeline = Timeline("key", "time", ["id"], cuts_of(hot))
     df = frame(spark, "key string, time timestamp_ntz, id int, value int", records)
     both = timeline.with_next(timeline.with_previous(df, "before", F.col("value")), "after", F.col("value"))
     assert rows(both, "id", "before", "after") == bag(expected)
@@ -48,14 +52,16 @@ def test_as_of_takes_the_last_state_at_or_before_each_event(spark, hot):
         for key, time, number, _ in events
     ]
     schema = "key string, time timestamp_ntz, id int, value int"
-    timeline = Timeline("key", "time", ["id"], hot, slice_width=timedelta(minutes=2))
+    timeline = Timeline("key", "time", ["id"], cuts_of(hot))
     matched = timeline.as_of(frame(spark, schema, events), frame(spark, schema, states), "state")
     assert rows(matched.select("id", F.col("state.id").alias("state_id"))) == bag(expected)
 
 
-def test_hot_keys_are_the_frequent_non_null_ones(spark):
-    keys = frame(spark, "key string", [("a",)] * 5 + [("b",)] * 2 + [(None,)] * 9)
-    assert hot_keys(keys, F.col("key"), min_rows=3) == ["a"]
+@pytest.mark.parametrize("count", [1000, 1_000_000])
+def test_keys_are_cut_by_their_share_and_not_by_their_row_count(spark, count):
+    key = "CASE id % 5 WHEN 0 THEN 'hot' WHEN 1 THEN NULL ELSE string(id % 500) END AS key"
+    timeline = Timeline("key", "id").balanced_for(spark.range(count).selectExpr(key, "id"))
+    assert {key for key, _ in timeline.cuts} == {"hot"} and 4 <= len(timeline.cuts) <= 8
 
 
 def test_most_recent_puts_nulls_last_and_breaks_ties_upwards(spark):

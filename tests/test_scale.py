@@ -55,9 +55,11 @@ def test_latest_per_key_drops_old_versions_before_the_shuffle(skewed):
     assert "WindowGroupLimit" in before_shuffle
 
 
-def test_a_hot_timeline_is_spread_over_the_tasks(skewed, set_conf):
+@pytest.mark.parametrize("time", ["time", "TIMESTAMP_NTZ '2024-03-31 02:30:00.000001'"], ids=["running", "stuck"])
+def test_a_hot_timeline_is_spread_over_the_tasks(skewed, set_conf, time):
     set_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    linked = Timeline("key", "time", hot=["hot"]).with_previous(skewed, "previous", F.col("id"))
+    clocked = skewed.withColumn("time", F.expr(time))
+    linked = Timeline("key", "time", ["id"]).balanced_for(clocked).with_previous(clocked, "previous", F.col("id"))
     sizes = linked.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("previous")).collect()
     assert max(size for _, size, _ in sizes) < ROWS / 5
 

@@ -1,14 +1,14 @@
 """Stored tables and the landing area."""
 
 import shutil
-from datetime import timedelta
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from feedyard.plans.maintenance import discard
+from feedyard.sources import files
 from feedyard.sources.landing import RECEIPTS, Batch
-from feedyard.sources.store import ConcurrentChange, Store
+from feedyard.sources.store import Store
 from tests.support import at, frame, rows, values, write_parquet
 
 
@@ -58,34 +58,44 @@ def test_a_rewrite_keeps_later_appends_and_refuses_a_stale_snapshot(spark, store
     Store(spark, store.folder).table("t").append(numbers(spark, 2))
     snapshot.rewrite(None)
     assert values(table.read(), "id") == [2]
-    with pytest.raises(ConcurrentChange):
+    with pytest.raises(RuntimeError, match="two jobs"):
         snapshot.rewrite(numbers(spark, 3))
 
 
-@pytest.mark.parametrize("name", ["plain.parquet", "odd [1] 50% +é#.parquet"])
-def test_a_narrow_rewrite_leaves_other_files_in_place(spark, store, tmp_path, name):
-    write_parquet(tmp_path / "raw" / name, "id long", [(1,), (2,)])
-    write_parquet(tmp_path / "raw" / "other.parquet", "id long", [(3,)])
-    table = store.table("t")
-    table.adopt(str(tmp_path / "raw"), "id long")
-
-    touched = table.snapshot().files_holding(lambda stored: stored.where("id = 1"))
-    assert values(touched.rows, "id") == [1, 2]
-    touched.rewrite(touched.rows.where("id <> 1"))
-    assert values(table.read(), "id") == [2, 3]
-    assert f"file:{tmp_path}/raw/other.parquet" in table.snapshot().locations
-    assert (tmp_path / "raw" / name).exists()
+@pytest.mark.parametrize("name", ["plain", "odd [1] 50% +é#/=", "", None])
+def test_a_delete_writes_only_the_partitions_that_it_touches(spark, store, name):
+    table = store.table("t", partition_by="kind")
+    table.create(frame(spark, "id long, kind string", [(1, name), (2, name), (3, "other")]))
+    before = set(table.snapshot().paths)
+    discard(table.snapshot(), F.col("id") == 1)
+    assert rows(table.read()) == [(2, name), (3, "other")]
+    assert [path.rpartition("=")[2] for path in before.intersection(table.snapshot().paths)] == ["other"]
 
 
-def test_a_store_deletes_only_what_it_wrote_itself(spark, tmp_path):
-    Store(spark, str(tmp_path)).table("t").create(numbers(spark, 1))
-    (earlier_run,) = (tmp_path / "t").iterdir()
-    store = Store(spark, str(tmp_path), grace=timedelta(0))
-    for number in (2, 3, 4):
-        store.table("t").replace(numbers(spark, number))
-    assert len(list((tmp_path / "t").iterdir())) == 2
-    assert [Path(path.removeprefix("file:")).parent for path in store.unused_paths()] == [earlier_run]
-    assert values(store.table("t").read(), "id") == [4]
+def test_adopted_and_replaced_files_are_never_deleted(spark, store, tmp_path):
+    write_parquet(tmp_path / "raw" / "a.parquet", "id long", [(1,), (2,), (3,)])
+    table = store.table("t")
+    table.adopt(str(tmp_path / "raw"), "id long")
+    discard(table.snapshot(), F.col("id") == 1)
+    replaced = table.snapshot()
+    for number in (2, 9):
+        discard(table.snapshot(), F.col("id") == number)
+    assert (values(table.read(), "id"), values(replaced.rows, "id")) == ([3], [2, 3])
+    assert store.unused_paths() == replaced.locations and (tmp_path / "raw" / "a.parquet").exists()
+
+
+@pytest.mark.parametrize("mounted", [True, False])
+def test_a_writer_waits_for_the_lock_of_another_process(spark, tmp_path, monkeypatch, set_conf, mounted):
+    monkeypatch.setattr(files, "LOCK_PATIENCE_SECONDS", 0.1)
+    set_conf({"fs.viewfs.mounttable.locks.link./store": tmp_path.as_uri()})
+    table = Store(spark, str(tmp_path) if mounted else "viewfs://locks/store").table("t")
+    table.append(numbers(spark, 1))
+    (tmp_path / "_current.json.lock").touch()
+    with pytest.raises(TimeoutError, match="_current.json.lock"):
+        table.append(numbers(spark, 2))
+    (tmp_path / "_current.json.lock").unlink()
+    table.append(numbers(spark, 3))
+    assert values(table.read(), "id") == [1, 3]
 
 
 def test_a_copied_store_reads_its_own_files(spark, store, tmp_path):
@@ -96,13 +106,13 @@ def test_a_copied_store_reads_its_own_files(spark, store, tmp_path):
     assert all("/copy/" in path for path in copy.snapshot().locations)
 
 
-def test_a_retried_batch_replaces_itself_and_leaves_other_batches_alone(spark, store):
+def test_a_retried_batch_replaces_only_its_own_share_of_the_tables_that_it_names(spark, store):
     now = at("2024-11-04")
     Batch(store, "hr", 1).land({"a": numbers(spark, 1), "b": numbers(spark, 1)}, now)
     Batch(store, "hr", 11).land({"a": numbers(spark, 11)}, now)
     Batch(store, "fleet", 1).land({"c": numbers(spark, 1)}, now)
     receipt = Batch(store, "hr", 1).land({"a": numbers(spark, 2, 3), "empty": numbers(spark)}, now, {"a": "a_json"})
 
-    assert rows(receipt) == [("a", 2, "hr", 1, now), ("empty", 0, "hr", 1, now)]
+    assert rows(receipt) == [("a", 2, 0, "hr", 1, now), ("empty", 0, 0, "hr", 1, now)]
     assert rows(store.table("a").read()) == [(11, 11, 0, now), (2, 1, 0, now), (3, 1, 1, now)]
-    assert [store.table(name).read().count() for name in ("b", "c", "a_json", RECEIPTS)] == [0, 1, 2, 4]
+    assert [store.table(name).read().count() for name in ("b", "c", "a_json", RECEIPTS)] == [1, 1, 2, 5]

@@ -87,14 +87,42 @@ def test_only_a_newer_version_revives_a_deleted_profile(store, source, tmp_path)
         assert values(table.read(), "id") == expected
 
 
-def test_an_increment_rewrites_only_the_files_that_hold_its_keys(store, source, tmp_path):
-    table, files = store.table("logs"), []
-    for number, (log, version) in enumerate([("a", "2"), ("b", "2"), ("b", "1")]):
-        write_parquet(tmp_path / "in" / f"{number}.parquet", DUTY_LOGS, [{"id": log, "log_version": version}])
+def test_an_increment_writes_only_the_days_that_its_logs_lie_in_or_leave(store, source, tmp_path):
+    table, before = store.table("logs"), set()
+    steps = [
+        ([("a", "1", 1), ("b", "1", 2), ("c", "1", 2)], [1, 2]),
+        ([("d", "1", 3)], [3]),
+        ([("b", "2", 3)], [2, 3]),
+        ([("d", "0", 3)], [3]),
+    ]
+    for number, (readings, days) in enumerate(steps):
+        logs = [{"id": log, "log_version": edit, "date_time": at(f"2024-11-0{day}")} for log, edit, day in readings]
+        write_parquet(tmp_path / "in" / f"{number}.parquet", DUTY_LOGS, logs)
         sync.follow_duty_logs(source, table).awaitTermination()
-        files.append(set(table.snapshot().file_paths()))
-    assert files[0] <= files[2]
-    assert rows(table.read(), "log_id", "log_version") == [("a", "2"), ("b", "2")]
+        assert sorted(int(path[-1]) for path in set(table.snapshot().paths) - before) == days
+        before = set(table.snapshot().paths)
+    stored = table.read().selectExpr("log_id", "log_version", "day(log_datetime_utc)")
+    assert rows(stored) == [("a", "1", 1), ("b", "2", 3), ("c", "1", 2), ("d", "1", 3)]
+
+
+def test_a_late_exception_writes_only_its_own_day_of_the_counts(store, source, tmp_path):
+    counts, paths = store.table("counts"), []
+    event = {"entity": "ExceptionEvent", "rule_id": "custom1", "driver": "{}"}
+    for number, readings in enumerate([[("a", 1), ("b", 2)], [("a", 1), ("c", 1)]]):
+        events = [{**event, "id": name, "date_time": at(f"2024-11-0{day}")} for name, day in readings]
+        write_parquet(tmp_path / "in" / f"{number}.parquet", SCHEMAS["fleet_events"], events)
+        views.follow_exception_counts(source, counts).awaitTermination()
+        paths.append(set(counts.snapshot().paths))
+    assert [path[-10:] for path in paths[0] & paths[1]] == ["2024-11-02"]
+    assert rows(counts.read().selectExpr("day(hour_start)", "event_count")) == [(1, 2), (2, 1)]
+
+
+def test_a_time_off_file_with_drifted_types_is_loaded_exactly_once(store, source, tmp_path):
+    write_parquet(tmp_path / "in/a.parquet", "FEED string, _batch int, leave_start string", [("full", 1, "2024-12-01")])
+    ingest.ingest_timeoff(source, store).awaitTermination()
+    forget_last_commit(tmp_path)
+    ingest.ingest_timeoff(source, store).awaitTermination()
+    assert rows(read_feeds(store), "feed", "_batch", "leave_start") == [("full", 1, date(2024, 12, 1))]
 
 
 def test_a_newer_snapshot_replaces_the_table_and_staging_stays_small(store, source, tmp_path):
@@ -118,8 +146,10 @@ def test_time_off_flags_follow_the_newest_report_only(store, source, tmp_path):
     for number, ((feed, batch, key), expected) in enumerate(steps):
         row = {"feed": feed, "_batch": batch, "record_id": key, "date_submitted": "2024-06-01 09:00 AM"}
         write_parquet(tmp_path / "in" / f"{number}.parquet", TIMEOFF_STAGING, [row])
+        before = table.snapshot(TIMEOFF_STAGING).paths
         sync.follow_timeoff(source, table, report).awaitTermination()
         assert rows(table.read(), "record_id", "record_deleted") == expected
+        assert (table.snapshot().paths == before) == ((feed, batch) == ("full", 3))
     assert rows(report.read()) == [("b", 4)]
 
 

@@ -19,11 +19,20 @@ from feedyard.plans.maintenance import (
     sync_change_log,
 )
 from feedyard.plans.telematics.extract import STATUS, STATUS_EXPORT, extract_telematics
+from feedyard.plans.telematics.sync import records_with_defects, sync_fleet_events
 from feedyard.plans.timeoff.staging import stage_by_feed
 from feedyard.plans.warehouse.queries import STAGED_FEEDS, warehouse_sync_all
 from feedyard.plans.warehouse.sync_all import sync_warehouse
-from feedyard.sources.feeds import BOARD_LINES, DEVICE_STATUS, DUTY_LOGS, FLEET_REGISTRY, read_feed, stage_feed
-from feedyard.sources.store import Store
+from feedyard.sources.feeds import (
+    BOARD_LINES,
+    DEVICE_STATUS,
+    DUTY_LOGS,
+    FLEET_EVENTS,
+    FLEET_REGISTRY,
+    read_feed,
+    stage_feed,
+)
+from feedyard.sources.store import BY_BATCH, Store
 from tests.support import Stopped, assert_matches_sql, at, frame, rows, sample_dir, stopping_at_publish, values
 
 LOG = "id string, _synced int, _index int, _deleted boolean"
@@ -76,18 +85,19 @@ def test_staging_outlives_a_refresh_that_stops(spark, store, job):
 
 
 def test_pruning_rewrites_neither_the_newest_batch_nor_what_arrives_meanwhile(spark, store):
-    staging = store.table("staging")
+    staging = store.table("staging", partition_by=BY_BATCH)
     for batch in (1, 2):
         staging.append(frame(spark, STAGED, [("a", batch)]))
     staged = StagedBatches(staging.snapshot())
     staging.append(frame(spark, STAGED, [("late", 0)]))
-    before = set(staging.snapshot().file_paths())
+    before = set(staging.read().inputFiles())
     staged.prune()
     assert rows(staging.read()) == [("a", 2), ("late", 0)]
-    assert set(staging.snapshot().file_paths()) < before
+    assert set(staging.read().inputFiles()) < before
 
+    staging.append(frame(spark, STAGED, [("b", 2)]))
     compact_table(staging)
-    assert (len(staging.snapshot().file_paths()), staging.read().count()) == (1, 2)
+    assert (len(staging.read().inputFiles()), staging.read().count()) == (2, 3)
 
 
 def test_a_stopped_warehouse_run_resumes_after_its_finished_syncs(spark, store, tmp_path):
@@ -166,7 +176,7 @@ def test_a_rerun_loads_only_new_grading_files(store, tmp_path):
     (folder / "a.csv").write_text("any header\n2024-04-01,F,L1,1,1,1,1\n2024-04-01,F,L2,1,many,1,1\n")
     (folder / "b.csv").write_text("any header\nshort,line\n")
     load_csv_files(str(folder), table, rejects)
-    (folder / "c 100%.csv").write_text("any header\n2024-04-01,F,L1,1,1,1,1\n")
+    (folder / "_c 100%.csv").write_text("any header\n2024-04-01,F,L1,1,1,1,1\n")
     load_csv_files(str(folder), table, rejects)
     with stopping_at_publish(1):
         load_csv_files(str(folder), table, rejects)
@@ -188,7 +198,28 @@ def test_production_is_an_independent_copy_of_the_test_table(spark, store):
     test, production = store.table("test"), store.table("production")
     test.create(frame(spark, "actual_tractor int, load_no string", [(412, "L1")]))
     waiting = frame(spark, "ACTUAL_TRACTOR string, load_no string", [("412A", "L2")])
-    promote_grading_table(test, production, waiting)
+    with stopping_at_publish(2), pytest.raises(Stopped):
+        promote_grading_table(test, production, waiting)
+    with stopping_at_publish(3):
+        promote_grading_table(test, production, waiting)
     assert (rows(test.read()), rows(production.read())) == ([("L1", "412")], [("L1", "412"), ("L2", "412A")])
-    with pytest.raises(FileExistsError):
+    with stopping_at_publish(1), pytest.raises(FileExistsError):
         promote_grading_table(test, production, waiting)
+
+
+def test_a_newer_inspection_replaces_its_defects_and_an_older_one_changes_nothing(spark, store):
+    def reading(entity, event, day, *components):
+        defects = [component and {"component": component} for component in components]
+        return {"entity": entity, "id": event, "_synced": at(f"2024-11-0{day}"), "detail": {"defects": defects}}
+
+    first = [reading("DVIRLog", "a", 2, "horn", "tyre"), reading("DVIRLog", "b", 3, "lamp"), reading("Zone", "a", 2)]
+    second = [reading("DVIRLog", "a", 4, None, "brake"), reading("DVIRLog", "b", 1), reading("Trip", "a", 1, "x")]
+    sync_fleet_events(frame(spark, FLEET_EVENTS, first), store)
+    before = set(store.table("DVIRLog").snapshot().paths)
+    with stopping_at_publish(1), pytest.raises(Stopped):
+        sync_fleet_events(frame(spark, FLEET_EVENTS, second), store)
+    for delivery in (second * 2, first + second):
+        sync_fleet_events(frame(spark, FLEET_EVENTS, delivery), store)
+        stored = rows(records_with_defects(store), "entity", "id", "defect_no", "component")
+        assert stored == [("DVIRLog", "a", 2, "brake"), ("DVIRLog", "b", 1, "lamp"), ("Trip", "a", 0, None)]
+    assert [path[-10:] for path in before.intersection(store.table("DVIRLog").snapshot().paths)] == ["2024-11-03"]

@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 
 from feedyard.plans.hr.extract import extract_hr
+from feedyard.plans.timeoff.recovery import recover_timeoff
 from feedyard.plans.timeoff.replay import replay_timeoff
 from feedyard.plans.timeoff.sync import TIMEOFF_TABLE, load_timeoff_report, migrate_timeoff_table, sync_timeoff
 from feedyard.sources.feeds import API_PAGES, TIMEOFF_REQUESTS, TIMEOFF_STAGING
@@ -77,6 +78,48 @@ def test_an_hr_batch_keeps_unusual_cells_and_sets_incomplete_reports_aside(spark
     assert values(extract_hr(frame(spark, API_PAGES, PAGES), store, 6, NOW, ["groups"]), "table_name") == ["groups"]
 
 
+def test_feeds_of_one_batch_land_one_after_the_other_and_only_a_cap_loses_rows(spark, store):
+    page = {"page_id": 9, "profiles": [{"id": f"p{n}"} for n in range(450)], "hr_groups": [{"id": "g"}]}
+
+    def land(batch, feed, **options):
+        receipt = extract_hr(frame(spark, API_PAGES, [page, *PAGES]), store, batch, NOW, [feed], **options)
+        return rows(receipt.where(f"table_name = '{feed}'"), "row_count", "rows_lost")
+
+    assert (land(1, "groups"), land(1, "profiles")) == ([(1, 0)], [(450, 0)])
+    assert store.table("groups").read().count() == 1
+    assert land(2, "profiles", max_profiles=400) == [(400, 50)]
+    assert land(2, "timeoff_recent", recent_days=400) == [(4, 0)]
+
+
+def test_a_stopped_recovery_recovers_the_same_requests(spark, store, tmp_path):
+    recent, full, table = map(store.table, ("recent", "full", "requests"))
+    last_sync = at("2023-11-30 12:00")
+    stored = [request(f"quiet | {NEW} | 2024-12-01", 0, date_updated="before", _synced=last_sync), request("gone", 0)]
+    table.create(frame(spark, TIMEOFF_TABLE, stored))
+
+    def recover():
+        landing = Store(spark, str(tmp_path / "landing"))
+        return recover_timeoff(frame(spark, API_PAGES, PAGES), landing, recent, full, table, 5, NOW)
+
+    with stopping_at_publish(4), pytest.raises(Stopped):
+        recover()
+    for _ in range(2):
+        assert rows(recover().drop("record_id")) == [
+            ("insert", NEW, None, False, 340),
+            ("insert", NEW, None, False, 340),
+            ("update", OLD, "before", True, 340),
+        ]
+    expected = [("a", NEW, False), ("b", NEW, False), ("quiet", OLD, False), (None, None, True)]
+    assert rows(table.read(), "guid", "date_updated", "record_deleted") == expected
+
+
+def test_a_replay_records_each_batch_by_default(spark, store):
+    staged = frame(spark, TIMEOFF_STAGING, [request("a", batch, feed="recent") for batch in (1, 2)])
+    with stopping_at_publish(2), pytest.raises(Stopped):
+        replay_timeoff(staged, store.table("requests"), store.table("audit"))
+    assert values(store.table("audit").read(), "_batch") == [1]
+
+
 def sync_batch_by_batch(staged, table):
     """Apply one sync per batch to a dict of ``record_id: (date_submitted, flag)``, and return the audit."""
     audit, seen = [], {"recent": [], "full": []}
@@ -110,7 +153,7 @@ def test_a_resumed_replay_equals_one_sync_per_batch(spark, store, batches_per_pa
     with stopping_at_publish(2), pytest.raises(Stopped):
         replay_timeoff(frame(spark, TIMEOFF_STAGING, staged), table, audit, batches_per_pass)
     assert audit.read().count() == batches_per_pass
-    replay_timeoff(frame(spark, TIMEOFF_STAGING, staged), table, audit)
+    replay_timeoff(frame(spark, TIMEOFF_STAGING, staged), table, audit, batches_per_pass=12)
 
     expected = {"r0": (NEW, None), "r1": (OLD, True)}
     assert rows(audit.read()) == sync_batch_by_batch(staged, expected)
