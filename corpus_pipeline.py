@@ -5,6 +5,7 @@ tables. All but the last return the columns that they were given, extra ones inc
 whole, and no rows give no rows.
 """
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from feedyard.llm.packing import pack_pieces
 from feedyard.llm.quality_classifier import quality_score
 from feedyard.llm.quality_rules import filter_documents
 from feedyard.llm.queries import GOOD_SCORE, SEQUENCE_TOKENS, fit_quality_model, read_table, training_pieces
+from feedyard.session import build_session
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -86,3 +88,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for stage in cleaning:
             docs = save(stage(spark, docs, sf_dir))
         return saved(last(spark, docs, sf_dir))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir).write.parquet(options.output)

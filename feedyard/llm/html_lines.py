@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))
-      | <(?P<raw>script|style|title|textarea|noscript|iframe)(?=[\s/>]).*?(?:</(?P=raw)\s*+>|\Z)
+      | <(?P<raw>script|style|title|textarea|noscript|iframe)(?=[\s/>])(?P<content>.*?)(?:</(?P=raw)\s*+>|\Z)
       | <(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)(?:>|\Z)
       | <[!?/][^>]*+(?:>|\Z)""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
@@ -23,9 +23,9 @@ _OVERLONG_REFERENCE = re.compile(r"&#\d{100,}+;?")
 
 # HTML elements by the part that they play in a page's layout.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_CONTAINERS = frozenset("article aside body center div fieldset footer form header main nav section td".split())
+_CONTAINERS = frozenset("article aside center div fieldset footer form header main nav section td".split())
 _PROSE = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
-_OTHER_BLOCKS = "address br caption dd details dl dt figcaption figure hr li ol summary table th tr ul".split()
+_OTHER_BLOCKS = "address body br caption dd details dl dt figcaption figure hr li ol summary table th tr ul".split()
 _BLOCKS = _CONTAINERS.union(_PROSE, _OTHER_BLOCKS)
 _FURNITURE = frozenset("aside button dialog footer form header menu nav select svg template".split())
 
@@ -49,12 +49,14 @@ class Place(NamedTuple):
     """An open element. Elements are numbered in page order from 1, and 0 stands for none.
 
     ``block`` is the tag of the nearest block, and ``container`` the number of the nearest layout container; those
-    inside an article do not count. ``path`` is equal for containers that are nested and classed alike.
+    inside an article do not count. ``parent`` is the container around that one. ``path`` is equal for containers that
+    are nested and classed alike, except for articles, each of which stands alone.
     """
 
     tag: str = ""
     block: str = ""
     container: int = 0
+    parent: int = 0
     path: int = 0
     article: int = 0
     in_main: bool = False
@@ -67,9 +69,9 @@ class Line(NamedTuple):
     place: Place
 
 
-def text_lines(page: str) -> list[Line]:
-    """The lines of a page in order, with character references decoded and white space reduced to single spaces."""
-    reader, position = _Reader(), 0
+def title_and_lines(page: str) -> tuple[str, list[Line]]:
+    """A page's title and its lines in order, with references decoded and white space reduced to single spaces."""
+    reader, position, title = _Reader(), 0, ""
     for markup in _MARKUP.finditer(page):
         reader.add_text(page[position : markup.start()])
         position = markup.end()
@@ -77,9 +79,11 @@ def text_lines(page: str) -> list[Line]:
             reader.close(markup["tag"].lower())
         elif markup["tag"]:
             reader.open(markup["tag"].lower(), markup["attributes"])
+        elif not title and (markup["raw"] or "").lower() == "title":
+            title = " ".join(_decoded(markup["content"].partition(">")[2]).split())
     reader.add_text(page[position:])
     reader.end_line()
-    return reader.lines
+    return title, reader.lines
 
 
 class _Reader:
@@ -91,8 +95,7 @@ class _Reader:
 
     def add_text(self, text: str) -> None:
         if text and not self._stack[-1].hidden_by:
-            decoded = html.unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text))
-            self._parts.append((decoded, self._stack[-1]))
+            self._parts.append((_decoded(text), self._stack[-1]))
 
     def end_line(self) -> None:
         if not self._parts:
@@ -115,16 +118,18 @@ class _Reader:
         self._elements += 1
         outer = self._stack[-1]
         values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-        container, path = outer.container, outer.path
+        container, parent, path = outer.container, outer.parent, outer.path
         if tag in _CONTAINERS and not outer.article:
             kind = (outer.path, tag, values.get("class") or values.get("id", "").rstrip("0123456789"))
-            container, path = self._elements, self._paths.setdefault(kind, self._elements)
+            container, parent = self._elements, outer.container
+            path = container if tag == "article" else self._paths.setdefault(kind, container)
         self._open[tag] += 1
         self._stack.append(
             Place(
                 tag,
                 tag if tag in _BLOCKS else outer.block,
                 container,
+                parent,
                 path,
                 outer.article or self._elements * (tag == "article"),
                 outer.in_main or "main" in (tag, values.get("role")),
@@ -143,6 +148,10 @@ class _Reader:
                 break
 
 
+def _decoded(text: str) -> str:
+    return html.unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text))
+
+
 def _hidden_by(outer: Place, tag: str, values: dict[str, str]) -> str:
     """The tag that keeps an element's text out, if any. Some sites wrap their whole content in a form."""
     if tag in ("html", "body", "main"):

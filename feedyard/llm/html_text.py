@@ -5,6 +5,7 @@ blank ones. Text lengths are summed over a sliding window of lines. The sum surg
 to nothing where it ends. The text from the surge to the dive of the main run is kept.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 
 import numpy as np
@@ -12,13 +13,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from feedyard.llm.frames import text_udf
-from feedyard.llm.html_lines import Line, text_lines
+from feedyard.llm.html_lines import Line, Place, title_and_lines
 
 WINDOW_LINES = 3
 
 # A run in another container continues the main one only if a window of it holds this many characters.
 SURGE_CHARS = 80
 
+# The run with the heading that the page's title repeats counts this many times, so a short article beats its comments.
+HEADLINE_WEIGHT = 8
+
 
 def extract_main_text(pages: DataFrame, window: int = WINDOW_LINES, surge: int = SURGE_CHARS) -> DataFrame:
     """Add the main ``text`` of each page's ``html``: its blocks in page order, joined by single spaces.
@@ -41,10 +45,11 @@ def main_text(page: str, window: int = WINDOW_LINES, surge: int = SURGE_CHARS) -
     The main run has the most text; of equal ones it is the first. A figure or a new section makes the sum dive, so a
     run continues the main one if it lies in the same container, or surges in one of the same kind.
     """
-    lines = _within_marked_content(text_lines(page))
+    title, lines = title_and_lines(page)
+    lines = _within_marked_content(lines)
     if not lines:
         return ""
-    places = [line.place for line in lines]
+    places = _without_paragraph_borders(lines, surge)
     lengths = np.array([len(line.text) for line in lines])
     borders = np.diff([place.container for place in places], prepend=-1) != 0
     rows = np.cumsum(1 + window * borders)
@@ -53,7 +58,9 @@ def main_text(page: str, window: int = WINDOW_LINES, surge: int = SURGE_CHARS) -
     edges = np.flatnonzero(np.diff(sums > 0)) + 1
     surges, dives = np.searchsorted(rows, edges[::2]), np.searchsorted(rows, edges[1::2])
     heights = np.maximum.reduceat(sums, edges[::2])
-    main = places[surges[np.add.reduceat(sums, edges[::2]).argmax()]]
+    has_headline = np.logical_or.reduceat([_is_headline(line, title) for line in lines], surges)
+    weights = np.add.reduceat(sums, edges[::2]) * np.where(has_headline & (dives > surges + 1), HEADLINE_WEIGHT, 1)
+    main = places[surges[weights.argmax()]]
     kept = [
         run
         for run, first in enumerate(surges)
@@ -62,6 +69,19 @@ def main_text(page: str, window: int = WINDOW_LINES, surge: int = SURGE_CHARS) -
     return " ".join(line.text for line in lines[surges[kept[0]] : dives[kept[-1]]])
 
 
+def _is_headline(line: Line, title: str) -> bool:
+    return line.place.block in ("h1", "h2") and 2 * len(line.text) > len(title) and line.text in title
+
+
+def _without_paragraph_borders(lines: Sequence[Line], surge: int) -> list[Place]:
+    """Some pages give each paragraph a container of its own. A row of such containers counts as the one around it."""
+    line_counts = Counter(line.place.container for line in lines)
+    alone = [line for line in lines if line_counts[line.place.container] == 1 and line.place.parent]
+    long_siblings = Counter((line.place.parent, line.place.path) for line in alone if len(line.text) >= surge)
+    paragraphs = {line.place.container for line in alone if long_siblings[line.place.parent, line.place.path] > 1}
+    return [place._replace(container=place.parent) if place.container in paragraphs else place for _, place in lines]
+
+
 def _within_marked_content(lines: Sequence[Line]) -> Sequence[Line]:
     """Where a page marks its main part, or has a single article, all that lies around it is furniture."""
     lines = [line for line in lines if line.place.in_main] or lines

@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from feedyard.llm.__main__ import main
 from feedyard.llm.html_text import extract_main_text, main_text
 from feedyard.llm.queries import line_block_main_text
 from tests.llm.support import with_clashing_columns
@@ -48,6 +49,14 @@ def test_runs_of_the_same_kind_continue_the_main_one_only_if_they_surge():
     assert main_text("<div class=a>one</div><div class=b>two</div>") == "one"
 
 
+def test_paragraphs_in_containers_of_their_own_and_a_headline_outweigh_long_comments():
+    story = f"<h1>Fish &amp; chips</h1><div>Short.</div><div>{LONG}</div><div>{LONG}</div><div>End.</div>"
+    comments = f"<div class=k><p>{LONG}</p></div>" * 9
+    page = f"<title>Fish &amp; chips | Site</title><h1>Site</h1><div class=a>{story}</div><div class=b>{comments}</div>"
+    assert main_text(page) == f"Fish & chips Short. {LONG} {LONG} End."
+    assert main_text(f"<article>{LONG} {LONG}</article><article>{LONG}</article>") == f"{LONG} {LONG}"
+
+
 @pytest.mark.parametrize("junk", ["<div>", "</p>", "<a ", '<a b="', "<!--", "<", "&#" + "9" * 5000 + "<p hidden>"])
 def test_deep_or_broken_markup_is_read_in_one_pass(junk):
     # The markup is corrupted on purpose.
@@ -69,3 +78,8 @@ def test_the_query_gives_the_article_of_each_sample_page(spark):
         text = " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
         expected.append((page["page_id"], page["url"], text, len(text)))
     assert rows(line_block_main_text(spark, sample_dir("sf0.01"))) == bag(expected)
+
+
+def test_the_command_line_writes_the_result_of_a_query(spark, tmp_path):
+    main(["line_block_main_text", sample_dir("sf0.001"), str(tmp_path / "out")])
+    assert rows(spark.read.parquet(str(tmp_path / "out"))) == rows(line_block_main_text(spark, sample_dir("sf0.001")))
