@@ -3,18 +3,20 @@
 Names are compared in several *forms*, from the exact text down to the last name alone, and a contact is
 matched in the strictest form in which it meets any employee. Each form is an equi-join on short keys.
 
-Tagged contacts teach how far a form can be trusted. For each of them it is known in which form it first
-meets its own employee, and in which it first meets someone else by chance, as an outsider's name would.
+Tagged contacts teach which words people add to a name, such as "work", and how far a form can be trusted. For each
+of them it is known in which form it first meets its own employee, and in which it first meets someone else by chance,
+as an outsider's name would.
 A form is trusted as far as the untagged contacts meet employees in it more often than chance explains.
 """
 
 import unicodedata
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedyard.functions.text import full_name, is_set, match_key
-from feedyard.operators.lookup import lookup
+from feedyard.operators.lookup import drop_listed, lookup
 from feedyard.operators.reshape import stack, with_computed
 from feedyard.operators.versions import latest_per_key
 from feedyard.plans.contacts.documents import GUID_TAG
@@ -25,24 +27,35 @@ FORMS = ("exact", "folded", "reordered", "first_and_last", "one_typo", "initial_
 MIN_CONFIDENCE = 0.8
 PRIOR_MEETINGS = 4
 
+# A word is taken for a remark once it has been added to the names of this many employees. The commonest ones count.
+MIN_REMARK_USES = 5
+MAX_REMARKS = 1_000
+
 # Latin letters and the plain lower-case letter that each is built on.
 _LATIN = "".join(letter for letter in map(chr, range(0x41, 0x180)) if letter.isalpha())
 _PLAIN = "".join(unicodedata.normalize("NFD", letter.lower())[0] for letter in _LATIN)
 
 
-def match_untagged_contacts(contacts: DataFrame, staff: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+def match_untagged_contacts(
+    contacts: DataFrame,
+    staff: DataFrame,
+    min_confidence: float = MIN_CONFIDENCE,
+    order: Sequence[str] = ("page_id", "entry_no"),
+) -> DataFrame:
     """One row per contact without a GUID tag, with the employee that it most likely is.
 
     ``evidence`` is the name form that matched, or ``miskeyed_tag`` if a tag such as ``guid`` names an
     employee. ``finding`` is ``proposed``, ``uncertain`` (below ``min_confidence``), ``ambiguous`` (several
-    employees match equally well) or ``no_match``. Only the first two name an employee.
+    employees match equally well) or ``no_match``. Only the first two name an employee. A contact that is listed
+    more than once goes by the name of its last listing by ``order``.
     """
     joined_name = full_name(F.col("first_name"), F.col("last_name"))
     employees = latest_per_key(staff.dropna(subset="id"), ["id"], ["row_no"]).select(
         F.col("id").alias("profile_id"),
         F.when(is_set(F.col("full_name")), F.col("full_name")).otherwise(joined_name).alias("full_name"),
     )
-    compared = materialize(_compare(_pooled_listings(contacts), employees))
+    pooled = _pooled_listings(contacts, order)
+    compared = materialize(_compare(pooled, employees, _learn_remarks(pooled, employees)))
 
     by_tag = F.col("tagged_employee").isNotNull()
     matches = lookup(compared.where(~F.col("is_tagged")), _form_confidence(compared), ["form"]).select(
@@ -63,11 +76,11 @@ def match_untagged_contacts(contacts: DataFrame, staff: DataFrame, min_confidenc
     )
 
 
-def _pooled_listings(contacts: DataFrame) -> DataFrame:
+def _pooled_listings(contacts: DataFrame, order: Sequence[str]) -> DataFrame:
     """One row per contact: its last known name, whether it is tagged, and the one profile id that its tags name."""
     guid_like = F.filter("user_defined", lambda tag: match_key(tag["key"]) == GUID_TAG.lower())["value"]
     named_ids = F.transform(guid_like, profile_id)
-    when_named = F.when(is_set(F.col("display_name")), F.struct("page_id", "entry_no"))
+    when_named = F.when(is_set(F.col("display_name")), F.struct(*order))
     return contacts.groupBy("resource_name").agg(
         F.max_by("display_name", when_named).alias("display_name"),
         F.max(F.array_max(tag_values())).isNotNull().alias("is_tagged"),
@@ -75,7 +88,17 @@ def _pooled_listings(contacts: DataFrame) -> DataFrame:
     )
 
 
-def _compare(contacts: DataFrame, employees: DataFrame) -> DataFrame:
+def _learn_remarks(contacts: DataFrame, employees: DataFrame) -> list[str]:
+    """The words that the contacts of several employees add to their names, and that are nobody's name."""
+    own_words = _words(F.col("full_name"))
+    added = F.explode(F.array_except(_words(F.col("display_name")), own_words)).alias("word")
+    uses = lookup(contacts, employees, ["profile_id"], "inner").select("profile_id", added).distinct()
+    common = uses.where(F.length("word") > 1).groupBy("word").count().where(F.col("count") >= MIN_REMARK_USES)
+    remarks = drop_listed(common, employees.select(F.explode(own_words).alias("word")), ["word"])
+    return [row.word for row in remarks.orderBy(F.desc("count"), "word").take(MAX_REMARKS)]
+
+
+def _compare(contacts: DataFrame, employees: DataFrame, remarks: Sequence[str]) -> DataFrame:
     """Per contact, the strictest forms in which it meets anyone, its own employee and someone else.
 
     ``candidate`` is the employee met in the first of these, if there is just one. A key stands for its
@@ -89,7 +112,7 @@ def _compare(contacts: DataFrame, employees: DataFrame) -> DataFrame:
     )
     own = keyed.select("profile_id", "own_keys", F.col("profile_id").alias("tagged_employee"))
     probes = (
-        lookup(_with_name_keys(contacts, "display_name", "keys"), own, ["profile_id"])
+        lookup(_with_name_keys(contacts, "display_name", "keys", remarks, any_order=True), own, ["profile_id"])
         .withColumn("own_form", F.array_min(F.array_intersect("keys", "own_keys")["form"]))
         .select("*", F.inline_outer("keys"))
     )
@@ -128,28 +151,40 @@ def _form_confidence(compared: DataFrame) -> DataFrame:
     return stack(meetings, "kind").groupBy("form").agg(confidence.alias("confidence"))
 
 
-def _with_name_keys(df: DataFrame, column: str, name: str) -> DataFrame:
-    """Add a name's keys as a list of ``form`` number and hashed ``key``; null for a name without letters."""
-    plain = F.regexp_replace(F.translate(column, _LATIN, _PLAIN), r"['’\-\p{M}]", "")
-    words, letters = F.col("_words"), F.array_join("_words", "")
-    first, last = F.get(words, 0), F.try_element_at(words, F.lit(-1))
+def _words(name: Column) -> Column:
+    plain = F.regexp_replace(F.translate(name, _LATIN, _PLAIN), r"['’\-\p{M}]", "")
+    return F.regexp_extract_all(plain, F.lit(r"\p{L}+"), 0)
+
+
+def _with_name_keys(
+    df: DataFrame, column: str, name: str, remarks: Sequence[str] = (), *, any_order: bool = False
+) -> DataFrame:
+    """Add a name's keys as a list of ``form`` number and hashed ``key``; null for a name without letters.
+
+    ``remarks`` are left out first. With ``any_order``, the looser forms also try the words from last to first.
+    """
 
     def key(form: str, text: Column) -> Column:
         return F.struct(F.lit(FORMS.index(form)).alias("form"), F.xxhash64(text).alias("key"))
 
-    single_keys = F.array(
-        key("exact", F.col(column)),
-        key("folded", letters),
-        key("reordered", F.sort_array(words)),
-        key("first_and_last", full_name(first, last)),
-        key("initial_and_last", full_name(F.substring(first, 1, 1), last)),
-        key("last_only", last),
+    def loose_keys(words: Column) -> Column:
+        first, last, letters = F.get(words, 0), F.try_element_at(words, F.lit(-1)), F.array_join(words, "")
+        by_word = F.array(
+            key("first_and_last", full_name(first, last)),
+            key("initial_and_last", full_name(F.substring(first, 1, 1), last)),
+            key("last_only", last),
+        )
+        # Names one typo apart become equal once at most one letter is dropped from each.
+        places = F.sequence(F.lit(1), F.length(letters) + 1)
+        return F.concat(by_word, F.transform(places, lambda at: key("one_typo", F.overlay(letters, F.lit(""), at, 1))))
+
+    words = F.col("_words")
+    strict_keys = F.array(
+        key("exact", F.col(column)), key("folded", F.array_join(words, "")), key("reordered", F.sort_array(words))
     )
-    # Names one typo apart become equal once at most one letter is dropped from each.
-    places = F.sequence(F.lit(1), F.length(letters) + 1)
-    typo_keys = F.transform(places, lambda place: key("one_typo", F.overlay(letters, F.lit(""), place, 1)))
-    worded = with_computed(df, {"_words": F.regexp_extract_all(plain, F.lit(r"\p{L}+"), 0)})
-    return worded.withColumn(name, F.when(first.isNotNull(), F.concat(single_keys, typo_keys))).drop("_words")
+    keys = F.concat(strict_keys, *map(loose_keys, [words, F.reverse(words)] if any_order else [words]))
+    worded = with_computed(df, {"_words": F.filter(_words(F.col(column)), lambda word: ~word.isin(*remarks))})
+    return worded.withColumn(name, F.when(F.array_size(words) > 0, keys)).drop("_words")
 
 
 def _if_equal(one: Column, other: Column) -> Column:

@@ -104,5 +104,11 @@ def untagged_contact_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     return match_untagged_contacts(_entries(spark, data_dir, "connections"), read_feed(spark, data_dir, "staff_rows"))
 
 
+def typed_contact_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The employee most likely behind each untagged contact that was keyed in by hand."""
+    contacts, staff = read_feed(spark, data_dir, "typed_contacts"), read_feed(spark, data_dir, "staff_rows")
+    return match_untagged_contacts(contacts, staff, order=["contact_no"])
+
+
 def _entries(spark: SparkSession, data_dir: str, list_name: str, *fields: str) -> DataFrame:
     return list_entries(read_feed(spark, data_dir, "api_pages"), list_name, *fields)

@@ -96,6 +96,11 @@ STAFF_ROWS = """
 
 BOARD_LINES = "file_path string, line_no bigint, line_text string, landed_at timestamp_ntz"
 
+TYPED_CONTACTS = """
+    contact_no bigint, resource_name string, display_name string,
+    user_defined array<struct<key string, value string>>, created_at timestamp_ntz
+"""
+
 SCHEMAS = {
     "duty_logs": DUTY_LOGS,
     "fleet_events": FLEET_EVENTS,
@@ -109,6 +114,7 @@ SCHEMAS = {
     "profile_groups": PROFILE_GROUPS,
     "staff_rows": STAFF_ROWS,
     "board_lines": BOARD_LINES,
+    "typed_contacts": TYPED_CONTACTS,
 }
 
 

@@ -106,6 +106,7 @@ RULES = {
     "profile_groups": ("_synced", set()),
     "staff_rows": ("row_no", set()),
     "board_lines": ("line_no", {"file_path", "line_text", "landed_at"}),
+    "typed_contacts": ("contact_no", {"resource_name"}),
 }
 HOLD_COPIES = ("duty_logs", "fleet_events", "device_status", "timeoff_staging", "profile_log", "group_log")
 

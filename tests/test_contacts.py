@@ -15,8 +15,8 @@ from feedyard.plans.contacts import queries
 from feedyard.plans.contacts.documents import contacts_from_rows, write_documents
 from feedyard.plans.contacts.matching import match_untagged_contacts
 from feedyard.plans.contacts.sync import FIELD_MASK, REQUEST_SIZES, sync_contacts_from_profiles, sync_contacts_from_rows
-from feedyard.sources.feeds import API_PAGES, STAFF_ROWS
-from tests.support import bag, feed_records, frame, rows, run_sql
+from feedyard.sources.feeds import API_PAGES, STAFF_ROWS, TYPED_CONTACTS, read_feed
+from tests.support import bag, feed_records, frame, rows, run_sql, sample_dir
 
 
 def contact(resource, *guids, name=None, key="GUID"):
@@ -203,3 +203,19 @@ def test_a_shared_name_is_not_guessed_but_a_miskeyed_tag_settles_it(spark):
         "null tag": ["no_match", None],
         "nameless": ["no_match", None],
     }
+
+
+def test_hand_typed_sample_contacts_are_matched_when_their_tags_are_held_out(spark):
+    data_dir = sample_dir("sf0.01")
+    listings, staff = feed_records(data_dir, "typed_contacts"), read_feed(spark, data_dir, "staff_rows")
+    names = sorted({listing["resource_name"] for listing in listings})
+    held_out, employees, truth = set(names[::3]), {key for (key,) in rows(staff, "id")}, {}
+    for listing in (listing for listing in listings if listing["resource_name"] in held_out):
+        for tag in listing.pop("user_defined") or []:
+            if tag["key"] == "GUID" and (profile := (tag["value"] or "").rpartition("-")[0]) in employees:
+                truth[listing["resource_name"]] = profile
+
+    matches = match_untagged_contacts(frame(spark, TYPED_CONTACTS, listings), staff, order=["contact_no"])
+    proposed = rows(matches.where("finding = 'proposed'"), "resource_name", "profile_id")
+    verdicts = [truth[name] == profile for name, profile in proposed if name in truth]
+    assert sum(verdicts) >= 0.98 * len(verdicts) and sum(verdicts) >= 0.75 * len(truth)
