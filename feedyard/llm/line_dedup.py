@@ -78,7 +78,7 @@ def _removals(docs: DataFrame, method: FuzzyLines, block_weight: int) -> DataFra
         components = connect_similar(
             lines.select("node", F.octet_length("text").alias("size"), buckets("text").alias("buckets")),
             places.count() * method.banding.bands,
-            lines.select("node", "text").dropDuplicates(["node"]),
+            lines,
             JaccardMatcher(method.shingle, method.percent),
             block_weight,
         )

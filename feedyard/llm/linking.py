@@ -10,8 +10,9 @@ So any two texts that share a bucket are either compared or already connected. N
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,9 @@ Screen = Callable[[np.ndarray, np.ndarray], np.ndarray]
 ENTRIES_PER_SHARD = 250_000
 BYTES_PER_WEIGHT = 2048
 
+# The size of the bitmap that keeps texts without a candidate out of the shuffle, in 64-bit words: at most 16 MB.
+MAX_BITMAP_WORDS = 1 << 21
+
 _ENTRY = np.dtype([("bucket", "<i8"), ("node", f"V{FINGERPRINT_BYTES}"), ("weight", "<i4")])
 
 
@@ -84,20 +88,21 @@ class JaccardMatcher:
 
 
 def connect_similar(
-    sketches: DataFrame, entries: int, contents: DataFrame, matcher: JaccardMatcher, block_weight: int = BLOCK_WEIGHT
+    sketches: DataFrame, entries: int, texts: DataFrame, matcher: JaccardMatcher, block_weight: int = BLOCK_WEIGHT
 ) -> DataFrame:
     """Give each ``node`` that is similar to another a ``component``.
 
     ``sketches`` has a text's fingerprint as ``node``, its ``size`` in bytes and its ``buckets`` as packed 64-bit
-    integers; rows may repeat, and ``entries`` is about the number of buckets in all of them together.
-    ``contents`` has one row per ``node`` with the columns that the ``matcher`` reads.
+    integers, with a ``signature`` if the matcher screens by one. ``entries`` is about the number of buckets in all its
+    rows together. ``texts`` has the ``text`` of each ``node``. Rows may repeat in both.
     """
     with saved_steps(sketches.sparkSession, "linking") as save:
         weight = F.least(F.floor(F.col("size") / BYTES_PER_WEIGHT) + 1, F.lit(block_weight)).cast("int")
         shared = save(_shared_buckets(sketches.select("node", "buckets", weight.alias("weight")), entries))
         leaders = shared.groupBy("bucket").agg(F.min("node").alias("group"))
         members = save(lookup(shared, leaders, ["bucket"]).select("group", "node", "weight").distinct())
-        contents = save(contents.join(members.select("node").distinct(), "node", "left_semi"))
+        signatures = [sketches.select("node", "signature")] if matcher.screen else []
+        contents = save(_fetch(members, [texts.select("node", "text"), *signatures]))
         blocks = F.ceil(F.sum("weight") / block_weight).alias("blocks")
         large = save(members.groupBy("group").agg(blocks).where(F.col("blocks") > 1))
 
@@ -113,6 +118,22 @@ def connect_similar(
         return saved(components)
 
 
+def _fetch(members: DataFrame, tables: Sequence[DataFrame]) -> DataFrame:
+    """Each distinct ``node`` of ``members``, with the columns of one of its rows in each of the ``tables``.
+
+    A bitmap of the members' hashes drops most other rows before they are shuffled. Its size is bounded, so with very
+    many members it lets more rows through to the join, which decides in any case.
+    """
+    words = np.zeros(min(members.count() // 2 + 1, MAX_BITMAP_WORDS), np.int64)
+    word = F.pmod(F.shiftright(F.xxhash64("node"), 6), F.lit(len(words))).cast("int")
+    bit = F.expr("shiftleft(1L, int(xxhash64(node) & 63))")
+    places, masks = members.groupBy(word).agg(F.bit_or(bit)).toArrow().columns
+    words[places.to_numpy()] = masks
+    bitmap = members.sparkSession.createDataFrame(pa.table({"words": [words]})).scalar()
+    hits = [rows.where(F.get(bitmap, word).bitwiseAND(bit) != 0).dropDuplicates(["node"]) for rows in tables]
+    return reduce(lambda left, right: left.join(right, "node"), hits, members.select("node").distinct())
+
+
 def _blocks_with_leader(members: DataFrame, large: DataFrame) -> DataFrame:
     count = F.coalesce("blocks", F.lit(1))
     is_leader = F.col("node") == F.col("group")

@@ -100,10 +100,8 @@ def _with_keepers(docs: DataFrame, method: BitMinHash, block_weight: int) -> Dat
         facts = {"document": document_key(), "size": F.octet_length("text"), "sketch": sketch("text")}
         sketches = save(texts.withColumns(facts).select("doc_id", "document", "node", "size", "sketch.*"))
         worded = sketches.where(F.col("n_shingles") > 0)
-        signatures = worded.select("node", "signature").dropDuplicates(["node"])
-        contents = texts.select("node", "text").dropDuplicates(["node"]).join(signatures, "node")
         matcher = JaccardMatcher(method.shingle, method.percent, method.screen)
-        components = connect_similar(worded, worded.count() * method.banding.bands, contents, matcher, block_weight)
+        components = connect_similar(worded, worded.count() * method.banding.bands, texts, matcher, block_weight)
 
         component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "node")).otherwise(F.col("document"))
         rows = sketches.join(components, "node", "left").withColumn("component", component)
