@@ -178,13 +178,28 @@ def _pack_entries(batch: pa.RecordBatch, shards: int) -> pa.RecordBatch:
     return pa.record_batch({"shard": packs.values[packs.offsets[:-1]], "entries": packed.to_binary()})
 
 
-def _drop_lone_entries(shard: pa.Table) -> pa.Table:
-    entries = Ragged.of_bytes(shard["entries"].combine_chunks(), _ENTRY).values
+def _drop_lone_entries(shard: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sift a shard in portions, carrying over one entry per bucket, so even a bucket of every batch takes no room."""
+    held, arrived = [np.zeros(0, _ENTRY)], 0
+    for batch in shard:
+        held.append(Ragged.of_bytes(batch["entries"], _ENTRY).values)
+        arrived += len(held[-1])
+        if arrived > len(held[0]):
+            shared, witnesses = _sift(np.concatenate(held))
+            held, arrived = [witnesses], 0
+            yield shared
+    if arrived:
+        yield _sift(np.concatenate(held))[0]
+
+
+def _sift(entries: np.ndarray) -> tuple[pa.RecordBatch, np.ndarray]:
+    """The entries of the buckets that hold different nodes, and one entry of every bucket."""
     order = np.argsort(entries["bucket"])
     groups = runs(entries["bucket"][order])
-    entries = entries.take(order[groups.spread(groups.sizes > 1)])
+    witnesses, entries = entries.take(order[groups.offsets[:-1]]), entries.take(order[groups.spread(groups.sizes > 1)])
     groups = runs(entries["bucket"])
     strangers = groups.total(entries["node"] != groups.spread(entries["node"][groups.offsets[:-1]]))
     entries = entries[groups.spread(strangers > 0)]
     nodes = Ragged(entries["node"], np.arange(len(entries) + 1)).to_binary()
-    return pa.table({"bucket": entries["bucket"].copy(), "node": nodes, "weight": entries["weight"].copy()})
+    shared = {"bucket": entries["bucket"].copy(), "node": nodes, "weight": entries["weight"].copy()}
+    return pa.record_batch(shared), witnesses
