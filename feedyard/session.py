@@ -1,6 +1,8 @@
 """Session set-up, shared scratch space and reuse of intermediate results."""
 
+import atexit
 import io
+import shutil
 import tempfile
 import threading
 import uuid
@@ -51,14 +53,16 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Name a new folder under ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a local session may leave that setting out; it then gets a temporary folder.
+    Only a local session may leave that setting out; it then gets a temporary folder that goes when Python exits.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
         if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="feedyard-"))
+        own = tempfile.mkdtemp(prefix="feedyard-")
+        atexit.register(shutil.rmtree, own, ignore_errors=True)
+        context.setCheckpointDir(own)
         root = context.getCheckpointDir()
     return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from feedyard.operators.lookup import keep_listed
 from feedyard.operators.versions import latest_batch
 from feedyard.session import persisted
 from feedyard.sources.files import Files, literal_paths
@@ -91,15 +92,20 @@ def follow_latest(
 
     ``shape`` makes table rows of the newest versions, and a key that it leaves out is deleted. Streaming state holds
     each key's newest version and the partitions that its versions fall in, so an increment reads and writes only
-    those partitions and never searches the table.
+    those partitions. Only a table that this stream did not start has to be searched for the changed keys.
     """
     newest = F.max_by(F.struct(*stream.columns), F.struct(*order)).alias("newest")
     changed = stream.groupBy(*keys).agg(newest, F.collect_set(table.partition()).alias("partitions"))
 
     def step(increment: Increment) -> None:
+        started_by = f"{table.name}/started by stream"
+        if not table.exists():
+            table.store.publish([], {started_by: increment.stream_id})
         with persisted(increment.rows) as rows:
-            current = shape(rows.select("newest.*"))
-            replace_keys(table, rows.select(*keys), current, rows.select(F.explode("partitions")))
+            partitions = rows.select(F.explode("partitions"))
+            if table.store.mark(started_by) != increment.stream_id:
+                partitions = keep_listed(table.read(), rows, keys).select(table.partition())
+            replace_keys(table, rows.select(*keys), shape(rows.select("newest.*")), partitions)
 
     return source.start(changed, step, "update")
 

@@ -9,9 +9,20 @@ from feedyard.catalog import equivalent_sql
 from feedyard.plans.fleet.devices import with_device_id
 from feedyard.plans.timeoff.staging import read_feeds
 from feedyard.sources.feeds import DEVICE_STATUS, DUTY_LOGS, PROFILE_LOG, SCHEMAS, TIMEOFF_STAGING, read_feed
+from feedyard.sources.store import BY_SYNC_DAY
 from feedyard.streaming import ingest, queries, sync, views
 from feedyard.streaming.increments import FileStream
-from tests.support import assert_matches_sql, at, feed_records, rows, run_sql, sample_dir, values, write_parquet
+from tests.support import (
+    assert_matches_sql,
+    at,
+    feed_records,
+    frame,
+    rows,
+    run_sql,
+    sample_dir,
+    values,
+    write_parquet,
+)
 
 
 def follow_positions(source, store):
@@ -105,6 +116,15 @@ def test_an_increment_writes_only_the_days_that_its_logs_lie_in_or_leave(store,
     assert rows(stored) == [("a", "1", 1), ("b", "2", 3), ("c", "1", 2), ("d", "1", 3)]
 
 
+def test_a_stream_can_take_over_a_table_that_it_did_not_start(spark, store, source, tmp_path):
+    table = store.table("profile", partition_by=BY_SYNC_DAY)
+    old = [{"id": key, "_synced": at("2024-01-01"), "_index": 1, "_deleted": False} for key in "ab"]
+    table.create(frame(spark, PROFILE_LOG, old))
+    write_parquet(tmp_path / "in/a.parquet", PROFILE_LOG, [old[0] | {"_synced": at("2024-11-01"), "_index": 2}])
+    sync.follow_profiles(source, table).awaitTermination()
+    assert rows(table.read(), "id", "_index") == [("a", 2), ("b", 1)]
+
+
 def test_a_late_exception_writes_only_its_own_day_of_the_counts(store, source, tmp_path):
     counts, paths = store.table("counts"), []
     event = {"entity": "ExceptionEvent", "rule_id": "custom1", "driver": "{}"}
