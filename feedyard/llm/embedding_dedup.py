@@ -2,10 +2,12 @@
 
 Equal vectors are indexed once. In a crowded bucket, the vectors within half the threshold angle of one anchor form a
 *ball*: any two of them are linked by the triangle inequality, so their links are counted without comparing them.
-All other pairs of a bucket are compared in tiles, which return counts and a spanning forest instead of pairs.
+All other pairs of a bucket are compared in tiles, first by their codes alone. Only the rows that have a candidate there
+fetch their vectors, and the tiles then return counts and a spanning forest instead of pairs.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 
 from feedyard.llm.arrays import Ragged, as_matrix, codes_of, matrix_rows, offsets_of, struct_of
 from feedyard.llm.binary_codes import HammingIndex, fit_index, unit_rows
-from feedyard.llm.frames import Save, saved, saved_steps
+from feedyard.llm.frames import FINGERPRINT_BYTES, Save, saved, saved_steps
 from feedyard.llm.tiles import BLOCK_WEIGHT, Tiles, map_tiles, tiles_across_labels
 from feedyard.llm.union_find import find_roots, union_find
 from feedyard.operators.lookup import lookup
@@ -37,8 +39,8 @@ class CosineSearch:
     sample_size: int = 8192
 
     def __post_init__(self) -> None:
-        if not (0 < self.cosine < 1 and 0 < self.recall < 1):
-            raise ValueError("cosine and recall must lie between 0 and 1")
+        if not (0 < self.cosine < 1 and 0 < self.recall < 1 and self.sample_size >= 100):
+            raise ValueError("cosine and recall must lie between 0 and 1, and sample_size must be at least 100")
 
 
 def near_duplicate_vectors(
@@ -74,13 +76,24 @@ def near_duplicate_vectors(
 def _link(vectors: DataFrame, search: CosineSearch, block_weight: int, save: Save) -> DataFrame:
     """The ``n_links`` and ``component_id`` of the ``node`` of each distinct vector."""
     count, dimension = vectors.agg(F.count("*"), F.max(F.size("embedding"))).first()
-    sample = vectors.select("node", "embedding").orderBy("node").limit(search.sample_size).toArrow()["embedding"]
+    drawn = vectors.where(F.pmod(F.xxhash64("node"), F.lit(count)) < search.sample_size).select("node", "embedding")
+    sample = drawn.orderBy("node").limit(search.sample_size).toArrow()["embedding"]
     index = fit_index(_units(sample.combine_chunks(), dimension), count, search.cosine, search.recall)
-    labelled = save(_with_balls(save(_with_codes(vectors, index)), search.cosine, block_weight))
-
-    members = _in_buckets(labelled, "table", "label", "copies", "code", "embedding").withColumn("weight", F.lit(1))
-    tiles = tiles_across_labels(members, block_weight)
-    found = save(map_tiles(tiles, partial(_rerank, index, search.cosine), "node binary, neighbour binary, links long"))
+    coded = save(_with_codes(vectors, index))
+    sizes = _in_buckets(coded).groupBy("group").agg(F.min("node").alias("label"), F.count("*").alias("size"))
+    crowded = save(sizes.where(F.col("size") > block_weight))
+    offers = save(_in_buckets(coded).join(crowded, "group").select("node", "label").distinct())
+    anchors = _anchors(offers, vectors, search.cosine)
+    labelled = save(coded.join(anchors, "node", "left").withColumn("label", F.coalesce("label", "node")))
+
+    members = _in_buckets(labelled, "table", "label", "code").withColumn("weight", F.lit(1))
+    single_block = dict.fromkeys(("low", "high", "block"), F.lit(0))
+    tiles = members.join(crowded, "group", "left_anti").withColumns(single_block).unionByName(
+        tiles_across_labels(members.join(crowded, "group", "left_semi"), block_weight)
+    )
+    retrieved = save(map_tiles(tiles, partial(_retrieve, index), tiles.schema.toDDL()))
+    rerank = partial(_rerank, index, search.cosine)
+    found = save(map_tiles(retrieved.join(vectors, "node"), rerank, "node binary, neighbour binary, links long"))
     balls = labelled.where(F.col("node") != F.col("label")).select("node", "label")
     components = union_find(found.select("node", "neighbour").union(balls), save)
 
@@ -103,7 +116,8 @@ def _components(vectors: pa.Array) -> Ragged:
 
 
 def _fingerprints(vectors: pa.Array) -> pa.Array:
-    return pa.array(map(xxhash.xxh3_128_digest, _components(vectors).to_binary().to_pylist()), pa.binary())
+    packed = _components(vectors).to_binary().to_pylist()
+    return pa.array([xxhash.xxh3_128_digest(vector)[:FINGERPRINT_BYTES] for vector in packed], pa.binary())
 
 
 def _units(vectors: pa.Array, dimension: int | None = None) -> np.ndarray:
@@ -121,54 +135,61 @@ def _with_codes(vectors: DataFrame, index: HammingIndex) -> DataFrame:
         code = matrix_rows(np.packbits(bits, axis=1)).to_binary()
         return struct_of(code=code, keys=matrix_rows(index.keys(bits)).to_lists())
 
-    return vectors.withColumn("coded", encode("embedding")).select(*vectors.columns, "coded.*")
+    coded = vectors.withColumns({"coded": encode("embedding"), "length": F.size("embedding")})
+    return coded.select("node", "copies", "first_id", "length", "coded.*")
 
 
 def _in_buckets(coded: DataFrame, *columns: str) -> DataFrame:
     entries = coded.select("*", F.posexplode("keys").alias("table", "key"))
-    return entries.select(F.concat_ws("/", "table", "key", F.size("embedding")).alias("group"), "node", *columns)
+    return entries.select(F.concat_ws("/", "table", "key", "length").alias("group"), "node", *columns)
 
 
-def _with_balls(coded: DataFrame, cosine: float, block_weight: int) -> DataFrame:
-    """Add a ``label``: the anchor of the vector's ball, or else its own node."""
+def _anchors(offers: DataFrame, vectors: DataFrame, cosine: float) -> DataFrame:
+    """For each ``node``, the first ``label`` offered to it whose ball it lies in."""
 
     @F.arrow_udf("boolean")
     def within_half_angle(left: pa.Array, right: pa.Array) -> pa.Array:
         return pa.array((_units(left) * _units(right)).sum(axis=1) > math.sqrt((1 + cosine) / 2) + 1e-12)
 
-    entries = _in_buckets(coded)
-    crowded = entries.groupBy("group").agg(F.min("node").alias("label"), F.count("*").alias("size"))
-    offers = lookup(entries, crowded.where(F.col("size") > block_weight), ["group"], "inner")
-    offers = offers.select("node", "label").distinct().join(coded.select("node", "embedding"), "node")
-    offers = offers.join(coded.select(F.col("node").alias("label"), F.col("embedding").alias("anchor")), "label")
-    anchors = offers.where(within_half_angle("embedding", "anchor")).groupBy("node").agg(F.min("label").alias("label"))
-    return coded.join(anchors, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    centres = vectors.select(F.col("node").alias("label"), F.col("embedding").alias("centre"))
+    inside = offers.join(centres, "label").join(vectors, "node").where(within_half_angle("embedding", "centre"))
+    return inside.groupBy("node").agg(F.min("label").alias("label"))
 
 
-def _rerank(index: HammingIndex, cosine: float, tiles: Tiles) -> pa.RecordBatch:
-    """For each linked row of a tile: its node, a node that it is connected to, and the rows it is linked with."""
+def _candidates(index: HammingIndex, tiles: Tiles) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """Each tile with its pairs within the Hamming radius. A pair counts only in the first table that it shares."""
     rows, first_partners = tiles.rows, tiles.first_partners()
     bits = index.unpack(as_matrix(rows["code"], "u1"))
     keys, signs = index.keys(bits), bits.astype(np.float32) * 2 - 1
-    units, labels = _units(rows["embedding"]), codes_of(rows["label"])
-    copies, tables = rows["copies"].to_numpy(), rows["table"].to_numpy()
-    links, roots = np.zeros(len(rows), np.int64), np.arange(len(rows))
-
+    labels, tables = codes_of(rows["label"]), rows["table"].to_numpy()
     for start, stop in pairwise(tiles.members.offsets.tolist()):
         tile = slice(start, stop)
-        distances = (bits.shape[1] - signs[tile] @ signs[tile].T) / 2
+        near = signs[tile] @ signs[tile].T >= bits.shape[1] - 2 * index.radius
         partners = np.arange(start, stop) >= first_partners[tile, None]
-        left, right = np.nonzero(partners & (distances <= index.radius) & (labels[tile, None] != labels[tile]))
-        # A pair that shares a bucket in several tables counts in the first of them.
+        left, right = np.nonzero(partners & near & (labels[tile, None] != labels[tile]))
         for earlier in keys[tile, : tables[start]].T:
             fresh = earlier[left] != earlier[right]
             left, right = left[fresh], right[fresh]
         if len(left):
-            close = (units[tile] @ units[tile].T)[left, right] >= cosine
-            left, right = left[close], right[close]
-            np.add.at(links[tile], left, copies[tile][right])
-            np.add.at(links[tile], right, copies[tile][left])
-            roots[tile] = start + find_roots(left, right, stop - start)
+            yield tile, left, right
+
 
-    linked, nodes = np.flatnonzero(links), rows["node"]
+def _retrieve(index: HammingIndex, tiles: Tiles) -> pa.RecordBatch:
+    has_candidate = np.zeros(len(tiles.rows), bool)
+    for tile, left, right in _candidates(index, tiles):
+        has_candidate[tile][left] = has_candidate[tile][right] = True
+    return tiles.rows.filter(has_candidate)
+
+
+def _rerank(index: HammingIndex, cosine: float, tiles: Tiles) -> pa.RecordBatch:
+    """For each linked row of a tile: its node, a node that it is connected to, and the rows it is linked with."""
+    units, copies, nodes = _units(tiles.rows["embedding"]), tiles.rows["copies"].to_numpy(), tiles.rows["node"]
+    links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
+    for tile, left, right in _candidates(index, tiles):
+        close = (units[tile] @ units[tile].T)[left, right] >= cosine
+        left, right = left[close], right[close]
+        np.add.at(links[tile], left, copies[tile][right])
+        np.add.at(links[tile], right, copies[tile][left])
+        roots[tile] = tile.start + find_roots(left, right, tile.stop - tile.start)
+    linked = np.flatnonzero(links)
     return pa.record_batch({"node": nodes.take(linked), "neighbour": nodes.take(roots[linked]), "links": links[linked]})
