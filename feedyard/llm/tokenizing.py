@@ -5,6 +5,7 @@ Ids travel as ``token_ids``, a binary column of little-endian unsigned 32-bit in
 
 import json
 import os
+import re
 import string
 from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property
@@ -86,16 +87,19 @@ class WordCache:
 class DocumentEncoder:
     """The ids that the tokenizers library gives a whole text, followed by ``end_id``.
 
-    No special tokens are added, and their spellings in a text are ordinary text. The file is read where the encoder is
-    made. Broadcast the encoder, and each worker keeps one cache for the length of the job. A tokenizer that is not
-    known to work word by word is given whole texts.
+    No special tokens are added. Their spellings in a text give their ids, or with ``escape_special`` are ordinary text.
+    The file is read where the encoder is made. Broadcast the encoder, and each worker keeps one cache for the length of
+    the job. A text is encoded in one piece if it spells an added token, or if the tokenizer is not known to work word
+    by word.
     """
 
-    def __init__(self, path: str, end_id: int):
-        self._definition, self.end_id = Path(path).read_text(encoding="utf-8"), end_id
+    def __init__(self, path: str, end_id: int, *, escape_special: bool = False):
+        self._definition, self.end_id, self._escape = Path(path).read_text(encoding="utf-8"), end_id, escape_special
         settings = json.loads(self._definition)
+        added = settings.get("added_tokens", [])
         known = (settings.get("normalizer"), settings.get("pre_tokenizer")) in _WORDWISE_SET_UPS
-        self._wordwise = known and all(token["special"] for token in settings.get("added_tokens", []))
+        self._wordwise = known and not any(token["normalized"] for token in added)
+        self._added_tokens = "|".join(re.escape(token["content"]) for token in added)
 
     def __getstate__(self) -> dict:
         return {name: value for name, value in vars(self).items() if name != "_cache"}
@@ -106,7 +110,10 @@ class DocumentEncoder:
 
     def encode(self, texts: pa.Array) -> Ragged:
         raw = Ragged.of_bytes(texts)
-        ids = self._cache.encode(raw, _word_starts(raw) & self._wordwise)
+        starts = _word_starts(raw) & self._wordwise
+        if self._added_tokens:
+            starts &= ~raw.spread(np.asarray(pc.match_substring_regex(texts, self._added_tokens)))
+        ids = self._cache.encode(raw, starts)
         return Ragged(np.insert(ids.values, ids.offsets[1:], self.end_id), ids.offsets + np.arange(len(ids) + 1))
 
     def encode_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, Ragged]]:
@@ -122,7 +129,7 @@ class DocumentEncoder:
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        tokenizer.encode_special_tokens = True
+        tokenizer.encode_special_tokens = self._escape
         return WordCache(lambda new: (each.ids for each in tokenizer.encode_batch_fast(new, add_special_tokens=False)))
 
 

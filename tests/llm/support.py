@@ -82,10 +82,10 @@ def windows(units: Sequence, width: int) -> set:
     return {tuple(units[start : start + width]) for start in range(max(len(units) - width + 1, bool(units)))}
 
 
-def library_ids(vocabulary: str, texts: Iterable[str | None]) -> list[list[int]]:
+def library_ids(vocabulary: str, texts: Iterable[str | None], escape_special: bool = False) -> list[list[int]]:
     """What the tokenizers library makes of whole texts, with the end id."""
     tokenizer = Tokenizer.from_file(tokenizer_file(vocabulary))
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = escape_special
     return [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 1] for text in texts]
 
 

@@ -22,11 +22,13 @@ FRAGMENTS = [*"aZs1é梦'.,<|> \n\t\r\x1c\x85\xa0\u2003\u3000\u0301—", "  ", "
 
 
 @pytest.mark.parametrize("vocabulary", [PACKING_VOCABULARY, TOKEN_FILE_VOCABULARY])
-def test_cached_words_give_the_ids_of_whole_texts(vocabulary):
-    chance, encoder = random.Random(0), DocumentEncoder(tokenizer_file(vocabulary), 1)
+@pytest.mark.parametrize("escape", [False, True])
+def test_cached_words_give_the_ids_of_whole_texts(vocabulary, escape):
+    chance, encoder = random.Random(0), DocumentEncoder(tokenizer_file(vocabulary), 1, escape_special=escape)
     jumbled = ["".join(chance.choices(FRAGMENTS, k=chance.randint(1, 14))) for _ in range(6000)]
     for texts in ([""], ODD_TEXTS, jumbled[:3000], jumbled):
-        assert encoder.encode(valid_texts(pa.array(texts))).to_lists().to_pylist() == library_ids(vocabulary, texts)
+        found = encoder.encode(valid_texts(pa.array(texts)))
+        assert found.to_lists().to_pylist() == library_ids(vocabulary, texts, escape)
 
 
 def test_a_tokenizer_that_looks_across_words_gets_whole_texts(tmp_path):
