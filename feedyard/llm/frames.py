@@ -20,6 +20,10 @@ SLICE_BYTES = 1 << 20
 # Among a trillion different texts, the odds that any two share 96 bits are below one in 100,000.
 FINGERPRINT_BYTES = 12
 
+# Java and Python each hold a few copies of an Arrow batch, and Spark's default allows 64 MB of long texts in one.
+ARROW_BATCH_BYTES = 6 << 20
+
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -53,18 +57,23 @@ def text_udf(
 ) -> Callable[[Column | str], Column]:
     """An Arrow UDF that hands ``function`` a text column slice by slice."""
 
-    def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(part) for _, part in text_slices(texts, slice_bytes)])
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from (function(part) for texts in batches for _, part in text_slices(texts, slice_bytes))
+        _release_memory()
 
-    ship_package(spark)
+    _prepare_workers(spark)
     return F.arrow_udf(apply, return_type)
 
 
 def map_batches(
     df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:
-    ship_package(df.sparkSession)
-    return df.mapInArrow(function, schema)
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        _release_memory()
+
+    _prepare_workers(df.sparkSession)
+    return df.mapInArrow(apply, schema)
 
 
 def fingerprint(text: Column) -> Column:
@@ -101,3 +110,16 @@ def with_hash_rank(df: DataFrame, name: str, key: str, hashed: str, tiebreak: Se
     dealt = df.withColumn("hash_range", F.shiftright(hashed, 64 - bits))
     ranked = with_running_total(dealt, name, F.lit(1), [key], "hash_range", [hashed, *tiebreak])
     return ranked.withColumn(name, F.col(name) - 1).drop("hash_range")
+
+
+def _prepare_workers(spark: SparkSession) -> None:
+    """Ship the package, and give the session a limit on the bytes of an Arrow batch unless it has set its own."""
+    ship_package(spark)
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, str(ARROW_BATCH_BYTES))
+
+
+def _release_memory() -> None:
+    """Hand freed memory back to the machine. A worker outlives its task, and would else sit idle at its peak size."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

@@ -23,7 +23,7 @@ from feedyard.llm.frames import text_slices
 TOKEN = np.dtype("<u4")
 
 # Larger slices repeat more of their words, so fewer are looked up.
-TOKENIZING_BYTES = 6 << 20
+TOKENIZING_BYTES = 7 << 20
 CACHE_BYTES = 64 << 20
 _NEW_BYTES_AT_ONCE = 1 << 15
 
