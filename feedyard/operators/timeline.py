@@ -17,7 +17,8 @@ from pyspark.sql import types as T
 
 from feedyard.operators.reshape import union_by_name
 
-SLICES_PER_PARTITION = 4
+# Slices are dealt by hash, so each must be a small part of a partition for a few of them to meet without harm.
+SLICES_PER_PARTITION = 16
 MAX_SLICES = 4096
 SAMPLES_PER_SLICE = 32
 
@@ -38,7 +39,8 @@ class Timeline:
         """Cut each key that holds a larger share of ``rows`` than a slice should, going by a sample of bounded size."""
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         wanted = min(SLICES_PER_PARTITION * partitions, MAX_SLICES) * SAMPLES_PER_SLICE
-        sample = rows.sample(wanted / max(rows.count(), wanted), seed=0).select(self.key, self.time, *self.tiebreak)
+        share = wanted / max(rows.count(), wanted)
+        sample = rows.sample(fraction=share, seed=0).select(self.key, self.time, *self.tiebreak)
         positions = sorted(tuple(row.values()) for row in sample.dropna().toArrow().to_pylist())
         by_key = [list(members) for _, members in groupby(positions, key=lambda position: position[0])]
         return replace(self, cuts=[cut for members in by_key for cut in members[SAMPLES_PER_SLICE::SAMPLES_PER_SLICE]])

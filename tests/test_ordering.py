@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedyard.operators.components import connected_components
 from feedyard.operators.ranking import cap_rows, most_recent, request_batches
-from feedyard.operators.timeline import Timeline
+from feedyard.operators.timeline import SLICES_PER_PARTITION, Timeline
 from tests.support import at, bag, frame, rows
 
 START = at("2024-11-03")
@@ -57,11 +57,12 @@ def test_as_of_takes_the_last_state_at_or_before_each_event(spark, hot):
     assert rows(matched.select("id", F.col("state.id").alias("state_id"))) == bag(expected)
 
 
-@pytest.mark.parametrize("count", [1000, 1_000_000])
+@pytest.mark.parametrize("count", [10_000, 1_000_000])
 def test_keys_are_cut_by_their_share_and_not_by_their_row_count(spark, count):
     key = "CASE id % 5 WHEN 0 THEN 'hot' WHEN 1 THEN NULL ELSE string(id % 500) END AS key"
     timeline = Timeline("key", "id").balanced_for(spark.range(count).selectExpr(key, "id"))
-    assert {key for key, _ in timeline.cuts} == {"hot"} and 4 <= len(timeline.cuts) <= 8
+    assert {key for key, _ in timeline.cuts} == {"hot"}
+    assert len(timeline.cuts) == pytest.approx(8 * SLICES_PER_PARTITION / 5, rel=0.2)
 
 
 def test_most_recent_puts_nulls_last_and_breaks_ties_upwards(spark):
