@@ -77,8 +77,9 @@ def map_batches(
 
 
 def fingerprint(text: Column) -> Column:
-    """A short stand-in for a text in joins and groupings; null for null."""
-    return F.unhex(F.substring(F.md5(text), 1, 2 * FINGERPRINT_BYTES))
+    """A short stand-in for a text in joins and groupings, made of two hashes with different seeds."""
+    digits = [F.lpad(F.hex(F.xxhash64(F.lit(seed), text)), 16, "0") for seed in (1, 2)]
+    return F.substring(F.unhex(F.concat(*digits)), 1, FINGERPRINT_BYTES)
 
 
 def document_key() -> Column:

@@ -62,7 +62,7 @@ def dedup_lines(docs: DataFrame, method: FuzzyLines = FuzzyLines(), block_weight
 
 
 def has_word(text: Column) -> Column:
-    return text.rlike(r"[^\x20\x09-\x0D]")
+    return F.ltrim(text, F.lit(" \t\n\v\f\r")) != ""
 
 
 def _removals(docs: DataFrame, method: FuzzyLines, block_weight: int) -> DataFrame:
