@@ -4,9 +4,10 @@
 2. Buckets with the same lowest member, their *leader*, are merged into a group, so that a text travels a few
    times instead of once per band.
 3. Each block of a group is compared in a task, along with the leader. Only links that join two components come out.
-4. Where a group of several blocks still spans several components, these are compared with each other in full.
+4. Crowded groups lose the texts that have too little in common with all the rest to resemble any one of them.
+5. Where a group of several blocks still spans several components, these are compared with each other in full.
 
-So any two texts that share a bucket are either compared or already connected. No bucket is capped.
+So any two texts that share a bucket are compared, already connected, or proven unlike. No bucket is capped.
 """
 
 import math
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from feedyard.llm.arrays import Ragged, as_matrix, codes_of, mix, ranges, runs
 from feedyard.llm.frames import FINGERPRINT_BYTES, map_batches, saved, saved_steps, shuffle_partitions
+from feedyard.llm.loners import Shingler, without_loners
 from feedyard.llm.shingles import as_sets
 from feedyard.llm.tiles import BLOCK_WEIGHT, Tiles, map_tiles, pick_block, tiles_across_labels
 from feedyard.llm.union_find import union_find
@@ -44,7 +46,7 @@ class JaccardMatcher:
     ``screen`` makes, from the rows, a cheap test that spares hopeless pairs of row numbers the exact comparison.
     """
 
-    shingle: Callable[[pa.Array], Ragged]
+    shingle: Shingler
     percent: int
     screen: Callable[[pa.RecordBatch], Screen] | None = None
 
@@ -113,7 +115,8 @@ def connect_similar(
         if not large.isEmpty():
             labelled = members.join(large, "group", "left_semi").join(components, "node", "left")
             labelled = save(labelled.select(*members.columns, F.coalesce("component", "node").alias("label")))
-            late = confirmed(tiles_across_labels(labelled, block_weight))
+            undecided = without_loners(labelled, contents, matcher.shingle, matcher.percent, block_weight, save)
+            late = confirmed(tiles_across_labels(undecided, block_weight))
             components = union_find(late.union(components.select("node", "component")), save)
         return saved(components)
 

@@ -1,0 +1,81 @@
+"""Thin out crowded candidate groups before their members are compared with each other.
+
+A passage that many texts quote puts a share of them all into one bucket, however different they are otherwise. But two
+texts can only have in common what each has in common with anyone. A *loner* is a text with too few shingles that occur
+outside its own component to reach the threshold. Counting those takes linear work, and dropping loners loses no link.
+"""
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from feedyard.llm.arrays import Ragged, runs
+from feedyard.llm.frames import Save, map_batches, text_slices
+from feedyard.llm.shingles import as_sets
+from feedyard.operators.lookup import lookup
+
+Shingler = Callable[[pa.Array], Ragged]
+
+# Tiles send a text once for each block of its group. From this many blocks on, sending its shingles costs less.
+CROWDED_BLOCKS = 8
+
+_SLICE_BYTES = 1 << 18
+_SEVERAL_HOLDERS = 0
+
+
+def without_loners(
+    members: DataFrame, texts: DataFrame, shingle: Shingler, percent: int, block_weight: int, save: Save
+) -> DataFrame:
+    """The ``members`` (``group``, ``node``, ``label``, ``weight``) but for the loners of crowded groups.
+
+    A group is crowded if, without its heaviest label, it fills more than ``CROWDED_BLOCKS`` blocks. ``texts`` has the
+    ``text`` of each ``node``, once. No member is dropped that is ``percent`` similar to one with another label.
+    """
+    labels = members.groupBy("group", "label").agg(F.sum("weight").alias("weight"))
+    is_crowded = F.sum("weight") - F.max("weight") > CROWDED_BLOCKS * block_weight
+    crowded = save(labels.groupBy("group").agg(is_crowded.alias("crowded")).where("crowded"))
+    if crowded.isEmpty():
+        return members
+
+    marked = lookup(members, crowded, ["group"])
+    suspects = marked.where("crowded").select("node", F.xxhash64("label").alias("holder")).distinct()
+    loners = _loners(suspects.join(texts.select("node", "text"), "node"), shingle, percent, save)
+    judged = marked.join(loners.withColumn("loner", F.lit(True)), "node", "left")
+    return save(judged.where(F.isnull("crowded") | F.isnull("loner")).select(*members.columns))
+
+
+def _loners(suspects: DataFrame, shingle: Shingler, percent: int, save: Save) -> DataFrame:
+    """Each ``node`` of which less than ``percent`` of the shingles occur under another ``holder``."""
+
+    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, texts in text_slices(batch["text"], _SLICE_BYTES):
+                yield _holdings(batch[rows], as_sets(shingle(texts)))
+
+    held = save(map_batches(suspects, list_shingles, "shingle long, holder long, node binary, size long"))
+    contested = held.groupBy("shingle").agg((F.min("holder") < F.max("holder")).alias("contested")).where("contested")
+    own = lookup(held.where(F.isnotnull("node")), contested, ["shingle"]).where(F.isnull("contested"))
+    counted = own.groupBy("node", "size").agg((F.col("size") - F.count("*")).alias("shared"))
+    return counted.where(100 * F.col("shared") < percent * F.col("size")).select("node")
+
+
+def _holdings(rows: pa.RecordBatch, sets: Ragged) -> pa.RecordBatch:
+    """One row per shingle and text. A shingle that has several holders even here gets one row without a ``node``."""
+    order = np.argsort(sets.values)
+    alike, owners = runs(sets.values[order]), sets.spread(np.arange(len(sets)))[order]
+    holders, starts = rows["holder"].to_numpy()[owners], alike.offsets[:-1]
+    contested = alike.spread(np.minimum.reduceat(holders, starts) < np.maximum.reduceat(holders, starts))
+    listed = ~contested
+    listed[starts] = True
+    owners, contested = owners[listed], contested[listed]
+    return pa.record_batch(
+        {
+            "shingle": alike.values[listed].view(np.int64),
+            "holder": np.where(contested, _SEVERAL_HOLDERS, holders[listed]),
+            "node": rows["node"].take(pa.array(owners, mask=contested)),
+            "size": sets.sizes[owners].astype(np.int64),
+        }
+    )

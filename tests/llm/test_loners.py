@@ -1,0 +1,44 @@
+"""Crowded groups lose the texts that resemble nothing in them, and no others."""
+
+import pytest
+
+from feedyard.llm.frames import saved
+from feedyard.llm.loners import without_loners
+from feedyard.llm.shingles import words
+from tests.support import bag, frame, rows
+
+PASSAGE = [f"common{number}" for number in range(30)]
+
+
+def quoting(name, own_words):
+    return " ".join(PASSAGE + [f"{name}-{number}" for number in range(own_words)])
+
+
+def survivors(spark, members):
+    """The group and name of those ``members`` (group, name, label, text) that stay."""
+    listed = [(group, name.encode(), label.encode(), 1, text) for group, name, label, text in members]
+    both = frame(spark, "group string, node binary, label binary, weight int, text string", listed)
+    left = without_loners(both.drop("text"), both.select("node", "text").distinct(), words, 75, 2, saved)
+    return rows(left.selectExpr("group", "string(node)"))
+
+
+@pytest.mark.parametrize("batch_rows", ["1", "1000"])
+def test_only_texts_that_can_reach_the_threshold_stay_in_a_crowded_group(spark, set_conf, batch_rows):
+    set_conf({"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows})
+    strangers = [("crowded", f"s{number}", f"s{number}", quoting(f"s{number}", 11)) for number in range(40)]
+    connected_twins = [("crowded", name, "c", quoting("c", 30) + f" {name}") for name in ("c1", "c2")]
+    staying = [
+        ("crowded", "borderline", "borderline", quoting("borderline", 10)),
+        ("crowded", "t1", "t1", quoting("t", 30)),
+        ("crowded", "t2", "t2", quoting("t", 31)),
+        ("small", *strangers[0][1:]),
+        ("small", "twin", "twin", quoting("s0", 12)),
+    ]
+    assert survivors(spark, strangers + connected_twins + staying) == bag(member[:2] for member in staying)
+
+
+def test_a_group_is_not_crowded_by_one_large_component(spark):
+    members = [("g", f"s{number}", "copies", quoting(f"s{number}", 30)) for number in range(40)]
+    members.append(("g", "other", "other", quoting("other", 30)))
+    assert survivors(spark, members) == bag(member[:2] for member in members)
+    assert survivors(spark, []) == []
