@@ -15,6 +15,9 @@ from feedyard.sources.csv_files import TIME_FORMATS
 
 REF_COLUMNS = ("driver", "device")
 
+_REFUSED = "_refused_line"
+_KEEP_REFUSED = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _REFUSED}
+
 
 def write_json(df: DataFrame, path: str) -> None:
     """Write JSON lines to a new folder. Null members are left out and times keep their microseconds."""
@@ -57,10 +60,21 @@ def read_entity_feed(
 ) -> DataFrame:
     """Scan the JSON lines of one entity, keeping the rows that meet the search terms in ``where``.
 
-    A ref may be an object in one line and a bare string in the next, so refs come back as JSON text.
+    A ref may be an object in one line and a bare string in the next, so refs come back as JSON text. They are read as
+    variants, which refuse a repeated member. A refused line is parsed again without them, and fails if it is damaged.
     """
-    fields = as_schema(schema).fields
-    landed = [T.StructField(field.name, T.VariantType()) if field.name in refs else field for field in fields]
-    rows = spark.read.json(f"{root}/{entity}", T.StructType(landed), mode="FAILFAST")
-    rows = rows.withColumns({name: F.to_json(name) for name in refs if name in rows.columns})
+    declared, line = as_schema(schema), F.col(_REFUSED)
+    landed = [T.StructField(field.name, T.VariantType()) if field.name in refs else field for field in declared]
+    scanned = spark.read.json(f"{root}/{entity}", T.StructType(landed).add(_REFUSED, "string"), **_KEEP_REFUSED)
+    reparsed = F.from_json(line, declared, {"mode": "FAILFAST"})
+
+    def value(name: str) -> Column:
+        if name not in refs:
+            return F.when(line.isNull(), F.col(name)).otherwise(reparsed[name])
+        # Read as text, a bare string would lose its quotes, so only the ref at fault is taken that way.
+        alone = F.from_json(line, f"`{name}` variant, {_REFUSED} string", _KEEP_REFUSED)
+        sound = F.when(line.isNull(), F.to_json(name)).when(alone[_REFUSED].isNull(), F.to_json(alone[name]))
+        return sound.otherwise(reparsed[name])
+
+    rows = scanned.select(*[value(name).alias(name) for name in declared.names])
     return rows if where is None else rows.where(where)

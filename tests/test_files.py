@@ -171,3 +171,22 @@ def test_refs_are_landed_as_json_values_and_read_back_as_text(spark, tmp_path):
     assert [line.get("driver") for line in landed] == [{"id": "b1"}, "b1", None, None]
     found = read_entity_feed(spark, str(tmp_path), "Log", schema, where=F.col("n") < 4)
     assert rows(found) == [(1, '{"id":"b1"}', time), (2, '"b1"', None), (3, None, None)]
+
+
+def test_a_ref_may_repeat_a_member_but_a_damaged_line_stops_the_scan(spark, tmp_path):
+    repeating, nested = '{"id":"b2","k":1,"k":1}', '{"x":{"k":1,"k":2},"id":"b3"}'
+    lines = [
+        f'{{"id":"a","driver":{repeating},"device":"b1"}}',
+        f'{{"id":"b","device":{nested}}}',
+        '{"id":"c","driver":"7"}',
+    ]
+    schema = "id string, driver string, device string"
+    (tmp_path / "Log").write_text("\n".join(lines))
+    found = read_entity_feed(spark, str(tmp_path), "Log", schema)
+    assert rows(found) == [("a", repeating, '"b1"'), ("b", None, nested), ("c", '"7"', None)]
+
+    # This line is cut off on purpose.
+    (tmp_path / "Cut").write_text(lines[0][:-3])
+    for where in (None, "id = 'z'"):
+        with pytest.raises(Exception, match="MALFORMED_RECORD"):
+            read_entity_feed(spark, str(tmp_path), "Cut", schema, where).collect()
