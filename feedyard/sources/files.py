@@ -48,15 +48,11 @@ class Files:
 
     def entries(self, path: str) -> list[Entry]:
         """What lies directly in a folder, or the file itself. Only marker and work files are left out."""
-        statuses = self._fs.listStatus(self._path(path))
-        # All paths cross from Java in one call, which is most of the cost of listing a large folder.
-        joined = self._java("scala.Predef").genericWrapArray(self._util.stat2Paths(statuses)).mkString("\0")
-        names = [(full.rsplit("/", 1)[1], full) for full in joined.split("\0") if full]
-        return sorted(
-            Entry(name, full, statuses[place].isDirectory())
-            for place, (name, full) in enumerate(names)
-            if not _WORK_FILE.fullmatch(name)
-        )
+        return self._entries(self._fs.listStatus(self._path(path)))
+
+    def matching(self, pattern: str) -> list[Entry]:
+        """What a path with wildcards matches. Only marker and work files are left out."""
+        return self._entries(self._fs.globStatus(self._path(pattern)))
 
     def files_under(self, path: str) -> Iterator[Entry]:
         """The files at any depth below a folder, or the file itself."""
@@ -126,6 +122,16 @@ class Files:
     def _java(self, name: str) -> JavaObject:
         return getattr(self._spark._jvm, name)
 
+    def _entries(self, statuses: JavaObject) -> list[Entry]:
+        # All paths cross from Java in one call, which is most of the cost of listing a large folder.
+        joined = self._java("scala.Predef").genericWrapArray(self._util.stat2Paths(statuses)).mkString("\0")
+        names = [(full.rsplit("/", 1)[1], full) for full in joined.split("\0") if full]
+        return sorted(
+            Entry(name, full, statuses[place].isDirectory())
+            for place, (name, full) in enumerate(names)
+            if not _WORK_FILE.fullmatch(name)
+        )
+
     def _mounted(self, path: str) -> Path | None:
         """The path on a mounted file system, where Hadoop's client neither creates nor replaces files atomically."""
         scheme, _, inner = self.qualified(path).partition(":")

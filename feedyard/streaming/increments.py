@@ -21,6 +21,9 @@ from feedyard.sources.store import Change, Store, Table
 
 _WHOLE_FILE = "path string, modificationTime timestamp, length long, content binary"
 
+# Spark's file source passes over these without a word, although they hold data.
+_UNSEEN_FILES = "[._]*.{parquet,csv,json}{,.gz}"
+
 
 @dataclass(frozen=True)
 class Increment:
@@ -43,7 +46,10 @@ class FileStream:
     """A folder of landing files, or one file, with the checkpoint of the job that follows it.
 
     Without ``every`` the job takes what has landed and ends; with it, the job keeps looking for new files.
-    ``max_files`` bounds the size of an increment. Spark's source skips names that begin with ``_`` or ``.``.
+    ``max_files`` bounds the size of an increment.
+
+    Spark cannot stream a data file whose name begins with ``_`` or ``.``. So that its rows are not lost, one in the
+    folder stops the job at its start or next increment. Rename the file and start the job again.
     """
 
     path: str
@@ -73,12 +79,20 @@ class FileStream:
         """Run ``step`` for each increment of ``stream``."""
 
         def run(rows: DataFrame, number: int) -> None:
+            self._refuse_unseen_files(rows.sparkSession)
             step(Increment(rows, rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
 
+        self._refuse_unseen_files(stream.sparkSession)
         when = {"processingTime": f"{self.every.total_seconds()} seconds"} if self.every else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).option("checkpointLocation", self.checkpoint)
         return writer.trigger(**when).foreachBatch(run).start()
 
+    def _refuse_unseen_files(self, spark: SparkSession) -> None:
+        files, (path,) = Files(spark, self.path), literal_paths([self.path])
+        found = files.matching(f"{path}/{_UNSEEN_FILES}") if files.is_folder(self.path) else files.entries(self.path)
+        if unseen := [entry.path for entry in found if entry.name.startswith(("_", "."))]:
+            raise OSError(f"a stream cannot read names that begin with '_' or '.'; rename {', '.join(unseen)}")
+
 
 def follow_latest(
     source: FileStream,

@@ -200,3 +200,19 @@ def test_bad_csv_lines_are_quarantined_and_a_run_without_new_files_adds_nothing(
         ingest.ingest_csv_files(source, table, quarantine, "day date, birds int").awaitTermination()
     assert rows(table.read(), "day", "birds") == [(date(2024, 4, 1), 5)]
     assert rows(quarantine.read(), "line_no", "line_text", "reject_reason") == [(3, "soon,5", "bad_value")]
+
+
+@pytest.mark.parametrize("name", ["_b.parquet", ".b.parquet"])
+def test_a_file_that_spark_would_pass_over_stops_the_stream_until_it_is_renamed(store, source, tmp_path, name):
+    table, folder = store.table("numbers"), tmp_path / "in"
+    write_parquet(folder / "a.parquet", "n long", [(1,)])
+    write_parquet(folder / name, "n long", [(2,)])
+    for work_file in ("_SUCCESS", "._a.parquet", ".c.parquet.tmp"):
+        (folder / work_file).touch()
+    for refused in (source, FileStream(str(folder / name), source.checkpoint)):
+        with pytest.raises(OSError, match=name):
+            ingest.ingest_files(refused, table, "n long")
+
+    (folder / name).rename(folder / "b.parquet")
+    ingest.ingest_files(source, table, "n long").awaitTermination()
+    assert values(table.read(), "n") == [1, 2]
