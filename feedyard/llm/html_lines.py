@@ -1,7 +1,7 @@
 """Strip a page's markup, leaving one line of text per block together with where in the page it stood.
 
-Scripts, styles, hidden elements, page furniture and lines made of links leave no line. Tags may be left open or be
-closed twice, as they are on real pages. The work is linear in the length of the page.
+Scripts and styles leave no line. Hidden elements, page furniture and lines made of links leave blank ones. Tags may be
+left open or be closed twice, as they are on real pages. The work is linear in the length of the page.
 """
 
 import html
@@ -65,8 +65,11 @@ class Place(NamedTuple):
 
 
 class Line(NamedTuple):
+    """A line of text, with the number of blank lines between it and the one before."""
+
     text: str
     place: Place
+    blanks: int
 
 
 def title_and_lines(page: str) -> tuple[str, list[Line]]:
@@ -92,12 +95,16 @@ class _Reader:
         self._stack, self._open, self._elements = [Place()], Counter(), 0
         self._paths: dict[tuple, int] = {}
         self._parts: list[tuple[str, Place]] = []
+        self._blanks, self._has_text = 0, False
 
     def add_text(self, text: str) -> None:
+        self._has_text = self._has_text or bool(text.strip())
         if text and not self._stack[-1].hidden_by:
             self._parts.append((_decoded(text), self._stack[-1]))
 
     def end_line(self) -> None:
+        blanks = self._blanks
+        self._blanks, self._has_text = blanks + self._has_text, False
         if not self._parts:
             return
         parts, self._parts = self._parts, []
@@ -106,7 +113,8 @@ class _Reader:
         plain = sum(len(part.strip()) for part, where in parts if not where.in_link)
         is_menu = (linked > 9 * plain and place.block not in _PROSE) if place.article else linked > 2 * plain
         if (linked or plain) and not is_menu:
-            self.lines.append(Line(" ".join("".join(part for part, _ in parts).split()), place))
+            self.lines.append(Line(" ".join("".join(part for part, _ in parts).split()), place, blanks))
+            self._blanks = 0
 
     def open(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:

@@ -1,12 +1,16 @@
 """The main text of web pages, by the distribution of text over blocks of lines.
 
-With the markup stripped, an article is a dense run of lines, and the borders between a page's layout containers are
-blank ones. Text lengths are summed over a sliding window of lines. The sum surges where a run of text begins and dives
-to nothing where it ends. The text from the surge to the dive of the main run is kept.
+With the markup stripped, an article is a dense run of lines, while menus and other furniture leave short or blank ones.
+Text lengths are summed over a sliding window of all the page's lines. A run of text begins where the sum surges to one
+threshold and ends where it dives to another. The text from the surge to the dive of the main run is kept.
+
+Layout gives hints, which enter the sums and which enough text outweighs: borders between containers add blank lines,
+and the headline and the content that a page marks as its main part count for more than their length.
 """
 
 from collections import Counter
 from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,14 +21,26 @@ from feedyard.llm.html_lines import Line, Place, title_and_lines
 
 WINDOW_LINES = 3
 
-# A run in another container continues the main one only if a window of it holds this many characters.
+# A run begins at a window that holds about a sentence, and ends before one that holds no more than about a word.
 SURGE_CHARS = 80
+DIVE_CHARS = 8
+
+# The blank lines that stand for entering or leaving a container.
+BORDER_LINES = 2
+
+# The headline and the first line of marked content count this much longer, since a text may open with short lines.
+OPENING_CHARS = 80
+
+# The characters of a page's main element or only article count this many times.
+MARKED_WEIGHT = 4
 
 # The run with the heading that the page's title repeats counts this many times, so a short article beats its comments.
 HEADLINE_WEIGHT = 8
 
 
-def extract_main_text(pages: DataFrame, window: int = WINDOW_LINES, surge: int = SURGE_CHARS) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, window: int = WINDOW_LINES, surge: int = SURGE_CHARS, dive: int = DIVE_CHARS
+) -> DataFrame:
     """Add the main ``text`` of each page's ``html``: its blocks in page order, joined by single spaces.
 
     - Null and empty pages, and those with nothing but furniture, give empty text.
@@ -34,39 +50,61 @@ def extract_main_text(pages: DataFrame, window: int = WINDOW_LINES, surge: int =
     """
 
     def extract(batch: pa.Array) -> pa.Array:
-        return pa.array([main_text(page, window, surge) for page in batch.to_pylist()], pa.string())
+        return pa.array([main_text(page, window, surge, dive) for page in batch.to_pylist()], pa.string())
 
     return pages.withColumn("text", text_udf(pages.sparkSession, extract, "string")("html"))
 
 
-def main_text(page: str, window: int = WINDOW_LINES, surge: int = SURGE_CHARS) -> str:
+def main_text(page: str, window: int = WINDOW_LINES, surge: int = SURGE_CHARS, dive: int = DIVE_CHARS) -> str:
     """The text between the first surge and the last dive of the main run and of the runs that continue it.
 
-    The main run has the most text; of equal ones it is the first. A figure or a new section makes the sum dive, so a
-    run continues the main one if it lies in the same container, or surges in one of the same kind.
+    The main run has the most weight; of equal ones it is the first. A list of links or a new section makes the sum
+    dive, so a run continues the main one if they share a container or a kind of container. On a page whose text is too
+    sparse to surge anywhere, any text begins a run and only a blank window ends it.
     """
     title, lines = title_and_lines(page)
-    lines = _within_marked_content(lines)
     if not lines:
         return ""
-    places = _without_paragraph_borders(lines, surge)
+    places, marked = _without_paragraph_borders(lines, surge), _is_marked(lines)
+    borders = [0, *(_borders(*pair) for pair in pairwise(places))] + np.diff(marked, prepend=marked[0]).astype(int)
+    rows = np.cumsum([1 + line.blanks for line in lines]) + BORDER_LINES * np.cumsum(borders)
     lengths = np.array([len(line.text) for line in lines])
-    borders = np.diff([place.container for place in places], prepend=-1) != 0
-    rows = np.cumsum(1 + window * borders)
-    sums = np.convolve(np.bincount(rows, lengths, rows[-1] + 2), np.ones(window))
-
-    edges = np.flatnonzero(np.diff(sums > 0)) + 1
-    surges, dives = np.searchsorted(rows, edges[::2]), np.searchsorted(rows, edges[1::2])
-    heights = np.maximum.reduceat(sums, edges[::2])
-    has_headline = np.logical_or.reduceat([_is_headline(line, title) for line in lines], surges)
-    weights = np.add.reduceat(sums, edges[::2]) * np.where(has_headline & (dives > surges + 1), HEADLINE_WEIGHT, 1)
-    main = places[surges[weights.argmax()]]
-    kept = [
-        run
-        for run, first in enumerate(surges)
-        if places[first].container == main.container or (places[first].path == main.path and heights[run] >= surge)
-    ]
-    return " ".join(line.text for line in lines[surges[kept[0]] : dives[kept[-1]]])
+    headlines = np.array([_is_headline(line, title) for line in lines])
+    if _window_sums(rows, lengths + OPENING_CHARS * headlines, window).max() < surge:
+        surge, dive = 1, 0
+
+    weights = np.where(marked, MARKED_WEIGHT * (lengths + OPENING_CHARS * (marked.cumsum() == 1)), lengths)
+    runs = _runs(rows, weights + OPENING_CHARS * headlines, window, surge, dive)
+
+    def weight(run: slice) -> int:
+        return weights[run].sum() * (HEADLINE_WEIGHT if run.stop > run.start + 1 and headlines[run].any() else 1)
+
+    main = places[max(runs, key=weight)]
+    containers, paths = {place.container for place in main}, {place.path for place in main}
+    kept = [run for run in runs if any(place.container in containers or place.path in paths for place in places[run])]
+    return " ".join(line.text for line in lines[kept[0].start : kept[-1].stop])
+
+
+def _window_sums(rows: np.ndarray, weights: np.ndarray, window: int) -> np.ndarray:
+    """The sum of the window that ends at each row. The first and the last window are blank."""
+    return np.convolve(np.bincount(rows, weights, rows[-1] + 2), np.ones(window))
+
+
+def _runs(rows: np.ndarray, weights: np.ndarray, window: int, surge: int, dive: int) -> list[slice]:
+    """The lines from each window that reaches ``surge`` to the last one before the sum falls to ``dive``."""
+    sums = _window_sums(rows, weights, window)
+    surging = sums >= max(surge, 1)
+    decisive = np.flatnonzero(surging | (sums <= dive))
+    edges = decisive[np.diff(surging[decisive], prepend=False)]
+    starts, stops = np.searchsorted(rows, edges[::2] - window + 1), np.searchsorted(rows, edges[1::2])
+    return list(map(slice, starts, stops))
+
+
+def _borders(one: Place, other: Place) -> int:
+    """None within a container, one between a container and the one around it, and otherwise two."""
+    if one.container == other.container:
+        return 0
+    return 1 if one.container == other.parent or one.parent == other.container else 2
 
 
 def _is_headline(line: Line, title: str) -> bool:
@@ -79,11 +117,11 @@ def _without_paragraph_borders(lines: Sequence[Line], surge: int) -> list[Place]
     alone = [line for line in lines if line_counts[line.place.container] == 1 and line.place.parent]
     long_siblings = Counter((line.place.parent, line.place.path) for line in alone if len(line.text) >= surge)
     paragraphs = {line.place.container for line in alone if long_siblings[line.place.parent, line.place.path] > 1}
-    return [place._replace(container=place.parent) if place.container in paragraphs else place for _, place in lines]
+    return [place._replace(container=place.parent) if place.container in paragraphs else place for _, place, _ in lines]
 
 
-def _within_marked_content(lines: Sequence[Line]) -> Sequence[Line]:
-    """Where a page marks its main part, or has a single article, all that lies around it is furniture."""
-    lines = [line for line in lines if line.place.in_main] or lines
-    articles = {line.place.article for line in lines} - {0}
-    return [line for line in lines if line.place.article] if len(articles) == 1 else lines
+def _is_marked(lines: Sequence[Line]) -> np.ndarray:
+    """Flag the lines of a page's main element, or those of the only article in it or on the page."""
+    in_main = np.array([line.place.in_main for line in lines])
+    articles = np.array([line.place.article for line in lines]) * (in_main | ~in_main.any())
+    return articles > 0 if len(set(articles.tolist()) - {0}) == 1 else in_main

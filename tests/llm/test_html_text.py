@@ -57,6 +57,41 @@ def test_paragraphs_in_containers_of_their_own_and_a_headline_outweigh_long_comm
     assert main_text(f"<article>{LONG} {LONG}</article><article>{LONG}</article>") == f"{LONG} {LONG}"
 
 
+def test_thresholds_find_both_ends_of_the_text_on_a_page_without_containers():
+    page = f"<p>Home<p>Log in<p>Help<p>Title<p>Byline<p>{LONG}<p>Short.<p>End.{MENU}<p>Imprint"
+    assert main_text(page) == f"Title Byline {LONG} Short. End."
+    assert main_text(page, surge=12) == f"Home Log in Help Title Byline {LONG} Short. End."
+    assert main_text(page, window=1) == LONG
+    assert main_text(page, window=1, dive=4) == f"{LONG} Short."
+
+
+def test_the_sum_dives_and_surges_again_inside_an_article():
+    page = f"<article><p>{LONG}{MENU}<p>{LONG}{MENU}<p>Top</article>"
+    assert main_text(page) == f"{LONG} {LONG}"
+    assert main_text(page, window=40) == f"{LONG} {LONG} Top"
+
+
+@pytest.mark.parametrize("tag", ["article", "main"])
+def test_a_dense_text_outweighs_a_marked_teaser(tag):
+    assert main_text(f"<{tag}><p>Read this next</{tag}><div>{f'<p>{LONG}' * 6}</div>") == " ".join([LONG] * 6)
+
+
+def test_a_container_border_ends_a_run_only_if_the_sum_dives_there():
+    assert main_text(f"<div class=a><p>{LONG}<div class=b>A last remark.</div></div>") == f"{LONG} A last remark."
+    siblings = f"<div class=a>{LONG}</div><div class=b>A last remark.</div>"
+    assert main_text(siblings) == LONG
+    assert main_text(siblings, window=6) == f"{LONG} A last remark."
+
+
+@pytest.mark.parametrize("tag", ["div", "span"])
+def test_sample_pages_need_no_article_element(tag):
+    for page in feed_records(sample_dir("sf0.01"), "pages"):
+        before, article, after = re.split("</?article>", page["html"])
+        text = " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
+        assert main_text(f"{before}<{tag}>{article}</{tag}>{after}") == text
+        assert main_text(f"{before}<{tag}>Log in{MENU}{article}{MENU}Imprint</{tag}>{after}") == text
+
+
 @pytest.mark.parametrize("junk", ["<div>", "</p>", "<a ", '<a b="', "<!--", "<", "&#" + "9" * 5000 + "<p hidden>"])
 def test_deep_or_broken_markup_is_read_in_one_pass(junk):
     # The markup is corrupted on purpose.
