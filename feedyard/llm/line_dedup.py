@@ -23,11 +23,13 @@ class FuzzyLines:
     """Lines are alike if their sets of ``width``-character shingles have a Jaccard similarity of ``percent`` or more.
 
     The default bands find 99.8% of the pairs that lie right at the threshold, and 99.99% of those at 0.85.
+    One changed character alters up to ``width`` shingles, so narrow ones let a short line, from about 49 characters on,
+    match such a copy. Unrelated lines share narrow shingles too, which is why a band has many rows.
     """
 
-    width: int = 8
+    width: int = 5
     percent: int = 80
-    banding: Banding = Banding(bands=16, rows=5)
+    banding: Banding = Banding(bands=21, rows=6)
 
     def shingle(self, lines: pa.Array) -> Ragged:
         return shingles(characters(valid_texts(lines)), self.width)

@@ -30,7 +30,7 @@ def test_the_first_line_of_each_component_stays(spark, block_weight):
         return edited(chance, chance.choice(common), chance.randint(0, 4)) if is_copy else prose(chance, 6)
 
     docs = {doc_id: [line() for _ in range(chance.randint(1, 8))] for doc_id in range(60)}
-    sets = {(doc_id, place): windows(text, 8) for doc_id, lines in docs.items() for place, text in enumerate(lines)}
+    sets = {(doc_id, place): windows(text, 5) for doc_id, lines in docs.items() for place, text in enumerate(lines)}
     keepers = set(lowest_reachable(sets, similar_pairs(sets, 80)).values())
     kept = {doc_id: [text for n, text in enumerate(lines) if (doc_id, n) in keepers] for doc_id, lines in docs.items()}
 
@@ -41,11 +41,19 @@ def test_the_first_line_of_each_component_stays(spark, block_weight):
 
 def test_the_bands_find_pairs_that_lie_right_at_the_threshold():
     chance, method = random.Random(1), FuzzyLines()
-    lines = [text[:length] for text in (prose(chance, 40) for _ in range(3000)) for length in (107, 87)]
+    lines = [text[:length] for text in (prose(chance, 40) for _ in range(3000)) for length in (104, 84)]
     buckets = as_matrix(method.buckets(pa.array(lines)), "<i8")
     assert (buckets[::2] == buckets[1::2]).any(axis=1).mean() == pytest.approx(method.banding.recall(0.8), abs=0.003)
 
 
+def test_a_short_notice_with_another_year_is_a_copy(spark):
+    # The notice is made up for the test.
+    notice = "Copyright {} Example Haulage Limited. All rights reserved."
+    docs = texts_frame(spark, [(1, notice.format(2023)), (2, f"own\n{notice.format(2024)}")])
+    assert rows(dedup_lines(docs)) == bag([(1, notice.format(2023), 0), (2, "own", 1)])
+    assert FuzzyLines().banding.recall(0.8) >= 0.998
+
+
 def test_odd_rows_have_defined_results(spark):
     long = prose(random.Random(2), 30_000)
     cases = [
