@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedyard.functions.text import full_name, is_set, match_key
-from feedyard.operators.lookup import drop_listed, lookup
+from feedyard.operators.lookup import drop_listed, keep_listed, lookup
 from feedyard.operators.reshape import stack, with_computed
 from feedyard.operators.versions import latest_per_key
 from feedyard.plans.contacts.documents import GUID_TAG
@@ -27,9 +27,8 @@ FORMS = ("exact", "folded", "reordered", "first_and_last", "one_typo", "initial_
 MIN_CONFIDENCE = 0.8
 PRIOR_MEETINGS = 4
 
-# A word is taken for a remark once it has been added to the names of this many employees. The commonest ones count.
+# A word is taken for a remark once it has been added to the names of this many employees.
 MIN_REMARK_USES = 5
-MAX_REMARKS = 1_000
 
 # Latin letters and the plain lower-case letter that each is built on.
 _LATIN = "".join(letter for letter in map(chr, range(0x41, 0x180)) if letter.isalpha())
@@ -88,17 +87,23 @@ def _pooled_listings(contacts: DataFrame, order: Sequence[str]) -> DataFrame:
     )
 
 
-def _learn_remarks(contacts: DataFrame, employees: DataFrame) -> list[str]:
+def _learn_remarks(contacts: DataFrame, employees: DataFrame) -> DataFrame:
     """The words that the contacts of several employees add to their names, and that are nobody's name."""
     own_words = _words(F.col("full_name"))
     added = F.explode(F.array_except(_words(F.col("display_name")), own_words)).alias("word")
     uses = lookup(contacts, employees, ["profile_id"], "inner").select("profile_id", added).distinct()
     common = uses.where(F.length("word") > 1).groupBy("word").count().where(F.col("count") >= MIN_REMARK_USES)
-    remarks = drop_listed(common, employees.select(F.explode(own_words).alias("word")), ["word"])
-    return [row.word for row in remarks.orderBy(F.desc("count"), "word").take(MAX_REMARKS)]
+    return drop_listed(common, employees.select(F.explode(own_words).alias("word")), ["word"]).select("word")
 
 
-def _compare(contacts: DataFrame, employees: DataFrame, remarks: Sequence[str]) -> DataFrame:
+def _with_remarks(contacts: DataFrame, remarks: DataFrame) -> DataFrame:
+    """Add the list of the ``remarks`` that occur in each contact's name."""
+    words = contacts.select("display_name", F.explode(_words(F.col("display_name"))).alias("word"))
+    found = keep_listed(words, remarks, ["word"]).groupBy("display_name").agg(F.collect_set("word").alias("remarks"))
+    return lookup(contacts, found, ["display_name"]).withColumn("remarks", F.coalesce("remarks", F.array()))
+
+
+def _compare(contacts: DataFrame, employees: DataFrame, remarks: DataFrame) -> DataFrame:
     """Per contact, the strictest forms in which it meets anyone, its own employee and someone else.
 
     ``candidate`` is the employee met in the first of these, if there is just one. A key stands for its
@@ -111,8 +116,9 @@ def _compare(contacts: DataFrame, employees: DataFrame, remarks: Sequence[str])
         .agg(F.min("profile_id").alias("lowest"), F.max("profile_id").alias("highest"))
     )
     own = keyed.select("profile_id", "own_keys", F.col("profile_id").alias("tagged_employee"))
+    typed = _with_name_keys(_with_remarks(contacts, remarks), "display_name", "keys", "remarks", any_order=True)
     probes = (
-        lookup(_with_name_keys(contacts, "display_name", "keys", remarks, any_order=True), own, ["profile_id"])
+        lookup(typed, own, ["profile_id"])
         .withColumn("own_form", F.array_min(F.array_intersect("keys", "own_keys")["form"]))
         .select("*", F.inline_outer("keys"))
     )
@@ -157,11 +163,12 @@ def _words(name: Column) -> Column:
 
 
 def _with_name_keys(
-    df: DataFrame, column: str, name: str, remarks: Sequence[str] = (), *, any_order: bool = False
+    df: DataFrame, column: str, name: str, remarks: str | None = None, *, any_order: bool = False
 ) -> DataFrame:
     """Add a name's keys as a list of ``form`` number and hashed ``key``; null for a name without letters.
 
-    ``remarks`` are left out first. With ``any_order``, the looser forms also try the words from last to first.
+    The words that the column ``remarks`` lists are left out first. With ``any_order``, the looser forms also try the
+    words from last to first.
     """
 
     def key(form: str, text: Column) -> Column:
@@ -183,7 +190,9 @@ def _with_name_keys(
         key("exact", F.col(column)), key("folded", F.array_join(words, "")), key("reordered", F.sort_array(words))
     )
     keys = F.concat(strict_keys, *map(loose_keys, [words, F.reverse(words)] if any_order else [words]))
-    worded = with_computed(df, {"_words": F.filter(_words(F.col(column)), lambda word: ~word.isin(*remarks))})
+    every = _words(F.col(column))
+    kept = F.filter(every, lambda word: ~F.array_contains(remarks, word)) if remarks else every
+    worded = with_computed(df, {"_words": kept})
     return worded.withColumn(name, F.when(F.array_size(words) > 0, keys)).drop("_words")
 
 

@@ -188,6 +188,16 @@ def test_hidden_tags_are_recovered_from_the_name_forms_that_tagged_contacts_use(
     assert correct >= 90 and correct >= 0.95 * len(proposed)
 
 
+def test_every_learned_remark_is_left_out_of_the_names_however_many_there_are(spark):
+    names = ["Ada Orr", "Ben Pike", "Cy Quill", "Di Rowe", "Lee Lee"]
+    remarks = ["x" + "".join(string.ascii_lowercase[int(digit)] for digit in f"{n:04}") for n in range(1_100)]
+    shown = [(n, f"{name} {remark}") for n, name in enumerate(names) for remark in remarks]
+    tagged = [contact(name, f"p{n}-Exec", name=name) for n, name in shown]
+    hidden = [contact(remark, name=f"{names[n % 5]} {remark}") for n, remark in enumerate(remarks)]
+    expected = {remark: ["proposed", f"p{n % 5}"] for n, remark in enumerate(remarks)}
+    assert match(spark, tagged + hidden, names) == expected
+
+
 def test_a_shared_name_is_not_guessed_but_a_miskeyed_tag_settles_it(spark):
     contacts = [
         contact("shared", name="Ada Orr"),
