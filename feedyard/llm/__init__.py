@@ -2,5 +2,6 @@
 
 Extraction: ``html_text``. Filtering: ``quality_classifier``, ``quality_rules``. Duplicates: ``line_dedup``,
 ``near_dedup``, ``embedding_dedup``. Tokens: ``sentence_pieces``, ``token_files``, ``packing``. Layout: ``sharding``.
+Mining: ``collocations``, ``hard_negatives``. Fine-tuning: ``chats``.
 ``queries`` runs each of them over a folder of tables. The other modules are what they share.
 """

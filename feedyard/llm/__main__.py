@@ -20,6 +20,9 @@ QUERIES = (
     queries.flat_token_files,
     queries.cutting_stock_packing,
     queries.kd_tree_shards,
+    queries.suffix_tree_collocations,
+    queries.formatted_chats,
+    queries.training_triples,
 )
 
 

@@ -3,7 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedyard.llm.chats import as_events, fold_events, render
+from feedyard.llm.collocations import mine_collocations, strongest
 from feedyard.llm.embedding_dedup import near_duplicate_vectors
+from feedyard.llm.hard_negatives import mine_hard_negatives
 from feedyard.llm.html_text import extract_main_text
 from feedyard.llm.line_dedup import dedup_lines
 from feedyard.llm.near_dedup import near_duplicates
@@ -23,6 +26,8 @@ SEQUENCE_TOKENS = 2048
 END_ID = 1
 GOOD_SCORE = 0.7
 FOLDS, HELD_OUT_FOLD = 4, 2
+PHRASES_PER_LANGUAGE = 2000
+IDS_PER_ANCHOR = 100
 
 # Vocabulary files, found in the folder that TOKENIZER_DIR names.
 PACKING_VOCABULARY = "byte_bpe_50k.json"
@@ -39,6 +44,11 @@ def is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(HELD_OUT_FOLD)
 
 
+def is_anchor() -> Column:
+    """Whether hard negatives are mined for an embedding."""
+    return F.col("vec_id") % IDS_PER_ANCHOR == 0
+
+
 def fit_quality_model(spark: SparkSession, data_dir: str) -> NeighbourModel:
     labels = read_table(spark, data_dir, "labels").where(~is_held_out())
     return fit_neighbours(read_table(spark, data_dir, "documents"), labels)
@@ -120,3 +130,18 @@ def line_block_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def bit_minhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's component of near duplicates, and whether it is the one that stays."""
     return near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def suffix_tree_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's strongest phrases of two to four words, ranked, with the counts behind their scores."""
+    return strongest(mine_collocations(read_table(spark, data_dir, "documents")), PHRASES_PER_LANGUAGE)
+
+
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as training text, with a loss mask over what the assistant says."""
+    return render(fold_events(as_events(read_table(spark, data_dir, "conversations"))))
+
+
+def training_triples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best positives of every hundredth embedding, each with the hard negatives that score just below it."""
+    return mine_hard_negatives(read_table(spark, data_dir, "embeddings"), is_anchor())
