@@ -24,14 +24,16 @@ from feedyard.plans.duty import logs
 from feedyard.plans.fleet import devices, registry, vehicles
 from feedyard.plans.hr import groups, profiles
 from feedyard.plans.hr.extract import extract_hr
+from feedyard.plans.telematics import archive
 from feedyard.plans.telematics.extract import extract_telematics
 from feedyard.plans.telematics.sync import sync_fleet_events
 from feedyard.plans.timeoff import sync as timeoff
 from feedyard.plans.timeoff.recovery import recover_timeoff
 from feedyard.plans.timeoff.replay import replay_timeoff
+from feedyard.plans.warehouse.publishing import publish_warehouse
 from feedyard.plans.warehouse.sync_all import sync_warehouse
 from feedyard.session import build_session
-from feedyard.sources import csv_export, csv_files, database, parquet_files
+from feedyard.sources import csv_export, csv_files, database, new_tables, parquet_files, sql_names
 from feedyard.sources.store import Store, Table
 from feedyard.streaming import ingest, sync, views
 
@@ -42,11 +44,25 @@ def list_unused_files(store: Store) -> None:
         print(path)
 
 
+def run_sql(store: Store, statement: str) -> DataFrame:
+    """Run a SQL query over the named tables of a store."""
+    sql_names.register_names(store)
+    return store.spark.sql(statement)
+
+
 JOBS: tuple[Callable[..., Any], ...] = (
     extract_hr,
     extract_telematics,
     sync_fleet_events,
+    archive.archive_batch,
+    archive.compact_archive,
+    archive.read_archive_window,
+    archive.archive_inventory,
     sync_warehouse,
+    publish_warehouse,
+    sql_names.name_table,
+    sql_names.register_names,
+    run_sql,
     profiles.sync_profiles,
     profiles.preview_profile_sync,
     profiles.prune_profile_log,
@@ -72,6 +88,8 @@ JOBS: tuple[Callable[..., Any], ...] = (
     csv_export.refresh_csv_export,
     parquet_files.load_by_name,
     parquet_files.load_new_files,
+    new_tables.table_from_csv_folder,
+    new_tables.table_from_parquet_folder,
     database.publish_table,
     database.import_table,
     maintenance.sync_change_log,
@@ -172,7 +190,7 @@ def _summary(function: Callable[..., Any]) -> str:
 
 def _parameters(function: Callable[..., Any]) -> Iterator[tuple[inspect.Parameter, type]]:
     """Each parameter with its type, less any ``| None`` and type arguments."""
-    hints = get_type_hints(function)
+    hints = get_type_hints(function, localns={kind.__name__: kind for kind in _OPTIONS})
     for parameter in inspect.signature(function).parameters.values():
         kind = hints[parameter.name]
         if isinstance(kind, UnionType):

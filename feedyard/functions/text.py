@@ -15,10 +15,18 @@ _SPELLINGS = {
 # A comma and the field after it. Possessive loops keep very long fields from exhausting the regex stack.
 _CSV_FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
 
+# A record up to a quote that opens a field and is never closed.
+_OPEN_QUOTE = r'^(?:(?<![^,])"[^"]*+(?:""[^"]*+)*+"|[^"]++|(?<=[^,])")*+"'
+
+
+def quoted(name: str) -> str:
+    """A name as it is written in SQL."""
+    return "`" + name.replace("`", "``") + "`"
+
 
 def named(name: str) -> Column:
     """The column of exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(quoted(name))
 
 
 def is_set(text: Column) -> Column:
@@ -51,6 +59,11 @@ def csv_tokens(line: Column) -> Column:
     return F.when(line.contains('"'), quoted_fields).otherwise(F.split(line, ","))
 
 
+def has_runaway_quote(record: Column) -> Column:
+    """Whether a CSV record has swallowed the lines after it because a quote was never closed."""
+    return record.contains("\n") & record.rlike(_OPEN_QUOTE)
+
+
 def csv_value(token: Column) -> Column:
     """The text of one CSV field: unquoted, untrimmed, and null if empty."""
     is_quoted = token.startswith('"') & token.endswith('"') & (token != '"')

@@ -14,16 +14,25 @@ MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
 MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
+# For CSV and JSON text. Spark's defaults would cut timestamps to milliseconds.
+TIME_FORMATS = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
 _EPOCH = datetime(1970, 1, 1)
 _LOOSE_DATE = r"(?!0000)\d{4}-\d{1,2}-\d{1,2}"
 _REPORT_TIME = rf"^({_LOOSE_DATE})\s+((?:0?[1-9]|1[0-2]):[0-5]?\d)\s+[AaPp][Mm]\z"
 
 
+def in_utc(value: datetime) -> datetime:
+    """A time without a zone, as the feeds hold it. A zoned value is first converted to UTC."""
+    return value.astimezone(UTC).replace(tzinfo=None) if value.tzinfo else value
+
+
 def moment(value: datetime) -> Column:
-    """A ``timestamp_ntz`` literal. A zoned value is first converted to UTC."""
-    if value.tzinfo:
-        value = value.astimezone(UTC).replace(tzinfo=None)
-    return F.lit(value.isoformat()).cast("timestamp_ntz")
+    """A ``timestamp_ntz`` literal of a time ``in_utc``."""
+    return F.lit(in_utc(value).isoformat()).cast("timestamp_ntz")
 
 
 def floor_div(number: Column, divisor: int | Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedyard.functions.text import csv_tokens, csv_value, parse_strict
+from feedyard.functions.text import csv_tokens, csv_value, has_runaway_quote, parse_strict
 from feedyard.operators.columns import as_schema
 from feedyard.operators.lookup import lookup
 from feedyard.operators.reshape import with_computed
@@ -46,7 +46,7 @@ def read_by_header(lines: DataFrame, names: Sequence[str], keep: Sequence[str] =
 def read_by_position(lines: DataFrame, schema: T.StructType | str) -> DataFrame:
     """Add to each record its fields, typed by their position in ``schema``, and a ``reject_reason``.
 
-    The reason is ``field_count`` or ``bad_value``, in which case all fields are null, or else null.
+    The reason is ``open_quote``, ``field_count`` or ``bad_value``, in which case all fields are null, or else null.
     """
     fields = as_schema(schema).fields
     texts = [csv_value(F.get("_tokens", place)) for place in range(len(fields))]
@@ -57,8 +57,10 @@ def read_by_position(lines: DataFrame, schema: T.StructType | str) -> DataFrame:
     records = with_computed(lines.where(F.col("line_no") > 1), {"_tokens": csv_tokens(F.col("line_text"))})
 
     lost = [F.col(name).isNull() & text.isNotNull() for name, text in zip(typed, texts, strict=True)]
-    reason = F.when(F.array_size("_tokens") != len(fields), "field_count").when(
-        F.array_contains(F.array(*lost), True), "bad_value"
+    reason = (
+        F.when(has_runaway_quote(F.col("line_text")), "open_quote")
+        .when(F.array_size("_tokens") != len(fields), "field_count")
+        .when(F.array_contains(F.array(*lost), True), "bad_value")
     )
     checked = with_computed(records.withColumns(typed), {REASON: reason})
     values = [F.when(F.col(REASON).isNull(), F.col(name)).alias(name) for name in typed]

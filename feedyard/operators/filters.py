@@ -1,16 +1,41 @@
 """Row filters by day, trailing window and ref."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedyard.functions.json_text import ref_form, ref_id
-from feedyard.functions.times import moment, parse_report_time
+from feedyard.functions.times import in_utc, moment, parse_report_time
 from feedyard.operators.reshape import with_computed
 
 
+@dataclass(frozen=True)
+class Period:
+    """The times from ``start`` on and, if it is given, up to ``end``. Both bounds count."""
+
+    start: datetime
+    end: datetime | None = None
+
+    @property
+    def days(self) -> tuple[date, date | None]:
+        """The first UTC day and the last."""
+        return in_utc(self.start).date(), self.end and in_utc(self.end).date()
+
+    def touches(self, day: str) -> bool:
+        """Whether a folder named after a UTC day can hold times of this period. A year after 9999 has a plus sign."""
+        first, last = self.days
+        try:
+            return first <= date.fromisoformat(day) <= (last or date.max)
+        except ValueError:
+            return last is None and day.startswith("+")
+
+    def cut(self, df: DataFrame, time: str) -> DataFrame:
+        return time_window(df, time, self.start, self.end)
+
+
 def rows_on_date(df: DataFrame, date_column: str, day: date, columns: Sequence[str]) -> DataFrame:
     """The given columns of the rows dated ``day``."""
     return df.where(F.col(date_column) == F.lit(day.isoformat()).cast("date")).select(*columns)

@@ -26,12 +26,14 @@ def earliest_per_key(df: DataFrame, keys: Sequence[str | Column], order: Sequenc
     return _top_row(df, keys, [F.asc_nulls_last(name) for name in order])
 
 
-def live_rows(df: DataFrame, key: str = "id", deleted: str = "_deleted", deny: Sequence[str] = ()) -> DataFrame:
-    """Rows known not to be tombstones whose key is neither null nor denied.
+def is_live(key: str = "id", deleted: str = "_deleted", deny: Sequence[str] = ()) -> Column:
+    """Whether a row is known not to be a tombstone, and its key is neither null nor denied; never null."""
+    return F.col(key).isNotNull() & ~F.col(key).isin(*deny) & F.col(deleted).eqNullSafe(False)
 
-    Apply it after ``latest_per_key``, so that a deleted newest version removes its key.
-    """
-    return df.where(F.col(key).isNotNull() & ~F.col(key).isin(*deny) & ~F.col(deleted))
+
+def live_rows(df: DataFrame, key: str = "id", deleted: str = "_deleted", deny: Sequence[str] = ()) -> DataFrame:
+    """The rows that are live. Apply it after ``latest_per_key``, so that a deleted newest version removes its key."""
+    return df.where(is_live(key, deleted, deny))
 
 
 def latest_batch(df: DataFrame, batch: str = "_batch", newest: int | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from feedyard.operators.lookup import drop_listed
 from feedyard.operators.validate import REASON, split_rejects
 from feedyard.plans.maintenance import migrate_table
 from feedyard.session import persisted
-from feedyard.sources.csv_files import read_lines
+from feedyard.sources.csv_records import read_records
 from feedyard.sources.landing import loaded_files, unloaded_files
 from feedyard.sources.store import Change, Table
 
@@ -62,11 +62,17 @@ def load_csv_positional(lines: DataFrame, table: Table, rejects: Table, schema:
         table.store.publish([*changes, ledger.table.appending(new_files)])
 
 
-def load_csv_files(path: str, table: Table, rejects: Table, schema: str = GRADING_FIELDS) -> None:
-    """Load one CSV file, or all under a folder, by column position. Files loaded before are not read again."""
-    if new := unloaded_files(path, table):
-        with read_lines(table.spark, *new) as lines:
-            load_csv_positional(lines, table, rejects, schema)
+def load_csv_files(
+    path: str, table: Table, rejects: Table, schema: str = GRADING_FIELDS, encoding: str = "utf-8"
+) -> None:
+    """Load one CSV file, or all under a folder, by column position. Files loaded before are not read again.
+
+    Quoted fields may span lines, and a large file is still read by many tasks. A record that does not fit ``schema`` is
+    set aside whole, with its number and a reason.
+    """
+    for new in unloaded_files(path, table):
+        with read_records(table.spark, *new, encoding=encoding) as records:
+            load_csv_positional(records, table, rejects, schema)
 
 
 def promote_grading_table(test: Table, production: Table, waiting: DataFrame) -> None:

@@ -4,15 +4,21 @@ Every job publishes the table before it prunes staging, and prunes only the rows
 that stops anywhere therefore loses nothing, loads may go on meanwhile, and a rerun finishes the work.
 """
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedyard.operators.columns import add_columns, retype_columns, unconvertible_values
-from feedyard.operators.merge import delete_absent, mirror
+from feedyard.operators.columns import add_columns, empty_frame, retype_columns, unconvertible_values
+from feedyard.operators.merge import delete_absent
 from feedyard.operators.versions import LOG_ORDER, latest_batch, latest_per_key, live_rows
-from feedyard.sources.store import Snapshot, Table
+from feedyard.plans.merging import Merge, incoming, merge_into
+from feedyard.session import task_bytes
+from feedyard.sources.store import Change, Snapshot, Table, partition_of
+
+# A file is small if one task could read more than this many of its size.
+SMALL_FILES_PER_TASK = 16
 
 
 class StagedBatches:
@@ -34,10 +40,17 @@ class StagedBatches:
 
 def discard(stored: Snapshot, obsolete: Column) -> None:
     """Delete the rows for which ``obsolete`` is true. Partitions that hold none of them are not written."""
-    touched = stored.partitions(stored.rows.where(obsolete).select(stored.table.partition()))
-    if touched.paths:
-        kept = touched.rows.where(~obsolete | obsolete.isNull())
-        touched.rewrite(None if kept.isEmpty() else kept)
+    if changes := discarding(stored, obsolete):
+        stored.table.store.publish(changes)
+
+
+def discarding(stored: Snapshot, obsolete: Column) -> list[Change]:
+    """The changes that ``discard`` makes."""
+    touched, changes = stored.partitions(stored.rows.where(obsolete).select(stored.table.partition())), []
+    for label, share in touched.shares().items():
+        kept = share.rows.where(~obsolete | obsolete.isNull())
+        changes.append(share.rewriting(None if kept.isEmpty() else kept, label))
+    return changes
 
 
 def sync_change_log(
@@ -46,13 +59,13 @@ def sync_change_log(
     """Upsert the newest version of each key in a change log, delete the other keys, and prune the log.
 
     A key whose newest version is a tombstone is deleted too, unless ``keep_deleted`` holds it as a flagged
-    row. The log keeps every row from the oldest stored version on.
+    row. Only the buckets of changed keys are written. The log keeps every row from the oldest stored version on.
     """
     logged = log.snapshot()
     allowed = logged.rows.where(F.col(key).isNotNull() & ~F.col(key).isin(*deny))
     newest = latest_per_key(allowed, [key], LOG_ORDER)
     current = newest if keep_deleted else live_rows(newest, key)
-    table.replace(mirror(table.read(logged.schema), current, [key], unique=True))
+    merge_into(table, current, Merge([key], deletes=incoming(key).isNull()), logged.schema)
     prune_history(logged, table.read())
 
 
@@ -96,9 +109,23 @@ def copy_table(source: Table, target: Table) -> None:
 
 
 def compact_table(table: Table) -> None:
-    """Rewrite a table that many small increments have built into files of an even, efficient size."""
-    stored = table.snapshot()
-    stored.rewrite(stored.table.rebalanced(stored.rows))
+    """Merge the small files that many increments have left in a table. Files of a good size are not written again.
+
+    Each landed batch is merged on its own, so that a retry still finds and replaces it.
+    """
+    small = {label: small_files(share) for label, share in table.snapshot().shares().items()}
+    changes = [part.rewriting(part.table.rebalanced(part.rows), label) for label, part in small.items() if part.paths]
+    if changes:
+        table.store.publish(changes)
+
+
+def small_files(stored: Snapshot) -> Snapshot:
+    """The folders of small files, in the partitions that have several such files to merge."""
+    limit, sizes = task_bytes(stored.table.spark) // SMALL_FILES_PER_TASK, map(stored.file_sizes, stored.paths)
+    small = {path: len(held) for path, held in zip(stored.paths, sizes, strict=True) if sum(held) < limit * len(held)}
+    partitions = {path: stored.table.partition_by and partition_of(path) for path in small}
+    files = Counter(partitions[path] for path in Counter(small).elements())
+    return stored.where(lambda path: path in small and files[partitions[path]] > 1)
 
 
 def migrate_table(
@@ -111,10 +138,22 @@ def migrate_table(
 ) -> None:
     """Add null columns to a stored table and change the types of others, all in one step.
 
-    Values that do not convert are listed in ``report`` first. If ``strict`` they then stop the migration
-    and leave the table as it was; otherwise they become null. Stop the table's loaders first.
+    Adding columns changes the stored schema alone, since files that lack a column read as null. Values that do not
+    convert are listed in ``report`` first. If ``strict`` they then stop the migration and leave the table as it was;
+    otherwise they become null. Stop the table's loaders first.
     """
-    rows = table.read()
+
+    def migrated(rows: DataFrame) -> DataFrame:
+        return retype_columns(add_columns(rows, add or {}), retype or {}, strict=strict)
+
+    stored = table.snapshot()
     if report and retype:
-        report.replace(unconvertible_values(rows, retype))
-    table.replace(retype_columns(add_columns(rows, add or {}), retype or {}, strict=strict))
+        report.replace(unconvertible_values(stored.rows, retype))
+    schema = migrated(empty_frame(table.spark, stored.schema)).schema
+    # Adopted files may hold columns that the table does not show, and a new column must not bring them to light.
+    rewritten = stored if retype else stored.where(stored.adopted.__contains__)
+    changes = [
+        Change(stored.table, schema, migrated(share.rows), share.paths, label)
+        for label, share in rewritten.shares().items()
+    ]
+    table.store.publish(changes or [Change(stored.table, schema)])

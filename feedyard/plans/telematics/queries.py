@@ -11,6 +11,7 @@ from feedyard.operators import reshape
 from feedyard.operators.ranking import cap_rows
 from feedyard.plans.duty.logs import DAILY_LOOKBACK
 from feedyard.plans.fleet.registry import DEVICE, USER, user_listings
+from feedyard.plans.telematics.archive import archive_batch, archive_inventory, compact_archive
 from feedyard.plans.telematics.events import (
     EXCEPTION,
     INSPECTION,
@@ -30,6 +31,7 @@ from feedyard.sources.feeds import read_feed
 from feedyard.sources.store import Store
 
 BACKFILL_FROM = AS_OF - timedelta(days=14)
+LAST_WEEK = AS_OF - timedelta(days=7)
 
 # The most rows that the service returns for one call.
 SERVICE_ROW_CAP = 50_000
@@ -52,6 +54,23 @@ def telematics_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return reshape.stack({name: tables[name].rows.select(*shown[name]).toDF(*columns) for name in shown}, "entity")
 
 
+def telematics_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inventory of the archive by day after three weekly batches, with a compaction and a retry before the last."""
+    archive, synced = Store.scratch(spark, "archive"), F.col("_synced")
+    batch_of = F.when(synced < moment(LAST_WEEK), 1).when(synced < moment(AS_OF), 2).otherwise(3)
+
+    def land(batch: int) -> None:
+        feeds = (read_feed(spark, data_dir, feed).where(batch_of == batch) for feed in ("duty_logs", "fleet_events"))
+        archive_batch(*feeds, archive, batch)
+
+    land(1)
+    land(2)
+    compact_archive(archive)
+    land(2)
+    land(3)
+    return archive_inventory(archive, AS_OF)
+
+
 def fleet_event_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current events with their defects, after two runs: up to the as-of time, and with the rest."""
     events, warehouse = read_feed(spark, data_dir, "fleet_events"), Store.scratch(spark, "events")

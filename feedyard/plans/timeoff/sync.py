@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedyard.operators.columns import add_columns
-from feedyard.operators.merge import flag_missing, upsert
+from feedyard.operators.lookup import mark_listed
 from feedyard.operators.versions import latest_per_key
 from feedyard.plans.maintenance import StagedBatches, migrate_table
+from feedyard.plans.merging import Merge, incoming, merge_into
 from feedyard.plans.timeoff.report import RECENT_DAYS, timeoff_feeds
 from feedyard.session import in_parallel
 from feedyard.sources.feeds import TIMEOFF_REQUESTS
@@ -43,20 +44,45 @@ def starting_table(rows: DataFrame) -> DataFrame:
     return add_columns(newest_requests(rows), {FLAG: "boolean"})
 
 
-def flag_withdrawn(requests: DataFrame, report: DataFrame, *, skip_if_empty: bool = False) -> DataFrame:
-    """Flag the requests that the full ``report`` lacks, and clear the flag of those that it lists."""
-    return flag_missing(requests, report, KEY, can_be_flagged(), FLAG, skip_if_empty=skip_if_empty)
+def reconcile_requests(
+    table: Table,
+    changes: DataFrame,
+    report: DataFrame,
+    *,
+    takes: Column | bool = True,
+    keeps_flag: bool = True,
+    flag_all: bool = True,
+) -> None:
+    """Upsert ``changes``, flag the requests that the full ``report`` lacks, and clear the flag of those that it lists.
+
+    Both happen in one join that leaves the table where it is, and only buckets in which a row changes are written.
+    A change is passed over unless ``takes`` holds. A request too old to be flagged ``keeps_flag``, or else has none.
+    Unless ``flag_all``, the table is known to agree with this report, so only the changed requests are looked at.
+    """
+    changed = newest_requests(changes).withColumn("_changed", F.lit(True))
+    if flag_all:
+        listed = report.select(*KEY).distinct().withColumn("_reported", F.lit(True))
+        source = changed.join(listed, list(KEY), "full_outer")
+    else:
+        source = mark_listed(changed, report, KEY, "_reported")
+    is_missing = ~incoming("_reported").eqNullSafe(True)
+    flag = F.when(can_be_flagged(), is_missing).otherwise(F.col(FLAG) if keeps_flag else None)
+    merge = Merge(KEY, takes=incoming("_changed") & takes, sets={FLAG: flag}, only_incoming=not flag_all)
+    merge_into(table, source, merge, TIMEOFF_TABLE)
 
 
 def sync_timeoff(table: Table, recent: Table, full: Table, *, skip_empty_report: bool = False) -> None:
     """Upsert the newest recent batch, flag what the newest full report lacks, then prune both staging tables.
 
-    An empty report flags every request, unless ``skip_empty_report`` takes it for a failed extract.
+    An empty report flags every request, unless ``skip_empty_report`` takes it for a failed extract. A run that
+    changes no request writes nothing.
     """
     staged = in_parallel(table.spark, StagedBatches, [staging.snapshot(TIMEOFF_REQUESTS) for staging in (recent, full)])
     changes, report = (batches.latest() for batches in staged)
-    merged = upsert(table.read(TIMEOFF_TABLE), newest_requests(changes), KEY, unique=True)
-    table.replace(flag_withdrawn(merged, report, skip_if_empty=skip_empty_report))
+    if skip_empty_report and report.isEmpty():
+        merge_into(table, newest_requests(changes), Merge(KEY, only_incoming=True), TIMEOFF_TABLE)
+    else:
+        reconcile_requests(table, changes, report)
     in_parallel(table.spark, StagedBatches.prune, staged)
 
 

@@ -67,6 +67,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
+def task_bytes(spark: SparkSession) -> int:
+    """How many bytes of files the session gives one task: ``spark.sql.files.maxPartitionBytes``."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 def ship_package(spark: SparkSession) -> None:
     """Let the executors' Python workers import this package, whether or not it is installed on their machines."""
     with _shipping:

@@ -1,7 +1,9 @@
-"""Keep CSV copies of a folder of Parquet files. Inputs with one schema are converted in one pass."""
+"""Keep CSV copies of a folder of Parquet files. Inputs whose parts have the same schemas are converted in one pass."""
 
 import hashlib
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
@@ -10,18 +12,29 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedyard.operators.columns import empty_frame
-from feedyard.session import in_parallel
+from feedyard.session import in_parallel, temporary_folder
 from feedyard.sources.csv_files import csv_work_folder, put_in_place, read_csv_files, replace_csv, write_csv
 from feedyard.sources.files import Entry, Files
-from feedyard.sources.inputs import Inputs, first_line, group_by_layout
-from feedyard.sources.parquet_files import schema_fingerprint
+from feedyard.sources.inputs import first_line, group_by_layout
+from feedyard.sources.listing import file_paths
+from feedyard.sources.parquet_files import partition_keys, read_united, schema_fingerprint
 
 _SUFFIX = ".parquet"
 
 
+class _Input(NamedTuple):
+    """A Parquet file or data set, with the schema fingerprint of each of its ``parts``."""
+
+    entry: Entry
+    parts: Mapping[str, str]
+
+
 def parquet_to_csv(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """Convert each ``NAME.parquet`` file or data set in a folder into a CSV data set ``NAME.csv``.
 
+    A data set keeps every column of every part. One with an unreadable part, or with types that do not go together,
+    is a bad input.
+
     Returns ``base_name``, ``converted`` and ``error`` for every input. A sound input replaces its earlier output, which
     moves to ``_replaced``. A bad one leaves it as it is and does not stop the others. Nothing else is touched.
     """
@@ -29,18 +42,20 @@ def parquet_to_csv(spark: SparkSession, folder: str, output: str) -> DataFrame:
     Files(spark, output).make_folder(output)
     inputs = [entry for entry in sources.entries(folder) if entry.name.endswith(_SUFFIX)]
 
-    errors: dict[Entry, str] = {}
-    samples: dict[str, Entry] = {}
-    for entry in inputs:
-        if sample := next(sources.files_under(entry.path), None) if entry.is_folder else entry:
-            samples[sample.path] = entry
-        else:
-            errors[entry] = "the data set holds no files"
+    parts = {entry: file_paths(spark, entry.path) if entry.is_folder else [entry.path] for entry in inputs}
+    layouts, unreadable = group_by_layout(spark, [path for own in parts.values() for path in own], schema_fingerprint)
+    layout_of = {path: layout for layout, paths in layouts.items() for path in paths}
 
-    layouts, unreadable = group_by_layout(spark, list(samples), schema_fingerprint)
-    errors.update({samples[path]: error for path, error in unreadable.items()})
-    groups = [[samples[path] for path in paths] for paths in layouts.values()]
-    for failures in in_parallel(spark, lambda group: _convert_or_isolate(spark, group, output), groups):
+    errors, groups = {}, defaultdict(list)
+    for entry, paths in parts.items():
+        if failures := [f"{path}: {unreadable[path]}" for path in paths if path in unreadable]:
+            errors[entry] = failures[0]
+        elif not paths:
+            errors[entry] = "the data set holds no files"
+        else:
+            found = {path: layout_of[path] for path in paths}
+            groups[frozenset(found.values()), *partition_keys(paths, _depth(entry))].append(_Input(entry, found))
+    for failures in in_parallel(spark, lambda group: _convert_or_isolate(spark, group, output), groups.values()):
         errors.update(failures)
 
     status = {
@@ -65,8 +80,9 @@ def refresh_csv_export(spark: SparkSession, folder: str, output: str, combined:
     def base_name(path: Column) -> Column:
         return F.regexp_replace(_name_beside(outputs[0], path), r"\.csv\z", "")
 
-    rows = read_csv_files(spark, paths, multiline=True, from_path={"base_name": base_name}) if paths else None
-    replace_csv(empty_frame(spark, "base_name string") if rows is None else rows, combined)
+    with temporary_folder(spark, "combining") as scratch:
+        rows = read_csv_files(spark, paths, from_path={"base_name": base_name}, scratch=scratch) if paths else None
+        replace_csv(empty_frame(spark, "base_name string") if rows is None else rows, combined)
 
     exported = pa.table({"base_name": pa.array([entry.name.removesuffix(".csv") for entry in outputs], pa.string())})
     status = F.when(F.col("converted"), "converted").when(~F.col("converted"), "failed").otherwise("no_input")
@@ -74,42 +90,46 @@ def refresh_csv_export(spark: SparkSession, folder: str, output: str, combined:
     return known.select("base_name", status.alias("status"), "error")
 
 
-def _convert_or_isolate(spark: SparkSession, inputs: Sequence[Entry], output: str) -> dict[Entry, str]:
+def _convert_or_isolate(spark: SparkSession, inputs: Sequence[_Input], output: str) -> dict[Entry, str]:
     """Convert inputs in one job. Damage behind a sound footer fails that job; halving then finds the input."""
     try:
         return _convert(spark, inputs, output)
-    except (PySparkException, Py4JJavaError) as error:
+    except (PySparkException, Py4JJavaError, ValueError) as error:
         if len(inputs) == 1:
-            return {inputs[0]: first_line(error)}
+            return {inputs[0].entry: first_line(error)}
     middle = len(inputs) // 2
     return _convert_or_isolate(spark, inputs[:middle], output) | _convert_or_isolate(spark, inputs[middle:], output)
 
 
-def _convert(spark: SparkSession, inputs: Sequence[Entry], output: str) -> dict[Entry, str]:
+def _convert(spark: SparkSession, inputs: Sequence[_Input], output: str) -> dict[Entry, str]:
     """Write all inputs in one pass, split by the input that each row came from, then move each share into place."""
-    sources, targets = Files(spark, inputs[0].path), Files(spark, output)
-    parts = [file for entry in inputs for file in (sources.files_under(entry.path) if entry.is_folder else [entry])]
-    readable = Inputs(spark, [file.path for file in parts])
-    rows = spark.read.parquet(*readable.paths)
-    input_id = F.sha2(_name_beside(inputs[0], readable.origin()), 256)
+    entries, layouts, targets = [entry for entry, _ in inputs], defaultdict(list), Files(spark, output)
+    for path, layout in (part for _, parts in inputs for part in parts.items()):
+        layouts[layout].append(path)
+    input_id = {"_input": lambda path: F.sha2(_name_beside(entries[0], path), 256)}
+    rows = read_united(spark, list(layouts.values()), _depth(entries[0]), from_path=input_id)
 
     with csv_work_folder(targets, output) as work:
-        write_csv(rows.withColumn("_input", input_id), work, partition_by=["_input"])
+        write_csv(rows, work, partition_by=["_input"])
 
         def deliver(entry: Entry) -> str | None:
             share = f"{work}/_input={hashlib.sha256(entry.name.encode()).hexdigest()}"
             if not targets.exists(share):
-                write_csv(empty_frame(spark, rows.schema), share)
+                write_csv(empty_frame(spark, rows.drop("_input").schema), share)
             try:
                 put_in_place(targets, share, f"{output}/{entry.name.removesuffix(_SUFFIX)}.csv")
             except OSError as error:
                 return str(error)
             return None
 
-        errors = in_parallel(spark, deliver, inputs)
-    return {entry: error for entry, error in zip(inputs, errors, strict=True) if error}
+        errors = in_parallel(spark, deliver, entries)
+    return {entry: error for entry, error in zip(entries, errors, strict=True) if error}
 
 
 def _name_beside(entry: Entry, path: Column) -> Column:
     """The part of a path that lies at the depth of ``entry``."""
-    return F.split_part(path, F.lit("/"), F.lit(entry.path.count("/") + 1))
+    return F.split_part(path, F.lit("/"), F.lit(_depth(entry)))
+
+
+def _depth(entry: Entry) -> int:
+    return entry.path.count("/") + 1

@@ -1,23 +1,29 @@
 """Read and write CSV files. Inner quotes are doubled, nothing is trimmed, and an empty field is null."""
 
+import codecs
 import csv
 import io
+import json
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedyard.functions.text import csv_tokens, csv_value, named
+from feedyard.functions.times import TIME_FORMATS
+from feedyard.operators.inference import SOURCE_NAME, with_inferred_types
 from feedyard.operators.lookup import lookup
-from feedyard.operators.reshape import union_by_name, with_computed
-from feedyard.session import materialize, temporary_folder
+from feedyard.operators.reshape import with_computed
+from feedyard.session import temporary_folder
+from feedyard.sources.csv_records import split_records
 from feedyard.sources.files import Files
-from feedyard.sources.inputs import Inputs, group_by_layout
+from feedyard.sources.inputs import FromPath, group_by_layout
 
 CSV_OPTIONS = {
     "header": "true",
@@ -26,12 +32,6 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# Spark's defaults would cut timestamps to milliseconds.
-TIME_FORMATS = {
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-}
-
 
 def write_csv(df: DataFrame, path: str, *, single_file: bool = False, partition_by: Sequence[str] = ()) -> None:
     """Write CSV with a header to a new folder. Nested values become JSON and binary ones base64.
@@ -81,101 +81,68 @@ def put_in_place(files: Files, written: str, target: str) -> None:
         raise OSError(f"cannot create {target}")
 
 
-def read_csv_folder(spark: SparkSession, folder: str, *, multiline: bool = False) -> DataFrame:
-    """Read the ``*.csv`` files directly in a folder, as ``read_csv_files`` does."""
+def read_csv_folder(
+    spark: SparkSession, folder: str, *, infer_types: bool = False, encoding: str = "utf-8", scratch: str | None = None
+) -> DataFrame:
+    """Read the ``*.csv`` files directly in a folder as ``read_csv_files`` does, or else ``with_inferred_types``."""
     entries = Files(spark, folder).entries(folder)
     paths = [entry.path for entry in entries if entry.name.endswith(".csv") and not entry.is_folder]
-    return read_csv_files(spark, paths, multiline=multiline)
+    texts = read_csv_files(spark, paths, encoding=encoding, scratch=scratch)
+    return with_inferred_types(texts) if infer_types else texts
 
 
 def read_csv_files(
     spark: SparkSession,
     paths: Sequence[str],
     *,
-    multiline: bool = False,
-    from_path: Mapping[str, Callable[[Column], Column]] | None = None,
+    from_path: FromPath | None = None,
+    encoding: str = "utf-8",
+    scratch: str | None = None,
 ) -> DataFrame:
     """Read CSV files as text, aligning their columns by header name, where Spark alone would go by position.
 
-    Every line that is not empty is a row. Set ``multiline`` if quoted values may hold line breaks; a file is then no
-    longer split between tasks. ``from_path`` adds leading columns that are computed from the path of a row's file.
+    Every record after a file's first is a row. Records are those of ``split_records``, so they may span lines.
+    ``from_path`` adds leading columns that are computed from the path of a row's file.
     """
-    layouts, errors = group_by_layout(spark, paths, _header_line)
+    layouts, errors = group_by_layout(spark, paths, partial(_header, encoding=encoding))
     if errors:
         raise OSError(f"cannot read the headers of {errors}")
-    layouts.pop("", None)
-    if not layouts:
+    headers = {path: names for header, files in layouts.items() if (names := json.loads(header)) for path in files}
+    columns = _column_names((name for header in layouts for name in json.loads(header)), from_path or ())
+    if not columns:
         raise FileNotFoundError("there is no CSV file with a header")
-    headers = {line: next(csv.reader([line])) for line in layouts}
-    columns = _column_names((name for names in headers.values() for name in names), from_path or ())
-    places = {
-        line: [names.index(name) if name in names else None for name in columns] for line, names in headers.items()
-    }
-
-    def parsed(line: str) -> DataFrame:
-        inputs, schema = Inputs(spark, layouts[line]), ", ".join(f"_{n} string" for n in range(len(headers[line])))
-        rows = spark.read.options(**CSV_OPTIONS, multiLine=True).csv(inputs.paths, schema)
-        fields = rows.select(inputs.origin(), F.lit(places[line]).cast("array<int>"), F.array(*rows.columns))
-        return fields.toDF("file_path", "places", "fields")
-
-    records = union_by_name(map(parsed, layouts)) if multiline else _split_lines(spark, layouts, places)
-    fields = [F.get("fields", F.get("places", slot)) for slot in range(len(columns))]
-    values = fields if multiline else map(csv_value, fields)
-    leading = [derive(F.col("file_path")).alias(name) for name, derive in (from_path or {}).items()]
-    return records.select(*leading, *[value.alias(name) for value, name in zip(values, columns.values(), strict=True)])
 
+    places = [[names.index(name) if name in names else None for name in columns] for names in headers.values()]
+    per_file = pa.table({"file_path": list(headers), "places": pa.array(places, pa.list_(pa.int32()))})
+    records = split_records(spark, list(headers), encoding, scratch).where(F.col("line_no") > 1)
+    placed = lookup(records, spark.createDataFrame(per_file), ["file_path"])
 
-def combine_csv_folder(
-    spark: SparkSession, folder: str, output: str, *, single_file: bool = False, multiline: bool = False
-) -> None:
-    """Combine a folder of CSV files whose headers differ into one CSV data set, replacing any earlier one."""
-    replace_csv(read_csv_folder(spark, folder, multiline=multiline), output, single_file=single_file)
-
-
-@contextmanager
-def read_lines(spark: SparkSession, *paths: str) -> Iterator[DataFrame]:
-    """The non-empty lines of the text files at ``paths``: ``file_path``, ``line_no`` from 1, ``line_text``.
-
-    Large files are split between tasks. For the length of the ``with`` block the lines are stored with their
-    place in their split, so that numbering them takes only the small table of split sizes and no sort.
-    """
-    inputs = Inputs(spark, paths)
-    text = spark.read.text(inputs.paths, recursiveFileLookup=True).where(F.col("value") != "")
-    origin, place = inputs.origin().alias("file_path"), F.monotonically_increasing_id().alias("place")
-    with temporary_folder(spark, "lines") as folder:
-        lines = materialize(text.select(origin, "_metadata.file_block_start", place, "value"), folder)
-        split = ["file_path", "file_block_start"]
-        sizes = lines.groupBy(*split).agg(F.count("*").alias("size"), F.max("place").alias("last_place"))
-        last_line = F.sum("size").over(Window.partitionBy("file_path").orderBy("file_block_start"))
-        shifts = sizes.select(*split, (last_line - F.col("last_place")).alias("shift"))
-        yield lookup(lines, shifts, split).select(
-            "file_path", (F.col("place") + F.col("shift")).alias("line_no"), F.col("value").alias("line_text")
-        )
-
-
-def _header_line(stream: BinaryIO) -> str:
-    with io.TextIOWrapper(stream, "utf-8-sig", "replace") as text:
-        return next(filter(None, (line.rstrip("\n") for line in text)), "")
+    def value(slot: int, name: str, column: str) -> Column:
+        text = csv_value(F.get("fields", F.get("places", slot)))
+        return text.alias(column, metadata={} if column == name else {SOURCE_NAME: name})
 
+    leading = [derive(F.col("file_path")).alias(name) for name, derive in (from_path or {}).items()]
+    values = [value(slot, *names) for slot, names in enumerate(columns.items())]
+    return with_computed(placed, {"fields": csv_tokens(F.col("line_text"))}).select(*leading, *values)
 
-def _split_lines(spark: SparkSession, layouts: Mapping[str, list[str]], places: Mapping[str, list]) -> DataFrame:
-    """The ``fields`` of each record, with the ``places`` of the columns among them. The plan is one for all layouts.
 
-    A task cannot tell a file's first line, so lines that equal their file's header are counted, and one is left out.
-    """
-    per_file = [(path, line, places[line]) for line, paths in layouts.items() for path in paths]
-    paths, header_lines, file_places = zip(*per_file, strict=True)
-    columns = {"file_path": paths, "header": header_lines, "places": pa.array(file_places, pa.list_(pa.int32()))}
-    headers, inputs = spark.createDataFrame(pa.table(columns)), Inputs(spark, paths)
-    text = spark.read.text(inputs.paths).select(inputs.origin().alias("file_path"), "value")
-    lines = lookup(text.where(F.col("value") != ""), headers, ["file_path"])
-
-    is_header = F.col("value") == F.col("header")
-    repeats = lines.where(is_header).groupBy(*lines.columns).agg((F.count("*") - 1).cast("int").alias("repeats"))
-    records = lines.where(~is_header).unionByName(
-        repeats.withColumn("value", F.explode(F.array_repeat("value", "repeats"))).drop("repeats")
-    )
-    return with_computed(records, {"fields": csv_tokens(F.col("value"))})
+def combine_csv_folder(
+    spark: SparkSession, folder: str, output: str, *, single_file: bool = False, encoding: str = "utf-8"
+) -> None:
+    """Combine a folder of CSV files whose headers differ into one UTF-8 data set, replacing any earlier one."""
+    with temporary_folder(spark, "combining") as scratch:
+        replace_csv(read_csv_folder(spark, folder, encoding=encoding, scratch=scratch), output, single_file=single_file)
+
+
+def _header(stream: BinaryIO, encoding: str) -> str:
+    """The names in a file's first record, as a JSON list."""
+    if stream.read(len(codecs.BOM_UTF8)) != codecs.BOM_UTF8:
+        stream.seek(0)
+    with io.TextIOWrapper(stream, encoding, "replace", newline="") as text:
+        try:
+            return json.dumps(next(filter(None, csv.reader(text)), []))
+        except csv.Error as error:
+            raise OSError(f"the header does not end: {error}") from error
 
 
 def _column_names(header_names: Iterable[str], reserved: Iterable[str]) -> dict[str, str]:

@@ -28,6 +28,7 @@ class Entry(NamedTuple):
     name: str
     path: str
     is_folder: bool
+    size: int
 
 
 class Files:
@@ -48,16 +49,18 @@ class Files:
 
     def entries(self, path: str) -> list[Entry]:
         """What lies directly in a folder, or the file itself. Only marker and work files are left out."""
-        return self._entries(self._fs.listStatus(self._path(path)))
+        return sorted(self._entries(path))
 
-    def matching(self, pattern: str) -> list[Entry]:
-        """What a path with wildcards matches. Only marker and work files are left out."""
-        return self._entries(self._fs.globStatus(self._path(pattern)))
+    def walk(self, path: str) -> Iterator[Entry]:
+        """The ``entries`` at any depth. They are fetched as they are asked for, so a caller may stop early."""
+        for entry in self._entries(path):
+            yield entry
+            if entry.is_folder:
+                yield from self.walk(entry.path)
 
-    def files_under(self, path: str) -> Iterator[Entry]:
+    def files_under(self, path: str) -> list[Entry]:
         """The files at any depth below a folder, or the file itself."""
-        for entry in self.entries(path):
-            yield from self.files_under(entry.path) if entry.is_folder else [entry]
+        return sorted(entry for entry in self.walk(path) if not entry.is_folder)
 
     def open(self, path: str) -> BinaryIO:
         """A file as a seekable binary stream, for reading a header or a footer."""
@@ -102,7 +105,8 @@ class Files:
 
     def copy(self, source: str, others: "Files", target: str) -> None:
         """Copy a file to a new one on any file system."""
-        self._util.copy(self._fs, self._path(source), others._fs, self._path(target), False, False, self._fs.getConf())
+        copy = self._java("org.apache.hadoop.fs.FileUtil").copy
+        copy(self._fs, self._path(source), others._fs, self._path(target), False, False, self._fs.getConf())
 
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
@@ -115,22 +119,16 @@ class Files:
         """Delete a file or folder. Only for paths that the caller itself made in this run."""
         self._fs.delete(self._path(path), True)
 
-    @property
-    def _util(self) -> JavaObject:
-        return self._java("org.apache.hadoop.fs.FileUtil")
-
     def _java(self, name: str) -> JavaObject:
         return getattr(self._spark._jvm, name)
 
-    def _entries(self, statuses: JavaObject) -> list[Entry]:
-        # All paths cross from Java in one call, which is most of the cost of listing a large folder.
-        joined = self._java("scala.Predef").genericWrapArray(self._util.stat2Paths(statuses)).mkString("\0")
-        names = [(full.rsplit("/", 1)[1], full) for full in joined.split("\0") if full]
-        return sorted(
-            Entry(name, full, statuses[place].isDirectory())
-            for place, (name, full) in enumerate(names)
-            if not _WORK_FILE.fullmatch(name)
-        )
+    def _entries(self, path: str) -> Iterator[Entry]:
+        statuses = self._fs.listStatusIterator(self._path(path))
+        while statuses.hasNext():
+            status = statuses.next()
+            full = status.getPath().toString()
+            if not is_work_file(name := full.rsplit("/", 1)[1]):
+                yield Entry(name, full, status.isDirectory(), status.getLen())
 
     def _mounted(self, path: str) -> Path | None:
         """The path on a mounted file system, where Hadoop's client neither creates nor replaces files atomically."""
@@ -188,6 +186,10 @@ class _Stream(io.RawIOBase):
         super().close()
 
 
+def is_work_file(name: str) -> bool:
+    return bool(_WORK_FILE.fullmatch(name))
+
+
 def arrow_location(path: str) -> tuple[FileSystem, str]:
     """Arrow's client for a qualified path and the path within it, for tasks, which cannot call Hadoop's."""
     scheme, host, inner = re.fullmatch(r"([^:]+):(?://([^/]*))?(/.*)", path, re.DOTALL).groups()

@@ -2,7 +2,7 @@
 
 import logging
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from feedyard.session import scratch_folder, ship_package
 from feedyard.sources.files import Files, arrow_location, literal_paths
 
+# Columns by name, each computed from the path of the file that a row came from.
+FromPath = Mapping[str, Callable[[Column], Column]]
+
 # Up to this many files are probed without starting a Spark job.
 LOCAL_PROBE_LIMIT = 32
 
@@ -26,9 +29,12 @@ class Inputs:
         self._originals: dict[str, str] = {}
         self.paths = literal_paths([self._readable(spark, path) for path in paths])
 
-    def origin(self) -> Column:
-        """The path of the file that a row of a scan of ``paths`` came from, spelled as ``Files`` lists it."""
-        decoded = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    def origin(self, uri: Column | None = None) -> Column:
+        """The path of the file that a row of a scan of ``paths`` came from, spelled as ``Files`` lists it.
+
+        ``uri`` is the scan's ``_metadata.file_path``, for rows that have left the scan behind.
+        """
+        decoded = percent_decoded(F.col("_metadata.file_path") if uri is None else uri)
         path = F.replace(decoded, F.lit(":///"), F.lit(":/"))
         originals = F.create_map(*[F.lit(name) for pair in self._originals.items() for name in pair])
         return F.coalesce(originals[path], path) if self._originals else path
@@ -44,6 +50,11 @@ class Inputs:
         return copy
 
 
+def percent_decoded(path: Column) -> Column:
+    """A path or a part of one with its escapes undone. A plus sign is no escape."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
 def path_table(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
     """Paths as a column ``file_path``."""
     return spark.createDataFrame(pa.table({"file_path": pa.array(paths, pa.string())}))

@@ -4,17 +4,24 @@ Readers take a declared schema and fail on a damaged document rather than turn i
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedyard.functions.json_text import parse_document
-from feedyard.operators.columns import as_schema
-from feedyard.sources.csv_files import TIME_FORMATS
+from feedyard.functions.times import TIME_FORMATS
+from feedyard.operators.columns import as_schema, empty_frame
+from feedyard.operators.filters import Period
+from feedyard.sources.files import Files, literal_paths
+from feedyard.sources.inputs import Inputs
 
 REF_COLUMNS = ("driver", "device")
+EVENT_TIME = "date_time"
 
+_DAY = "_day"
 _REFUSED = "_refused_line"
 _KEEP_REFUSED = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _REFUSED}
 
@@ -44,10 +51,19 @@ def read_json_pages(
     return entries.select("page_id", "list_name", (F.col("position") + 1).alias("entry_no"), "entry.*")
 
 
-def write_entity_feed(df: DataFrame, root: str, entity: str, refs: Sequence[str] = REF_COLUMNS) -> None:
-    """Export an entity as JSON lines with its refs embedded as JSON values. An invalid ref is left out."""
-    embedded = {name: parse_document(F.col(name), ["id"]) for name in refs if name in df.columns}
-    write_json(df.withColumns(embedded), f"{root}/{entity}")
+def write_entity_feed(
+    df: DataFrame, root: str, entity: str, refs: Sequence[str] = REF_COLUMNS, *, by_day: bool = False
+) -> None:
+    """Export an entity as JSON lines with its refs embedded as JSON values. An invalid ref is left out.
+
+    ``by_day`` files each row under the UTC day of its ``date_time``, and adds to the days that are there already.
+    """
+    rows = df.withColumns({name: parse_document(F.col(name), ["id"]) for name in refs if name in df.columns})
+    if by_day:
+        dated = rows.withColumn(_DAY, F.col(EVENT_TIME).cast("date")).hint("rebalance", _DAY)
+        dated.write.options(**TIME_FORMATS).partitionBy(_DAY).json(f"{root}/{entity}", mode="append")
+    else:
+        write_json(rows, f"{root}/{entity}")
 
 
 def read_entity_feed(
@@ -57,15 +73,18 @@ def read_entity_feed(
     schema: T.StructType | str,
     where: Column | str | None = None,
     refs: Sequence[str] = REF_COLUMNS,
+    period: Period | None = None,
 ) -> DataFrame:
-    """Scan the JSON lines of one entity, keeping the rows that meet the search terms in ``where``.
+    """Scan the JSON lines of one entity, keeping the rows of a ``period`` that meet the search terms in ``where``.
+
+    Of the rows that were landed by day, only the days of the period are listed and opened.
 
     A ref may be an object in one line and a bare string in the next, so refs come back as JSON text. They are read as
     variants, which refuse a repeated member. A refused line is parsed again without them, and fails if it is damaged.
     """
     declared, line = as_schema(schema), F.col(_REFUSED)
     landed = [T.StructField(field.name, T.VariantType()) if field.name in refs else field for field in declared]
-    scanned = spark.read.json(f"{root}/{entity}", T.StructType(landed).add(_REFUSED, "string"), **_KEEP_REFUSED)
+    scanned = _scan_days(spark, f"{root}/{entity}", T.StructType(landed).add(_REFUSED, "string"), period)
     reparsed = F.from_json(line, declared, {"mode": "FAILFAST"})
 
     def value(name: str) -> Column:
@@ -77,4 +96,21 @@ def read_entity_feed(
         return sound.otherwise(reparsed[name])
 
     rows = scanned.select(*[value(name).alias(name) for name in declared.names])
+    rows = rows if period is None else period.cut(rows, EVENT_TIME)
     return rows if where is None else rows.where(where)
+
+
+def _scan_days(spark: SparkSession, folder: str, schema: T.StructType, period: Period | None) -> DataFrame:
+    """The day folders of a period, and all that lies beside them, which Spark would drop if it read both together."""
+    entries, scans = Files(spark, folder).entries(folder), []
+    days = {entry.path: unquote(entry.name.partition("=")[2]) for entry in entries if entry.name.startswith(f"{_DAY}=")}
+    if undated := [entry.path for entry in entries if entry.path not in days]:
+        scans.append(spark.read.json(Inputs(spark, undated).paths, schema, recursiveFileLookup=True, **_KEEP_REFUSED))
+    if wanted := [path for path, day in days.items() if period is None or period.touches(day)]:
+        reader = spark.read.options(basePath=folder, **_KEEP_REFUSED)
+        dated = reader.json(literal_paths(wanted), T.StructType([*schema]).add(_DAY, "date"))
+        if period is not None:
+            first, last = period.days
+            dated = dated.where(F.col(_DAY) >= first if last is None else F.col(_DAY).between(first, last))
+        scans.append(dated.drop(_DAY))
+    return reduce(DataFrame.union, scans, empty_frame(spark, schema))

@@ -3,9 +3,10 @@
 Loaders that take landed files into a table keep a ledger of them beside it.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from datetime import datetime
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,12 +14,14 @@ from pyspark.sql import functions as F
 from feedyard.functions.times import moment
 from feedyard.operators.lookup import drop_listed
 from feedyard.operators.reshape import stack
-from feedyard.sources.files import Files
-from feedyard.sources.inputs import path_table
+from feedyard.sources.listing import listed_files
 from feedyard.sources.store import Change, Snapshot, Store, Table
 
 RECEIPTS = "receipts"
 
+# A loader takes a backlog in steps of this many files.
+FILES_PER_LOAD = 10_000
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -79,9 +82,12 @@ def loaded_files(table: Table) -> Snapshot:
     return table.store.table(f"{table.name}_files").snapshot("file_path string")
 
 
-def unloaded_files(path: str, table: Table) -> list[str]:
-    """The files under ``path`` that a table has not taken yet. The ledger, which only grows, is never collected."""
-    landed, ledger = [file.path for file in Files(table.spark, path).files_under(path)], loaded_files(table)
-    if not ledger.paths:
-        return landed
-    return [row.file_path for row in drop_listed(path_table(table.spark, landed), ledger.rows, ["file_path"]).collect()]
+def unloaded_files(path: str, table: Table, files_per_load: int = FILES_PER_LOAD) -> Iterator[list[str]]:
+    """The files under ``path`` that a table has not taken yet, in portions.
+
+    The listing and the ledger both only grow. They are compared in Spark, so none but the new paths are fetched.
+    """
+    with listed_files(table.spark, path) as landed:
+        new = drop_listed(landed, loaded_files(table).rows, ["file_path"]).toLocalIterator()
+        while portion := sorted(row.file_path for row in islice(new, files_per_load)):
+            yield portion

@@ -1,56 +1,166 @@
 """Load Parquet files whose columns have drifted apart. Files with one schema share one scan."""
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import partial, reduce
 from typing import BinaryIO
+from urllib.parse import unquote
 
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedyard.operators.columns import conform, empty_frame
-from feedyard.operators.reshape import union_by_name
+from feedyard.operators.schemas import unite_schemas, widened_columns
+from feedyard.session import in_parallel
 from feedyard.sources.files import Files
-from feedyard.sources.inputs import Inputs, group_by_layout, path_table
-from feedyard.sources.landing import loaded_files, unloaded_files
+from feedyard.sources.inputs import FromPath, Inputs, group_by_layout, path_table, percent_decoded
+from feedyard.sources.landing import FILES_PER_LOAD, loaded_files, unloaded_files
+from feedyard.sources.listing import file_paths
 from feedyard.sources.store import Table
 
+# How Spark and Hive name the folder of a null partition value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-def read_by_name(spark: SparkSession, path: str, schema: T.StructType | str, *, strict: bool = True) -> DataFrame:
+
+def read_by_name(
+    spark: SparkSession, path: str, schema: T.StructType | str, *, strict: bool = True, folder_column: str | None = None
+) -> DataFrame:
     """Read one Parquet file, or all under a folder, as ``schema``, matching columns by name as ``conform`` does."""
-    return read_files(spark, [file.path for file in Files(spark, path).files_under(path)], schema, strict=strict)
+    origins = source_folder(spark, path, folder_column)
+    return read_files(spark, file_paths(spark, path), schema, strict=strict, from_path=origins)
 
 
 def read_files(
-    spark: SparkSession, paths: Sequence[str], schema: T.StructType | str, *, strict: bool = True
+    spark: SparkSession,
+    paths: Sequence[str],
+    schema: T.StructType | str,
+    *,
+    strict: bool = True,
+    from_path: FromPath | None = None,
 ) -> DataFrame:
-    """Read the Parquet files at these qualified paths, each in its own types, and convert them to ``schema``."""
-    layouts, errors = group_by_layout(spark, paths, schema_fingerprint)
-    if errors:
-        raise OSError(f"cannot read as Parquet: {errors}")
-    scans = [spark.read.parquet(*Inputs(spark, files).paths) for files in layouts.values()]
-    return union_by_name(conform(scan, schema, strict=strict) for scan in scans or [empty_frame(spark, schema)])
+    """Read the Parquet files at these qualified paths, each in its own types, and convert them to ``schema``.
+
+    The columns in ``from_path`` are computed from the path of a row's file instead.
+    """
+    scans = [
+        scan.withColumns({name: derive(origin) for name, derive in (from_path or {}).items()})
+        for scan, origin in _scans(spark, readable_layouts(spark, paths))
+    ]
+    return reduce(DataFrame.union, [conform(scan, schema, strict=strict) for scan in scans], empty_frame(spark, schema))
+
 
+def read_data_set(spark: SparkSession, folder: str, *, lower_case: bool = False) -> DataFrame:
+    """All parts at any depth of a folder, under the union of their schemas. See ``read_united``."""
+    depth = Files(spark, folder).qualified(folder).count("/") + 1
+    if not (layouts := readable_layouts(spark, file_paths(spark, folder))):
+        raise FileNotFoundError(f"{folder} holds no files")
+    return read_united(spark, layouts, depth, lower_case=lower_case)
 
-def load_by_name(path: str, table: Table, schema: str | None = None, partition_by: str | None = None) -> None:
+
+def read_united(
+    spark: SparkSession,
+    layouts: Sequence[Sequence[str]],
+    depth: int,
+    *,
+    lower_case: bool = False,
+    from_path: FromPath | None = None,
+) -> DataFrame:
+    """Groups of files with one schema each, with every column of any of them as ``unite_schemas`` finds it.
+
+    A part without rows adds its columns too. So does a folder ``name=value`` beyond the first ``depth`` parts of a
+    path, as text, unless the files hold that column themselves. ``from_path`` adds further columns.
+    """
+    scans = _scans(spark, layouts)
+    schema = unite_schemas([scan.schema for scan, _ in scans], lower_case=lower_case)
+    keys = {unquote(key): key for key in partition_keys((path for paths in layouts for path in paths), depth)}
+    derived = {
+        name.lower() if lower_case else name: partial(_partition_value, key=key, depth=depth)
+        for name, key in keys.items()
+        if name.lower() not in map(str.lower, schema.names)
+    } | dict(from_path or {})
+    parts = [
+        scan.select(*widened_columns(scan, schema), *[derive(origin).alias(name) for name, derive in derived.items()])
+        for scan, origin in scans
+    ]
+    return reduce(DataFrame.union, parts)
+
+
+def load_by_name(
+    path: str,
+    table: Table,
+    schema: str | None = None,
+    partition_by: str | None = None,
+    folder_column: str | None = None,
+) -> None:
     """Append one Parquet file, or all under a folder, to a table, matching columns by name and ignoring case.
 
-    ``schema`` and ``partition_by`` apply only to a table that has not been written yet.
+    ``schema`` and ``partition_by`` apply only to a table that has not been written yet. ``folder_column`` names a
+    column of the table that is to note each row's folder below ``path``.
     """
-    table.partitioned(partition_by).append(read_by_name(table.spark, path, table.snapshot(schema).schema))
+    rows = read_by_name(table.spark, path, table.snapshot(schema).schema, folder_column=folder_column)
+    table.partitioned(partition_by).append(rows)
 
 
-def load_new_files(path: str, table: Table, schema: str | None = None, partition_by: str | None = None) -> None:
+def load_new_files(
+    path: str,
+    table: Table,
+    schema: str | None = None,
+    partition_by: str | None = None,
+    folder_column: str | None = None,
+    files_per_load: int = FILES_PER_LOAD,
+) -> None:
     """Append the Parquet files that a table has not taken before, as ``load_by_name`` does.
 
-    Their paths are kept in a table ``<name>_files``, which changes in the same step as the rows.
+    Their paths are kept in a table ``<name>_files``, which changes in the same step as the rows. A backlog is loaded in
+    steps of ``files_per_load``, so a stopped run keeps what it has done.
     """
-    new = unloaded_files(path, table)
-    if new or not table.exists():
-        rows = read_files(table.spark, new, table.snapshot(schema).schema)
-        noted = loaded_files(table).table.appending(path_table(table.spark, new).coalesce(1))
-        table.store.publish([table.partitioned(partition_by).appending(rows), noted])
+    spark, columns, table = table.spark, table.snapshot(schema).schema, table.partitioned(partition_by)
+    for new in unloaded_files(path, table, files_per_load):
+        rows = read_files(spark, new, columns, from_path=source_folder(spark, path, folder_column))
+        noted = loaded_files(table).table.appending(path_table(spark, new).coalesce(1))
+        table.store.publish([table.appending(rows), noted])
+    if not table.exists():
+        table.append(empty_frame(spark, columns))
+
+
+def source_folder(spark: SparkSession, root: str, column: str | None) -> FromPath:
+    """A ``column``, if one is named, with the folder of each row's file below ``root``: empty for the root itself."""
+    if column is None:
+        return {}
+    start = F.lit(len(Files(spark, root).qualified(root).rstrip("/")) + 2)
+    return {column: lambda path: F.regexp_extract(F.substr(path, start), "(?s)^(.*)/", 1)}
+
+
+def partition_keys(paths: Iterable[str], depth: int) -> list[str]:
+    """The names, as they are spelled there, of the folders ``name=value`` beyond the first ``depth`` parts of paths."""
+    folders = {folder for path in paths for folder in path.split("/")[depth:-1]}
+    return sorted({folder.partition("=")[0] for folder in folders if "=" in folder[1:]})
+
+
+def readable_layouts(spark: SparkSession, paths: Sequence[str]) -> list[list[str]]:
+    """The paths of each schema. A file that is no Parquet is an error."""
+    layouts, errors = group_by_layout(spark, paths, schema_fingerprint)
+    if errors:
+        raise OSError(f"cannot read as Parquet: {errors}")
+    return list(layouts.values())
 
 
 def schema_fingerprint(stream: BinaryIO) -> str:
     return hashlib.sha256(pq.read_schema(stream).remove_metadata().serialize()).hexdigest()
+
+
+def _scans(spark: SparkSession, layouts: Iterable[Sequence[str]]) -> list[tuple[DataFrame, Column]]:
+    """One scan for each group of files, with the column that tells the file of a row."""
+
+    def scan(paths: Sequence[str]) -> tuple[DataFrame, Column]:
+        inputs = Inputs(spark, paths)
+        return spark.read.parquet(*inputs.paths), inputs.origin()
+
+    return in_parallel(spark, scan, layouts)
+
+
+def _partition_value(path: Column, key: str, depth: int) -> Column:
+    value = F.regexp_extract(path, rf"^(?:[^/]*/){{{depth},}}?\Q{key}\E=([^/]*)/", 1)
+    return F.when(~value.isin("", _NULL_PARTITION), percent_decoded(value))

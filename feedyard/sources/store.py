@@ -15,9 +15,10 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
+from itertools import groupby
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,7 +28,9 @@ from pyspark.sql import types as T
 from feedyard.functions.text import named
 from feedyard.operators.columns import as_schema, empty_frame
 from feedyard.session import in_parallel, scratch_folder
+from feedyard.sources.buckets import Buckets
 from feedyard.sources.files import Files, literal_paths
+from feedyard.sources.sql_names import refresh_names
 
 Marks = Mapping[str, int | str]
 
@@ -84,6 +87,7 @@ class Store:
         if any(change.table.store.folder != self.folder for change in changes):
             raise ValueError(f"tables that change together must all be in {self.folder}")
         self.point_to(zip(changes, in_parallel(self.spark, self._write, changes), strict=True), marks)
+        refresh_names(self, {change.table.name for change in changes})
 
     def point_to(self, written: Iterable[tuple[Change, Sequence[str]]], marks: Marks | None = None) -> None:
         """Switch the pointer to the folders that hold the rows of each change."""
@@ -93,14 +97,15 @@ class Store:
             current["marks"].update(marks or {})
             for change, folders in written:
                 table, replaced = change.table, set(change.replaced)
-                paths = current["tables"].get(table.name, {}).get("paths", [])
-                if not replaced.issubset(paths):
+                entry = current["tables"].get(table.name, {"paths": []})
+                kept = [path for path in entry["paths"] if path not in replaced]
+                if not replaced.issubset(entry["paths"]) or (kept and entry["partition_by"] != table.partition_by):
                     raise RuntimeError(f"two jobs have rewritten {table.name} at once; run this one again")
                 current["tables"][table.name] = {
                     "format": table.file_format,
                     "partition_by": table.partition_by,
                     "schema": change.schema.jsonValue(),
-                    "paths": [*(path for path in paths if path not in replaced), *folders],
+                    "paths": [*kept, *folders],
                 }
             return json.dumps(current)
 
@@ -128,7 +133,10 @@ class Store:
             rows.write.save(self.resolve(folder), table.file_format)
             return [folder]
         writer = rows.withColumn(_PARTITION, table.partition()).write.partitionBy(_PARTITION)
-        writer.save(self.resolve(folder), table.file_format)
+        if buckets := Buckets.of(table.partition_by):
+            buckets.save(self.spark, writer.format(table.file_format), self.resolve(folder))
+        else:
+            writer.save(self.resolve(folder), table.file_format)
         return [f"{folder}/{entry.name}" for entry in self.files.entries(self.resolve(folder))]
 
 
@@ -233,25 +241,53 @@ class Snapshot:
             return empty_frame(self.table.spark, self.schema)
         return self.table.spark.read.load(literal_paths(self.locations), self.table.file_format, self.schema)
 
+    @property
+    def adopted(self) -> list[str]:
+        """The paths that lie outside the store."""
+        return [path for path in self.paths if ":/" in path]
+
+    def file_sizes(self, path: str) -> list[int]:
+        location = self.table.store.resolve(path)
+        return [file.size for file in Files(self.table.spark, location).files_under(location)]
+
+    def where(self, is_wanted: Callable[[str], bool]) -> Snapshot:
+        """The folders whose paths are wanted."""
+        return replace(self, paths=list(filter(is_wanted, self.paths)))
+
     def labelled(self, label: str) -> Snapshot:
         """The share of the table that was written under ``label``."""
-        return replace(self, paths=[path for path in self.paths if path.split("/")[1].rpartition("-")[0] == label])
+        return self.where(lambda path: label_of(path) == label)
+
+    def shares(self) -> dict[str, Snapshot]:
+        """The share of each label. Rewriting them one by one keeps a landed batch apart from the others."""
+        by_label = groupby(sorted(self.paths, key=label_of), label_of)
+        return {label: replace(self, paths=list(paths)) for label, paths in by_label}
 
     def partitions(self, names: DataFrame) -> Snapshot:
         """The partitions that the one column of ``names`` mentions. An unpartitioned table is a single one."""
         if not self.paths or not self.table.partition_by:
             return replace(self, paths=()) if not self.paths or names.isEmpty() else self
-        wanted = {f"{_PARTITION}={name}" for (name,) in names.distinct().collect()}
-        return replace(self, paths=[path for path in self.paths if unquote(path.rsplit("/", 1)[1]) in wanted])
+        wanted = {name for (name,) in names.distinct().collect()}
+        return self.where(lambda path: partition_of(path) in wanted)
 
-    def rewriting(self, rows: DataFrame | None) -> Change:
+    def rewriting(self, rows: DataFrame | None, label: str = "rows") -> Change:
         """The change that puts ``rows``, or nothing, in the place of this snapshot's rows."""
         change = Change(self.table, self.schema) if rows is None else self.table.appending(rows)
-        return replace(change, replaced=self.paths)
+        return replace(change, replaced=self.paths, label=label)
 
     def rewrite(self, rows: DataFrame | None) -> None:
         self.table.store.publish([self.rewriting(rows)])
 
 
+def label_of(path: str) -> str:
+    """The label under which a folder of a snapshot was written."""
+    return "rows" if ":/" in path else path.split("/")[1].rpartition("-")[0]
+
+
+def partition_of(path: str) -> str:
+    """The name of the partition that a folder of a partitioned table belongs to."""
+    return unquote(path.rpartition(f"/{_PARTITION}=")[2])
+
+
 def _parse(pointer: str | None) -> dict:
     return json.loads(pointer) if pointer else {"tables": {}, "marks": {}}

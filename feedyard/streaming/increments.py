@@ -8,21 +8,25 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from feedyard.operators.lookup import keep_listed
 from feedyard.operators.versions import latest_batch
+from feedyard.plans.merging import Merge, incoming, merge_into
 from feedyard.session import persisted
 from feedyard.sources.files import Files, literal_paths
+from feedyard.sources.listing import listed_files
 from feedyard.sources.store import Change, Store, Table
 
 _WHOLE_FILE = "path string, modificationTime timestamp, length long, content binary"
 
-# Spark's file source passes over these without a word, although they hold data.
-_UNSEEN_FILES = "[._]*.{parquet,csv,json}{,.gz}"
+# The names of files and folders that Spark's file source passes over without a word.
+_HIDDEN = r"/(?:\.|_[^/=]*(?:/|\z))"
+
+_REFUSALS_SHOWN = 20
 
 
 @dataclass(frozen=True)
@@ -43,13 +47,14 @@ class Increment:
 
 @dataclass(frozen=True)
 class FileStream:
-    """A folder of landing files, or one file, with the checkpoint of the job that follows it.
+    """A folder of files that land at any depth, or one file, with the checkpoint of the job that follows it.
 
     Without ``every`` the job takes what has landed and ends; with it, the job keeps looking for new files.
     ``max_files`` bounds the size of an increment.
 
-    Spark cannot stream a data file whose name begins with ``_`` or ``.``. So that its rows are not lost, one in the
-    folder stops the job at its start or next increment. Rename the file and start the job again.
+    Spark cannot stream an empty file, or one whose name or folder begins with ``_`` or ``.``. So that no rows are lost,
+    such a file stops the job at its start or next increment, unless it is a marker, a work file or an empty text file.
+    Rename or mend it, and start the job again.
     """
 
     path: str
@@ -69,47 +74,74 @@ class FileStream:
         if self.max_files:
             options["maxFilesPerTrigger"] = str(self.max_files)
         # By default Spark skips files stamped a week before the newest one, such as restored backups.
-        return spark.readStream.load(path, file_format, schema, maxFileAge="36500d", **options)
+        reader = spark.readStream.options(maxFileAge="36500d", recursiveFileLookup=True, **options)
+        return reader.load(path, file_format, schema)
 
     def paths(self, spark: SparkSession) -> DataFrame:
         """The ``path`` of each new file, for a step that has to look at a file before it can read it."""
         return self.read(spark, _WHOLE_FILE, "binaryFile").select("path")
 
-    def start(self, stream: DataFrame, step: Callable[[Increment], None], mode: str = "append") -> StreamingQuery:
-        """Run ``step`` for each increment of ``stream``."""
+    def start(
+        self, stream: DataFrame, step: Callable[[Increment], None], mode: str = "append", *, of_text: bool = False
+    ) -> StreamingQuery:
+        """Run ``step`` for each increment of ``stream``. Only a stream ``of_text`` files may meet empty ones."""
 
         def run(rows: DataFrame, number: int) -> None:
-            self._refuse_unseen_files(rows.sparkSession)
+            if self.every:
+                self._refuse_unseen_files(rows.sparkSession, of_text)
             step(Increment(rows, rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
 
-        self._refuse_unseen_files(stream.sparkSession)
+        self._refuse_unseen_files(stream.sparkSession, of_text)
         when = {"processingTime": f"{self.every.total_seconds()} seconds"} if self.every else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).option("checkpointLocation", self.checkpoint)
         return writer.trigger(**when).foreachBatch(run).start()
 
-    def _refuse_unseen_files(self, spark: SparkSession) -> None:
-        files, (path,) = Files(spark, self.path), literal_paths([self.path])
-        found = files.matching(f"{path}/{_UNSEEN_FILES}") if files.is_folder(self.path) else files.entries(self.path)
-        if unseen := [entry.path for entry in found if entry.name.startswith(("_", "."))]:
-            raise OSError(f"a stream cannot read names that begin with '_' or '.'; rename {', '.join(unseen)}")
+    def _refuse_unseen_files(self, spark: SparkSession, of_text: bool) -> None:
+        files = Files(spark, self.path)
+        root = files.qualified(self.path)
+        folder = root.rstrip("/") if files.is_folder(root) else root.rpartition("/")[0]
+        is_hidden = F.substr("file_path", F.lit(len(folder) + 1)).rlike(_HIDDEN)
+        with listed_files(spark, root) as landed:
+            unseen = landed.where(is_hidden if of_text else is_hidden | (F.col("size") == 0)).take(_REFUSALS_SHOWN)
+        if unseen:
+            paths = ", ".join(file.file_path for file in unseen)
+            raise OSError(f"a stream cannot read empty files or names that begin with '_' or '.'; see to {paths}")
 
 
-def follow_latest(
+def follow_by_key(
     source: FileStream,
     stream: DataFrame,
     table: Table,
     keys: Sequence[str],
     order: Sequence[str],
+    live: Column | bool = True,
     shape: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> StreamingQuery:
     """Keep in ``table`` the row of each key that sorts highest by ``order``, however late it arrives.
 
-    ``shape`` makes table rows of the newest versions, and a key that it leaves out is deleted. Streaming state holds
-    each key's newest version and the partitions that its versions fall in, so an increment reads and writes only
-    those partitions. Only a table that this stream did not start has to be searched for the changed keys.
+    ``shape`` makes a table row of each newest version, and a key whose row is not ``live`` is deleted. Streaming state
+    holds each key's newest version. The table is bucketed by key, so an increment reads and writes at most one bucket
+    for each key that it changes.
+    """
+    changed = stream.dropna(subset=list(keys)).groupBy(*keys).agg(_newest(stream, order))
+    merge = Merge(keys, deletes=~incoming("_live"), only_incoming=True)
+
+    def step(increment: Increment) -> None:
+        rows = shape(increment.rows.select("newest.*"))
+        merge_into(table, rows.withColumn("_live", F.lit(live)), merge, rows.schema)
+
+    return source.start(changed, step, "update")
+
+
+def follow_latest(
+    source: FileStream, stream: DataFrame, table: Table, keys: Sequence[str], order: Sequence[str]
+) -> StreamingQuery:
+    """The form of ``follow_by_key`` for events, whose changes gather in the recent partitions of a table kept by time.
+
+    Streaming state also holds the partitions that a key's versions fall in, so an increment reads and writes only
+    those. Only a table that this stream did not start has to be searched for the changed keys.
     """
-    newest = F.max_by(F.struct(*stream.columns), F.struct(*order)).alias("newest")
-    changed = stream.groupBy(*keys).agg(newest, F.collect_set(table.partition()).alias("partitions"))
+    changed = stream.groupBy(*keys).agg(_newest(stream, order), F.collect_set(table.partition()).alias("partitions"))
 
     def step(increment: Increment) -> None:
         started_by = f"{table.name}/started by stream"
@@ -119,7 +151,7 @@ def follow_latest(
             partitions = rows.select(F.explode("partitions"))
             if table.store.mark(started_by) != increment.stream_id:
                 partitions = keep_listed(table.read(), rows, keys).select(table.partition())
-            replace_keys(table, rows.select(*keys), shape(rows.select("newest.*")), partitions)
+            replace_keys(table, rows.select(*keys), rows.select("newest.*"), partitions)
 
     return source.start(changed, step, "update")
 
@@ -143,3 +175,7 @@ def keeping_latest_batch(table: Table, rows: DataFrame, newest: int | None) -> l
     if stored is None or stored < newest:
         return [table.replacing(latest_batch(rows, newest=newest))]
     return [table.appending(latest_batch(rows, newest=newest))] if stored == newest else []
+
+
+def _newest(stream: DataFrame, order: Sequence[str]) -> Column:
+    return F.max_by(F.struct(*stream.columns), F.struct(*order)).alias("newest")

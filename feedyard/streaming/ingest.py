@@ -2,12 +2,16 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from feedyard.operators.columns import conform
 from feedyard.plans.board.grading import GRADING_FIELDS, appending_lines, grading_lines
 from feedyard.plans.timeoff.staging import MAX_FEEDS, appending_by_feed
-from feedyard.sources.csv_files import CSV_OPTIONS, read_lines
+from feedyard.sources.csv_files import CSV_OPTIONS
+from feedyard.sources.csv_records import read_records
 from feedyard.sources.feeds import BOARD_LINES, TIMEOFF_STAGING
-from feedyard.sources.parquet_files import read_files
+from feedyard.sources.inputs import Inputs
+from feedyard.sources.parquet_files import read_files, source_folder
 from feedyard.sources.store import Change, Store, Table
 from feedyard.streaming.increments import FileStream, Increment
 
@@ -18,21 +22,29 @@ def ingest_files(
     schema: str | None = None,
     file_format: str = "parquet",
     partition_by: str | None = None,
+    folder_column: str | None = None,
 ) -> StreamingQuery:
     """Append Parquet or JSON files to a table by column name, or CSV files by position. A bad record stops it.
 
-    Values take the types that the table has when the stream starts, whatever types a Parquet file holds them in, so
-    the table can be retyped between runs. ``schema`` and ``partition_by`` apply only to a table not yet written.
+    Files may land at any depth. ``folder_column`` names a column of the table that is to note each row's folder below
+    the root. Values take the types that the table has when the stream starts, whatever types a Parquet file holds them
+    in, so the table can be retyped between runs. ``schema`` and ``partition_by`` apply only to a table not yet written.
     """
     spark, columns, table = table.spark, table.snapshot(schema).schema, table.partitioned(partition_by)
-    options = CSV_OPTIONS if file_format == "csv" else {}
-    by_path = file_format == "parquet"
+    origins, by_path = source_folder(spark, source.path, folder_column), file_format == "parquet"
 
     def changes(new: DataFrame) -> list[Change]:
-        return [table.appending(read_files(spark, _paths(new), columns) if by_path else new)]
+        return [table.appending(read_files(spark, _paths(new), columns, from_path=origins) if by_path else new)]
 
-    stream = source.paths(spark) if by_path else source.read(spark, columns, file_format, mode="FAILFAST", **options)
-    return source.start(stream, lambda new: new.publish_once(table.store, changes))
+    if by_path:
+        stream = source.paths(spark)
+    else:
+        options = {**CSV_OPTIONS, "multiLine": "true"} if file_format == "csv" else {}
+        held = StructType([column for column in columns if column.name not in origins])
+        derived = {name: derive(Inputs(spark, []).origin()) for name, derive in origins.items()}
+        records = source.read(spark, held, file_format, mode="FAILFAST", **options)
+        stream = conform(records.withColumns(derived), columns)
+    return source.start(stream, lambda new: new.publish_once(table.store, changes), of_text=not by_path)
 
 
 def ingest_timeoff(source: FileStream, staging: Store, max_feeds: int = MAX_FEEDS) -> StreamingQuery:
@@ -59,15 +71,18 @@ def ingest_csv_files(
 ) -> StreamingQuery:
     """Append landed CSV files to a typed table by position, and bad lines to a quarantine in its store.
 
-    The stream carries only the paths of new files, which are then read with their line numbers.
+    The stream carries only the paths of new files, which are then cut into numbered records in parallel.
     """
 
     def step(new: Increment) -> None:
         if paths := _paths(new.rows):
-            with read_lines(table.spark, *paths) as lines, appending_lines(lines, table, quarantine, schema) as changes:
+            with (
+                read_records(table.spark, *paths) as records,
+                appending_lines(records, table, quarantine, schema) as changes,
+            ):
                 new.publish_once(table.store, lambda _: changes)
 
-    return source.start(source.paths(table.spark), step)
+    return source.start(source.paths(table.spark), step, of_text=True)
 
 
 def _paths(new: DataFrame) -> list[str]:

@@ -5,16 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedyard.operators.lookup import keep_listed
-from feedyard.operators.versions import LOG_ORDER, live_rows, prune_old_batches
+from feedyard.operators.versions import LOG_ORDER, is_live, prune_old_batches
 from feedyard.plans.duty.logs import VERSION_ORDER, flatten_duty_logs
 from feedyard.plans.maintenance import refresh_snapshot
+from feedyard.plans.merging import incoming, stored
 from feedyard.plans.timeoff.staging import FULL, RECENT, feed_rows, newest_batches
-from feedyard.plans.timeoff.sync import FLAG, KEY, TIMEOFF_TABLE, flag_withdrawn, starting_table
+from feedyard.plans.timeoff.sync import KEY, reconcile_requests
 from feedyard.settings import DENIED_PROFILES, LOCAL_ZONE
 from feedyard.sources.feeds import DEVICE_STATUS, DUTY_LOGS, PROFILE_LOG, TIMEOFF_STAGING
-from feedyard.sources.store import BY_BATCH, BY_SYNC_DAY, BY_SYNC_WEEK, Table
-from feedyard.streaming.increments import FileStream, Increment, follow_latest, keeping_latest_batch
+from feedyard.sources.store import BY_BATCH, Table
+from feedyard.streaming.increments import FileStream, Increment, follow_by_key, follow_latest, keeping_latest_batch
 
 
 def follow_device_snapshots(source: FileStream, staging: Table, table: Table) -> StreamingQuery:
@@ -33,8 +33,7 @@ def follow_profiles(source: FileStream, table: Table, deny: Sequence[str] = DENI
 
     Tombstones leave the table but stay in the stream's state, so a late, older version revives nobody.
     """
-    log, table = source.read(table.spark, PROFILE_LOG), table.partitioned(BY_SYNC_WEEK)
-    return follow_latest(source, log, table, ["id"], LOG_ORDER, lambda newest: live_rows(newest, deny=deny))
+    return follow_by_key(source, source.read(table.spark, PROFILE_LOG), table, ["id"], LOG_ORDER, is_live(deny=deny))
 
 
 def follow_duty_logs(source: FileStream, table: Table, zone: str = LOCAL_ZONE) -> StreamingQuery:
@@ -50,9 +49,9 @@ def follow_timeoff(source: FileStream, table: Table, report: Table) -> Streaming
     """Keep the time-off table reconciled as both feeds stream in, merging every recent batch.
 
     ``report`` holds the keys of the newest full report. Only rows of that report, or of a newer one, have the whole
-    table flagged again. Any other increment writes just the partitions that hold the requests it changes.
+    table checked again. Any other increment reads just the buckets of its requests, and only changed ones are written.
     """
-    table = table.partitioned(BY_SYNC_DAY)
+    is_newer = F.struct(incoming("_batch"), incoming("_index")) >= F.struct(stored("_batch"), stored("_index"))
 
     def step(increment: Increment) -> None:
         rows = increment.rows.dropna(subset="_batch")
@@ -60,12 +59,9 @@ def follow_timeoff(source: FileStream, table: Table, report: Table) -> Streaming
         arrived = newest_batches(rows)
         if FULL in arrived:
             increment.publish_once(report.store, lambda _: keeping_latest_batch(report, listed, arrived[FULL]))
-        reported, touched = report.read(listed.schema), table.snapshot(TIMEOFF_TABLE)
-        if FULL not in arrived or reported.where(F.col("_batch") == arrived[FULL]).isEmpty():
-            if RECENT not in arrived and table.exists():
-                return
-            touched = touched.partitions(keep_listed(touched.rows, changes, KEY).select(table.partition()))
-        merged = starting_table(touched.rows.drop(FLAG).unionByName(changes))
-        touched.rewrite(table.rebalanced(flag_withdrawn(merged, reported)))
+        reported = report.read(listed.schema)
+        is_new_report = FULL in arrived and not reported.where(F.col("_batch") == arrived[FULL]).isEmpty()
+        if is_new_report or RECENT in arrived or not table.exists():
+            reconcile_requests(table, changes, reported, takes=is_newer, keeps_flag=False, flag_all=is_new_report)
 
     return source.start(source.read(table.spark, TIMEOFF_STAGING), step)

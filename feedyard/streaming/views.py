@@ -18,14 +18,13 @@ from feedyard.plans.timeoff.staging import MAX_FEEDS, feed_rows, feed_table, new
 from feedyard.session import persisted
 from feedyard.settings import WATCHED_RULES
 from feedyard.sources.feeds import DEVICE_STATUS, FLEET_EVENTS, GROUP_LOG, TIMEOFF_STAGING
-from feedyard.sources.store import BY_BATCH, BY_SYNC_DAY, Change, Store, Table
-from feedyard.streaming.increments import FileStream, Increment, follow_latest, keeping_latest_batch, replace_keys
+from feedyard.sources.store import Change, Store, Table
+from feedyard.streaming.increments import FileStream, Increment, follow_by_key, keeping_latest_batch, replace_keys
 
 
 def follow_groups(source: FileStream, view: Table) -> StreamingQuery:
     """Keep the newest version of every HR group, tombstones included, as its change log streams in."""
-    log = source.read(view.spark, GROUP_LOG).dropna(subset="id")
-    return follow_latest(source, log, view.partitioned(BY_SYNC_DAY), ["id"], LOG_ORDER)
+    return follow_by_key(source, source.read(view.spark, GROUP_LOG), view, ["id"], LOG_ORDER)
 
 
 def follow_timeoff_batches(source: FileStream, views: Store, max_feeds: int = MAX_FEEDS) -> StreamingQuery:
@@ -53,7 +52,7 @@ def follow_device_positions(source: FileStream, registry: DataFrame, view: Table
     def named(newest: DataFrame) -> DataFrame:
         return with_device_name(newest.drop("_index"), registry)
 
-    return follow_latest(source, positions, view.partitioned(BY_BATCH), ["device_id"], ["_batch", "_index"], named)
+    return follow_by_key(source, positions, view, ["device_id"], ["_batch", "_index"], shape=named)
 
 
 def follow_exception_counts(source: FileStream, counts: Table, rules: Sequence[str] = WATCHED_RULES) -> StreamingQuery:

@@ -1,5 +1,6 @@
 """Helpers for building small inputs and comparing results."""
 
+import csv
 import itertools
 import math
 import os
@@ -79,6 +80,15 @@ def values(df: DataFrame, column: str) -> list:
     return bag(value for (value,) in rows(df, column))
 
 
+def csv_records(folder: Path) -> list[dict]:
+    """The records of a written CSV data set, as Python's own reader sees them."""
+    records = []
+    for part in folder.glob("*.csv"):
+        with part.open(newline="", encoding="utf-8") as text:
+            records += csv.DictReader(text)
+    return bag(records)
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for feed in SCHEMAS:

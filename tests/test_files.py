@@ -1,6 +1,5 @@
 """Reading, writing and converting landed files. Damaged files here are made up for the tests."""
 
-import csv
 import json
 from datetime import date
 
@@ -9,20 +8,12 @@ from pyspark.sql import functions as F
 
 from feedyard.sources import inputs
 from feedyard.sources.csv_export import parquet_to_csv, refresh_csv_export
-from feedyard.sources.csv_files import combine_csv_folder, read_csv_folder, read_lines, write_csv
+from feedyard.sources.csv_files import combine_csv_folder, read_csv_folder, write_csv
+from feedyard.sources.csv_records import read_records
 from feedyard.sources.json_files import read_entity_feed, read_json_pages, write_entity_feed
 from feedyard.sources.parquet_files import load_by_name, load_new_files
 from tests.awkward import TEXTS
-from tests.support import at, bag, frame, rows, values, write_parquet
-
-
-def csv_records(folder):
-    """The records of a written CSV data set, as Python's own reader sees them."""
-    records = []
-    for part in folder.glob("*.csv"):
-        with part.open(newline="", encoding="utf-8") as text:
-            records += csv.DictReader(text)
-    return bag(records)
+from tests.support import at, bag, csv_records, frame, rows, values, write_parquet
 
 
 @pytest.mark.parametrize("local_limit", [32, 0], ids=["probed locally", "probed by executors"])
@@ -58,7 +49,7 @@ def test_awkward_text_survives_being_written_and_read(spark, tmp_path):
     texts = frame(spark, "n string, text string", [(str(n), text) for n, text in enumerate(TEXTS)])
     write_csv(texts, str(tmp_path / "out"))
     assert csv_records(tmp_path / "out") == bag({"n": str(n), "text": text} for n, text in enumerate(TEXTS))
-    read_back = read_csv_folder(spark, str(tmp_path / "out"), multiline=True)
+    read_back = read_csv_folder(spark, str(tmp_path / "out"))
     assert rows(read_back) == bag((str(n), text or None) for n, text in enumerate(TEXTS))
 
 
@@ -67,7 +58,7 @@ def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path, set_conf
     (tmp_path / "a.csv").write_text("".join(f"a{n}\n" for n in range(1, 301)))
     (tmp_path / "b.csv").write_text("\nb1\n\nb2")
     expected = [(n, f"a{n}") for n in range(1, 301)] + [(1, "b1"), (2, "b2")]
-    with read_lines(spark, str(tmp_path)) as lines:
+    with read_records(spark, str(tmp_path)) as lines:
         assert rows(lines, "line_no", "line_text") == bag(expected)
 
 

@@ -5,7 +5,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from feedyard.plans.maintenance import discard
+from feedyard.plans.maintenance import compact_table, discard, migrate_table
 from feedyard.sources import files
 from feedyard.sources.landing import RECEIPTS, Batch
 from feedyard.sources.store import Store
@@ -116,3 +116,23 @@ def test_a_retried_batch_replaces_only_its_own_share_of_the_tables_that_it_names
     assert rows(receipt) == [("a", 2, 0, "hr", 1, now), ("empty", 0, 0, "hr", 1, now)]
     assert rows(store.table("a").read()) == [(11, 11, 0, now), (2, 1, 0, now), (3, 1, 1, now)]
     assert [store.table(name).read().count() for name in ("b", "c", "a_json", RECEIPTS)] == [1, 1, 2, 5]
+
+
+@pytest.mark.parametrize(
+    "upkeep",
+    [
+        compact_table,
+        lambda table: migrate_table(table, retype={"id": "bigint"}),
+        lambda table: discard(table.snapshot(), F.col("id") == 0),
+    ],
+    ids=["compaction", "migration", "delete"],
+)
+def test_a_landed_batch_is_still_replaced_by_its_retry_after_upkeep(spark, store, upkeep):
+    now, table = at("2024-11-04"), store.table("a")
+    Batch(store, "hr", 1).land({"a": spark.range(5, numPartitions=3)}, now)
+    Batch(store, "hr", 2).land({"a": spark.range(7, 9, numPartitions=2)}, now)
+    before = table.snapshot().paths
+    upkeep(table)
+    assert table.snapshot().paths != before and values(Batch(store, "hr", 2).read("a").rows, "id") == [7, 8]
+    Batch(store, "hr", 1).land({"a": numbers(spark, 1)}, now)
+    assert values(table.read(), "id") == [1, 7, 8]
