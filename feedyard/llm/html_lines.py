@@ -1,7 +1,8 @@
 """Strip a page's markup, leaving one line of text per block together with where in the page it stood.
 
-Scripts and styles leave no line. Hidden elements, page furniture and lines made of links leave blank ones. Tags may be
-left open or be closed twice, as they are on real pages. The work is linear in the length of the page.
+What a browser would not show as text leaves no line: code, styling, drawings, form controls and hidden elements. A line
+made of links is left blank. Tags may stay open or be closed twice, as they do on real pages. The work is linear in the
+length of the page.
 """
 
 import html
@@ -27,13 +28,14 @@ _CONTAINERS = frozenset("article aside center div fieldset footer form header ma
 _PROSE = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
 _OTHER_BLOCKS = "address body br caption dd details dl dt figcaption figure hr li ol summary table th tr ul".split()
 _BLOCKS = _CONTAINERS.union(_PROSE, _OTHER_BLOCKS)
-_FURNITURE = frozenset("aside button dialog footer form header menu nav select svg template".split())
+_NOT_TEXT = frozenset("button select svg template".split())
+_FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 
 # The open elements that a start tag ends, besides a paragraph.
 _CELLS, _DEFINITIONS = ("td", "th"), ("dd", "dt")
 _ENDED_BY = {"li": ("li",), "dd": _DEFINITIONS, "dt": _DEFINITIONS, "td": _CELLS, "th": _CELLS, "tr": (*_CELLS, "tr")}
 
-# Words in a class, id or role that mark page furniture.
+# Words in a class, id or role that hint at page furniture.
 _FURNITURE_WORDS = frozenset(
     """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments
     complementary consent contentinfo cookie cookies copyright dialog disclaimer footer header masthead menu modal nav
@@ -41,31 +43,49 @@ _FURNITURE_WORDS = frozenset(
     sponsored subscribe toolbar widget""".split()
 )
 
+# An id may spell a heading, as in "related-work". It is a hint only if its other words speak of layout, as these do.
+_LAYOUT_WORDS = frozenset(
+    """area articles bar block bottom box buttons col column container content form inner item left links list main
+    outer page panel posts primary reader right secondary section side signup site slot stories thread top user wrap
+    wrapper""".split()
+)
+
 # Class names that begin with one of these describe the content, as in "has-sidebar" or "tag-cookies".
 _DESCRIBING_WORDS = frozenset("category has no tag with".split())
 
 
+class Container(NamedTuple):
+    """An element that lays out a part of the page. Those inside an article do not count.
+
+    ``parent`` is the ``number`` of the container around it. ``path`` is equal for containers that are nested and
+    classed alike, except for articles, each of which stands alone.
+    """
+
+    number: int = 0
+    tag: str = ""
+    parent: int = 0
+    path: int = 0
+
+
 class Place(NamedTuple):
     """An open element. Elements are numbered in page order from 1, and 0 stands for none.
 
-    ``block`` is the tag of the nearest block, and ``container`` the number of the nearest layout container; those
-    inside an article do not count. ``parent`` is the container around that one. ``path`` is equal for containers that
-    are nested and classed alike, except for articles, each of which stands alone.
+    ``block`` is the tag of the nearest block, and ``article`` the number of the outermost article. ``zone`` is the
+    number of the nearest element whose tag or name hints at furniture.
     """
 
     tag: str = ""
     block: str = ""
-    container: int = 0
-    parent: int = 0
-    path: int = 0
+    container: Container = Container()
     article: int = 0
+    zone: int = 0
     in_main: bool = False
     in_link: bool = False
-    hidden_by: str = ""
+    is_hidden: bool = False
 
 
 class Line(NamedTuple):
-    """A line of text, with the number of blank lines between it and the one before."""
+    """A line of text, with the number of blank lines between it and the one before in its zone."""
 
     text: str
     place: Place
@@ -95,26 +115,24 @@ class _Reader:
         self._stack, self._open, self._elements = [Place()], Counter(), 0
         self._paths: dict[tuple, int] = {}
         self._parts: list[tuple[str, Place]] = []
-        self._blanks, self._has_text = 0, False
+        self._blanks: Counter[int] = Counter()
 
     def add_text(self, text: str) -> None:
-        self._has_text = self._has_text or bool(text.strip())
-        if text and not self._stack[-1].hidden_by:
+        if text and not self._stack[-1].is_hidden:
             self._parts.append((_decoded(text), self._stack[-1]))
 
     def end_line(self) -> None:
-        blanks = self._blanks
-        self._blanks, self._has_text = blanks + self._has_text, False
-        if not self._parts:
-            return
         parts, self._parts = self._parts, []
-        place = parts[0][1]
-        linked = sum(len(part.strip()) for part, where in parts if where.in_link)
-        plain = sum(len(part.strip()) for part, where in parts if not where.in_link)
-        is_menu = (linked > 9 * plain and place.block not in _PROSE) if place.article else linked > 2 * plain
-        if (linked or plain) and not is_menu:
-            self.lines.append(Line(" ".join("".join(part for part, _ in parts).split()), place, blanks))
-            self._blanks = 0
+        if not (sized := [(size, place) for part, place in parts if (size := len(part.strip()))]):
+            return
+        place = min((place for _, place in sized), key=lambda place: place.zone)
+        linked = sum(size for size, where in sized if where.in_link)
+        plain = sum(size for size, _ in sized) - linked
+        if (linked > 9 * plain and place.block not in _PROSE) if place.article else linked > 2 * plain:
+            self._blanks[place.zone] += 1
+        else:
+            text = " ".join("".join(part for part, _ in parts).split())
+            self.lines.append(Line(text, place, self._blanks.pop(place.zone, 0)))
 
     def open(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
@@ -124,25 +142,24 @@ class _Reader:
         if tag in _VOID or (tag not in _BLOCKS and attributes[-2:].lstrip(" \"'") == "/"):
             return
         self._elements += 1
-        outer = self._stack[-1]
+        number, outer = self._elements, self._stack[-1]
         values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-        container, parent, path = outer.container, outer.parent, outer.path
+        container, is_whole_page = outer.container, tag in ("html", "body", "main")
         if tag in _CONTAINERS and not outer.article:
-            kind = (outer.path, tag, values.get("class") or values.get("id", "").rstrip("0123456789"))
-            container, parent = self._elements, outer.container
-            path = container if tag == "article" else self._paths.setdefault(kind, container)
+            kind = (container.path, tag, values.get("class") or values.get("id", "").rstrip("0123456789"))
+            path = number if tag == "article" else self._paths.setdefault(kind, number)
+            container = Container(number, tag, container.number, path)
         self._open[tag] += 1
         self._stack.append(
             Place(
                 tag,
                 tag if tag in _BLOCKS else outer.block,
                 container,
-                parent,
-                path,
-                outer.article or self._elements * (tag == "article"),
+                outer.article or number * (tag == "article"),
+                0 if is_whole_page else number if _hints_at_furniture(outer, tag, values) else outer.zone,
                 outer.in_main or "main" in (tag, values.get("role")),
                 outer.in_link or (tag == "a" and "href" in values),
-                _hidden_by(outer, tag, values),
+                not is_whole_page and (outer.is_hidden or _is_hidden(tag, values)),
             )
         )
 
@@ -160,19 +177,17 @@ def _decoded(text: str) -> str:
     return html.unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text))
 
 
-def _hidden_by(outer: Place, tag: str, values: dict[str, str]) -> str:
-    """The tag that keeps an element's text out, if any. Some sites wrap their whole content in a form."""
-    if tag in ("html", "body", "main"):
-        return ""
-    if outer.hidden_by and (outer.hidden_by, tag) != ("form", "article"):
-        return outer.hidden_by
-    marks = {tag} & _FURNITURE
-    if values:
-        if "hidden" in values or _INVISIBLE.search(values.get("style", "").lower()):
-            return tag
-        for name in " ".join(values.get(attribute, "") for attribute in ("class", "id", "role")).split():
-            name_words = [word.lower() for word in _NAME_WORD.findall(name)]
-            if _DESCRIBING_WORDS.isdisjoint(name_words[:1]):
-                marks |= _FURNITURE_WORDS.intersection(name_words)
+def _is_hidden(tag: str, values: dict[str, str]) -> bool:
+    return tag in _NOT_TEXT or "hidden" in values or bool(_INVISIBLE.search(values.get("style", "").lower()))
+
+
+def _hints_at_furniture(outer: Place, tag: str, values: dict[str, str]) -> bool:
+    hints = {tag} & _FURNITURE
+    for attribute in values.keys() & {"class", "id", "role"}:
+        for name in values[attribute].split():
+            words = [word.lower() for word in _NAME_WORD.findall(name)]
+            spells_heading = attribute == "id" and set(words) - _FURNITURE_WORDS - _LAYOUT_WORDS
+            if _DESCRIBING_WORDS.isdisjoint(words[:1]) and not spells_heading:
+                hints |= _FURNITURE_WORDS.intersection(words)
     # An article's own header holds its headline.
-    return tag if marks - ({"header"} if outer.article else set()) else ""
+    return bool(hints - ({"header"} if outer.article else set()))

@@ -4,8 +4,9 @@ With the markup stripped, an article is a dense run of lines, while menus and ot
 Text lengths are summed over a sliding window of all the page's lines. A run of text begins where the sum surges to one
 threshold and ends where it dives to another. The text from the surge to the dive of the main run is kept.
 
-Layout gives hints, which enter the sums and which enough text outweighs: borders between containers add blank lines,
-and the headline and the content that a page marks as its main part count for more than their length.
+Layout only gives hints, which enter the sums and which enough text outweighs. Borders between containers add blank
+lines. The headline and the content that a page marks as its main part count for more than their length. A *zone* whose
+tag or name hints at furniture counts for less and is summed apart, so that it neither joins nor ends a run around it.
 """
 
 from collections import Counter
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from feedyard.llm.frames import text_udf
-from feedyard.llm.html_lines import Line, Place, title_and_lines
+from feedyard.llm.html_lines import Container, Line, title_and_lines
 
 WINDOW_LINES = 3
 
@@ -25,25 +26,31 @@ WINDOW_LINES = 3
 SURGE_CHARS = 80
 DIVE_CHARS = 8
 
+# A line counts at least this long, so that a table of single digits does not end a run.
+SHORTEST_LINE = 3
+
 # The blank lines that stand for entering or leaving a container.
 BORDER_LINES = 2
 
 # The headline and the first line of marked content count this much longer, since a text may open with short lines.
 OPENING_CHARS = 80
 
-# The characters of a page's main element or only article count this many times.
+# What a character counts in a page's main element or own article, and in a zone of furniture.
 MARKED_WEIGHT = 4
+FURNITURE_WEIGHT = 1 / 8
 
-# The run with the heading that the page's title repeats counts this many times, so a short article beats its comments.
+# The run with the headline counts this many times, so that a short article beats its comments.
 HEADLINE_WEIGHT = 8
 
+_HEADINGS = ("h1", "h2")
+
 
 def extract_main_text(
     pages: DataFrame, window: int = WINDOW_LINES, surge: int = SURGE_CHARS, dive: int = DIVE_CHARS
 ) -> DataFrame:
     """Add the main ``text`` of each page's ``html``: its blocks in page order, joined by single spaces.
 
-    - Null and empty pages, and those with nothing but furniture, give empty text.
+    - Null and empty pages, and those with nothing but a little furniture, give empty text.
     - Pages of any length or depth are read whole, and broken markup is read as far as it goes.
     - Each row stands alone, so nothing is shuffled and repeated rows get equal results. No rows give no rows.
     - Other columns pass through, but for one named ``text``, which is replaced.
@@ -58,41 +65,36 @@ def extract_main_text(
 def main_text(page: str, window: int = WINDOW_LINES, surge: int = SURGE_CHARS, dive: int = DIVE_CHARS) -> str:
     """The text between the first surge and the last dive of the main run and of the runs that continue it.
 
-    The main run has the most weight; of equal ones it is the first. A list of links or a new section makes the sum
-    dive, so a run continues the main one if they share a container or a kind of container. On a page whose text is too
-    sparse to surge anywhere, any text begins a run and only a blank window ends it.
+    The main run has the most weight; of equal ones it is the first. Both thresholds are relative to the page: they
+    shrink in proportion as far as its longest line outside furniture falls short of ``surge``.
     """
     title, lines = title_and_lines(page)
     if not lines:
         return ""
-    places, marked = _without_paragraph_borders(lines, surge), _is_marked(lines)
-    borders = [0, *(_borders(*pair) for pair in pairwise(places))] + np.diff(marked, prepend=marked[0]).astype(int)
-    rows = np.cumsum([1 + line.blanks for line in lines]) + BORDER_LINES * np.cumsum(borders)
-    lengths = np.array([len(line.text) for line in lines])
-    headlines = np.array([_is_headline(line, title) for line in lines])
-    if _window_sums(rows, lengths + OPENING_CHARS * headlines, window).max() < surge:
-        surge, dive = 1, 0
-
-    weights = np.where(marked, MARKED_WEIGHT * (lengths + OPENING_CHARS * (marked.cumsum() == 1)), lengths)
-    runs = _runs(rows, weights + OPENING_CHARS * headlines, window, surge, dive)
-
-    def weight(run: slice) -> int:
-        return weights[run].sum() * (HEADLINE_WEIGHT if run.stop > run.start + 1 and headlines[run].any() else 1)
+    layout = _Layout(title, lines, surge)
+    rows, weights, is_plain = layout.rows(window), layout.weights(), layout.zones == 0
+    opened = weights + OPENING_CHARS * layout.is_headline
+    runs = []
+    for part in filter(len, np.split(np.arange(len(lines)), [is_plain.sum()])):
+        high = min(surge, opened[part].max()) if is_plain[part[0]] else surge
+        found = dense_runs(rows[part], opened[part], window, high, dive * high / max(surge, 1))
+        runs += [part[run] for run in found]
+    if not runs:
+        return ""
 
-    main = places[max(runs, key=weight)]
-    containers, paths = {place.container for place in main}, {place.path for place in main}
-    kept = [run for run in runs if any(place.container in containers or place.path in paths for place in places[run])]
-    return " ".join(line.text for line in lines[kept[0].start : kept[-1].stop])
+    def weight(run: np.ndarray) -> float:
+        return weights[run].sum() * (HEADLINE_WEIGHT if len(run) > 1 and layout.is_headline[run].any() else 1)
 
+    kept = layout.continuing(max(runs, key=weight), runs)
+    return " ".join(line.text for line in layout.lines[kept[0][0] : kept[-1][-1] + 1])
 
-def _window_sums(rows: np.ndarray, weights: np.ndarray, window: int) -> np.ndarray:
-    """The sum of the window that ends at each row. The first and the last window are blank."""
-    return np.convolve(np.bincount(rows, weights, rows[-1] + 2), np.ones(window))
 
+def dense_runs(rows: np.ndarray, weights: np.ndarray, window: int, surge: float, dive: float) -> list[slice]:
+    """The lines from each window whose sum reaches ``surge`` to the last one before the sum falls to ``dive``.
 
-def _runs(rows: np.ndarray, weights: np.ndarray, window: int, surge: int, dive: int) -> list[slice]:
-    """The lines from each window that reaches ``surge`` to the last one before the sum falls to ``dive``."""
-    sums = _window_sums(rows, weights, window)
+    ``rows`` are the ascending places of the lines, from 1. The rows between them are blank.
+    """
+    sums = np.convolve(np.bincount(rows, weights, rows[-1] + 2), np.ones(window))
     surging = sums >= max(surge, 1)
     decisive = np.flatnonzero(surging | (sums <= dive))
     edges = decisive[np.diff(surging[decisive], prepend=False)]
@@ -100,28 +102,105 @@ def _runs(rows: np.ndarray, weights: np.ndarray, window: int, surge: int, dive:
     return list(map(slice, starts, stops))
 
 
-def _borders(one: Place, other: Place) -> int:
+class _Layout:
+    """The hints of a page. Its ``lines`` are arranged zone by zone, with those outside furniture, zone 0, first."""
+
+    def __init__(self, title: str, lines: Sequence[Line], sentence: int):
+        lengths, zones = np.array([(len(line.text), line.place.zone) for line in lines]).T
+        is_headline = _headline(title, lines, np.bincount(zones, lengths).argmax())
+        is_marked = _marked(lines, is_headline, zones)
+        zones[np.isin(zones, _wrappers(zones, lengths, is_headline, is_marked, sentence))] = 0
+
+        order = np.argsort(zones, kind="stable")
+        self.lines, self.zones, self.is_headline = [lines[n] for n in order], zones[order], is_headline[order]
+        self._lengths, self._is_marked = lengths[order], (is_marked & (zones == 0))[order]
+        self._line_counts = Counter(line.place.container for line in lines)
+        self._containers = _without_paragraph_borders(self.lines, self._line_counts, sentence)
+
+    def rows(self, window: int) -> np.ndarray:
+        """The place of each line, with blank rows for menus and borders. No window reaches from zone to zone."""
+        borders = [0, *(_borders(*pair) for pair in pairwise(self._containers))] + _changes(self._is_marked)
+        gaps = [line.blanks for line in self.lines] + BORDER_LINES * borders + window * _changes(self.zones)
+        return np.cumsum(1 + gaps)
+
+    def weights(self) -> np.ndarray:
+        lengths, opening = np.maximum(self._lengths, SHORTEST_LINE), OPENING_CHARS * (self._is_marked.cumsum() == 1)
+        hinted = [MARKED_WEIGHT * (lengths + opening), FURNITURE_WEIGHT * lengths]
+        return np.select([self._is_marked, self.zones > 0], hinted, lengths)
+
+    def continuing(self, main: np.ndarray, runs: Sequence[np.ndarray]) -> list[np.ndarray]:
+        """The runs of the main one's zone that share a container with it, or lie in further parts of the same text.
+
+        Containers of one kind are such parts if they are sections, single paragraphs, or lie below the headline in
+        its container. A box that holds a whole text is not continued by the next, which may well hold the comments.
+        """
+        headed = {self._containers[line].number for line in np.flatnonzero(self.is_headline)} - {0}
+        own = {self._containers[line] for line in main}
+        parts = [box for box in own if box.tag == "section" or self._line_counts[box] == 1 or box.parent in headed]
+        paths = {box.path for box in parts if box.tag == "section" or box.number not in headed}
+
+        def continues(run: np.ndarray) -> bool:
+            return any(self._containers[line] in own or self._containers[line].path in paths for line in run)
+
+        return [run for run in runs if self.zones[run[0]] == self.zones[main[0]] and continues(run)]
+
+
+def _changes(values: np.ndarray) -> np.ndarray:
+    return np.append(0, values[1:] != values[:-1])
+
+
+def _borders(one: Container, other: Container) -> int:
     """None within a container, one between a container and the one around it, and otherwise two."""
-    if one.container == other.container:
+    if one.number == other.number:
         return 0
-    return 1 if one.container == other.parent or one.parent == other.container else 2
+    return 1 if one.number == other.parent or one.parent == other.number else 2
 
 
-def _is_headline(line: Line, title: str) -> bool:
-    return line.place.block in ("h1", "h2") and 2 * len(line.text) > len(title) and line.text in title
+def _headline(title: str, lines: Sequence[Line], fullest_zone: int) -> np.ndarray:
+    """Flag the heading that the page's title repeats, or else its only top heading unless that is furniture."""
+    headings = sorted((place.block, place.zone, n) for n, (_, place, _) in enumerate(lines) if place.block in _HEADINGS)
+    titled = [n for *_, n in headings if 2 * len(lines[n].text) > len(title) and lines[n].text in title]
+    top = [(zone, n) for block, zone, n in headings if block == _HEADINGS[0]]
+    only = [n for zone, n in top if len(top) == 1 and zone in (0, fullest_zone)]
+    return np.arange(len(lines)) == [*titled, *only, -1][0]
 
 
-def _without_paragraph_borders(lines: Sequence[Line], surge: int) -> list[Place]:
-    """Some pages give each paragraph a container of its own. A row of such containers counts as the one around it."""
-    line_counts = Counter(line.place.container for line in lines)
-    alone = [line for line in lines if line_counts[line.place.container] == 1 and line.place.parent]
-    long_siblings = Counter((line.place.parent, line.place.path) for line in alone if len(line.text) >= surge)
-    paragraphs = {line.place.container for line in alone if long_siblings[line.place.parent, line.place.path] > 1}
-    return [place._replace(container=place.parent) if place.container in paragraphs else place for _, place, _ in lines]
+def _marked(lines: Sequence[Line], is_headline: np.ndarray, zones: np.ndarray) -> np.ndarray:
+    """Flag the page's own article, or else its main element.
 
-
-def _is_marked(lines: Sequence[Line]) -> np.ndarray:
-    """Flag the lines of a page's main element, or those of the only article in it or on the page."""
+    That article is the one with the headline, or the only one outside furniture, or the only one of all.
+    """
     in_main = np.array([line.place.in_main for line in lines])
     articles = np.array([line.place.article for line in lines]) * (in_main | ~in_main.any())
-    return articles > 0 if len(set(articles.tolist()) - {0}) == 1 else in_main
+    for candidates in (articles[is_headline], articles[zones == 0], articles[~is_headline.any() | (zones == 0)]):
+        if len(found := set(candidates.tolist()) - {0}) == 1:
+            return articles == found.pop()
+    return in_main
+
+
+def _wrappers(
+    zones: np.ndarray, lengths: np.ndarray, is_headline: np.ndarray, is_marked: np.ndarray, sentence: int
+) -> list[int]:
+    """The zones that are no furniture after all, such as a form around the whole page.
+
+    They hold the headline or the marked content, or most of a page that has neither and not a sentence besides.
+    """
+    if is_marked.any():
+        return [*zones[is_headline], zones[is_marked].min()]
+    sizes = np.bincount(zones, lengths * ~is_headline)
+    return [*zones[is_headline], *np.flatnonzero((2 * sizes > sizes.sum()) & (sizes[0] < sentence))]
+
+
+def _without_paragraph_borders(lines: Sequence[Line], line_counts: Counter, sentence: int) -> list[Container]:
+    """The container of each line. A mere table cell, or one of a row of paragraphs, counts as its parent."""
+    boxes = [line.place.container for line in lines]
+    of_several = {(box.parent, box.path) for box in boxes if line_counts[box] > 1}
+    long = Counter((box.parent, box.path) for box, line in zip(boxes, lines, strict=True) if len(line.text) >= sentence)
+    paragraphs = {kind for kind, count in long.items() if count > 1 and kind[0]} - of_several
+    by_number = {box.number: box for box in boxes}
+
+    def counted_as(box: Container) -> Container:
+        dissolves = line_counts[box] == 1 and (box.tag == "td" or (box.parent, box.path) in paragraphs)
+        return by_number.get(box.parent, Container(box.parent, parent=-1, path=-box.parent)) if dissolves else box
+
+    return list(map(counted_as, boxes))

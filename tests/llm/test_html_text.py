@@ -1,12 +1,14 @@
 """Main text of hand-made and sample pages."""
 
 import html
+import random
 import re
 
+import numpy as np
 import pytest
 
 from feedyard.llm.__main__ import main
-from feedyard.llm.html_text import extract_main_text, main_text
+from feedyard.llm.html_text import dense_runs, extract_main_text, main_text
 from feedyard.llm.queries import line_block_main_text
 from tests.llm.support import with_clashing_columns
 from tests.support import bag, feed_records, frame, rows, sample_dir
@@ -92,6 +94,78 @@ def test_sample_pages_need_no_article_element(tag):
         assert main_text(f"{before}<{tag}>Log in{MENU}{article}{MENU}Imprint</{tag}>{after}") == text
 
 
+STORY, TOLD = f"<p>{LONG}<p>Short.<p>{LONG}</p>", f"{LONG} Short. {LONG}"
+COMMENTS = "<p>A reader writes at some length about why the piece above is wrong, and signs with a made-up name.</p>"
+
+
+@pytest.mark.parametrize("headline", ["", "Title"])
+@pytest.mark.parametrize(
+    "layout",
+    [
+        '<div class="content-sidebar-wrap"><article>{}</article><aside>{}</aside></div>',
+        '<div class="content-sidebar-wrap"><div>{}</div><div class="sidebar">{}</div></div>',
+        '<article class="post comments-open">{}<div id="comments">{}</div></article>',
+        "<form><div>{}</div><footer>{}</footer></form>",
+        '<div class="box">{}</div><div class="box">{}</div>',
+        '<div><div class="box">{}</div><div class="box"><h3>Replies</h3>{}</div></div>',
+        "<table><tr><td>{}<td><h3>Replies</h3>{}</table>",
+    ],
+)
+def test_no_name_around_an_article_hides_it_and_no_comment_joins_it(layout, headline):
+    page = MENU + layout.format(f"<h1>{headline}</h1>{STORY}", COMMENTS) + "<div>(c) 2024</div>"
+    assert main_text(page) == f"{headline} {TOLD}".strip()
+
+
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_sections_named_after_their_headings_and_a_closing_table_stay(tag):
+    sections = f'<section id="related-work"><h2>Related work</h2>{STORY}</section>'
+    sections += '<h2 id="social-history">Social history</h2>'
+    table = "<table>" + "".join(f"<tr><td>{n}</td><td>x</td></tr>" for n in range(9)) + "</table>"
+    advert = f"<div class=ad>{COMMENTS * 5}</div>"
+    page = f"{MENU}<{tag}>{STORY}{sections}{advert}{table}</{tag}><div>(c) 2024</div>"
+    assert main_text(page) == f"{TOLD} Related work {TOLD} Social history " + " ".join(f"{n} x" for n in range(9))
+
+
+def test_enough_text_outweighs_a_name_that_hints_at_furniture():
+    def page(paragraphs):
+        return f"<div>{LONG}</div><div class=widget>{f'<p>{LONG * 3}' * paragraphs}</div>"
+
+    assert main_text(page(2)) == LONG
+    assert main_text(page(4)) == " ".join([LONG * 3] * 4)
+
+
+@pytest.mark.parametrize("length", [20, 70, 79, 80, 500])
+def test_one_rule_holds_for_sparse_and_dense_pages(length):
+    assert main_text(f"<p>{'x' * length}<p>More.{MENU}<p>Closing words.") == f"{'x' * length} More."
+
+
+@pytest.mark.parametrize("name", ["", ' class="box"'])
+def test_the_windows_alone_find_the_article_of_the_sample_pages(name):
+    for page in feed_records(sample_dir("sf0.01"), "pages"):
+        article = re.split("</?article>", page["html"])[1]
+        neutral = re.sub('<(?:article|nav|footer|div class="ad")>', f"<div{name}>", page["html"])
+        neutral = re.sub("</(?:article|nav|footer)>", "</div>", neutral)
+        assert main_text(neutral) == " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
+        assert main_text(neutral, window=9) != main_text(neutral)
+
+
+@pytest.mark.parametrize("window", [1, 3, 5])
+def test_surges_and_dives_equal_a_plain_walk_over_the_rows(window):
+    chance = random.Random(window)
+    for _ in range(200):
+        lengths = {row: chance.choice([1, 4, 8, 30, 80]) for row in sorted(chance.sample(range(1, 60), 25))}
+        expected, start = [], None
+        for row in range(60 + window):
+            total = sum(lengths.get(earlier, 0) for earlier in range(row - window + 1, row + 1))
+            if start is None and total >= 80:
+                start = row - window + 1
+            elif start is not None and total <= 8:
+                expected.append([place for place in lengths if start <= place < row])
+                start = None
+        places, weights = np.array(list(lengths.items())).T
+        assert [places[run].tolist() for run in dense_runs(places, weights, window, 80, 8)] == expected
+
+
 @pytest.mark.parametrize("junk", ["<div>", "</p>", "<a ", '<a b="', "<!--", "<", "&#" + "9" * 5000 + "<p hidden>"])
 def test_deep_or_broken_markup_is_read_in_one_pass(junk):
     # The markup is corrupted on purpose.
