@@ -39,7 +39,8 @@ class Template:
             raise ValueError("a control string needs a first character that occurs inside none, and no backslash")
         if not all(closing.startswith(tuple(self.controls)) for closing in self._closings):
             raise ValueError("each closing mark must begin with a control string")
-        if any(one.startswith(other) for kind in (self.controls, self._closings) for one, other in permutations(kind, 2)):
+        pairs = [*permutations(self.controls, 2), *permutations(self._closings, 2)]
+        if any(one.startswith(other) for one, other in pairs):
             raise ValueError("no control string or closing mark may begin with another")
 
     def escape(self, text: Column) -> Column:
@@ -59,17 +60,18 @@ class Template:
     def read_turns(self, formatted: Column) -> Column:
         """The ``role`` and the original ``text`` of each turn, found by the marks alone."""
 
-        def between(turn: Column, skipped: Column, marks: Marks) -> Column:
-            return self.unescape(F.substring(turn, skipped + 1, F.length(turn) - skipped - len(marks.closing)))
+        def parsed(turn: Column, role: Column, skipped: Column | int, marks: Marks) -> Column:
+            text = F.substring(turn, F.lit(skipped) + 1, F.length(turn) - skipped - len(marks.closing))
+            return F.struct(role.alias("role"), self.unescape(text).alias("text"))
 
         def read(turn: Column) -> Column:
             listed = [
-                F.when(turn.endswith(marks.closing), _turn(F.lit(role), between(turn, F.lit(len(marks.opening)), marks)))
+                F.when(turn.endswith(marks.closing), parsed(turn, F.lit(role), len(marks.opening), marks))
                 for role, marks in self.by_role.items()
             ]
             first_line = F.substring_index(turn, "\n", 1)
             role = F.url_decode(F.substr(first_line, F.lit(len(self.named.opening) + 1)))
-            return F.coalesce(*listed, _turn(role, between(turn, F.length(first_line) + 1, self.named)))
+            return F.coalesce(*listed, parsed(turn, role, F.length(first_line) + 1, self.named))
 
         closing = _any_of(self._closings)
         whole_turn = f"(?:[^{self._leads}]++|(?!{closing})[{self._leads}])*+{closing}"
@@ -96,10 +98,6 @@ def _any_of(texts: Iterable[str]) -> str:
     return f"(?:{'|'.join(map(re.escape, texts))})"
 
 
-def _turn(role: Column, text: Column) -> Column:
-    return F.struct(role.alias("role"), text.alias("text"))
-
-
 # Instructions in brackets, each answer ended by the end-of-sequence token.
 INSTRUCT = Template(
     controls=("<s>", "</s>", "[INST]", "[/INST]", "[SYSTEM_PROMPT]", "[/SYSTEM_PROMPT]", "[ROLE]", "[/ROLE]"),

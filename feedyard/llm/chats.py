@@ -50,7 +50,7 @@ def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART, busy_ev
 
     A message has the last role that any of its events names. An ordinary conversation ``is_whole`` and is part 0.
 
-    - A null text or role is empty, a null ``seq`` comes first, and a null ``conv_id`` or ``turn`` is one like any other.
+    - A null text or role is empty, a null ``seq`` comes first, and a null ``conv_id`` or ``turn`` is like any other.
       Events of a null or unknown kind are ignored. Texts of any length are kept whole.
     - An event that was logged twice counts once. Of different events with one ``seq``, deltas apply last, and
       otherwise their kind and text give the order.

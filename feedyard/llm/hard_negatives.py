@@ -109,7 +109,7 @@ def _answer_windows(positives: DataFrame, unlike: DataFrame, mining: Mining) ->
 
 
 class _Search:
-    """Blocks of anchors against stripes of rows. Both are dealt by id, so a huge label or group of copies spreads out."""
+    """Blocks of anchors against stripes of rows. Both are dealt by id, which spreads a huge label or set of copies."""
 
     def __init__(self, rows: DataFrame, scale: int, block_bytes: int):
         count, anchors, width = rows.select(F.count("*"), F.count_if("is_anchor"), F.max(F.size("embedding"))).first()
@@ -154,7 +154,7 @@ def _exact(score: str) -> Column:
 
 
 def _tile_hits(anchors: pa.Table, rows: pa.Table, scale: int, count: int, same_label: bool) -> Iterator[pa.RecordBatch]:
-    """The combiner of one tile. Rows are in id order and ``argmax`` takes the first of equal scores, which breaks ties."""
+    """The combiner of one tile. Rows are put in id order, since ``argmax`` takes the first of equal scores."""
     if not len(anchors) or not len(rows):
         return
     rows, shared = rows.sort_by("vec_id"), ["vec_id", "label", "embedding"]
