@@ -40,8 +40,7 @@ _LEAF_BYTES = 64
 _BYTES_PER_TEXT_BYTE = 16
 
 _SLOTS_PER_GROUP = 64
-_GROUPS_PER_TASK = 4
-_SLICE_BYTES = 3 << 20
+_MAX_TASKS = 1 << 20
 _SUFFIXES_AT_ONCE = 1 << 19
 
 _FOLDING = bytes(range(256)).lower().translate(bytes.maketrans(PIECE_ENDS + b"\t", b"\n" * len(PIECE_ENDS) + b" "))
@@ -102,10 +101,13 @@ class Leaves:
         )
 
     def merged(self) -> Self:
-        """The distinct leaves."""
-        node = self.paths[0]
+        """The distinct leaves. Their codes are read as the digits of a number, which is renumbered when it is full."""
+        number, bound = self.paths[0].astype(np.int64), len(self.langs)
         for words in self.paths[1:]:
-            node = self._children(node, words)
+            if bound * len(self.words) >= 1 << 63:
+                number, bound = codes_of(number).astype(np.int64), len(number)
+            number, bound = number * len(self.words) + words, bound * len(self.words)
+        node = codes_of(number)
         leaf, totals = self._node_totals(node, np.arange(len(node)))
         return replace(self, paths=self.paths[:, leaf], totals=totals)
 
@@ -131,7 +133,7 @@ class Leaves:
             if depth:
                 goes_on = words[active] != _END
                 active = active[goes_on]
-                node = self._children(node[goes_on], words[active])
+                node = codes_of(node[goes_on].astype(np.int64) * len(self.words) + words[active])
             leaf, counts = self._node_totals(node, active)
             wanted = (counts >= min_count) | (roots[leaf] > depth)
             paths = self.paths[: depth + 1, leaf[wanted]]
@@ -139,9 +141,6 @@ class Leaves:
             yield pa.record_batch({"lang": self.langs.take(paths[0]), "phrase": phrases, "count": counts[wanted]})
             active, node = active[wanted[node]], node[wanted[node]]
 
-    def _children(self, parents: np.ndarray, words: np.ndarray) -> np.ndarray:
-        return codes_of(parents.astype(np.int64) * len(self.words) + words)
-
     def _node_totals(self, node: np.ndarray, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """One leaf below each node, and the total of all of them."""
         leaf, totals = np.zeros((2, node.max(initial=-1) + 1), np.int64)
@@ -242,7 +241,7 @@ def phrase_counts(docs: DataFrame, depth: int, min_count: int, memory_budget: in
         leaves = _gather(packs, plan.room)
         yield from leaves.nodes(plan.roots(leaves), min_count)
 
-    tasks = max(plan.group_count // _GROUPS_PER_TASK, min(plan.group_count, shuffle_partitions(docs.sparkSession)))
+    tasks = min(plan.group_count, _MAX_TASKS)
     dealt = map_batches(docs, deal, "group long, lang string, words binary, totals binary").repartition(tasks, "group")
     shares = dealt.groupBy("group").applyInArrow(build, "lang string, phrase string, count long")
     return shares.groupBy("lang", "phrase").agg(F.sum("count").alias("count")).where(F.col("count") >= min_count)
@@ -250,12 +249,12 @@ def phrase_counts(docs: DataFrame, depth: int, min_count: int, memory_budget: in
 
 def _read_leaves(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[Leaves]:
     for batch in batches:
-        for rows, texts in text_slices(batch["text"], _SLICE_BYTES):
+        for rows, texts in text_slices(batch["text"]):
             yield from Leaves.of_texts(batch["lang"][rows], texts, depth)
 
 
 def _gather(packs: Iterator[pa.RecordBatch], room: int) -> Leaves:
-    """The leaves of a group. One that occurs all over the corpus comes from every task, so they merge as they arrive."""
+    """The leaves of a group. A very common one comes from every task, so they are merged as they arrive."""
     held, arrived = [], 0
     for pack in packs:
         held.append(pack)

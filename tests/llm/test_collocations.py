@@ -98,7 +98,8 @@ def test_scores_of_huge_counts_are_exact_and_cuts_tie_after_rounding(spark):
 def test_ties_are_ranked_by_frequency_and_then_by_bytes(spark):
     scored = [("en", "é x", 5, 9), ("en", "z x", 5, 9), ("en", "😀 x", 6, 9), ("en", "a x", 9, 8), ("de", "a x", 1, 1)]
     ranked = strongest(frame(spark, "lang string, phrase string, a long, score long", scored), 3)
-    assert rows(ranked, "lang", "rank", "phrase") == [("de", 1, "a x"), ("en", 1, "😀 x"), ("en", 2, "z x"), ("en", 3, "é x")]
+    expected = [("de", 1, "a x"), ("en", 1, "😀 x"), ("en", 2, "z x"), ("en", 3, "é x")]
+    assert rows(ranked, "lang", "rank", "phrase") == expected
 
 
 def test_odd_rows_have_defined_results(spark):
