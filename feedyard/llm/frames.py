@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,9 @@ FINGERPRINT_BYTES = 12
 # Java and Python each hold a few copies of an Arrow batch, and Spark's default allows 64 MB of long texts in one.
 ARROW_BATCH_BYTES = 6 << 20
 
+# The size of the bitmap that keeps unconcerned rows out of a shuffle, in 64-bit words: at most 16 MB.
+MAX_BITMAP_WORDS = 1 << 21
+
 _BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -59,7 +63,7 @@ def text_udf(
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield from (function(part) for texts in batches for _, part in text_slices(texts, slice_bytes))
-        _release_memory()
+        release_memory()
 
     _prepare_workers(spark)
     return F.arrow_udf(apply, return_type)
@@ -70,7 +74,7 @@ def map_batches(
 ) -> DataFrame:
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from function(batches)
-        _release_memory()
+        release_memory()
 
     _prepare_workers(df.sparkSession)
     return df.mapInArrow(apply, schema)
@@ -87,6 +91,29 @@ def document_key() -> Column:
     return fingerprint(F.concat_ws(":", F.coalesce(F.col("doc_id").cast("string"), F.lit("")), "text"))
 
 
+def may_be_among(listing: DataFrame, key: str) -> Column:
+    """A test of a column ``key`` that needs no join. It holds for every key of ``listing``, and for few others.
+
+    It looks at a bitmap of a bounded size, so the longer a very long listing gets, the more other keys pass.
+    """
+    words = np.zeros(min(listing.count() // 2 + 1, MAX_BITMAP_WORDS), np.int64)
+    word = F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(len(words))).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.xxhash64(key).bitwiseAND(63).cast("int"))
+    places, masks = listing.groupBy(word).agg(F.bit_or(bit)).toArrow().columns
+    words[places.to_numpy()] = masks
+    bitmap = listing.sparkSession.createDataFrame(pa.table({"words": [words]})).scalar()
+    return F.get(bitmap, word).bitwiseAND(bit) != 0
+
+
+def split_concerned(docs: DataFrame, key: Column, listing: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``boxed`` rows whose ``key`` may be a ``document`` of ``listing``, with that column, and all the others.
+
+    A step that changes few rows joins the first part only, and so reads the texts twice instead of shuffling them.
+    """
+    rows, is_concerned = boxed(docs, document=F.explode(F.array(key))), may_be_among(listing, "document")
+    return rows.where(is_concerned), rows.where(~is_concerned)
+
+
 def boxed(df: DataFrame, **columns: Column) -> DataFrame:
     """Put the caller's columns in one struct, ``row``, where their names cannot clash with working columns."""
     return df.select(F.struct("*").alias("row"), *[column.alias(name) for name, column in columns.items()])
@@ -120,7 +147,7 @@ def _prepare_workers(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_LIMIT, str(ARROW_BATCH_BYTES))
 
 
-def _release_memory() -> None:
+def release_memory() -> None:
     """Hand freed memory back to the machine. A worker outlives its task, and would else sit idle at its peak size."""
     pa.default_memory_pool().release_unused()
     pa.system_memory_pool().release_unused()

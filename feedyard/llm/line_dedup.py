@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedyard.llm.arrays import Ragged, matrix_rows, valid_texts
-from feedyard.llm.frames import boxed, document_key, fingerprint, saved, saved_steps, text_udf, unboxed
+from feedyard.llm.frames import document_key, fingerprint, saved, saved_steps, split_concerned, text_udf, unboxed
 from feedyard.llm.linking import JaccardMatcher, connect_similar
 from feedyard.llm.shingles import Banding, characters, minhash, shingles
 from feedyard.llm.tiles import BLOCK_WEIGHT
@@ -51,7 +51,8 @@ def dedup_lines(docs: DataFrame, method: FuzzyLines = FuzzyLines(), block_weight
     - Other columns pass through, but for one named ``n_removed_lines``, which is replaced. No rows give no rows.
     """
     removals = _removals(docs, method, block_weight)
-    rows = boxed(docs, document=document_key()).join(removals, "document", "left")
+    concerned, others = split_concerned(docs, document_key(), removals)
+    rows = concerned.join(removals, "document", "left").unionByName(others, allowMissingColumns=True)
     rows = rows.withColumn("lines", F.when(F.col("removed").isNotNull(), F.split("row.text", "\n")))
     # Array difference hashes its operands, so a text of very many lines is rebuilt in linear time.
     staying = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "removed")

@@ -4,7 +4,7 @@
 2. Buckets with the same lowest member, their *leader*, are merged into a group, so that a text travels a few
    times instead of once per band.
 3. Each block of a group is compared in a task, along with the leader. Only links that join two components come out.
-4. Crowded groups lose the texts that have too little in common with all the rest to resemble any one of them.
+4. Groups that are crowded with unlike texts are broken up by the rarest shingles of their members.
 5. Where a group of several blocks still spans several components, these are compared with each other in full.
 
 So any two texts that share a bucket are compared, already connected, or proven unlike. No bucket is capped.
@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedyard.llm.arrays import Ragged, as_matrix, codes_of, mix, ranges, runs
-from feedyard.llm.frames import FINGERPRINT_BYTES, map_batches, saved, saved_steps, shuffle_partitions
-from feedyard.llm.loners import Shingler, without_loners
+from feedyard.llm.frames import FINGERPRINT_BYTES, map_batches, may_be_among, saved, saved_steps, shuffle_partitions
+from feedyard.llm.prefixes import Shingler, regroup_crowded
 from feedyard.llm.shingles import as_sets
 from feedyard.llm.tiles import BLOCK_WEIGHT, Tiles, map_tiles, pick_block, tiles_across_labels
 from feedyard.llm.union_find import union_find
@@ -33,9 +33,7 @@ Screen = Callable[[np.ndarray, np.ndarray], np.ndarray]
 ENTRIES_PER_SHARD = 250_000
 BYTES_PER_WEIGHT = 2048
 
-# The size of the bitmap that keeps texts without a candidate out of the shuffle, in 64-bit words: at most 16 MB.
-MAX_BITMAP_WORDS = 1 << 21
-
+_OUTLINE_BITS = 1024
 _ENTRY = np.dtype([("bucket", "<i8"), ("node", f"V{FINGERPRINT_BYTES}"), ("weight", "<i4")])
 
 
@@ -57,7 +55,7 @@ class JaccardMatcher:
         hashed = as_sets(self.shingle(tiles.rows["text"]))
         sets = Ragged(codes_of(hashed.values + hashed.spread(tile_salts)), hashed.offsets)
         component = codes_of(codes_of(tiles.rows["label"]).astype(np.uint64) + tile_salts)
-        promising = self.screen(tiles.rows) if self.screen else None
+        promising = self.screen(tiles.rows) if self.screen else _outline_screen(hashed, self.percent)
         in_pivot = np.zeros(len(sets.values), bool)
         links = [np.zeros((2, 0), np.int64)]
 
@@ -69,7 +67,7 @@ class JaccardMatcher:
             sizes = sets.sizes[pairs]
             apart = component[pairs[0]] != component[pairs[1]]
             pairs = pairs[:, apart & (100 * sizes.min(axis=0) >= self.percent * sizes.max(axis=0))]
-            if promising and pairs.size:
+            if pairs.size:
                 pairs = pairs[:, promising(*pairs)]
             if not pairs.size:
                 continue
@@ -115,25 +113,32 @@ def connect_similar(
         if not large.isEmpty():
             labelled = members.join(large, "group", "left_semi").join(components, "node", "left")
             labelled = save(labelled.select(*members.columns, F.coalesce("component", "node").alias("label")))
-            undecided = without_loners(labelled, contents, matcher.shingle, matcher.percent, block_weight, save)
+            undecided = regroup_crowded(labelled, contents, matcher.shingle, matcher.percent, block_weight, save)
             late = confirmed(tiles_across_labels(undecided, block_weight))
             components = union_find(late.union(components.select("node", "component")), save)
         return saved(components)
 
 
+def _outline_screen(sets: Ragged, percent: int) -> Screen:
+    """Each set is hashed to a few bits. A bit that only one of two sets has proves a shingle that the other lacks."""
+    bits = np.zeros((len(sets), _OUTLINE_BITS), bool)
+    bits[sets.spread(np.arange(len(sets))), sets.values % _OUTLINE_BITS] = True
+    outlines = np.packbits(bits, axis=1).view(np.uint64)
+
+    def may_link(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        unshared = np.bitwise_count(outlines[left] ^ outlines[right]).sum(axis=1, dtype=np.int64)
+        return (100 + percent) * unshared <= (100 - percent) * (sets.sizes[left] + sets.sizes[right])
+
+    return may_link
+
+
 def _fetch(members: DataFrame, tables: Sequence[DataFrame]) -> DataFrame:
     """Each distinct ``node`` of ``members``, with the columns of one of its rows in each of the ``tables``.
 
-    A bitmap of the members' hashes drops most other rows before they are shuffled. Its size is bounded, so with very
-    many members it lets more rows through to the join, which decides in any case.
+    Most other rows are dropped before they are shuffled.
     """
-    words = np.zeros(min(members.count() // 2 + 1, MAX_BITMAP_WORDS), np.int64)
-    word = F.pmod(F.shiftright(F.xxhash64("node"), 6), F.lit(len(words))).cast("int")
-    bit = F.expr("shiftleft(1L, int(xxhash64(node) & 63))")
-    places, masks = members.groupBy(word).agg(F.bit_or(bit)).toArrow().columns
-    words[places.to_numpy()] = masks
-    bitmap = members.sparkSession.createDataFrame(pa.table({"words": [words]})).scalar()
-    hits = [rows.where(F.get(bitmap, word).bitwiseAND(bit) != 0).dropDuplicates(["node"]) for rows in tables]
+    is_wanted = may_be_among(members, "node")
+    hits = [rows.where(is_wanted).dropDuplicates(["node"]) for rows in tables]
     return reduce(lambda left, right: left.join(right, "node"), hits, members.select("node").distinct())
 
 

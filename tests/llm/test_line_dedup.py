@@ -5,6 +5,7 @@ import random
 import pyarrow as pa
 import pytest
 
+from feedyard.llm import linking
 from feedyard.llm.arrays import as_matrix
 from feedyard.llm.line_dedup import FuzzyLines, dedup_lines
 from tests.llm.support import (
@@ -17,7 +18,7 @@ from tests.llm.support import (
     windows,
     with_clashing_columns,
 )
-from tests.support import bag, rows
+from tests.support import bag, rows, values
 
 
 @pytest.mark.parametrize("block_weight", [4, 512], ids=["many blocks", "one block"])
@@ -39,6 +40,33 @@ def test_the_first_line_of_each_component_stays(spark, block_weight):
     assert rows(dedup_lines(texts, block_weight=block_weight)) == bag(expected)
 
 
+def template_lines(count):
+    """A blog's byline with made-up names and dates. Every tenth line is an earlier one with another year."""
+    chance, lines = random.Random(3), []
+    for number in range(count):
+        day = f"{chance.randint(1, 28)}.{chance.randint(1, 12)}.20{chance.randint(10, 24)}"
+        fresh = f"This entry was posted by {prose(chance, 3)} on {day}. Follow any responses through the news feed."
+        lines.append(fresh if number % 10 < 9 else chance.choice(lines).replace(".20", ".19"))
+    return lines
+
+
+def test_a_crowd_of_template_lines_equals_all_pairs_and_costs_linear_work(spark, monkeypatch):
+    tile_rows, map_tiles = [], linking.map_tiles
+
+    def counting(tiles, *how):
+        tile_rows[-1] += tiles.count()
+        return map_tiles(tiles, *how)
+
+    monkeypatch.setattr(linking, "map_tiles", counting)
+    for count in (400, 1600):
+        lines = dict(enumerate(template_lines(count)))
+        sets = {doc_id: set(map("".join, windows(text, 5))) for doc_id, text in lines.items()}
+        tile_rows.append(0)
+        kept = dedup_lines(texts_frame(spark, lines.items()), block_weight=4).where("n_removed_lines = 0")
+        assert set(values(kept, "doc_id")) == set(lowest_reachable(sets, similar_pairs(sets, 80)).values())
+    assert tile_rows[1] < 5 * tile_rows[0]
+
+
 def test_the_bands_find_pairs_that_lie_right_at_the_threshold():
     chance, method = random.Random(1), FuzzyLines()
     lines = [text[:length] for text in (prose(chance, 40) for _ in range(3000)) for length in (104, 84)]
