@@ -63,7 +63,8 @@ def training_pieces(docs: DataFrame) -> DataFrame:
 def kd_tree_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot, in shards of near-equal bytes that follow language, source and length.
 
-    A null text has the size and the checksum of an empty one.
+    A null text has the size and the checksum of an empty one. A text of any length lies whole in one shard. Equal texts
+    are placed like any others, so they may lie in different shards.
     """
     text = F.coalesce("text", F.lit(""))
     size, checksum = (F.octet_length(text).cast("long") + ID_BYTES).alias("size"), F.crc32(text).alias("text_crc32")

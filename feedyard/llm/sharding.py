@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedyard.llm.frames import boxed, saved, saved_steps, unboxed, with_hash_rank
+from feedyard.llm.frames import Save, boxed, saved, saved_steps, unboxed, with_hash_rank
 
 HISTOGRAM_BINS = 2048
 
@@ -63,7 +63,8 @@ def assign_shards(
     - Other columns pass through, but for those named ``shard`` or ``slot``, which are replaced.
     """
     points = saved(space.locate(df))
-    placed = reduce(_descend, _grow_tree(points, shards, target_bytes), points)
+    with saved_steps(df.sparkSession, "sharding") as save:
+        placed = reduce(_descend, _grow_tree(points.drop("row"), shards, target_bytes, save), points)
     shuffled = placed.select("row", "shard", F.xxhash64(F.shiftright("tie", _COPY_BITS)).alias("draw"), "tie")
     return unboxed(with_hash_rank(shuffled, "slot", "shard", "draw", ["tie"]), "shard", "slot")
 
@@ -72,7 +73,7 @@ def write_shards(df: DataFrame, space: Space, folder: str, target_bytes: int) ->
     """Write ``df`` to a new folder as one Parquet file per shard. Its rows are shuffled once and not copied."""
     points = space.locate(df)
     with saved_steps(df.sparkSession, "sharding") as save:
-        levels = _grow_tree(save(points.drop("row")), None, target_bytes)
+        levels = _grow_tree(save(points.drop("row")), None, target_bytes, save)
     unboxed(reduce(_descend, levels, points), "shard").repartition("shard").write.partitionBy("shard").parquet(folder)
 
 
@@ -83,8 +84,11 @@ def _coordinate(dimension: Column | str, kind: T.DataType) -> Column:
     return F.greatest(F.least(number, F.lit(_LARGEST)), F.lit(-_LARGEST))
 
 
-def _grow_tree(points: DataFrame, shards: int | None, target_bytes: int | None) -> list[list[dict]]:
-    """The cuts of each level. A node goes by the number of its first leaf."""
+def _grow_tree(points: DataFrame, shards: int | None, target_bytes: int | None, save: Save) -> list[list[dict]]:
+    """The cuts of each level. A node goes by the number of its first leaf.
+
+    The points are saved with their nodes after each level, so no pass has to descend the levels above again.
+    """
     if (shards is None) == (target_bytes is None):
         raise ValueError("give either shards or target_bytes")
     nodes = _extents(points)
@@ -105,8 +109,10 @@ def _grow_tree(points: DataFrame, shards: int | None, target_bytes: int | None)
             aim = {"shard": node.shard, "right": node.shard + left, "wanted": node.weight * left / count}
             searches.append(aim | widest.asDict() | {"first_tie": 0, "last_tie": 1 << _TIE_BITS})
         levels.append(_weighted_medians(points, searches, 2 * TOLERANCE * root.weight / shards))
-        points = _descend(points, levels[-1])
-        nodes = _extents(points) if max(leaves.values()) > 1 else []
+        if max(leaves.values()) == 1:
+            break
+        points = save(_descend(points, levels[-1]))
+        nodes = _extents(points)
     return levels
 
 

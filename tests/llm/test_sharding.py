@@ -3,6 +3,7 @@
 import random
 import zlib
 from collections import defaultdict
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
@@ -49,6 +50,33 @@ def test_cuts_fall_at_the_weighted_median_of_the_widest_dimension(spark):
     assert rows(sharded, "id", "shard") == bag((n, 2 * (x > 0) + (y > 100)) for n, x, y, _ in points)
 
 
+def test_the_shards_are_the_leaves_of_a_tree_built_by_sorting(spark):
+    chance = random.Random(1)
+    points = [(n, chance.expovariate(1), chance.gauss(0, 1000), chance.randint(1, 99)) for n in range(400)]
+
+    def width(some, axis):
+        return max(point[axis] for point in some) - min(point[axis] for point in some)
+
+    def leaves(some, count):
+        if count == 1:
+            return [some]
+        axis = max((1, 2), key=lambda axis: width(some, axis) / width(points, axis))
+        ordered, left = sorted(some, key=lambda point: point[axis]), count // 2
+        totals = [0, *accumulate(point[3] for point in ordered)]
+        cut = min(range(len(totals)), key=lambda place: (abs(totals[place] * count - totals[-1] * left), -place))
+        return leaves(ordered[:cut], left) + leaves(ordered[cut:], count - left)
+
+    expected = [(point[0], shard) for shard, leaf in enumerate(leaves(points, 11)) for point in leaf]
+    assert rows(assign_shards(frame(spark, POINTS, points), plane(), shards=11), "id", "shard") == bag(expected)
+
+
+def test_a_text_larger_than_a_shard_stays_whole(spark, tmp_path):
+    texts = ["é" * 2_000_000, *ODD_TEXTS]
+    write_parquet(tmp_path / "documents.parquet", DOCUMENTS, [(n, text, "en", "a", 0) for n, text in enumerate(texts)])
+    sizes = [(n, len((text or "").encode()) + 8) for n, text in enumerate(texts)]
+    assert rows(kd_tree_shards(spark, str(tmp_path)), "doc_id", "size") == bag(sizes)
+
+
 def test_odd_rows_each_get_a_place(spark):
     points = [(None, None, None, None), (1, float("nan"), float("inf"), 0), (2, -1e308, 1e308, 10**12)]
     df = with_clashing_columns(frame(spark, POINTS, points))
