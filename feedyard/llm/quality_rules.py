@@ -3,7 +3,7 @@
 Each signal of a document is counted into a quantile sketch of its group. The sketch is a histogram with buckets of
 equal relative width (DDSketch; Masson, Rim and Lee, VLDB 2019), so sketches merge exactly by adding their counts:
 across tasks, across crawls, and from the sources of a language into one for that language. A group's limits are
-Tukey's outer fences around its quartiles. Unlike a fixed percentile, they reject nothing from a group that is clean.
+Tukey's outer fences around its quartiles. Unlike a fixed percentile, they reject next to nothing from a clean group.
 """
 
 import math
@@ -17,18 +17,33 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedyard.llm.arrays import Ragged, among, struct_of
-from feedyard.llm.frames import boxed, saved, saved_steps, text_udf, unboxed
+from feedyard.llm.frames import boxed, fingerprint, saved, saved_steps, split_concerned, text_udf, unboxed
 from feedyard.llm.shingles import as_sets, in_repeated_windows, lines, words
+from feedyard.operators.lookup import drop_listed
 
 
 class Signal(NamedTuple):
-    """A ratio of two counts. Its spread in a group is taken to be at least ``resolution``."""
+    """A ratio of two counts. ``assumed_spread`` stands in for that of a group whose quartiles coincide."""
 
     amount: str
     per: str
-    resolution: float
+    assumed_spread: float
     low_is_bad: bool = False
 
+    def limits(self, q1: Column, q3: Column, reach: Column) -> tuple[Column, Column]:
+        """The lowest and the highest value that pass: ``reach`` spreads beyond the quartiles and the sketch's error.
+
+        Ratios scatter in proportion to their size, so the spread is a factor, unless the lower quartile is zero.
+        """
+        low, high = q1 / math.sqrt(BUCKET_GROWTH), q3 * math.sqrt(BUCKET_GROWTH)
+        factor = F.when((q3 > q1) & (q1 > 2 * _SMALLEST_VALUE), F.pow(high / low, reach))
+        margin = reach * F.when(q3 > q1, high - low).otherwise(self.assumed_spread)
+        lowest = F.coalesce(low / factor, low - margin) if self.low_is_bad else F.lit(0.0)
+        return lowest, F.coalesce(high * factor, high + margin)
+
+    def is_outlier(self, value: Column, q1: Column, q3: Column, reach: Column) -> Column:
+        return ~value.between(*self.limits(q1, q3, reach))
+
 
 SIGNALS = {
     "word_length": Signal("word_chars", "n_words", 0.4, low_is_bad=True),
@@ -89,8 +104,17 @@ def judge_documents(docs: DataFrame, fences: Fences = Fences(), earlier: DataFra
 
 
 def filter_documents(docs: DataFrame, fences: Fences = Fences(), earlier: DataFrame | None = None) -> DataFrame:
-    """The rows that ``judge_documents`` keeps, with all their columns. Texts are read twice instead of being copied."""
-    return unboxed(_judged(_measured(docs, fences), fences, earlier).where("kept"))
+    """The rows that ``judge_documents`` keeps, with all their columns. Each text is counted once."""
+    key = fingerprint(F.concat_ws(":", F.to_json(_group(fences)), "text"))
+    measured = saved(_measured(docs, fences, document=key).drop("row"))
+    rejected = saved(_judged(measured, fences, earlier).where(~F.col("kept")).select("document"))
+    concerned, others = split_concerned(docs, key, rejected)
+    return unboxed(drop_listed(concerned, rejected, ["document"]).unionByName(others))
+
+
+def has_enough_words(text: Column) -> Column:
+    """Whether a text has ``MIN_WORDS``, for a later step that shortens texts."""
+    return text.rlike(rf"^(?:\s*+\S++){{{MIN_WORDS}}}")
 
 
 def sketch_documents(docs: DataFrame, fences: Fences = Fences()) -> DataFrame:
@@ -121,11 +145,14 @@ def _count(texts: pa.Array) -> pa.StructArray:
     )
 
 
-def _measured(docs: DataFrame, fences: Fences) -> DataFrame:
-    # Were it known to be deterministic, a filter on the verdict would be pushed down and count each text twice.
+def _group(fences: Fences) -> Column:
+    return F.array(*[F.col(name).cast("string") for name in fences.groups]).cast("array<string>")
+
+
+def _measured(docs: DataFrame, fences: Fences, **carried: Column) -> DataFrame:
+    # Were it known to be deterministic, a filter on the counts would be pushed down and count each text twice.
     count = text_udf(docs.sparkSession, _count, ", ".join(f"{name} long" for name in COUNTS)).asNondeterministic()
-    group = F.array(*[F.col(name).cast("string") for name in fences.groups]).cast("array<string>")
-    counted = boxed(docs, group=group, counts=count("text")).select("row", "group", "counts.*")
+    counted = boxed(docs, group=_group(fences), counts=count("text"), **carried).select("*", "counts.*").drop("counts")
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     return counted.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | too_repetitive)
 
@@ -163,9 +190,7 @@ def _judged(measured: DataFrame, fences: Fences, earlier: DataFrame | None) -> D
     reach = fences.reach * F.sqrt(F.greatest(F.try_divide(norm["n_words"]["q2"], "n_words"), F.lit(1.0)))
 
     def broken(name: str, value: Column) -> Column:
-        low, high = norm[name]["q1"], norm[name]["q3"]
-        margin = reach * F.greatest(high - low, F.lit(SIGNALS[name].resolution))
-        return F.when((value > high + margin) | ((value < low - margin) & SIGNALS[name].low_is_bad), name)
+        return F.when(SIGNALS[name].is_outlier(value, norm[name]["q1"], norm[name]["q3"], reach), name)
 
     broken_rules = F.array_compact(F.array(*[broken(name, value) for name, value in _values().items()]))
     judged = measured.join(_norms(sketches, fences), "group", "left").withColumn("broken_rules", broken_rules)

@@ -1,13 +1,15 @@
 """Counts, sketches and the limits that follow from them."""
 
+import math
 import random
 import re
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from feedyard.llm.quality_rules import filter_documents, judge_documents, quartiles, sketch_documents
+from feedyard.llm.quality_rules import SIGNALS, filter_documents, judge_documents, quartiles, sketch_documents
 from feedyard.llm.queries import adaptive_quality_rules, read_table
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, WORKING_NAMES, made_up_words, prose, with_clashing_columns
 from tests.support import bag, frame, rows, sample_dir, values
@@ -55,6 +57,58 @@ def test_limits_adapt_to_each_group_and_small_groups_borrow_theirs(spark):
     assert rows(filter_documents(corpus)) == bag((*doc, *WORKING_NAMES) for doc in [*docs, *probes[:2], probes[0]])
 
 
+def with_capitals(chance, count, words=200):
+    """A text of five-letter words, so many of which begin with a capital."""
+    made_up = ("".join(chance.choices("abcdefghij", k=5)) for _ in range(words))
+    return " ".join(word.capitalize() if number < count else word for number, word in enumerate(made_up))
+
+
+def test_two_sources_of_one_median_and_two_spreads_get_two_limits(spark):
+    chance = random.Random(3)
+    usual = {"even": range(37, 44), "varied": range(25, 56, 5)}
+    docs = [(n, with_capitals(chance, n), "en", name, 0) for name, counts in usual.items() for n in [*counts] * 10]
+    docs += [(n, with_capitals(chance, n), "en", name, 0) for name in usual for n in (50, 90)]
+    corpus = frame(spark, DOCUMENTS, docs)
+    assert rows(corpus.exceptAll(filter_documents(corpus)), "source", "doc_id") == [("even", 90)]
+
+
+def test_verdicts_equal_fences_around_sorted_values(spark):
+    chance = random.Random(4)
+    shares = {
+        "narrow": lambda: chance.lognormvariate(-3, 0.1),
+        "wide": lambda: chance.lognormvariate(-3, 0.4),
+        "often none": lambda: chance.choice([0, 0.03]),
+        "none": lambda: 0,
+    }
+    docs, expected = [], []
+
+    def sorted_quartiles(found):
+        picked = [sorted(found)[math.ceil(len(found) * number / 4) - 1] for number in (1, 2, 3)]
+        return [1.02 ** math.ceil(math.log(max(value, 1e-6), 1.02)) / 1.01 for value in picked]
+
+    for source, share in shares.items():
+        lengths = [chance.randint(40, 400) for _ in range(100)]
+        counts = [round(words * (share() if n % 6 else chance.random())) for n, words in enumerate(lengths)]
+        ratios = [count / (5 * words) for count, words in zip(counts, lengths, strict=True)]
+        (q1, _, q3), (_, usual_length, _) = sorted_quartiles(ratios), sorted_quartiles(lengths)
+        low, high = q1 / 1.02**0.5, q3 * 1.02**0.5
+        for count, words, ratio in zip(counts, lengths, ratios, strict=True):
+            reach = 3 * max(usual_length / words, 1) ** 0.5
+            limit = {"none": high + reach * 0.04, "often none": high + reach * (high - low)}
+            expected.append((len(docs), ratio <= limit.get(source, high * (high / low) ** reach)))
+            docs.append((len(docs), with_capitals(chance, count, words), "en", source, 0))
+    assert 20 < sum(not kept for _, kept in expected) < 60
+    assert rows(judge_documents(frame(spark, DOCUMENTS, docs)), "doc_id", "kept") == bag(expected)
+
+
+@pytest.mark.parametrize("upper_quartile", [4.0, 5.0])
+def test_a_value_right_at_a_limit_passes(spark, upper_quartile):
+    signal, group = SIGNALS["word_length"], (F.lit(4.0), F.lit(upper_quartile), F.lit(3.0))
+    low, high = signal.limits(*group)
+    verdicts = [signal.is_outlier(value, *group) for value in (low - 1e-12, low, high, high + 1e-12)]
+    assert tuple(spark.range(1).select(*verdicts).first()) == (True, False, False, True)
+
+
 def test_sketches_merge_exactly_and_give_quartiles_within_a_percent(spark):
     chance = random.Random(2)
     lengths = [chance.randint(10, 2000) for _ in range(200)]
