@@ -4,26 +4,35 @@ A *pattern* says how many items of each size share a bin. The work depends on th
 """
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 # The linear program stops once it is provably within this share of its optimum.
 OPTIMALITY_GAP = 1e-4
-_PIVOTS_PER_SIZE = 50
+
+# Many times the pivots that a histogram needs. Beyond them the method is taken to be stuck, which is an error.
+MAX_PIVOTS_PER_SIZE = 1000
 
 
 def best_pattern(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
-    """The pattern with the highest total price, by dynamic programming over the room used. ``sizes`` ascend."""
-    worthwhile = np.flatnonzero(prices > np.maximum.accumulate(np.concatenate([[0], prices[:-1]])))
-    weights, values = sizes[worthwhile], prices[worthwhile]
-    best, last = np.zeros(capacity + 1), np.full(capacity + 1, -1)
-    for room, fitting in enumerate(np.searchsorted(weights, np.arange(capacity + 1), "right").tolist()):
-        if fitting:
-            totals = best[room - weights[:fitting]] + values[:fitting]
-            last[room] = choice = totals.argmax()
-            best[room] = totals[choice]
-    pattern, room = np.zeros(len(sizes), np.int64), capacity
-    while last[room] >= 0:
-        pattern[worthwhile[last[room]]] += 1
-        room -= weights[last[room]]
+    """The pattern with the highest total price, by dynamic programming over the room used.
+
+    A filling of up to one and a half times the room that is solved splits into a solved part and either another or
+    a single item. So each step solves half as much again.
+    """
+    best, item, split = np.zeros(capacity + 1), np.full(capacity + 1, -1), np.zeros(capacity + 1, np.int64)
+    worthwhile = np.flatnonzero(prices > 0)
+    best[sizes[worthwhile]], item[sizes[worthwhile]] = prices[worthwhile], worthwhile
+    solved = 1
+    while solved < capacity:
+        rooms = np.arange(solved + 1, min(solved + max(solved // 2, 1), capacity) + 1)
+        totals = best[: solved + 1] + sliding_window_view(best[1 : rooms[-1] + 1], solved + 1)[:, ::-1]
+        split[rooms], best[rooms], solved = totals.argmax(axis=1), totals.max(axis=1), rooms[-1]
+    pattern, waiting = np.zeros(len(sizes), np.int64), [capacity]
+    while waiting:
+        if part := split[room := waiting.pop()]:
+            waiting += [part, room - part]
+        elif item[room] >= 0:
+            pattern[item[room]] += 1
     return pattern
 
 
@@ -34,16 +43,21 @@ def relaxed_plan(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[
     more than the bin that it takes.
     """
     patterns = np.diag(capacity // sizes)
-    inverse = np.diag(1 / (capacity // sizes))
+    if not len(sizes):
+        return patterns, np.zeros(0)
     # Slightly uneven demands keep the pivots from cycling, and vanish when the plan is rounded down.
     demand = demand + np.random.default_rng(0).uniform(1e-5, 1e-4, len(sizes))
-    bins, lower_bound = inverse @ demand, sizes @ demand / capacity
-    for _ in range(_PIVOTS_PER_SIZE * len(sizes)):
+    lower_bound = sizes @ demand / capacity
+    for pivot in range(MAX_PIVOTS_PER_SIZE * len(sizes)):
+        # Rounding errors build up in the updated inverse, so now and then it is computed afresh.
+        if pivot % len(sizes) == 0:
+            inverse = np.linalg.inv(patterns.T)
+            bins = inverse @ demand
         prices = inverse.sum(axis=0)
         entering = best_pattern(sizes, prices, capacity)
         lower_bound = max(lower_bound, bins.sum() / (prices @ entering))
         if bins.sum() <= lower_bound * (1 + OPTIMALITY_GAP):
-            break
+            return patterns, bins
         used = np.flatnonzero(entering)
         direction = inverse[:, used] @ entering[used]
         leaving = np.divide(bins, direction, out=np.full(len(bins), np.inf), where=direction > 1e-7).argmin()
@@ -51,7 +65,7 @@ def relaxed_plan(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[
         bins -= step * direction
         inverse -= np.outer(direction, row)
         patterns[leaving], bins[leaving], inverse[leaving] = entering, step, row
-    return patterns, bins
+    raise ArithmeticError(f"the search for a plan near {lower_bound:.0f} bins is stuck")
 
 
 def cutting_plan(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> list[tuple[np.ndarray, int]]:

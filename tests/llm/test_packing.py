@@ -4,10 +4,12 @@ import itertools
 import random
 import zlib
 from collections import Counter
+from functools import cache
 
 import numpy as np
 import pytest
 
+from feedyard.llm import cutting_stock
 from feedyard.llm.cutting_stock import best_pattern, cutting_plan, relaxed_plan
 from feedyard.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from feedyard.llm.queries import PACKING_VOCABULARY, cutting_stock_packing
@@ -49,6 +51,27 @@ def test_a_rounded_plan_meets_the_demand_exactly_and_stays_near_the_relaxed_one(
     assert sum(count for _, count in plan) <= relaxed_plan(sizes, demand, 64)[1].sum() + 3
 
 
+def test_small_plans_are_within_one_bin_of_the_fewest_possible():
+    chance, excess = np.random.default_rng(2), []
+    for _ in range(40):
+        sizes, demand = np.sort(chance.choice(np.arange(3, 20), 4, replace=False)), chance.integers(1, 7, 4)
+        patterns = [counts for counts in itertools.product(range(8), repeat=4) if 0 < sizes @ counts <= 23]
+
+        @cache
+        def fewest(left, patterns=tuple(patterns)):
+            rests = {tuple(max(a - b, 0) for a, b in zip(left, pattern, strict=True)) for pattern in patterns}
+            return 1 + min(map(fewest, rests - {left})) if any(left) else 0
+
+        excess.append(sum(count for _, count in cutting_plan(sizes, demand, 23)) - fewest(tuple(demand.tolist())))
+    assert set(excess) <= {0, 1} and excess.count(0) >= 36
+
+
+def test_a_search_that_does_not_reach_its_gap_is_an_error(monkeypatch):
+    monkeypatch.setattr(cutting_stock, "MAX_PIVOTS_PER_SIZE", 0)
+    with pytest.raises(ArithmeticError, match="stuck"):
+        cutting_plan(np.array([3, 4]), np.array([9, 9]), 10)
+
+
 def test_the_query_places_every_id_once_with_little_padding(spark):
     docs = feed_records(sample_dir("sf0.001"), "documents")
     expected = [
