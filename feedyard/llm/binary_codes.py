@@ -18,6 +18,10 @@ _COMPARISONS_PER_COPY = 256
 _KEY_BITS = range(6, 49)
 _PROBES = 2000
 
+# A recall that this many times the planned tables do not reach is out of reach, which is an error.
+MAX_TABLE_FACTOR = 16
+_TABLE_TRIALS = 30
+
 # A longer centre would leave a corpus of nearly equal vectors with nothing but noise to encode.
 _LONGEST_CENTRE = 0.8
 
@@ -85,14 +89,16 @@ def fit_index(sample: np.ndarray, count: int, cosine: float, recall: float) -> H
 
     key_bits = min(_KEY_BITS, key=lambda bits: tables_for(bits) * (_COMPARISONS_PER_COPY + count / 2**bits))
     planned = tables_for(key_bits)
-    for tables in range(planned, 4 * planned + 1):
+    for tables in np.unique(np.geomspace(planned, MAX_TABLE_FACTOR * planned, _TABLE_TRIALS).round().astype(int)):
         while projection.shape[1] < tables * key_bits:
             # Learned rotations can coincide when there are few axes. Tables beyond the plan therefore stay random.
             steps = ROTATION_STEPS if tables == planned else 0
             projection = np.hstack([projection, axes @ learn_rotation(points, random, steps)])
         flips = differing(projection[:, : tables * key_bits])
-        if 1 - flips.reshape(len(flips), tables, key_bits).any(axis=2).all(axis=1).mean() >= recall:
+        if (reached := 1 - flips.reshape(len(flips), tables, key_bits).any(axis=2).all(axis=1).mean()) >= recall:
             break
+    else:
+        raise ValueError(f"{tables} tables retrieve only {reached:.4f} of the pairs; ask for a lower recall")
     distances = flips.sum(axis=1)
     return HammingIndex(centre, projection[:, : flips.shape[1]], key_bits, math.ceil(distances.max() + distances.std()))
 

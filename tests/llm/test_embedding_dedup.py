@@ -49,6 +49,23 @@ def test_pairs_at_the_threshold_are_retrieved_at_any_corpus_size(dimension, offs
     assert found.mean() >= 0.99
 
 
+def test_a_recall_that_no_number_of_tables_reaches_is_an_error():
+    # A few vectors lie outside the principal axes of the others, so their codes are mere noise.
+    random = np.random.default_rng(3)
+    sample = np.pad(random.standard_normal((4000, 64)), ((0, 0), (0, 64)))
+    sample[:40] = np.roll(sample[:40], 64, axis=1)
+    with pytest.raises(ValueError, match="lower recall"):
+        fit_index(unit_rows(sample), 10**6, 0.95, 0.999)
+
+
+def test_pairs_just_above_the_threshold_link_and_those_just_below_do_not(spark):
+    random = np.random.default_rng(4)
+    units = unit_rows(random.standard_normal((100, 64)))
+    vectors = np.vstack([units, turned(random, units[:50], 0.95001), turned(random, units[50:], 0.94999)])
+    found = near_duplicate_vectors(frame(spark, EMBEDDINGS, enumerate(vectors.tolist())))
+    assert rows(found.where("NOT kept"), "vec_id", "component_id") == bag((100 + n, n) for n in range(50))
+
+
 def test_crowded_buckets_give_the_links_of_all_pairs(spark):
     vectors = clustered_vectors()
     close = unit_rows(vectors) @ unit_rows(vectors).T >= 0.95
