@@ -1,14 +1,18 @@
 """The nearest-neighbour vote."""
 
 import random
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from feedyard.llm.binary_codes import unit_rows
 from feedyard.llm.quality_classifier import NeighbourModel, fit_neighbours, quality_score
 from feedyard.llm.queries import neighbour_quality_scores
+from feedyard.llm.shingles import characters, shingles, words
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, prose, texts_frame, with_clashing_columns
 from tests.support import feed_records, frame, rows, sample_dir, write_parquet
 
@@ -24,6 +28,38 @@ def test_blocked_votes_equal_a_plain_vote():
     assert NeighbourModel(np.eye(6), examples, labels, 7).vote(vectors) == pytest.approx(expected)
 
 
+def plain_terms(text):
+    """A text's terms, counted one by one. Only the hash of a single term is the library's."""
+    shape, tokens = re.sub("[0-9]", "0", re.sub("[A-Z]", "A", re.sub("[a-z]", "a", text))), text.split()
+    runs, terms = [tuple(tokens[start : start + 4]) for start in range(len(tokens) - 3)], np.zeros(1024 + 512 + 2)
+    for word, count in Counter(tokens).items():
+        terms[words(pa.array([word])).values[0] % 1024] += count / len(tokens)
+    for trigram, count in Counter(shape[start : start + 3] for start in range(len(shape) - 2)).items():
+        terms[1024 + shingles(characters(pa.array([trigram])), 3).values[0] % 512] += count / (len(shape) - 2)
+    doubled = {n + step for n in range(len(tokens) - 1) if tokens[n] == tokens[n + 1] for step in range(2)}
+    repeated = {n + step for n, run in enumerate(runs) if runs.count(run) > 1 for step in range(4)}
+    terms[-2:] = len(doubled) / len(tokens), len(repeated) / len(tokens)
+    return np.sqrt(terms)
+
+
+def test_scores_equal_a_plain_latent_semantic_vote_from_the_texts_on(spark):
+    chance = random.Random(2)
+    vocabulary = [*prose(chance, 12).split(), "BUY!!", "NOW", "$9.99", "a b c d e"]
+    texts = [" ".join(chance.choices(vocabulary, k=chance.randint(8, 30))) for _ in range(60)]
+    labels = [chance.randrange(2) for _ in range(40)]
+
+    terms = np.array([plain_terms(text) for text in texts])
+    weighted = terms * (np.log(41 / (1 + (terms[:40] > 0).sum(axis=0))) + 1)
+    latent = unit_rows(weighted @ np.linalg.svd(unit_rows(weighted[:40]))[2][:6].T)
+    nearest = [sorted(zip(latent[:40] @ vector, labels, strict=True))[-5:] for vector in latent]
+    expected = [sum(weight * label for weight, label in top) / sum(weight for weight, _ in top) for top in nearest]
+
+    docs = texts_frame(spark, enumerate(texts))
+    model = fit_neighbours(docs, frame(spark, LABELS, enumerate(labels)), dimensions=6, neighbours=5)
+    scores = [score for _, score in sorted(rows(docs.select("doc_id", quality_score(spark, model))))]
+    assert scores == pytest.approx(expected, abs=1e-4)
+
+
 def test_tied_neighbours_all_vote():
     model = NeighbourModel(np.eye(2), np.array([[1.0, 0], [1, 0], [0, 1]]), np.array([0.0, 1, 1]), 1)
     assert model.vote(np.array([[1.0, 0], [-1, 0]])) == pytest.approx([1 / 2, 2 / 3])

@@ -86,6 +86,15 @@ def test_parts_join_into_one_flat_array(spark, tmp_path, set_conf, end_id, dtype
         Part(f"file:{folder}", manifest[0] | {"tokens": 10**6})
 
 
+def test_texts_under_one_id_are_written_in_one_order_however_they_arrive(spark, tmp_path):
+    texts, encoder = [f"text {n}" for n in range(12)], DocumentEncoder(tokenizer_file(PACKING_VOCABULARY), 1)
+    by_hash = sorted(rows(texts_frame(spark, enumerate(texts)).selectExpr("xxhash64(text)", "text")))
+    for name, arriving in {"forwards": texts, "backwards": texts[::-1]}.items():
+        write_token_files(texts_frame(spark, [(7, text) for text in arriving]), encoder, str(tmp_path / name))
+        written = sorted(rows(read_token_files(spark, str(tmp_path / name)), "start", "token_ids"))
+        assert [unpacked(ids) for _, ids in written] == library_ids(PACKING_VOCABULARY, [text for _, text in by_hash])
+
+
 def test_no_rows_give_an_empty_corpus_that_is_not_overwritten(spark, tmp_path):
     encoder = DocumentEncoder(tokenizer_file(PACKING_VOCABULARY), 1)
     write_token_files(texts_frame(spark, []), encoder, str(tmp_path))
