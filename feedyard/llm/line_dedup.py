@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedyard.llm.arrays import Ragged, matrix_rows, valid_texts
-from feedyard.llm.frames import document_key, fingerprint, saved, saved_steps, split_concerned, text_udf, unboxed
+from feedyard.llm.frames import document_key, fingerprint, saved, saved_steps, split_concerned, unboxed
 from feedyard.llm.linking import JaccardMatcher, connect_similar
 from feedyard.llm.shingles import Banding, characters, minhash, shingles
 from feedyard.llm.tiles import BLOCK_WEIGHT
@@ -74,21 +74,22 @@ def _removals(docs: DataFrame, method: FuzzyLines, block_weight: int) -> DataFra
     keyed = docs.select("doc_id", document_key().alias("document"), F.split("text", "\n").alias("lines"))
     lines = keyed.select("doc_id", "document", F.posexplode_outer("lines").alias("place", "text"))
     lines = lines.where(has_word(F.col("text"))).withColumn("node", fingerprint(F.col("text")))
-    buckets = text_udf(spark, method.buckets, "binary")
 
     with saved_steps(spark, "line-dedup") as save:
         places = save(lines.drop("text"))
         components = connect_similar(
-            lines.select("node", F.octet_length("text").alias("size"), buckets("text").alias("buckets")),
+            lines.select("node", F.octet_length("text").alias("size"), "text"),
             places.count() * method.banding.bands,
             lines,
             JaccardMatcher(method.shingle, method.percent),
             block_weight,
+            method.buckets,
         )
         position = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "document", "place")
-        distinct = places.groupBy("node").agg(F.min(position).alias("first"), F.count("*").alias("copies"))
-        shared = distinct.join(components, "node", "left").where((F.col("copies") > 1) | F.isnotnull("component"))
-        shared = save(shared.select("node", "first", F.coalesce("component", "node").alias("component")))
-        keepers = lookup(shared, shared.groupBy("component").agg(F.min("first").alias("keeper")), ["component"])
-        losers = lookup(places, keepers.select("node", "keeper"), ["node"], "inner").where(position != F.col("keeper"))
+        copied = places.groupBy("node").count().where(F.col("count") > 1)
+        component = F.coalesce("component", "node").alias("component")
+        shared = save(copied.join(components, "node", "full_outer").select("node", component))
+        rivals = save(lookup(places, shared, ["node"], "inner").drop("node"))
+        keepers = rivals.groupBy("component").agg(F.min(position).alias("keeper"))
+        losers = lookup(rivals, keepers, ["component"]).where(position != F.col("keeper"))
         return saved(losers.groupBy("document").agg(F.collect_set("place").alias("removed")))

@@ -16,12 +16,21 @@ from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedyard.llm.arrays import Ragged, as_matrix, codes_of, mix, ranges, runs
-from feedyard.llm.frames import FINGERPRINT_BYTES, map_batches, may_be_among, saved, saved_steps, shuffle_partitions
+from feedyard.llm.frames import (
+    FINGERPRINT_BYTES,
+    map_batches,
+    may_be_among,
+    saved,
+    saved_steps,
+    shuffle_partitions,
+    text_slices,
+)
 from feedyard.llm.prefixes import Shingler, regroup_crowded
 from feedyard.llm.shingles import as_sets
 from feedyard.llm.tiles import BLOCK_WEIGHT, Tiles, map_tiles, pick_block, tiles_across_labels
@@ -29,6 +38,7 @@ from feedyard.llm.union_find import union_find
 from feedyard.operators.lookup import lookup
 
 Screen = Callable[[np.ndarray, np.ndarray], np.ndarray]
+Bander = Callable[[pa.Array], pa.Array]
 
 ENTRIES_PER_SHARD = 250_000
 BYTES_PER_WEIGHT = 2048
@@ -53,10 +63,9 @@ class JaccardMatcher:
         members, first_partners = tiles.members, tiles.first_partners()
         tile_salts = members.spread(mix(np.arange(len(members))))
         hashed = as_sets(self.shingle(tiles.rows["text"]))
-        sets = Ragged(codes_of(hashed.values + hashed.spread(tile_salts)), hashed.offsets)
+        sets = Ragged(hashed.values + hashed.spread(tile_salts), hashed.offsets)
         component = codes_of(codes_of(tiles.rows["label"]).astype(np.uint64) + tile_salts)
         promising = self.screen(tiles.rows) if self.screen else _outline_screen(hashed, self.percent)
-        in_pivot = np.zeros(len(sets.values), bool)
         links = [np.zeros((2, 0), np.int64)]
 
         for step in range(members.sizes.max() - 1):
@@ -72,10 +81,8 @@ class JaccardMatcher:
             if not pairs.size:
                 continue
 
-            marked, theirs = sets.take(pivots).values, sets.take(pairs[1])
-            in_pivot[marked] = True
-            common = theirs.total(in_pivot[theirs.values])
-            in_pivot[marked] = False
+            ours, theirs = sets.take(np.unique(pairs[0])), sets.take(pairs[1])
+            common = theirs.total(pd.Index(theirs.values, copy=False).isin(ours.values))
             pairs = pairs[:, 100 * common >= self.percent * (sets.sizes[pairs].sum(axis=0) - common)]
 
             merged = np.arange(len(component))
@@ -88,17 +95,23 @@ class JaccardMatcher:
 
 
 def connect_similar(
-    sketches: DataFrame, entries: int, texts: DataFrame, matcher: JaccardMatcher, block_weight: int = BLOCK_WEIGHT
+    sketches: DataFrame,
+    entries: int,
+    texts: DataFrame,
+    matcher: JaccardMatcher,
+    block_weight: int = BLOCK_WEIGHT,
+    band: Bander | None = None,
 ) -> DataFrame:
     """Give each ``node`` that is similar to another a ``component``.
 
-    ``sketches`` has a text's fingerprint as ``node``, its ``size`` in bytes and its ``buckets`` as packed 64-bit
-    integers, with a ``signature`` if the matcher screens by one. ``entries`` is about the number of buckets in all its
-    rows together. ``texts`` has the ``text`` of each ``node``. Rows may repeat in both.
+    ``sketches`` has a text's fingerprint as ``node``, its ``size`` in bytes, and its ``buckets`` as packed 64-bit
+    integers or else the ``text`` from which ``band`` makes them. It has a ``signature`` if the matcher screens by one.
+    ``entries`` is about the number of buckets in all its rows together. ``texts`` has the ``text`` of each ``node``.
+    Rows may repeat in both.
     """
     with saved_steps(sketches.sparkSession, "linking") as save:
-        weight = F.least(F.floor(F.col("size") / BYTES_PER_WEIGHT) + 1, F.lit(block_weight)).cast("int")
-        shared = save(_shared_buckets(sketches.select("node", "buckets", weight.alias("weight")), entries))
+        weight = F.least(F.floor(F.col("size") / BYTES_PER_WEIGHT) + 1, F.lit(block_weight)).cast("int").alias("weight")
+        shared = save(_shared_buckets(sketches.select("node", "text" if band else "buckets", weight), entries, band))
         leaders = shared.groupBy("bucket").agg(F.min("node").alias("group"))
         members = save(lookup(shared, leaders, ["bucket"]).select("group", "node", "weight").distinct())
         signatures = [sketches.select("node", "signature")] if matcher.screen else []
@@ -121,9 +134,9 @@ def connect_similar(
 
 def _outline_screen(sets: Ragged, percent: int) -> Screen:
     """Each set is hashed to a few bits. A bit that only one of two sets has proves a shingle that the other lacks."""
-    bits = np.zeros((len(sets), _OUTLINE_BITS), bool)
-    bits[sets.spread(np.arange(len(sets))), sets.values % _OUTLINE_BITS] = True
-    outlines = np.packbits(bits, axis=1).view(np.uint64)
+    bits = np.zeros(len(sets) * _OUTLINE_BITS, bool)
+    bits[sets.spread(np.arange(len(sets)) * _OUTLINE_BITS) + (sets.values.view(np.int64) & (_OUTLINE_BITS - 1))] = True
+    outlines = np.packbits(bits).view(np.uint64).reshape(len(sets), -1)
 
     def may_link(left: np.ndarray, right: np.ndarray) -> np.ndarray:
         unshared = np.bitwise_count(outlines[left] ^ outlines[right]).sum(axis=1, dtype=np.int64)
@@ -150,25 +163,26 @@ def _blocks_with_leader(members: DataFrame, large: DataFrame) -> DataFrame:
     return dealt.withColumns({"low": F.col("block"), "high": F.col("block"), "label": F.col("node")})
 
 
-def _shared_buckets(sketches: DataFrame, entries: int) -> DataFrame:
+def _shared_buckets(sketches: DataFrame, entries: int, band: Bander | None) -> DataFrame:
     """The ``bucket``, ``node`` and ``weight`` of the entries of each bucket that holds different texts."""
     shards = max(math.ceil(entries / ENTRIES_PER_SHARD), shuffle_partitions(sketches.sparkSession))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_pack_entries(batch, shards) for batch in batches)
+        for batch in batches:
+            rows = batch.take(np.unique(codes_of(batch["node"]), return_index=True)[1])
+            parts = [band(texts) for _, texts in text_slices(rows["text"])] if band else [rows["buckets"]]
+            yield _pack_entries(rows, as_matrix(pa.concat_arrays(parts), "<i8"), shards)
 
     dealt = map_batches(sketches, deal, "shard long, entries binary")
     return dealt.groupBy("shard").applyInArrow(_drop_lone_entries, "bucket long, node binary, weight int")
 
 
-def _pack_entries(batch: pa.RecordBatch, shards: int) -> pa.RecordBatch:
+def _pack_entries(batch: pa.RecordBatch, buckets: np.ndarray, shards: int) -> pa.RecordBatch:
     """The entries of a batch, packed into one row per shard.
 
     A bucket's own shard gets only one of its entries. If the batch has more, they go together to a shard that one of
     them picks, so a hot bucket is spread over all shards and still shows as shared in each.
     """
-    batch = batch.take(np.unique(codes_of(batch["node"]), return_index=True)[1])
-    buckets = as_matrix(batch["buckets"], "<i8")
     table = np.empty(buckets.shape, _ENTRY)
     table["bucket"], table["weight"] = buckets, batch["weight"].to_numpy()[:, None]
     table["node"] = as_matrix(batch["node"], _ENTRY["node"])
@@ -180,7 +194,7 @@ def _pack_entries(batch: pa.RecordBatch, shards: int) -> pa.RecordBatch:
     salted = groups.spread(home ^ as_matrix(batch["node"], "<u4")[firsts // buckets.shape[1], 0])
     chosen, shard = np.concatenate([firsts, order[crowded]]), np.concatenate([home, salted[crowded]]) % shards
 
-    by_shard = np.argsort(shard)
+    by_shard = np.argsort(shard.astype(np.min_scalar_type(shards)), kind="stable")
     packs = runs(shard[by_shard])
     packed = Ragged(table.ravel().take(chosen[by_shard]), packs.offsets)
     return pa.record_batch({"shard": packs.values[packs.offsets[:-1]], "entries": packed.to_binary()})

@@ -14,7 +14,7 @@ import xxhash
 from feedyard.llm.arrays import Ragged, codes_of, mix, offsets_of, ranges, spans
 
 # Hashing goes over this many values at a time, so that its many passes stay in the processor's cache.
-_CACHED_VALUES = 1 << 16
+_CACHED_VALUES = 1 << 15
 
 _ROLLING_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -92,17 +92,21 @@ def in_repeated_windows(units: Ragged, width: int) -> np.ndarray:
 
 
 def minhash(rows: Ragged, count: int) -> np.ndarray:
-    """The least value of each row under each of ``count`` permutations of 32-bit hashes; zeros for an empty row."""
-    factors = mix(np.arange(1, count + 1)).astype(np.uint32) | np.uint32(1)
+    """The first value of each row under each of ``count`` orders of 32-bit hashes; zeros for an empty row.
+
+    A permutation gives two orders, forwards and backwards (min-max hashing; Ji et al., ICDM 2013).
+    """
+    factors = mix(np.arange(1, (count + 1) // 2 + 1)).astype(np.uint32) | np.uint32(1)
     minima = np.zeros((len(rows), count), np.uint32)
     for start, stop in spans(rows.offsets, 2 * _CACHED_VALUES):
         part = rows.between(start, stop)
         filled = np.flatnonzero(part.sizes)
         hashes, starts = part.values.astype(np.uint32) | np.uint32(1), part.offsets[filled]
-        permuted, least = np.empty_like(hashes), np.empty((count, len(filled)), np.uint32)
-        for factor, out in zip(factors, least, strict=True):
-            np.minimum.reduceat(np.multiply(hashes, factor, out=permuted), starts, out=out)
-        minima[start + filled] = least.T
+        permuted, firsts = np.empty_like(hashes), np.empty((2 * len(factors), len(filled)), np.uint32)
+        for factor, least, greatest in zip(factors, firsts[::2], firsts[1::2], strict=True):
+            np.minimum.reduceat(np.multiply(hashes, factor, out=permuted), starts, out=least)
+            np.maximum.reduceat(permuted, starts, out=greatest)
+        minima[start + filled] = firsts[:count].T
     return minima
 
 
