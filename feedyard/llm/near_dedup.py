@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedyard.llm.arrays import Ragged, as_matrix, matrix_rows, mix, struct_of, valid_texts
-from feedyard.llm.frames import boxed, document_key, fingerprint, saved, saved_steps, text_udf, unboxed
+from feedyard.llm.frames import document_key, fingerprint, saved, saved_steps, split_concerned, text_udf, unboxed
 from feedyard.llm.linking import JaccardMatcher, Screen, connect_similar
 from feedyard.llm.shingles import Banding, as_sets, minhash, shingles, words
 from feedyard.llm.tiles import BLOCK_WEIGHT
@@ -87,9 +87,11 @@ def near_duplicates(docs: DataFrame, method: BitMinHash = BitMinHash(), block_we
 
 def drop_near_duplicates(docs: DataFrame, method: BitMinHash = BitMinHash()) -> DataFrame:
     """The kept rows of ``near_duplicates`` with all their columns. Where ids tie or rows repeat, just one stays."""
-    keepers = _with_keepers(docs, method, BLOCK_WEIGHT).where("is_keeper").select("document").distinct()
-    rows = boxed(docs, document=document_key()).dropDuplicates(["document"])
-    return unboxed(rows.join(keepers, "document", "left_semi"))
+    judged = _with_keepers(docs, method, BLOCK_WEIGHT).groupBy("document", "is_keeper").count()
+    surplus = saved(judged.where(~F.col("is_keeper") | (F.col("count") > 1)))
+    concerned, others = split_concerned(docs, document_key(), surplus)
+    staying = concerned.dropDuplicates(["document"]).join(surplus.where(~F.col("is_keeper")), "document", "left_anti")
+    return unboxed(staying.unionByName(others))
 
 
 def _with_keepers(docs: DataFrame, method: BitMinHash, block_weight: int) -> DataFrame:
