@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedyard.llm.frames import boxed, saved, saved_steps, unboxed
-from feedyard.llm.line_dedup import dedup_lines, has_word
+from feedyard.llm.line_dedup import dedup_lines
 from feedyard.llm.near_dedup import drop_near_duplicates
 from feedyard.llm.packing import pack_pieces
 from feedyard.llm.quality_classifier import quality_score
-from feedyard.llm.quality_rules import filter_documents
+from feedyard.llm.quality_rules import filter_documents, has_enough_words
 from feedyard.llm.queries import GOOD_SCORE, SEQUENCE_TOKENS, fit_quality_model, read_table, training_pieces
 from feedyard.session import build_session
 
@@ -41,7 +41,7 @@ def keep_within_limits(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove duplicate lines, bring ``n_chars`` up to date, and drop the documents that this leaves without a word.
+    """Remove duplicate lines, bring ``n_chars`` up to date, and drop the documents of which only a stub is left.
 
     Rows that lose no line, such as null and empty texts, are unchanged. Repeated rows get equal results.
     """
@@ -51,7 +51,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     if "n_chars" in docs.columns:
         rewritten = rewritten.withField("n_chars", F.length(text).cast(docs.schema["n_chars"].dataType))
     row = F.when(untouched, F.col("row")).otherwise(rewritten)
-    return unboxed(cleaned.where(untouched | has_word(text)).select(row.alias("row")))
+    return unboxed(cleaned.where(untouched | has_enough_words(text)).select(row.alias("row")))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
