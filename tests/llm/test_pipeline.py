@@ -18,6 +18,7 @@ PLANTED = {
     201: CLEAN[1],
     202: f"{CLEAN[2].splitlines()[0]} too\n{OWN_LINE}",
     203: CLEAN[3].replace("\n", " "),
+    204: f"{CLEAN[4]}\n{prose(CHANCE, 9)}",
 }
 
 
@@ -65,6 +66,14 @@ def test_packing_takes_every_odd_row(spark, corpus):
     assert bag(map(unpacked, values(packed, "token_ids"))) == bag(library_ids(PACKING_VOCABULARY, ODD_TEXTS * 2))
 
 
+def test_a_long_text_is_packed_across_sequences(spark, corpus):
+    text = prose(random.Random(2), 3000)
+    packed = corpus_pipeline.pack_sequences(spark, frame(spark, DOCUMENTS, [{"text": text}]), corpus)
+    pieces = sorted(rows(packed, "start", "sequence_id", "token_ids"))
+    assert len({sequence for _, sequence, _ in pieces}) == len(pieces) > 2
+    assert [[token for *_, ids in pieces for token in unpacked(ids)]] == library_ids(PACKING_VOCABULARY, [text])
+
+
 def test_empty_tables_go_through_every_stage(spark, tmp_path):
     write_parquet(tmp_path / "documents.parquet", DOCUMENTS, [])
     write_parquet(tmp_path / "labels.parquet", "doc_id long, quality int", [])
