@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedyard.llm.arrays import Ragged, codes_of, mix, runs
-from feedyard.llm.frames import map_batches, shuffle_partitions, text_slices
+from feedyard.llm.frames import map_batches, release_memory, text_slices
 
 MEMORY_BUDGET = 128 << 20
 
@@ -93,7 +93,7 @@ class Leaves:
         firsts = order[offsets[:-1]]
         return pa.record_batch(
             {
-                "group": groups[firsts],
+                "group": groups[firsts].astype(np.int32),
                 "lang": self.langs.take(self.paths[0, firsts]),
                 "words": self._spelled(self.paths[1:, order], offsets),
                 "totals": Ragged(self.totals[order], offsets).to_binary(),
@@ -239,10 +239,11 @@ def phrase_counts(docs: DataFrame, depth: int, min_count: int, memory_budget: in
 
     def build(packs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         leaves = _gather(packs, plan.room)
+        release_memory()
         yield from leaves.nodes(plan.roots(leaves), min_count)
 
-    tasks = min(plan.group_count, _MAX_TASKS)
-    dealt = map_batches(docs, deal, "group long, lang string, words binary, totals binary").repartition(tasks, "group")
+    packs = map_batches(docs, deal, "group int, lang string, words binary, totals binary")
+    dealt = packs.repartitionById(min(plan.group_count, _MAX_TASKS), "group")
     shares = dealt.groupBy("group").applyInArrow(build, "lang string, phrase string, count long")
     return shares.groupBy("lang", "phrase").agg(F.sum("count").alias("count")).where(F.col("count") >= min_count)
 
