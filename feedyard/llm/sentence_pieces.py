@@ -5,6 +5,7 @@ between two characters that are neighbours in no piece, so the stretches between
 and each distinct stretch only once per worker.
 """
 
+import io
 from functools import cached_property
 from pathlib import Path
 
@@ -19,7 +20,7 @@ from feedyard.llm.arrays import Ragged, offsets_of, spans, valid_texts
 from feedyard.llm.frames import text_udf
 from feedyard.llm.shingles import characters
 from feedyard.llm.tokenizing import WordCache
-from feedyard.llm.viterbi import MergeViterbi, UnigramViterbi
+from feedyard.llm.viterbi import MergeViterbi, StreamingViterbi, UnigramViterbi
 from feedyard.session import ship_package
 
 SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
@@ -28,6 +29,10 @@ _SLICE_BYTES = 4 << 20
 _IDS_AT_ONCE = 1 << 19
 _PAIR_HASH_BITS = 22
 
+# Where a model file, a protocol-buffer message, states its type, and the search for each type. Unigram is the default.
+_TRAINER_FIELD, _MODEL_TYPE_FIELD = 2, 3
+_SEARCHES = {None: UnigramViterbi, 1: UnigramViterbi, 2: MergeViterbi}
+
 
 class PieceModel:
     """A unigram or byte-pair model without user-defined symbols, read where it is made and broadcast to the workers."""
@@ -39,7 +44,9 @@ class PieceModel:
         """The ids of each text as an array of integers, with none added at either end. Nothing is shuffled.
 
         Null and empty texts give no ids, and texts of any length are encoded whole. A character outside the vocabulary
-        becomes its UTF-8 bytes, or the unknown id if the model has no byte pieces. Other rows and columns play no part.
+        becomes its UTF-8 bytes; if the model has no byte pieces, a run of such characters becomes one unknown id. Of
+        merges that tie the leftmost comes first, and of unigram paths that tie the one with the longer last piece wins.
+        Other rows and columns play no part, and no rows give no rows.
         """
         shared = self._shared
         return text_udf(self._spark, lambda texts: shared.value.encode(texts), "array<int>", _SLICE_BYTES)(text)
@@ -62,7 +69,7 @@ class PieceModel:
 
 class _Codec:
     def __init__(self, definition: bytes):
-        self._definition = definition
+        self._definition, self._search = definition, _search_of(definition)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         normalised = pa.array(map(self._model.normalize, texts.to_pylist()), pa.string())
@@ -70,6 +77,10 @@ class _Codec:
         starts = raw.values >> 6 != 0b10
         starts[1:][starts[1:].copy()] = ~self._joinable[_pair_hashes(characters(normalised).values)]
         ids = self._cache.encode(raw, starts)
+        if (unknown := ids.values == self._model.unk_id()).any():
+            follows_unknown = np.append(False, unknown)
+            follows_unknown[ids.offsets] = False
+            ids = ids.where(~(unknown & follows_unknown[:-1]))
         return Ragged(ids.values.view(np.int32), ids.offsets).to_lists()
 
     def decode(self, arrays: pa.Array) -> pa.Array:
@@ -103,9 +114,7 @@ class _Codec:
     @cached_property
     def _cache(self) -> WordCache:
         model, piece_ids = self._model, self._piece_ids
-        scores = {piece: model.get_score(number) for piece, number in piece_ids.items()}
-        # Merge priorities are whole numbers, which log-probabilities are not.
-        search = (MergeViterbi if all(map(float.is_integer, scores.values())) else UnigramViterbi)(scores)
+        search = self._search({piece: model.get_score(number) for piece, number in piece_ids.items()})
         byte_ids = [model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
         has_bytes = model.is_byte(byte_ids[0])
 
@@ -134,6 +143,29 @@ class _Codec:
         return pa.array(map(surface, range(model.vocab_size())), pa.binary())
 
 
+def _search_of(definition: bytes) -> type[StreamingViterbi]:
+    model_type = _field(_field(definition, _TRAINER_FIELD) or b"", _MODEL_TYPE_FIELD)
+    if model_type not in _SEARCHES:
+        raise ValueError("only unigram and byte-pair models cut text into pieces by their scores")
+    return _SEARCHES[model_type]
+
+
+def _field(message: bytes, number: int) -> bytes | int | None:
+    """A field of a protocol-buffer message. The sentencepiece package does not tell a model's type."""
+    stream = io.BytesIO(message)
+
+    def varint() -> int:
+        (byte,) = stream.read(1)
+        return byte if byte < 128 else byte - 128 + (varint() << 7)
+
+    while stream.tell() < len(message):
+        found, wire_type = divmod(varint(), 8)
+        value = varint() if wire_type == 0 else stream.read({1: 8, 5: 4}.get(wire_type) or varint())
+        if found == number:
+            return value
+    return None
+
+
 def _offsets(arrays: pa.Array) -> np.ndarray:
     return offsets_of(arrays.value_lengths().fill_null(0).to_numpy())
 

@@ -29,20 +29,22 @@ class StreamingViterbi(ABC):
     def segment(self, characters: Iterable[str]) -> Iterator[str]:
         """The pieces of the best path, each given as soon as it is seen to be final.
 
-        Paths are tested each time the window has filled. They meet within a few pieces in ordinary text. Where they
-        do not, as in a long run of one letter, the backpointers are kept until they do, so the result is always exact.
+        Paths can only come to meet when one of them dies, so they are tested then. They meet within a few pieces in
+        ordinary text. Where they do not, as in a long run of one letter, the backpointers are kept and tested ever more
+        rarely until they do, so the result is always exact and the work linear.
         """
         window: list[Step] = [("", 0.0)]
-        unfinished, limit = "", 2 * self.longest
+        unfinished, next_test = "", 0
         advance, best_step = self._advance, self._best_step
         for character in characters:
+            reach = len(unfinished)
             unfinished, endings = advance(unfinished + character)
             window.append(best_step(window, endings))
-            if len(window) > limit:
-                meeting = _meeting_point(window, len(unfinished))
-                yield from _path_to(window, meeting)
-                del window[:meeting]
-                limit = 2 * max(self.longest, len(window))
+            if len(unfinished) <= reach and len(window) >= next_test:
+                if meeting := _meeting_point(window, len(unfinished)):
+                    yield from _path_to(window, meeting)
+                    del window[:meeting]
+                next_test = 2 * len(window) if len(window) > 2 * self.longest else 0
         yield from _path_to(window, len(window) - 1)
 
     @abstractmethod
