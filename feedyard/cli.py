@@ -62,6 +62,7 @@ JOBS: tuple[Callable[..., Any], ...] = (
     publish_warehouse,
     sql_names.name_table,
     sql_names.register_names,
+    sql_names.tidy_catalog,
     run_sql,
     profiles.sync_profiles,
     profiles.preview_profile_sync,

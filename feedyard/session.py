@@ -34,6 +34,8 @@ RECOMMENDED_CONF = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Java and Python each hold a few copies of an Arrow batch, and the default allows 64 MB of long texts in one.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "6m",
     # Jobs are made of many short queries. These three cut the cost of planning and compiling each one.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",

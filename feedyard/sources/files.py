@@ -104,9 +104,9 @@ class Files:
             self._swap_in(lock, path, text.encode())
 
     def copy(self, source: str, others: "Files", target: str) -> None:
-        """Copy a file to a new one on any file system."""
+        """Copy a file to any file system. ``target`` must be the caller's own, since it is overwritten."""
         copy = self._java("org.apache.hadoop.fs.FileUtil").copy
-        copy(self._fs, self._path(source), others._fs, self._path(target), False, False, self._fs.getConf())
+        copy(self._fs, self._path(source), others._fs, self._path(target), False, True, self._fs.getConf())
 
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))

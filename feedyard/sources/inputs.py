@@ -7,6 +7,7 @@ from typing import BinaryIO
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
+from pyarrow.fs import copy_files
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,8 +27,11 @@ class Inputs:
     """Qualified paths to be read. Spark skips files whose names begin with ``_`` or ``.``, so those are copied."""
 
     def __init__(self, spark: SparkSession, paths: Iterable[str]):
-        self._originals: dict[str, str] = {}
-        self.paths = literal_paths([self._readable(spark, path) for path in paths])
+        paths = list(paths)
+        hidden = [path for path in paths if _name(path)[:1] in ("_", ".") and not Files(spark, path).is_folder(path)]
+        copies = _copy_to_scratch(spark, hidden) if hidden else {}
+        self._originals = {copy: path for path, copy in copies.items()}
+        self.paths = literal_paths([copies.get(path, path) for path in paths])
 
     def origin(self, uri: Column | None = None) -> Column:
         """The path of the file that a row of a scan of ``paths`` came from, spelled as ``Files`` lists it.
@@ -39,16 +43,6 @@ class Inputs:
         originals = F.create_map(*[F.lit(name) for pair in self._originals.items() for name in pair])
         return F.coalesce(originals[path], path) if self._originals else path
 
-    def _readable(self, spark: SparkSession, path: str) -> str:
-        name = path.rsplit("/", 1)[1]
-        if not name.startswith(("_", ".")) or Files(spark, path).is_folder(path):
-            return path
-        copy = f"{scratch_folder(spark, 'input')}/copy{name}"
-        scratch = Files(spark, copy)
-        Files(spark, path).copy(path, scratch, copy)
-        self._originals[scratch.qualified(copy)] = path
-        return copy
-
 
 def percent_decoded(path: Column) -> Column:
     """A path or a part of one with its escapes undone. A plus sign is no escape."""
@@ -89,6 +83,33 @@ def first_line(error: Exception) -> str:
     return str(getattr(error, "java_exception", error)).strip().partition("\n")[0]
 
 
+def _name(path: str) -> str:
+    return path.rpartition("/")[2]
+
+
+def _copy_to_scratch(spark: SparkSession, paths: Sequence[str]) -> dict[str, str]:
+    """The path of a copy of each file. The executors make them, but for those that only the session can reach."""
+
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pair in (pair for batch in batches for pair in batch.to_pylist()):
+            try:
+                (ours, source), (theirs, target) = map(arrow_location, pair.values())
+                copy_files(source, target, ours, theirs)
+            except (OSError, pa.ArrowException):
+                yield pa.RecordBatch.from_pylist([pair])
+
+    folder = scratch_folder(spark, "input")
+    sources, scratch = Files(spark, paths[0]), Files(spark, folder)
+    scratch.make_folder(folder)
+    copies = {path: scratch.qualified(f"{folder}/copy{number}{_name(path)}") for number, path in enumerate(paths)}
+    pairs = spark.createDataFrame(pa.table({"source": map(sources.qualified, copies), "target": copies.values()}))
+    ship_package(spark)
+    for source, target in pairs.mapInArrow(copy, pairs.schema).collect():
+        _log.warning("executors could not copy %s; copying it here", source)
+        sources.copy(source, scratch, target)
+    return copies
+
+
 def _probe_on_executors(
     spark: SparkSession, paths: Sequence[str], probe: Callable[[BinaryIO], str]
 ) -> dict[str, str | None]:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedyard.operators.columns import conform, empty_frame
+from feedyard.operators.columns import as_schema, conform, empty_frame
 from feedyard.operators.schemas import unite_schemas, widened_columns
 from feedyard.session import in_parallel
 from feedyard.sources.files import Files
@@ -28,7 +28,7 @@ def read_by_name(
     spark: SparkSession, path: str, schema: T.StructType | str, *, strict: bool = True, folder_column: str | None = None
 ) -> DataFrame:
     """Read one Parquet file, or all under a folder, as ``schema``, matching columns by name as ``conform`` does."""
-    origins = source_folder(spark, path, folder_column)
+    origins = source_folder(spark, path, folder_column, schema)
     return read_files(spark, file_paths(spark, path), schema, strict=strict, from_path=origins)
 
 
@@ -118,17 +118,19 @@ def load_new_files(
     """
     spark, columns, table = table.spark, table.snapshot(schema).schema, table.partitioned(partition_by)
     for new in unloaded_files(path, table, files_per_load):
-        rows = read_files(spark, new, columns, from_path=source_folder(spark, path, folder_column))
+        rows = read_files(spark, new, columns, from_path=source_folder(spark, path, folder_column, columns))
         noted = loaded_files(table).table.appending(path_table(spark, new).coalesce(1))
         table.store.publish([table.appending(rows), noted])
     if not table.exists():
         table.append(empty_frame(spark, columns))
 
 
-def source_folder(spark: SparkSession, root: str, column: str | None) -> FromPath:
+def source_folder(spark: SparkSession, root: str, column: str | None, schema: T.StructType | str) -> FromPath:
     """A ``column``, if one is named, with the folder of each row's file below ``root``: empty for the root itself."""
     if column is None:
         return {}
+    if column not in as_schema(schema).names:
+        raise ValueError(f"the table has no column {column} for the folders")
     start = F.lit(len(Files(spark, root).qualified(root).rstrip("/")) + 2)
     return {column: lambda path: F.regexp_extract(F.substr(path, start), "(?s)^(.*)/", 1)}
 

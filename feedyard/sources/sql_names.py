@@ -56,6 +56,26 @@ def refresh_names(store: Store, tables: Iterable[str]) -> None:
             _show_current(store.table(table), full_name)
 
 
+def tidy_catalog(store: Store) -> None:
+    """Let the catalog forget the replaced folders of a store's named tables. No file is deleted.
+
+    As with the clean-up of those folders, run it while no job writes to the store and no earlier query still reads it.
+    """
+    spark = store.spark
+    for table in store.snapshots():
+        if not (full_name := store.mark(_mark(table))):
+            continue
+        (database, name), snapshot = full_name.split("."), _show_current(store.table(table), full_name)
+        current, in_use = _folder_table(snapshot, database, name), set(map(_digest, snapshot.paths))
+        for listed in spark.sql(f"SHOW TABLES IN {quoted(database)} LIKE '{name}_folders_*'").collect():
+            other = f"{quoted(database)}.{quoted(listed.tableName)}"
+            if other.lower() != current.lower() and _belongs_to(snapshot.table, other):
+                spark.sql(f"DROP TABLE {other}")
+        registered = {spec.partition("=")[2] for (spec,) in spark.sql(f"SHOW PARTITIONS {current}").collect()}
+        if replaced := [f"PARTITION ({_FOLDER} = '{folder}')" for folder in registered - in_use]:
+            spark.sql(f"ALTER TABLE {current} DROP IF EXISTS {', '.join(replaced)}")
+
+
 @contextmanager
 def read_with_buckets(snapshot: Snapshot) -> Iterator[DataFrame]:
     """The rows of a snapshot, read so that Spark knows their buckets, for the length of a ``with`` block."""
@@ -64,31 +84,36 @@ def read_with_buckets(snapshot: Snapshot) -> Iterator[DataFrame]:
         yield snapshot.table.spark.table(name).drop(_FOLDER)
 
 
-def _show_current(table: Table, full_name: str) -> None:
+def _show_current(table: Table, full_name: str) -> Snapshot:
     """Another job may publish meanwhile and alter the view first, so look again until nothing has changed."""
     shown = None
     with _altering:
         while (current := table.snapshot()) != shown:
             _show(current, *full_name.split("."))
             shown = current
+    return shown
 
 
 def _show(snapshot: Snapshot, database: str, name: str) -> None:
     table, view = snapshot.table, f"{quoted(database)}.{quoted(name)}"
-    spark, owner = table.spark, table.store.resolve(table.name)
-    home = _literal(table.store.resolve(f"_catalog/{database}"))
+    spark, home = table.spark, _literal(table.store.resolve(f"_catalog/{database}"))
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {home}")
     exists = spark.catalog.tableExists(view)
-    if exists and dict(spark.sql(f"SHOW TBLPROPERTIES {view}").collect()).get(_OWNER) != _digest(owner):
-        raise FileExistsError(f"{view} does not stand for {owner}; drop it, or give the table another name")
+    if exists and not _belongs_to(table, view):
+        raise FileExistsError(f"{view} is not {table.store.resolve(table.name)}; drop it, or choose another name")
 
-    folders = f"{quoted(database)}.{quoted(f'{name}_folders_{_digest(_definition(snapshot))}')}"
+    folders = _folder_table(snapshot, database, name)
     _register_folders(snapshot, folders)
     current = f"{_FOLDER} IN ({', '.join(_literal(_digest(path)) for path in snapshot.paths) or 'NULL'})"
-    head = f"ALTER VIEW {view}" if exists else f"CREATE VIEW {view} TBLPROPERTIES ('{_OWNER}' = '{_digest(owner)}')"
+    head = f"ALTER VIEW {view}" if exists else f"CREATE VIEW {view} {_ownership(table)}"
     spark.sql(f"{head} AS SELECT {', '.join(map(quoted, snapshot.schema.names))} FROM {folders} WHERE {current}")
 
 
+def _folder_table(snapshot: Snapshot, database: str, name: str) -> str:
+    """A change of columns or buckets gets a new table, so that the view can move to it in one step."""
+    return f"{quoted(database)}.{quoted(f'{name}_folders_{_digest(_definition(snapshot))}')}"
+
+
 def _register_folders(snapshot: Snapshot, name: str) -> None:
     spark = snapshot.table.spark
     if single := [path for path in snapshot.adopted if not Files(spark, path).is_folder(path)]:
@@ -107,10 +132,19 @@ def _definition(snapshot: Snapshot) -> str:
     return (
         f"({snapshot.schema.toNullable().toDDL()}, {_FOLDER} string) USING {table.file_format} "
         f"PARTITIONED BY ({_FOLDER}) {buckets.clause if buckets else ''} "
-        f"LOCATION {_literal(table.store.resolve(table.name))}"
+        f"LOCATION {_literal(table.store.resolve(table.name))} {_ownership(table)}"
     )
 
 
+def _ownership(table: Table) -> str:
+    return f"TBLPROPERTIES ('{_OWNER}' = '{_digest(table.store.resolve(table.name))}')"
+
+
+def _belongs_to(table: Table, name: str) -> bool:
+    properties = dict(table.spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
+    return properties.get(_OWNER) == _digest(table.store.resolve(table.name))
+
+
 def _mark(table: str) -> str:
     return f"{table}/catalog name"
 

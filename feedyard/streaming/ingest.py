@@ -31,7 +31,7 @@ def ingest_files(
     in, so the table can be retyped between runs. ``schema`` and ``partition_by`` apply only to a table not yet written.
     """
     spark, columns, table = table.spark, table.snapshot(schema).schema, table.partitioned(partition_by)
-    origins, by_path = source_folder(spark, source.path, folder_column), file_format == "parquet"
+    origins, by_path = source_folder(spark, source.path, folder_column, columns), file_format == "parquet"
 
     def changes(new: DataFrame) -> list[Change]:
         return [table.appending(read_files(spark, _paths(new), columns, from_path=origins) if by_path else new)]

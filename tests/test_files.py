@@ -41,8 +41,9 @@ def test_files_are_probed_on_any_file_system_that_spark_knows(store, tmp_path, m
     monkeypatch.setattr(inputs, "LOCAL_PROBE_LIMIT", 0)
     set_conf({"fs.viewfs.mounttable.yard.link./in": (tmp_path / "in").as_uri()})
     write_parquet(tmp_path / "in/a.parquet", "ID int", [(1,)])
+    write_parquet(tmp_path / "in/_b.parquet", "ID int", [(2,)])
     load_by_name("viewfs://yard/in", store.table("t"), "id long")
-    assert rows(store.table("t").read()) == [(1,)]
+    assert rows(store.table("t").read()) == [(1,), (2,)]
 
 
 def test_awkward_text_survives_being_written_and_read(spark, tmp_path):
@@ -75,12 +76,13 @@ def test_drifted_parquet_files_load_by_name(store, tmp_path):
         load_by_name(str(tmp_path / "in"), table)
 
 
-def test_new_files_load_once(store, tmp_path):
+def test_new_files_load_once(store, tmp_path, caplog):
     table = store.table("t")
     for number in (1, 1, 2):
         write_parquet(tmp_path / f"in/_{number}.parquet", "id long", [(number,)])
         load_new_files(str(tmp_path / "in"), table, "id long")
     assert values(table.read(), "id") == [1, 2]
+    assert "executors could not" not in caplog.text
 
 
 def test_a_bad_parquet_input_does_not_stop_the_others(spark, tmp_path):

@@ -15,7 +15,7 @@ from feedyard.plans.timeoff.staging import FULL, RECENT, feed_table, stage_by_fe
 from feedyard.plans.warehouse.publishing import PROFILE, TIME_OFF, publish_warehouse
 from feedyard.sources.buckets import Buckets
 from feedyard.sources.feeds import PROFILE_LOG, read_feed, stage_feed
-from feedyard.sources.sql_names import name_table, register_names
+from feedyard.sources.sql_names import name_table, register_names, tidy_catalog
 from feedyard.sources.store import Store
 from tests.support import Stopped, at, final_plan, frame, rows, sample_dir, values, write_parquet
 
@@ -88,6 +88,22 @@ def test_a_name_in_other_use_is_refused_and_dropping_names_drops_no_rows(spark,
     assert rows(spark.table(f"{database}.a")) == [("a",)] and not spark.catalog.tableExists(f"{database}.b")
 
 
+def test_tidying_forgets_replaced_folders_and_deletes_no_file(spark, store, tmp_path, database):
+    table = store.table("t")
+    table.create(spark.range(1))
+    name_table(table, database, "Units")
+    for number in (1, 2):
+        table.replace(frame(spark, "id long, note string", [(number, "new")]))
+    spark.sql(f"CREATE VIEW {database}.units_folders_by_hand AS SELECT 1")
+    before = data_files(tmp_path)
+    tidy_catalog(store)
+
+    (behind,) = [listed.name for listed in spark.catalog.listTables(database) if listed.tableType != "VIEW"]
+    assert spark.sql(f"SHOW PARTITIONS {database}.{behind}").count() == 1
+    assert spark.catalog.tableExists(f"{database}.units_folders_by_hand")
+    assert (rows(spark.table(f"{database}.units")), data_files(tmp_path)) == ([(2, "new")], before)
+
+
 def test_a_lookup_by_name_reads_one_bucket(spark, store, database, set_conf):
     set_conf({"spark.sql.sources.bucketing.autoBucketedScan.enabled": "false"})
     table = store.table("t", partition_by=Buckets(("id",), 8).expression)

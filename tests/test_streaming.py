@@ -7,6 +7,7 @@ import pytest
 
 from feedyard.catalog import equivalent_sql
 from feedyard.plans.fleet.devices import with_device_id
+from feedyard.plans.maintenance import migrate_table
 from feedyard.plans.timeoff.staging import read_feeds
 from feedyard.sources.feeds import DEVICE_STATUS, DUTY_LOGS, PROFILE_LOG, SCHEMAS, TIMEOFF_STAGING, read_feed
 from feedyard.sources.store import BY_SYNC_DAY
@@ -145,6 +146,19 @@ def test_a_time_off_file_with_drifted_types_is_loaded_exactly_once(store, source
     assert rows(read_feeds(store), "feed", "_batch", "leave_start") == [("full", 1, date(2024, 12, 1))]
 
 
+def test_a_table_can_be_retyped_and_widened_between_two_runs_of_its_stream(store, source, tmp_path):
+    table = store.table("staging")
+    write_parquet(tmp_path / "in/a.parquet", "id long, day string", [(1, "2024-12-01")])
+    ingest.ingest_files(source, table, "id long, day string").awaitTermination()
+    forget_last_commit(tmp_path)
+    migrate_table(table, add={"note": "string"}, retype={"day": "date"})
+
+    write_parquet(tmp_path / "in/b.parquet", "id int, day string", [(2, "2024-12-02")])
+    write_parquet(tmp_path / "in/c.parquet", "ID long, DAY date, NOTE string", [(3, date(2024, 12, 3), "n")])
+    ingest.ingest_files(source, table).awaitTermination()
+    assert rows(table.read()) == [(n, note, date(2024, 12, n)) for n, note in [(1, None), (2, None), (3, "n")]]
+
+
 def test_a_newer_snapshot_replaces_the_table_and_staging_stays_small(store, source, tmp_path):
     staging, table = store.table("staging"), store.table("status")
     for number, (batches, expected) in enumerate([([1], [1]), ([None, 2], [2]), ([1], [2])]):
