@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from feedyard.llm.arrays import Ragged, ranges
 from feedyard.llm.frames import Save, map_batches, text_slices
 from feedyard.llm.shingles import as_sets
-from feedyard.operators.lookup import lookup
+from feedyard.operators.lookup import drop_listed, keep_listed, lookup
 
 Shingler = Callable[[pa.Array], Ragged]
 
@@ -45,7 +45,8 @@ def regroup_crowded(
 
     marked = lookup(members, crowded, ["group"])
     crowd = marked.where("crowded").select("node", "label", "weight").distinct()
-    entries = save(_prefixes(save(crowd.join(texts.select("node", "text"), "node")), shingle, percent))
+    crowd = save(crowd.join(texts.select("node", "text"), "node"))
+    entries = save(_prefixes(crowd, shingle, percent))
 
     sizes = entries.groupBy("shingle").agg(F.min("size").alias("smallest"), F.max("largest_partner").alias("largest"))
     has_partner = (F.col("smallest") <= F.col("largest_partner")) & (F.col("size") <= F.col("largest"))
@@ -55,7 +56,9 @@ def regroup_crowded(
         F.when(F.min("label") < F.max("label"), F.concat(F.min("node"), F.lit(b"+"))).alias("group")
     )
     regrouped = lookup(hopeful, leaders.dropna(), ["shingle"], "inner").select(*members.columns).distinct()
-    return save(marked.where(F.isnull("crowded")).select(*members.columns).union(regrouped))
+    # The new groups cover every pair of the whole crowd, so an old one is needed only if it has some other member.
+    needed = keep_listed(members, drop_listed(members, crowd, ["node"]), ["group"])
+    return save(needed.union(regrouped))
 
 
 def _prefixes(crowd: DataFrame, shingle: Shingler, percent: int) -> DataFrame:
