@@ -8,6 +8,12 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 
+# The shifts and factors of the SplitMix64 and MurmurHash3 finalisers.
+_FINALISERS = {
+    np.uint64: ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), 31),
+    np.uint32: ((16, 0x85EBCA6B), (13, 0xC2B2AE35), 16),
+}
+
 
 @dataclass(frozen=True)
 class Ragged:
@@ -107,13 +113,13 @@ def among(raw: np.ndarray, members: bytes) -> np.ndarray:
     return np.frombuffer(raw.tobytes().translate(bytes(byte in members for byte in range(256))), bool)
 
 
-def mix(values: np.ndarray) -> np.ndarray:
-    """Scramble integers into 64-bit hashes with the SplitMix64 finaliser, which is one to one."""
-    mixed = values.astype(np.uint64)
-    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
-        mixed ^= mixed >> np.uint64(shift)
-        mixed *= np.uint64(factor)
-    mixed ^= mixed >> np.uint64(31)
+def mix(values: np.ndarray, kind: type = np.uint64) -> np.ndarray:
+    """Scramble integers into unsigned hashes of 64 or 32 bits, one to one."""
+    mixed, (*rounds, last_shift) = values.astype(kind), _FINALISERS[kind]
+    for shift, factor in rounds:
+        mixed ^= mixed >> kind(shift)
+        mixed *= kind(factor)
+    mixed ^= mixed >> kind(last_shift)
     return mixed
 
 

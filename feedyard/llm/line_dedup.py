@@ -6,6 +6,7 @@ Jaccard similarity, union-find joins the confirmed links into components, and th
 
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,7 +36,9 @@ class FuzzyLines:
         return shingles(characters(valid_texts(lines)), self.width)
 
     def buckets(self, lines: pa.Array) -> pa.Array:
-        return matrix_rows(self.banding.buckets(minhash(self.shingle(lines), self.banding.minima))).to_binary()
+        # MinHash looks at 32 bits of each shingle, so no more are computed here.
+        hashes = shingles(characters(valid_texts(lines)), self.width, np.uint32)
+        return matrix_rows(self.banding.buckets(minhash(hashes, self.banding.minima))).to_binary()
 
 
 def dedup_lines(docs: DataFrame, method: FuzzyLines = FuzzyLines(), block_weight: int = BLOCK_WEIGHT) -> DataFrame:

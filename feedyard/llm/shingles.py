@@ -59,13 +59,10 @@ def characters(texts: pa.Array) -> Ragged:
     return Ragged(points, offsets_of(pc.utf8_length(texts).to_numpy()))
 
 
-def shingles(units: Ragged, width: int) -> Ragged:
+def shingles(units: Ragged, width: int, kind: type = np.uint64) -> Ragged:
     """Every window of ``width`` units in order. A shorter row is one shingle, and an empty row has none."""
     counts = np.maximum(units.sizes - width + 1, units.sizes > 0)
-    parts = [
-        _windows(units.between(start, stop), counts[start:stop], width)
-        for start, stop in spans(units.offsets, _CACHED_VALUES)
-    ]
+    parts = [_windows(units.between(start, stop), width, kind) for start, stop in spans(units.offsets, _CACHED_VALUES)]
     return Ragged(np.concatenate(parts), offsets_of(counts))
 
 
@@ -118,15 +115,17 @@ def _hashed(pieces: pa.ListArray, keep: pa.BooleanArray) -> Ragged:
     return every.where(keep.to_numpy(zero_copy_only=False))
 
 
-def _windows(units: Ragged, counts: np.ndarray, width: int) -> np.ndarray:
+def _windows(units: Ragged, width: int, kind: type) -> np.ndarray:
     # Zeros fill each short row up to one window. Units are raised by one so that none equals the filler.
     missing = np.where(units.sizes > 0, np.maximum(width - units.sizes, 0), 0)
-    values = units.values + np.uint64(1)
+    values = units.values.astype(kind, copy=False) + kind(1)
     if missing.any():
         values = np.insert(values, np.repeat(units.offsets[1:], missing), 0)
     length = max(len(values) - width + 1, 0)
     rolled = values[:length].copy()
     for step in range(1, width):
-        rolled *= _ROLLING_FACTOR
+        rolled *= _ROLLING_FACTOR.astype(kind)
         rolled += values[step : step + length]
-    return mix(rolled[ranges(offsets_of(units.sizes + missing)[:-1], counts).values])
+    is_whole = np.ones(len(values), bool)
+    is_whole[np.cumsum(units.sizes + missing)[units.sizes > 0, None] - np.arange(1, width)] = False
+    return mix(rolled[is_whole[:length]], kind)
