@@ -22,8 +22,8 @@ from feedyard.llm.frames import text_slices
 
 TOKEN = np.dtype("<u4")
 
-# Larger slices repeat more of their words, so fewer are looked up.
-TOKENIZING_BYTES = 7 << 20
+# Larger slices repeat more of their words, so fewer are looked up, but take more memory. This halves an Arrow batch.
+TOKENIZING_BYTES = 13 << 18
 CACHE_BYTES = 64 << 20
 _NEW_BYTES_AT_ONCE = 1 << 15
 
