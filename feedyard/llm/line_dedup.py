@@ -17,6 +17,7 @@ from feedyard.llm.linking import JaccardMatcher, connect_similar
 from feedyard.llm.shingles import Banding, characters, minhash, shingles
 from feedyard.llm.tiles import BLOCK_WEIGHT
 from feedyard.operators.lookup import lookup
+from feedyard.operators.reshape import with_computed
 
 
 @dataclass(frozen=True)
@@ -67,7 +68,7 @@ def dedup_lines(docs: DataFrame, method: FuzzyLines = FuzzyLines(), block_weight
     return unboxed(rows.withColumns(changes), "n_removed_lines")
 
 
-def has_word(text: Column) -> Column:
+def _has_word(text: Column) -> Column:
     return F.ltrim(text, F.lit(" \t\n\v\f\r")) != ""
 
 
@@ -76,7 +77,7 @@ def _removals(docs: DataFrame, method: FuzzyLines, block_weight: int) -> DataFra
     spark = docs.sparkSession
     keyed = docs.select("doc_id", document_key().alias("document"), F.split("text", "\n").alias("lines"))
     lines = keyed.select("doc_id", "document", F.posexplode_outer("lines").alias("place", "text"))
-    lines = lines.where(has_word(F.col("text"))).withColumn("node", fingerprint(F.col("text")))
+    lines = with_computed(lines.where(_has_word(F.col("text"))), {"node": fingerprint(F.col("text"))})
 
     with saved_steps(spark, "line-dedup") as save:
         places = save(lines.drop("text"))

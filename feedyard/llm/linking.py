@@ -148,11 +148,11 @@ def _outline_screen(sets: Ragged, percent: int) -> Screen:
 def _fetch(members: DataFrame, tables: Sequence[DataFrame]) -> DataFrame:
     """Each distinct ``node`` of ``members``, with the columns of one of its rows in each of the ``tables``.
 
-    Most other rows are dropped before they are shuffled.
+    Nearly all other rows are dropped before they are shuffled. The few that come along find no partner in later joins.
     """
     is_wanted = may_be_among(members, "node")
     hits = [rows.where(is_wanted).dropDuplicates(["node"]) for rows in tables]
-    return reduce(lambda left, right: left.join(right, "node"), hits, members.select("node").distinct())
+    return reduce(lambda left, right: left.join(right, "node"), hits)
 
 
 def _blocks_with_leader(members: DataFrame, large: DataFrame) -> DataFrame:
