@@ -86,6 +86,11 @@ def fingerprint(text: Column) -> Column:
     return F.substring(F.unhex(F.concat(*digits)), 1, FINGERPRINT_BYTES)
 
 
+def as_number(node: str) -> Column:
+    """The start of a fingerprint as an integer that sorts alike. Spark finds the least of those without sorting."""
+    return F.conv(F.hex(F.substring(node, 1, 7)), 16, 10).cast("long")
+
+
 def document_key() -> Column:
     """A key that is never null and that rows share only if they have the same ``doc_id`` and ``text``."""
     return fingerprint(F.concat_ws(":", F.coalesce(F.col("doc_id").cast("string"), F.lit("")), "text"))

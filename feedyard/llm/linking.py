@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from feedyard.llm.arrays import Ragged, as_matrix, codes_of, mix, ranges, runs
 from feedyard.llm.frames import (
     FINGERPRINT_BYTES,
+    as_number,
     map_batches,
     may_be_among,
     saved,
@@ -112,7 +113,7 @@ def connect_similar(
     with saved_steps(sketches.sparkSession, "linking") as save:
         weight = F.least(F.floor(F.col("size") / BYTES_PER_WEIGHT) + 1, F.lit(block_weight)).cast("int").alias("weight")
         shared = save(_shared_buckets(sketches.select("node", "text" if band else "buckets", weight), entries, band))
-        leaders = shared.groupBy("bucket").agg(F.min("node").alias("group"))
+        leaders = shared.groupBy("bucket").agg(F.min(as_number("node")).alias("group"))
         members = save(lookup(shared, leaders, ["bucket"]).select("group", "node", "weight").distinct())
         signatures = [sketches.select("node", "signature")] if matcher.screen else []
         contents = save(_fetch(members, [texts.select("node", "text"), *signatures]))
@@ -157,7 +158,7 @@ def _fetch(members: DataFrame, tables: Sequence[DataFrame]) -> DataFrame:
 
 def _blocks_with_leader(members: DataFrame, large: DataFrame) -> DataFrame:
     count = F.coalesce("blocks", F.lit(1))
-    is_leader = F.col("node") == F.col("group")
+    is_leader = as_number("node") == F.col("group")
     own = F.when(is_leader, F.sequence(F.lit(0), count - 1)).otherwise(F.array(pick_block(count)))
     dealt = members.join(large, "group", "left").select(*members.columns, F.explode(own).alias("block"))
     return dealt.withColumns({"low": F.col("block"), "high": F.col("block"), "label": F.col("node")})

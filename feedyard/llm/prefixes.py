@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedyard.llm.arrays import Ragged, ranges
-from feedyard.llm.frames import Save, map_batches, text_slices
+from feedyard.llm.frames import Save, as_number, map_batches, text_slices
 from feedyard.llm.shingles import as_sets
 from feedyard.operators.lookup import drop_listed, keep_listed, lookup
 
@@ -51,9 +51,9 @@ def regroup_crowded(
     sizes = entries.groupBy("shingle").agg(F.min("size").alias("smallest"), F.max("largest_partner").alias("largest"))
     has_partner = (F.col("smallest") <= F.col("largest_partner")) & (F.col("size") <= F.col("largest"))
     hopeful = save(lookup(entries, sizes, ["shingle"]).where(has_partner).select("shingle", "node", "label", "weight"))
-    # As with bands, buckets of one lowest member merge. A byte is added to tell such groups from the uncrowded ones.
+    # As with bands, buckets of one lowest member merge. Its number is inverted to tell such groups from the old ones.
     leaders = hopeful.groupBy("shingle").agg(
-        F.when(F.min("label") < F.max("label"), F.concat(F.min("node"), F.lit(b"+"))).alias("group")
+        F.when(F.min("label") < F.max("label"), F.bitwise_not(F.min(as_number("node")))).alias("group")
     )
     regrouped = lookup(hopeful, leaders.dropna(), ["shingle"], "inner").select(*members.columns).distinct()
     # The new groups cover every pair of the whole crowd, so an old one is needed only if it has some other member.

@@ -21,8 +21,8 @@ def quoting(name, own_words):
 
 def meetings(spark, members):
     """The pairs of names of ``members`` (group, name, label, text) that share a group afterwards."""
-    listed = [(group.encode(), name.encode(), label.encode(), 1, text) for group, name, label, text in members]
-    both = frame(spark, "group binary, node binary, label binary, weight int, text string", listed)
+    listed = [(len(group), name.encode(), label.encode(), 1, text) for group, name, label, text in members]
+    both = frame(spark, "group long, node binary, label binary, weight int, text string", listed)
     groups = defaultdict(list)
     regrouped = regroup_crowded(both.drop("text"), both.select("node", "text").distinct(), words, 75, 2, saved)
     for group, name in rows(regrouped, "group", "node"):
