@@ -68,7 +68,12 @@ class Files:
         return io.BufferedReader(_Stream(self._fs.open(self._path(path)), size))
 
     def read_text(self, path: str) -> str | None:
-        """The text of a file, or None if there is none."""
+        """The text of a file, or None if there is none.
+
+        A mounted file is read directly: fetching more than a few kilobytes from Java stalls for some 40 ms each time.
+        """
+        if mounted := self._mounted(path):
+            return mounted.read_bytes().decode() if mounted.exists() else None
         if not self.exists(path):
             return None
         stream = self._fs.open(self._path(path))

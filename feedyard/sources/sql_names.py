@@ -51,8 +51,9 @@ def register_names(store: Store) -> None:
 
 def refresh_names(store: Store, tables: Iterable[str]) -> None:
     """Point the names of these tables, where they have one, at their current rows."""
+    marks = store.marks()
     for table in tables:
-        if full_name := store.mark(_mark(table)):
+        if full_name := marks.get(_mark(table)):
             _show_current(store.table(table), full_name)
 
 

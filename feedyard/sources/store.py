@@ -79,8 +79,12 @@ class Store:
             snapshots[name] = Snapshot(table, T.StructType.fromJson(entry["schema"]), entry["paths"])
         return snapshots
 
+    def marks(self) -> Marks:
+        """Every mark as of one and the same moment."""
+        return _parse(self.files.read_text(self._pointer))["marks"]
+
     def mark(self, name: str) -> int | str | None:
-        return _parse(self.files.read_text(self._pointer))["marks"].get(name)
+        return self.marks().get(name)
 
     def publish(self, changes: Sequence[Change], marks: Marks | None = None) -> None:
         """Write the rows of all changes side by side, then make them and the marks visible in one step."""

@@ -98,6 +98,16 @@ def test_a_writer_waits_for_the_lock_of_another_process(spark, tmp_path, monkeyp
     assert values(table.read(), "id") == [1, 3]
 
 
+def test_a_store_reads_alike_through_a_mount_and_through_hadoop(spark, tmp_path, set_conf):
+    set_conf({"fs.viewfs.mounttable.marks.link./store": tmp_path.as_uri()})
+    mounted, remote = (Store(spark, f"{root}/odd [1] 50%") for root in (tmp_path, "viewfs://marks/store"))
+    assert mounted.marks() == remote.marks() == {}
+    marks = {f"café {number}": number for number in range(2000)}
+    mounted.publish([mounted.table("t").replacing(numbers(spark, 1))], marks)
+    assert mounted.marks() == remote.marks() == marks
+    assert mounted.table("t").snapshot().paths == remote.table("t").snapshot().paths
+
+
 def test_a_copied_store_reads_its_own_files(spark, store, tmp_path):
     for number in range(5):
         store.table("t").append(numbers(spark, number))
