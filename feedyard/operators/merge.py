@@ -92,13 +92,16 @@ def delete_absent(target: DataFrame, source: DataFrame, key: str, *, skip_if_emp
     Null target keys stay, one null source key stops all deletes, and an empty source deletes everything
     unless ``skip_if_empty`` is set.
     """
+    absent = is_absent(source, key, F.col("_listed"), skip_if_empty=skip_if_empty)
+    return mark_listed(target, source, [key], "_listed").where(~absent).drop("_listed")
+
+
+def is_absent(source: DataFrame, key: str, is_listed: Column, *, skip_if_empty: bool = False) -> Column:
+    """Whether ``delete_absent`` deletes a row, given whether its key ``is_listed`` in the source; never null."""
     rows, keyed_rows = source.select(F.count("*"), F.count(key)).first()
     if rows == 0:
-        return target if skip_if_empty else target.limit(0)
-    if keyed_rows < rows:
-        return target
-    marked = mark_listed(target, source, [key], "_listed")
-    return marked.where(F.col("_listed") | F.col(key).isNull()).drop("_listed")
+        return F.lit(not skip_if_empty)
+    return F.lit(keyed_rows == rows) & ~is_listed & F.col(key).isNotNull()
 
 
 def key_diff(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -7,14 +7,16 @@ that stops anywhere therefore loses nothing, loads may go on meanwhile, and a re
 from collections import Counter
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedyard.operators.columns import add_columns, empty_frame, retype_columns, unconvertible_values
-from feedyard.operators.merge import delete_absent
+from feedyard.operators.lookup import mark_listed
+from feedyard.operators.merge import is_absent
 from feedyard.operators.versions import LOG_ORDER, latest_batch, latest_per_key, live_rows
+from feedyard.plans.deleting import discard
 from feedyard.plans.merging import Merge, incoming, merge_into
-from feedyard.session import task_bytes
+from feedyard.session import persisted, task_bytes
 from feedyard.sources.store import Change, Snapshot, Table, partition_of
 
 # A file is small if one task could read more than this many of its size.
@@ -38,21 +40,6 @@ class StagedBatches:
             discard(self._snapshot, F.col("_batch") < self.newest)
 
 
-def discard(stored: Snapshot, obsolete: Column) -> None:
-    """Delete the rows for which ``obsolete`` is true. Partitions that hold none of them are not written."""
-    if changes := discarding(stored, obsolete):
-        stored.table.store.publish(changes)
-
-
-def discarding(stored: Snapshot, obsolete: Column) -> list[Change]:
-    """The changes that ``discard`` makes."""
-    touched, changes = stored.partitions(stored.rows.where(obsolete).select(stored.table.partition())), []
-    for label, share in touched.shares().items():
-        kept = share.rows.where(~obsolete | obsolete.isNull())
-        changes.append(share.rewriting(None if kept.isEmpty() else kept, label))
-    return changes
-
-
 def sync_change_log(
     table: Table, log: Table, key: str = "id", *, keep_deleted: bool = False, deny: Sequence[str] = ()
 ) -> None:
@@ -98,9 +85,13 @@ def prune_staging(staging: Table) -> None:
 
 
 def delete_absent_rows(table: Table, source: DataFrame, key: str, *, skip_if_empty: bool = False) -> None:
-    """Hard-delete the stored rows whose key is known to be missing from the source."""
-    stored = table.snapshot()
-    stored.rewrite(delete_absent(stored.rows, source, key, skip_if_empty=skip_if_empty))
+    """Hard-delete the stored rows whose key is known to be missing from the source.
+
+    They are found by joining the keys alone, and only the folders that lose a row are written.
+    """
+    with persisted(source.select(key).distinct()) as keys:
+        absent = is_absent(keys, key, F.col("_listed"), skip_if_empty=skip_if_empty)
+        discard(table.snapshot(), absent, lambda rows: mark_listed(rows, keys, [key], "_listed"))
 
 
 def copy_table(source: Table, target: Table) -> None:

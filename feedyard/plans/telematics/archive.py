@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from feedyard.operators.columns import empty_frame
 from feedyard.operators.filters import Period
+from feedyard.plans.deleting import discarding
 from feedyard.plans.duty.logs import REFRESH_LOOKBACK
-from feedyard.plans.maintenance import discarding, small_files
+from feedyard.plans.maintenance import small_files
 from feedyard.plans.telematics.events import EXCEPTION, INSPECTION, TRIP, VIOLATION, of_entity
 from feedyard.plans.telematics.extract import EVENT_LOOKBACK
 from feedyard.session import in_parallel

@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import feedyard
-from feedyard.plans.maintenance import compact_table, discard, migrate_table
+from feedyard.plans.deleting import discard
+from feedyard.plans.maintenance import compact_table, migrate_table
 from feedyard.plans.timeoff.staging import FULL, RECENT, feed_table, stage_by_feed
 from feedyard.plans.warehouse.publishing import PROFILE, TIME_OFF, publish_warehouse
 from feedyard.sources.buckets import Buckets

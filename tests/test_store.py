@@ -5,7 +5,8 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from feedyard.plans.maintenance import compact_table, discard, migrate_table
+from feedyard.plans.deleting import discard
+from feedyard.plans.maintenance import compact_table, delete_absent_rows, migrate_table
 from feedyard.sources import files
 from feedyard.sources.landing import RECEIPTS, Batch
 from feedyard.sources.store import Store
@@ -134,8 +135,9 @@ def test_a_retried_batch_replaces_only_its_own_share_of_the_tables_that_it_names
         compact_table,
         lambda table: migrate_table(table, retype={"id": "bigint"}),
         lambda table: discard(table.snapshot(), F.col("id") == 0),
+        lambda table: delete_absent_rows(table, table.spark.range(1, 9), "id"),
     ],
-    ids=["compaction", "migration", "delete"],
+    ids=["compaction", "migration", "delete", "delete absent"],
 )
 def test_a_landed_batch_is_still_replaced_by_its_retry_after_upkeep(spark, store, upkeep):
     now, table = at("2024-11-04"), store.table("a")
