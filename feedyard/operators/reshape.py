@@ -77,6 +77,11 @@ def temporals_to_iso(df: DataFrame, unzoned_offset: str = "") -> DataFrame:
 
     Zoned timestamps are written in UTC with their offset. Unzoned ones get ``unzoned_offset``.
     """
+    return df.withColumns(iso_columns(df.schema, unzoned_offset))
+
+
+def iso_columns(schema: T.StructType, unzoned_offset: str = "") -> dict[str, Column]:
+    """The columns that ``temporals_to_iso`` replaces, to be built once for several frames of one schema."""
 
     def convert(value: Column, kind: T.DataType) -> Column:
         if not _holds_timestamp(kind):
@@ -93,7 +98,8 @@ def temporals_to_iso(df: DataFrame, unzoned_offset: str = "") -> DataFrame:
             return iso_text(from_epoch_micros(F.unix_micros(value)), "+00:00")
         return iso_text(value, unzoned_offset)
 
-    return df.select(*[convert(named(field.name), field.dataType).alias(field.name) for field in df.schema])
+    timed = [field for field in schema if _holds_timestamp(field.dataType)]
+    return {field.name: convert(named(field.name), field.dataType) for field in timed}
 
 
 def parse_json_column(

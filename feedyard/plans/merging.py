@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedyard.functions.text import named
+from feedyard.functions.text import named, quoted
 from feedyard.functions.times import TIME_FORMATS
 from feedyard.session import persisted, task_bytes
 from feedyard.sources.buckets import MAX_BUCKETS, Buckets
@@ -61,14 +61,19 @@ class Merge:
         takes = is_incoming & F.lit(self.takes).eqNullSafe(True)
         applies = is_incoming if self.only_incoming else F.lit(True)
 
-        def value(name: str) -> Column:
-            return F.when(takes, incoming(name)).otherwise(stored(name)) if name in source.columns else stored(name)
+        # As SQL text a column is one call to Java instead of some forty, which counts in a wide table.
+        def value(name: str) -> str:
+            held, given = (f"{side}.{quoted(name)}" for side in sides)
+            return f"if(_takes, {given}, {held}) AS {quoted(name)}" if name in source.columns else held
 
-        values = [value(column.name).cast(column.dataType).alias(column.name) for column in target.schema.toNullable()]
+        kinds = dict(target.dtypes)
+        drifted = [name for name, kind in source.dtypes if kinds.get(name, kind) != kind]
+        typed = {name: named(name).cast(target.schema.toNullable()[name].dataType) for name in drifted}
         computed = {name: F.when(applies, column).otherwise(named(name)) for name, column in self.sets.items()}
-        rows = old.join(new, list(self.keys), "full_outer").select(*sides, *values).withColumns(computed)
+        paired = old.join(new, list(self.keys), "full_outer").withColumn("_takes", takes)
+        rows = paired.selectExpr(*sides, *map(value, target.columns)).withColumns(typed).withColumns(computed)
         stays = (is_stored | takes) & ~(applies & F.lit(self.deletes).eqNullSafe(True))
-        after = F.struct(*map(named, target.columns))
+        after = F.expr(f"struct({', '.join(map(quoted, target.columns))})")
         return rows.select(F.col("_stored").alias("before"), after.alias("after"), stays.alias("stays"))
 
 
@@ -153,8 +158,9 @@ def _growth_of_changed(outcomes: DataFrame, table: Table) -> dict[str, int]:
 def _bytes_by(rows: DataFrame, partition: Column, counts: Column | bool = True) -> dict[str, int]:
     """About how many bytes the ``rows`` for which ``counts`` holds take, for each partition that has any rows."""
     varying = (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType, T.VariantType)
-    texts = [named(column.name).cast("string") for column in rows.schema if isinstance(column.dataType, varying)]
-    size = F.octet_length(F.concat_ws("", *texts)).cast("long") + 8 * (len(rows.columns) - len(texts))
+    texts = [f"string({quoted(column.name)})" for column in rows.schema if isinstance(column.dataType, varying)]
+    fixed = 8 * (len(rows.columns) - len(texts))
+    size = F.expr(f"{fixed}L + octet_length(concat_ws('', {', '.join(texts) or 'NULL'}))")
     return dict(rows.groupBy(partition).agg(F.sum(F.when(F.lit(counts), size).otherwise(0))).collect())
 
 

@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 
 from feedyard.operators.filters import lookback_window, time_window
-from feedyard.operators.reshape import temporals_to_iso
+from feedyard.operators.reshape import iso_columns, temporals_to_iso
 from feedyard.operators.versions import latest_batch
 from feedyard.plans.fleet.registry import DEVICE, USER, user_listings
 from feedyard.plans.telematics.events import (
@@ -26,6 +26,7 @@ from feedyard.sources.store import Store
 
 STATUS = "DeviceStatusInfo"
 STATUS_EXPORT = "status_export"
+UTC_OFFSET = "+00:00"
 
 EVENT_LOOKBACK = timedelta(hours=4)
 REGISTRY_LOOKBACK = timedelta(hours=36)
@@ -48,18 +49,19 @@ def extract_telematics(
     as JSON. No feed is capped, and the events are scanned once. Returns the batch's receipt.
     """
     since = as_of - EVENT_LOOKBACK
-    feeds = {STATUS: latest_batch(status)}
+    feeds = {STATUS: temporals_to_iso(latest_batch(status), UTC_OFFSET)}
     if with_registry:
-        changed = lookback_window(registry, "updated_at", as_of, REGISTRY_LOOKBACK)
+        changed = temporals_to_iso(lookback_window(registry, "updated_at", as_of, REGISTRY_LOOKBACK), UTC_OFFSET)
         feeds |= {entity: of_entity(changed, entity) for entity in (USER, DEVICE)}
 
     with persisted(time_window(events, "date_time", since)) as recent:
         until_now = with_known_driver(time_window(recent, "date_time", since, as_of))
-        feeds |= {
+        by_entity = {
             TRIP: of_entity(until_now, TRIP),
             INSPECTION: of_entity(until_now, INSPECTION),
             EXCEPTION: events_for_rules(recent, rules),
             VIOLATION: violations_of_users(recent, user_listings(registry), since, as_of).drop("user_id"),
         }
-        tables = {entity: temporals_to_iso(rows, unzoned_offset="+00:00") for entity, rows in feeds.items()}
-        return Batch(landing, "telematics", batch).land(tables, as_of, json_copies={STATUS: STATUS_EXPORT})
+        as_text = iso_columns(events.schema, UTC_OFFSET)
+        feeds |= {entity: rows.withColumns(as_text) for entity, rows in by_entity.items()}
+        return Batch(landing, "telematics", batch).land(feeds, as_of, json_copies={STATUS: STATUS_EXPORT})

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedyard.functions.text import named
+from feedyard.functions.text import quoted
 from feedyard.operators.columns import as_schema, empty_frame
 from feedyard.session import in_parallel, scratch_folder
 from feedyard.sources.buckets import Buckets
@@ -219,7 +219,7 @@ class Table:
         schema = stored.schema
         if dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in schema}:
             raise ValueError(f"{self.name} is {schema.simpleString()} and cannot take {rows.schema.simpleString()}")
-        return Change(stored.table, schema, rows.select(*map(named, schema.names)))
+        return Change(stored.table, schema, rows.selectExpr(*map(quoted, schema.names)))
 
     def refuse_existing(self) -> None:
         if self.exists():
