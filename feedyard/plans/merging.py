@@ -7,7 +7,7 @@ in another way stays so, and is searched for the keys.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
@@ -82,56 +82,66 @@ def merge_into(table: Table, source: DataFrame, merge: Merge, schema: T.StructTy
 
     ``schema`` is that of a table that has not been written yet.
     """
+    with merging(table, source, merge, schema) as changes:
+        if changes:
+            table.store.publish(changes)
+        else:
+            # An earlier run may have stopped between publishing these rows and pointing the table's name at them.
+            refresh_names(table.store, [table.name])
+
+
+@contextmanager
+def merging(
+    table: Table, source: DataFrame, merge: Merge, schema: T.StructType | str | None = None
+) -> Iterator[list[Change]]:
+    """The changes that ``merge_into`` makes, to be published inside the ``with`` block along with others or marks."""
     snapshot, keys = table.snapshot(schema), tuple(merge.keys)
     buckets = Buckets.of(snapshot.table.partition_by) if snapshot.table.partition_by else Buckets(keys, 1)
-    with persisted(source.withColumns({key: named(key).cast(snapshot.schema[key].dataType) for key in keys})) as typed:
+    typed = source.withColumns({key: named(key).cast(snapshot.schema[key].dataType) for key in keys})
+    with persisted(typed), ExitStack() as reading:
         if buckets and buckets.keys == keys:
-            _merge_buckets(snapshot, typed, merge, buckets)
+            yield _bucket_changes(snapshot, typed, merge, buckets, reading)
         else:
-            _merge_by_search(snapshot, typed, merge)
-    # An earlier run may have stopped between publishing these rows and pointing the table's name at them.
-    if table.snapshot() == snapshot:
-        refresh_names(table.store, [table.name])
+            yield _searched_changes(snapshot, typed, merge)
 
 
-def _merge_buckets(snapshot: Snapshot, source: DataFrame, merge: Merge, buckets: Buckets) -> None:
+def _bucket_changes(
+    snapshot: Snapshot, source: DataFrame, merge: Merge, buckets: Buckets, reading: ExitStack
+) -> list[Change]:
     table, limit = snapshot.table, task_bytes(snapshot.table.spark)
     held, arriving = _stored_bytes(snapshot), _bytes_by(source, table.partition())
     in_place = max([held // buckets.count, *arriving.values()]) <= MAX_TASK_SHARE * limit
 
-    @contextmanager
-    def joined(target: Snapshot, rows: DataFrame) -> Iterator[DataFrame]:
+    def joined(target: Snapshot, rows: DataFrame) -> DataFrame:
         if not in_place:
-            yield merge.outcomes(target.rows, rows)
-        elif buckets.count == 1:
-            yield merge.outcomes(target.rows.coalesce(1), rows.coalesce(1))
-        else:
-            with read_with_buckets(target) as bucketed:
-                yield merge.outcomes(bucketed, rows.repartition(buckets.count, *map(named, buckets.keys)))
+            return merge.outcomes(target.rows, rows)
+        if buckets.count == 1:
+            return merge.outcomes(target.rows.coalesce(1), rows.coalesce(1))
+        bucketed = reading.enter_context(read_with_buckets(target))
+        return merge.outcomes(bucketed, rows.repartition(buckets.count, *map(named, buckets.keys)))
 
-    growth = arriving
-    if table.exists():
-        with joined(_among(snapshot, arriving) if merge.only_incoming else snapshot, source) as outcomes:
-            if not (growth := _growth_of_changed(outcomes, table)):
-                return
+    outcomes, growth = joined(_among(snapshot, arriving) if merge.only_incoming else snapshot, source), arriving
+    if table.exists() and not (growth := _growth_of_changed(outcomes, table)):
+        return []
 
     if (total := held + sum(growth.values())) > buckets.count * limit and buckets.count < MAX_BUCKETS:
         grown = replace(table, partition_by=Buckets.sized(buckets.keys, total, limit // 2).expression)
         rows = grown.rebalanced(_rows_after(merge.outcomes(snapshot.rows, source)))
-        table.store.publish([Change(grown, snapshot.schema, rows, snapshot.paths)])
-        return
+        return [Change(grown, snapshot.schema, rows, snapshot.paths)]
     touched = _among(snapshot, growth)
-    with joined(touched, source.where(table.partition().isin(*growth))) as outcomes:
-        touched.rewrite(_rows_after(outcomes) if in_place else table.rebalanced(_rows_after(outcomes)))
+    if buckets.count > 1:
+        outcomes = joined(touched, source.where(table.partition().isin(*growth)))
+    return [touched.rewriting(_rows_after(outcomes) if in_place else table.rebalanced(_rows_after(outcomes)))]
 
 
-def _merge_by_search(snapshot: Snapshot, source: DataFrame, merge: Merge) -> None:
+def _searched_changes(snapshot: Snapshot, source: DataFrame, merge: Merge) -> list[Change]:
     """A changed row may move to another partition. It is added there, and the one that it leaves is written again."""
     table, outcomes = snapshot.table, merge.outcomes(snapshot.rows, source)
-    if (changed := _growth_of_changed(outcomes, table)) or not table.exists():
-        placed = outcomes.select("before.*", F.struct("*").alias("_outcome"))
-        written = placed.where(F.isnull("_outcome.before") | table.partition().isin(*changed)).select("_outcome.*")
-        _among(snapshot, changed).rewrite(table.rebalanced(_rows_after(written)))
+    if not (changed := _growth_of_changed(outcomes, table)) and table.exists():
+        return []
+    placed = outcomes.select("before.*", F.struct("*").alias("_outcome"))
+    written = placed.where(F.isnull("_outcome.before") | table.partition().isin(*changed)).select("_outcome.*")
+    return [_among(snapshot, changed).rewriting(table.rebalanced(_rows_after(written)))]
 
 
 def _rows_after(outcomes: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Catch up after an outage by applying the time-off sync for every staged batch, in order.
 
 What the syncs do to one request does not depend on any other request. So a pass gathers each request's
-facts once and can step through many syncs in its row, rewriting the table only once for all of them.
+facts once and can step through many syncs in its row. One merge then applies all of them, and writes only the
+buckets in which a request changes.
 """
 
 from collections.abc import Sequence
@@ -10,8 +11,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedyard.operators.merge import upsert
 from feedyard.operators.reshape import union_by_name
+from feedyard.plans.merging import Merge, incoming, merging
 from feedyard.plans.timeoff.staging import FULL, RECENT, feed_rows
 from feedyard.plans.timeoff.sync import FLAG, KEY, TIMEOFF_TABLE, can_be_flagged, newest_requests
 from feedyard.session import persisted
@@ -36,15 +37,14 @@ def replay_timeoff(staging: DataFrame, table: Table, audit: Table, batches_per_p
     mark = f"{table.name}/replayed batch"
     finished = table.store.mark(mark)
     pending = [run for run in _runs(staging) if finished is None or run.batch > finished]
+    merge = Merge(KEY, takes=incoming("_changed"), sets={FLAG: incoming("_flag")}, only_incoming=True)
     for start in range(0, len(pending), batches_per_pass):
         runs = pending[start : start + batches_per_pass]
-        stored = table.read(TIMEOFF_TABLE)
-        changes = feed_rows(staging, RECENT).where(F.col("_batch").isin([run.recent for run in runs]))
-        merged = upsert(stored.drop(FLAG), newest_requests(changes), KEY, unique=True)
-        with persisted(_states(stored, staging, runs)) as states:
-            flags = states.select(*KEY, F.col(f"flag_{len(runs)}").alias(FLAG))
-            synced = table.replacing(merged.join(flags, list(KEY)).select(*stored.columns))
-            table.store.publish([synced, audit.appending(_audit(states, runs))], {mark: runs[-1].batch})
+        with (
+            persisted(_states(table.read(TIMEOFF_TABLE), staging, runs)) as states,
+            merging(table, _touched_requests(states, staging, runs), merge, TIMEOFF_TABLE) as synced,
+        ):
+            table.store.publish([*synced, audit.appending(_audit(states, runs))], {mark: runs[-1].batch})
 
 
 def _runs(staging: DataFrame) -> list[Run]:
@@ -81,6 +81,14 @@ def _states(stored: DataFrame, staging: DataFrame, runs: Sequence[Run]) -> DataF
     return states
 
 
+def _touched_requests(states: DataFrame, staging: DataFrame, runs: Sequence[Run]) -> DataFrame:
+    """The requests that the runs upsert, which are ``_changed``, or flag anew; each with its last ``_flag``."""
+    recent = feed_rows(staging, RECENT).where(F.col("_batch").isin([run.recent for run in runs]))
+    changes = newest_requests(recent).withColumn("_changed", F.lit(True))
+    flags = states.select(*KEY, "flag_0", F.col(f"flag_{len(runs)}").alias("_flag"))
+    return flags.join(changes, list(KEY), "left").where(F.col("_changed") | ~F.equal_null("flag_0", "_flag"))
+
+
 def _audit(states: DataFrame, runs: Sequence[Run]) -> DataFrame:
     present = [F.col(f"eligible_{number}").isNotNull() for number in range(len(runs) + 1)]
     flagged = [F.col(f"flag_{number}").eqNullSafe(True) for number in range(len(runs) + 1)]

@@ -9,6 +9,7 @@ from feedyard.plans.hr.extract import extract_hr
 from feedyard.plans.timeoff.recovery import recover_timeoff
 from feedyard.plans.timeoff.replay import replay_timeoff
 from feedyard.plans.timeoff.sync import TIMEOFF_TABLE, load_timeoff_report, migrate_timeoff_table, sync_timeoff
+from feedyard.sources.buckets import Buckets
 from feedyard.sources.feeds import API_PAGES, TIMEOFF_REQUESTS, TIMEOFF_STAGING
 from feedyard.sources.store import Store
 from tests.support import Stopped, at, bag, frame, report_page, rows, stopping_at_publish, values
@@ -120,6 +121,19 @@ def test_a_replay_records_each_batch_by_default(spark, store):
     assert values(store.table("audit").read(), "_batch") == [1]
 
 
+def test_a_replay_writes_only_the_buckets_of_changed_requests(spark, store):
+    table = store.table("requests", partition_by=Buckets(("record_id",), 8).expression)
+    table.create(frame(spark, TIMEOFF_TABLE, [request(f"r{key}", 0, record_deleted=False) for key in range(100)]))
+    staged = [request(f"r{key}", batch, feed="full") for batch in (1, 2) for key in range(1, 101)]
+    staged.append(request("r100", 1, feed="recent"))
+    before = set(table.snapshot().paths)
+    replay_timeoff(frame(spark, TIMEOFF_STAGING, staged), table, store.table("audit"))
+
+    assert len(before) == 8 and len(before & set(table.snapshot().paths)) >= 6
+    assert rows(table.read(), "record_id", "record_deleted") == bag((f"r{key}", key == 0) for key in range(101))
+    assert rows(store.table("audit").read()) == [(1, 101, 1, 1, 1, 0), (2, 101, 1, 0, 0, 0)]
+
+
 def sync_batch_by_batch(staged, table):
     """Apply one sync per batch to a dict of ``record_id: (date_submitted, flag)``, and return the audit."""
     audit, seen = [], {"recent": [], "full": []}
