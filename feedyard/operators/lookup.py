@@ -43,6 +43,15 @@ def mark_listed(rows: DataFrame, listing: DataFrame, keys: Sequence[str], name:
     return lookup(rows, listed, keys).select(*rows.columns, F.col(name).isNotNull().alias(name))
 
 
+def never_broadcast(table: DataFrame) -> DataFrame:
+    """Have the next join shuffle and sort ``table``, however small Spark takes it to be.
+
+    Spark guesses sizes from compressed files and does not count the rows that exploding a list adds, so it may
+    gather a table on the Spark driver that is a hundred times its guess.
+    """
+    return table.hint("merge")
+
+
 def forget_partitioning(df: DataFrame) -> DataFrame:
     """Make Spark forget how ``df`` is partitioned, without moving a row or merging partitions.
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedyard.functions.text import full_name, is_set, match_key
-from feedyard.operators.lookup import drop_listed, keep_listed, lookup
+from feedyard.operators.lookup import drop_listed, keep_listed, lookup, never_broadcast
 from feedyard.operators.reshape import stack, with_computed
 from feedyard.operators.versions import latest_per_key
 from feedyard.plans.contacts.documents import GUID_TAG
@@ -70,7 +70,7 @@ def match_untagged_contacts(
         .when(F.col("confidence") < min_confidence, "uncertain")
         .otherwise("proposed")
     )
-    return lookup(matches, employees, ["profile_id"]).select(
+    return lookup(matches, never_broadcast(employees), ["profile_id"]).select(
         "resource_name", "display_name", "profile_id", "full_name", "evidence", "confidence", finding.alias("finding")
     )
 
@@ -91,16 +91,18 @@ def _learn_remarks(contacts: DataFrame, employees: DataFrame) -> DataFrame:
     """The words that the contacts of several employees add to their names, and that are nobody's name."""
     own_words = _words(F.col("full_name"))
     added = F.explode(F.array_except(_words(F.col("display_name")), own_words)).alias("word")
-    uses = lookup(contacts, employees, ["profile_id"], "inner").select("profile_id", added).distinct()
+    uses = lookup(contacts, never_broadcast(employees), ["profile_id"], "inner").select("profile_id", added).distinct()
     common = uses.where(F.length("word") > 1).groupBy("word").count().where(F.col("count") >= MIN_REMARK_USES)
-    return drop_listed(common, employees.select(F.explode(own_words).alias("word")), ["word"]).select("word")
+    name_words = employees.select(F.explode(own_words).alias("word"))
+    return drop_listed(common, never_broadcast(name_words), ["word"]).select("word")
 
 
 def _with_remarks(contacts: DataFrame, remarks: DataFrame) -> DataFrame:
     """Add the list of the ``remarks`` that occur in each contact's name."""
     words = contacts.select("display_name", F.explode(_words(F.col("display_name"))).alias("word"))
     found = keep_listed(words, remarks, ["word"]).groupBy("display_name").agg(F.collect_set("word").alias("remarks"))
-    return lookup(contacts, found, ["display_name"]).withColumn("remarks", F.coalesce("remarks", F.array()))
+    listed = lookup(contacts, never_broadcast(found), ["display_name"])
+    return listed.withColumn("remarks", F.coalesce("remarks", F.array()))
 
 
 def _compare(contacts: DataFrame, employees: DataFrame, remarks: DataFrame) -> DataFrame:
@@ -118,7 +120,7 @@ def _compare(contacts: DataFrame, employees: DataFrame, remarks: DataFrame) -> D
     own = keyed.select("profile_id", "own_keys", F.col("profile_id").alias("tagged_employee"))
     typed = _with_name_keys(_with_remarks(contacts, remarks), "display_name", "keys", "remarks", any_order=True)
     probes = (
-        lookup(typed, own, ["profile_id"])
+        lookup(typed, never_broadcast(own), ["profile_id"])
         .withColumn("own_form", F.array_min(F.array_intersect("keys", "own_keys")["form"]))
         .select("*", F.inline_outer("keys"))
     )
@@ -127,7 +129,7 @@ def _compare(contacts: DataFrame, employees: DataFrame, remarks: DataFrame) -> D
     first = F.min(F.when(lowest.isNotNull(), F.struct(form, lowest)))
     last = F.max(F.when(highest.isNotNull(), F.struct(-form, highest)))
     return (
-        lookup(probes, holders, ["form", "key"])
+        lookup(probes, never_broadcast(holders), ["form", "key"])
         .groupBy("resource_name", "display_name", "is_tagged", "tagged_employee", "own_form")
         .agg(
             first["form"].alias("form"),
