@@ -1,7 +1,8 @@
 """Propose the employee behind each untagged contact, so that it can be tagged before a sync duplicates it.
 
 Names are compared in several *forms*, from the exact text down to the last name alone, and a contact is
-matched in the strictest form in which it meets any employee. Each form is an equi-join on short keys.
+matched in the strictest form in which it meets any employee. Each form is an equi-join on short keys. A name has
+dozens of them, so contacts and employees travel with their keys as numbers, and get their texts back at the end.
 
 Tagged contacts teach which words people add to a name, such as "work", and how far a form can be trusted. For each
 of them it is known in which form it first meets its own employee, and in which it first meets someone else by chance,
@@ -30,6 +31,9 @@ PRIOR_MEETINGS = 4
 # A word is taken for a remark once it has been added to the names of this many employees.
 MIN_REMARK_USES = 5
 
+# The hash comes first because a sort is fast only if its first column tells most rows apart.
+_NAME_KEY = ("key", "form")
+
 # Latin letters and the plain lower-case letter that each is built on.
 _LATIN = "".join(letter for letter in map(chr, range(0x41, 0x180)) if letter.isalpha())
 _PLAIN = "".join(unicodedata.normalize("NFD", letter.lower())[0] for letter in _LATIN)
@@ -49,18 +53,20 @@ def match_untagged_contacts(
     more than once goes by the name of its last listing by ``order``.
     """
     joined_name = full_name(F.col("first_name"), F.col("last_name"))
-    employees = latest_per_key(staff.dropna(subset="id"), ["id"], ["row_no"]).select(
+    current = latest_per_key(staff.dropna(subset="id"), ["id"], ["row_no"]).select(
         F.col("id").alias("profile_id"),
         F.when(is_set(F.col("full_name")), F.col("full_name")).otherwise(joined_name).alias("full_name"),
     )
-    pooled = _pooled_listings(contacts, order)
-    compared = materialize(_compare(pooled, employees, _learn_remarks(pooled, employees)))
+    employees = _numbered(current, "employee")
+    tied = lookup(_pooled_listings(contacts, order), never_broadcast(employees), ["profile_id"])
+    pooled = _numbered(tied.drop("profile_id").withColumnRenamed("employee", "tagged_employee"), "contact")
+    compared = materialize(_compare(pooled, employees, materialize(_learn_remarks(pooled, employees))))
 
     by_tag = F.col("tagged_employee").isNotNull()
     matches = lookup(compared.where(~F.col("is_tagged")), _form_confidence(compared), ["form"]).select(
         "resource_name",
         "display_name",
-        F.coalesce("tagged_employee", "candidate").alias("profile_id"),
+        F.coalesce("tagged_employee", "candidate").alias("employee"),
         F.when(by_tag, "miskeyed_tag").otherwise(F.get(F.lit(list(FORMS)), "form")).alias("evidence"),
         F.when(by_tag, 1.0).when(F.col("candidate").isNotNull(), F.col("confidence")).alias("confidence"),
     )
@@ -70,11 +76,16 @@ def match_untagged_contacts(
         .when(F.col("confidence") < min_confidence, "uncertain")
         .otherwise("proposed")
     )
-    return lookup(matches, never_broadcast(employees), ["profile_id"]).select(
+    return lookup(matches, never_broadcast(employees), ["employee"]).select(
         "resource_name", "display_name", "profile_id", "full_name", "evidence", "confidence", finding.alias("finding")
     )
 
 
+def _numbered(df: DataFrame, name: str) -> DataFrame:
+    """Give each row a number of its own. The rows are written out, so that every reader sees the same numbers."""
+    return materialize(df.withColumn(name, F.monotonically_increasing_id()))
+
+
 def _pooled_listings(contacts: DataFrame, order: Sequence[str]) -> DataFrame:
     """One row per contact: its last known name, whether it is tagged, and the one profile id that its tags name."""
     guid_like = F.filter("user_defined", lambda tag: match_key(tag["key"]) == GUID_TAG.lower())["value"]
@@ -91,7 +102,7 @@ def _learn_remarks(contacts: DataFrame, employees: DataFrame) -> DataFrame:
     """The words that the contacts of several employees add to their names, and that are nobody's name."""
     own_words = _words(F.col("full_name"))
     added = F.explode(F.array_except(_words(F.col("display_name")), own_words)).alias("word")
-    uses = lookup(contacts, never_broadcast(employees), ["profile_id"], "inner").select("profile_id", added).distinct()
+    uses = contacts.dropna(subset="tagged_employee").select("tagged_employee", added).distinct()
     common = uses.where(F.length("word") > 1).groupBy("word").count().where(F.col("count") >= MIN_REMARK_USES)
     name_words = employees.select(F.explode(own_words).alias("word"))
     return drop_listed(common, never_broadcast(name_words), ["word"]).select("word")
@@ -99,44 +110,40 @@ def _learn_remarks(contacts: DataFrame, employees: DataFrame) -> DataFrame:
 
 def _with_remarks(contacts: DataFrame, remarks: DataFrame) -> DataFrame:
     """Add the list of the ``remarks`` that occur in each contact's name."""
-    words = contacts.select("display_name", F.explode(_words(F.col("display_name"))).alias("word"))
-    found = keep_listed(words, remarks, ["word"]).groupBy("display_name").agg(F.collect_set("word").alias("remarks"))
-    listed = lookup(contacts, never_broadcast(found), ["display_name"])
-    return listed.withColumn("remarks", F.coalesce("remarks", F.array()))
+    words = contacts.select("contact", F.explode(_words(F.col("display_name"))).alias("word"))
+    found = keep_listed(words, remarks, ["word"]).groupBy("contact").agg(F.collect_set("word").alias("remarks"))
+    return lookup(contacts, never_broadcast(found), ["contact"]).withColumn("remarks", F.coalesce("remarks", F.array()))
 
 
 def _compare(contacts: DataFrame, employees: DataFrame, remarks: DataFrame) -> DataFrame:
-    """Per contact, the strictest forms in which it meets anyone, its own employee and someone else.
+    """Per contact, the strictest forms in which it meets its own employee (``own_form``) and anyone else (``form``).
 
-    ``candidate`` is the employee met in the first of these, if there is just one. A key stands for its
+    ``candidate`` is the employee met in the latter, if there is just one. A key stands for its
     lowest and highest holder only, so a common name makes no pairs.
     """
-    keyed = _with_name_keys(employees, "full_name", "own_keys")
+    # Before an inline that is not outer, Spark puts a filter that computes the keys once more.
     holders = (
-        keyed.select("profile_id", F.inline("own_keys"))
-        .groupBy("form", "key")
-        .agg(F.min("profile_id").alias("lowest"), F.max("profile_id").alias("highest"))
+        _with_name_keys(employees, "full_name", "keys")
+        .select("employee", F.inline_outer("keys"))
+        .groupBy(*_NAME_KEY)
+        .agg(F.min("employee").alias("lowest"), F.max("employee").alias("highest"))
     )
-    own = keyed.select("profile_id", "own_keys", F.col("profile_id").alias("tagged_employee"))
     typed = _with_name_keys(_with_remarks(contacts, remarks), "display_name", "keys", "remarks", any_order=True)
-    probes = (
-        lookup(typed, never_broadcast(own), ["profile_id"])
-        .withColumn("own_form", F.array_min(F.array_intersect("keys", "own_keys")["form"]))
-        .select("*", F.inline_outer("keys"))
-    )
+    probes = typed.select("contact", "tagged_employee", F.inline_outer("keys"))
 
     form, lowest, highest, employee = map(F.col, ("form", "lowest", "highest", "tagged_employee"))
-    first = F.min(F.when(lowest.isNotNull(), F.struct(form, lowest)))
-    last = F.max(F.when(highest.isNotNull(), F.struct(-form, highest)))
-    return (
-        lookup(probes, never_broadcast(holders), ["form", "key"])
-        .groupBy("resource_name", "display_name", "is_tagged", "tagged_employee", "own_form")
-        .agg(
-            first["form"].alias("form"),
-            _if_equal(first["lowest"], last["highest"]).alias("candidate"),
-            F.min(F.when((lowest != employee) | (highest != employee), form)).alias("chance_form"),
-        )
+    first, last = F.min(F.struct(form, lowest)), F.max(F.struct(-form, highest))
+    met = (
+        lookup(probes, never_broadcast(holders), _NAME_KEY, "inner")
+        .where(employee.isNull() | (lowest != employee) | (highest != employee))
+        .groupBy("contact")
+        .agg(first["form"].alias("form"), _if_equal(first["lowest"], last["highest"]).alias("candidate"))
+    )
+    own_form = F.array_min(F.array_intersect("keys", "own_keys")["form"]).alias("own_form")
+    own = _with_name_keys(typed, "full_name", "own_keys").select(
+        "contact", "resource_name", "display_name", "is_tagged", "tagged_employee", own_form
     )
+    return lookup(own, never_broadcast(met), ["contact"]).drop("contact")
 
 
 def _form_confidence(compared: DataFrame) -> DataFrame:
@@ -149,7 +156,7 @@ def _form_confidence(compared: DataFrame) -> DataFrame:
     unknown = compared.where(~F.col("is_tagged") & F.col("tagged_employee").isNull())
     meetings = {
         "own": examples.select(F.col("own_form").alias("form")),
-        "chance": examples.select(F.col("chance_form").alias("form")),
+        "chance": examples.select("form"),
         "unknown": unknown.select("form"),
     }
     own, chance, seen = (F.count_if(F.col("kind") == kind) for kind in meetings)

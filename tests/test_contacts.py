@@ -253,3 +253,24 @@ def test_matching_broadcasts_nothing_that_grows_with_the_staff_or_the_directory(
     remarks, confidences = ("word", "LeftSemi"), ("form", "LeftOuter")
     assert re.search(r"SortMergeJoin \[(form, key|key, form)\]", plans)
     assert set(re.findall(r"BroadcastHashJoin \[(.*?)\], \[.*?\], (\w+)", plans)) <= {remarks, confidences}
+
+
+def test_name_keys_are_shuffled_one_by_one_and_without_texts(matching_steps, capsys):
+    for step in matching_steps:
+        step.explain("formatted")
+    plans = re.sub(r"#\d+L?", "", capsys.readouterr().out)
+    shuffles = [set(names.split(", ")) for names in re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plans)]
+    with_keys = set().union(*(columns for columns in shuffles if columns & {"key", "keys", "own_keys"}))
+    assert "key" in with_keys
+    assert not with_keys & {"resource_name", "display_name", "profile_id", "full_name", "keys", "own_keys"}
+
+
+def test_a_namesake_counts_as_a_chance_meeting_and_a_contacts_own_employee_does_not(spark):
+    names = ["Ada Orr", "Ada Orr", "Ben Pike", "Cy Quill"]
+    staff = [{"row_no": n, "id": f"p{n}", "full_name": name} for n, name in enumerate(names)]
+    contacts = [*(contact(f"c{n}", f"p{n}-Exec", name=names[n]) for n in range(3)), contact(None, name="Cy Quill")]
+    listed = list_entries(frame(spark, API_PAGES, [{"page_id": 1, "connections": contacts}]), "connections")
+    (found,) = match_untagged_contacts(listed, frame(spark, STAFF_ROWS, staff)).collect()
+    assert (found.resource_name, found.profile_id, found.full_name, found.evidence) == (None, "p3", "Cy Quill", "exact")
+    # Three own and two chance meetings give a chance rate of 3/4, and a record of 4/7 that weighs 7.
+    assert found.confidence == pytest.approx((1 - 3 / 4 + 4) / (1 + 7))
